@@ -1,0 +1,31 @@
+"""Running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def run_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply an action to each item, so that small jobs fill the slots that large ones leave idle.
+
+    Results keep the order of the items. Jobs inherit the caller's job group and scheduler pool.
+    If an action raises, those that have not started are cancelled.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    try:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in started]
+    finally:
+        pool.shutdown(cancel_futures=True)
