@@ -16,6 +16,7 @@ from tillbook.operators.filters import dated
 from tillbook.operators.joins import join_per_key
 from tillbook.operators.sessions import sessionize
 from tillbook.schema import ARTICLE
+from tillbook.session import shuffle_partitions
 from tillbook.workspace import cached, checkpoint
 
 PURCHASE_GAP = timedelta(hours=6)
@@ -82,7 +83,6 @@ def frequent_brand_sets(
     Rare brands are removed before baskets become arrays. That bounds an array by the number of
     frequent brands, which is at most the mean basket size divided by ``min_support``.
     """
-    spark = lines.sparkSession
     members = _basket_members(lines, ["brand"])
     all_baskets = members.select(*_BASKET).distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_support))
@@ -93,7 +93,7 @@ def frequent_brand_sets(
         # The miner rounds its share up to a count; aiming half a basket low makes that exact.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / max(rows.count(), needed),
-            numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+            numPartitions=shuffle_partitions(lines.sparkSession),
         )
         sets = miner.fit(rows).freqItemsets
     return sets.select(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 @cache
 def band_start(price: str, width: int) -> Column:
     """Lower bound of the band that holds the price. Bands start at zero: below it, null."""
-    return F.when(F.col(price) >= 0, _multiple_below(F.col(price), width))
+    whole = F.col(price).cast("long")
+    return F.when(F.col(price) >= 0, F.call_function("div", whole, F.lit(width)) * width)
 
 
 @cache

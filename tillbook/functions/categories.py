@@ -28,9 +28,8 @@ def searched_text(name: str) -> Column:
 @cache
 def rule_matches(name: str, rule: CategoryRule) -> Column:
     """Whether one of the rule's alternatives occurs in the cell's first line."""
-    text = searched_text(name)
-    escaped = re.sub(r"([\\%_])", r"\\\1", rule.pattern).replace(".*", "%")
-    return reduce(operator.or_, [text.like(f"%{option}%") for option in escaped.split("|")])
+    options = rule.pattern.split("|")
+    return reduce(operator.or_, [_occurs(searched_text(name), option) for option in options])
 
 
 @cache
@@ -41,3 +40,11 @@ def category_label(name: str, rules: tuple[CategoryRule, ...]) -> Column:
     for rule in others:
         label = label.when(rule_matches(name, rule), rule.label)
     return label
+
+
+def _occurs(text: Column, option: str) -> Column:
+    first, *rest = option.split(".*")
+    if not rest:
+        return text.contains(first)
+    in_order = re.sub(r"([\\%_])", r"\\\1", option).replace(".*", "%")
+    return text.contains(first) & text.like(f"%{in_order}%")

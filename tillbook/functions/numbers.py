@@ -40,5 +40,5 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def plain_decimal(number: Column) -> Column:
-    """Print a number without trailing fractional zeros: ``1200``, ``-0.5``, ``0``."""
-    return F.regexp_replace(number.cast("string"), r"\.0*$|(\.\d*[1-9])0+$", "$1")
+    """Print a decimal without exponent or trailing fractional zeros: ``1200``, ``-0.5``, ``0``."""
+    return F.regexp_replace(number.try_cast("string"), r"\.0*$|(\.\d*[1-9])0+$", "$1")

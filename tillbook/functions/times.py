@@ -11,7 +11,6 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import null_if_any
 from tillbook.settings import Daypart
 
 DAY, NIGHT, OTHER = "DAY", "NIGHT", "OTHER"
@@ -22,7 +21,7 @@ _CLOCK = r"\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?+"
 _OFFSET = r"Z|[+-]\d\d:\d\d"
 _COMPLETE_ISO = rf"^{_DATE}T{_CLOCK}{_SECONDS}(?:{_OFFSET})\z"
-_ANY_ISO = rf"^\s*+({_DATE})(?:[T ]({_CLOCK})({_SECONDS})?({_OFFSET})?)?\s*+\z"
+_ANY_ISO = rf"^\s*+({_DATE}(?:[T ]{_CLOCK}(?:{_SECONDS})?+|(?=\s*+\z)))({_OFFSET})?+\s*+\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -33,11 +32,11 @@ def parse_instant(name: str, formats: tuple[str, ...] = ()) -> Column:
     ISO-8601 is tried first and then each of ``formats``. Text without an offset is UTC.
     """
     text = F.col(name)
-
-    def part(group: int, default: str | None) -> Column:
-        return F.coalesce(null_if_any(F.regexp_extract(text, _ANY_ISO, group), ""), F.lit(default))
-
-    completed = F.concat(part(1, None), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    # Short forms are completed by laying them over a template, which on its own is no valid time.
+    completed = F.concat(
+        F.overlay(F.lit("0000-00-00T00:00:00"), F.regexp_extract(text, _ANY_ISO, 1), 1),
+        F.overlay(F.lit("Z"), F.regexp_extract(text, _ANY_ISO, 2), 1),
+    )
     iso = F.when(text.rlike(_COMPLETE_ISO), text).otherwise(completed).try_cast("timestamp")
     marked_utc = F.concat(F.regexp_extract(text, r"(?s)^\s*+(.*\S)", 1), F.lit(" Z"))
     others = [F.try_to_timestamp(marked_utc, F.lit(f"{pattern} X")) for pattern in formats]
@@ -51,7 +50,7 @@ def wall_time(instant: Column | str, zone: Column | str) -> Column:
 
 
 def wall_seconds(time: Column) -> Column:
-    """Whole seconds from the start of 1970 to a timestamp without zone."""
+    """Seconds from the start of 1970 to a timestamp without zone, fractions cut off."""
     return (time - F.expr(_EPOCH)).cast("long")
 
 
@@ -69,7 +68,7 @@ def second_text(time: Column) -> Column:
 
 def hour_start(time: Column) -> Column:
     """A timestamp without zone, cut down to the full hour."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 HOUR") * F.floor(wall_seconds(time) / 3600)
+    return F.to_date(time).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * F.hour(time)
 
 
 def month_start(time: Column | str) -> Column:

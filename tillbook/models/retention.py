@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.holdout import TRAIN, split_by_id
@@ -53,16 +53,21 @@ def predict_repeat_purchase(lines: DataFrame, first_day: date, last_day: date) -
 
     A logistic regression on recency and frequency learns from the training customers' outcomes.
     """
-    customers = checkpoint(customer_histories(lines, first_day, last_day)).withColumns(
-        {"features": array_to_vector("habits"), "label": F.col("returned").cast("double")}
-    )
-    training = customers.where(F.col("split") == TRAIN)
+    customers = checkpoint(customer_histories(lines, first_day, last_day))
+    chance = _learn_chance(customers.where(F.col("split") == TRAIN))
+    return customers.select(CUSTOMER, "split", "returned", chance.alias("probability"))
+
+
+def _learn_chance(training: DataFrame) -> Column:
+    """The fitted model as a plain expression over ``habits``, so that scoring needs no UDF."""
     examples, returners = training.agg(F.count("*"), F.count_if("returned")).first()
-    if 0 < returners < examples:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(customers)
-        chance = vector_to_array(F.col("probability"))[1]
-    else:
+    if not 0 < returners < examples:
         # With one outcome or none there is only a base rate to learn.
-        scored, chance = customers, F.lit((returners + 1) / (examples + 2))
-    return scored.select(CUSTOMER, "split", "returned", chance.alias("probability"))
+        return F.lit((returners + 1) / (examples + 2))
+    labelled = training.select(
+        array_to_vector(F.col("habits")).alias("features"), F.expr("double(returned) AS label")
+    )
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(F.col("habits")[index] * weight for index, weight in weights)
+    return 1 / (1 + F.exp(-log_odds))

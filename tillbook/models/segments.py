@@ -38,7 +38,9 @@ def customer_segments(
     if profiles.isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=segments, maxIter=40, tol=1e-3, seed=seed).fit(points).transform(points)
+        # The default block solver fails when there are fewer different profiles than segments.
+        k_means = KMeans(k=segments, maxIter=40, tol=1e-3, seed=seed, solver="row")
+        assigned = k_means.fit(points).transform(points)
 
     shares = [F.avg(F.get("profile", index)) for index in range(len(settings.categories))]
     means = assigned.groupBy("prediction").agg(F.array(*shares).alias("mean"))

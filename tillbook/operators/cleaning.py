@@ -66,6 +66,7 @@ def with_rejection(raw: DataFrame, settings: Settings) -> DataFrame:
         raw.transform(columns.trim_headers)
         .withColumn("label", F.col("category"))
         .transform(columns.classify_category, "label", settings.category_rules)
+        .transform(columns.evaluate_once, "label")
         .withColumn("reason", _rejection_reason(settings))
         .transform(columns.evaluate_once, "reason")
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import shuffle_partitions
+
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
@@ -41,8 +43,8 @@ def join_per_key(
     if not hot_hashes:
         return rows.join(per_key, list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(key_hash.isin(hot_hashes), 4 * partitions).otherwise(1).cast("long")
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    copies = F.when(key_hash.isin(hot_hashes), salts).otherwise(1).cast("long")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

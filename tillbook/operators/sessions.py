@@ -18,8 +18,8 @@ from tillbook.functions.times import wall_seconds
 def slot_spans(lines: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Merge each key's dated lines into one span per time slot.
 
-    Lines of one slot are never more than ``gap`` apart, so they always share a session. What is
-    left of a key is bounded by the calendar, however many lines it has.
+    A slot is half of ``gap`` long, so its lines always share a session. What is left of a key is
+    bounded by the calendar, however many lines it has.
     """
     slot = F.floor(wall_seconds(F.col("date")) / (gap.total_seconds() / 2))
     spans = lines.groupBy(*keys, slot.alias("_slot")).agg(

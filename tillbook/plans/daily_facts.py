@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.aggregates import sales_measures
 from tillbook.schema import NUMBER
+from tillbook.session import shuffle_partitions, with_defaults
 from tillbook.sources.files import list_paths
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.workspace import cached
@@ -28,6 +29,7 @@ _LINE_TYPES = {
     "load": "long",
 }
 _LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _LINE_TYPES.items())
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class DailyFacts:
@@ -41,7 +43,10 @@ class DailyFacts:
     def read(self) -> DataFrame:
         """The stored lines, each with the number of the ``load`` that brought it."""
         paths = list_paths(self._spark, self.path)
-        lines = self._spark.read.schema(f"{_LINE_SCHEMA}, sale_date date").parquet(*paths)
+        # Left alone, Spark lists the days with one task each.
+        listing = {_LISTING_TASKS: str(self._spark.sparkContext.defaultParallelism)}
+        with with_defaults(self._spark, listing):
+            lines = self._spark.read.schema(f"{_LINE_SCHEMA}, sale_date date").parquet(*paths)
         return lines if paths else lines.limit(0)
 
     def merge(self, lines: DataFrame, load: int) -> None:
@@ -54,8 +59,9 @@ class DailyFacts:
             days = [row.sale_date for row in arrived.select("sale_date").distinct().collect()]
             stored = self.read().where(F.col("sale_date").isin(days))
             merged = arrived.unionByName(stored.join(arrived, "row_id", "left_anti"))
-            # Rebalancing gives a quiet day one file and splits a busy day between tasks.
-            writer = merged.hint("rebalance", "sale_date").write.partitionBy("sale_date")
+            # Ranges give a quiet day one file and split a busy day between tasks.
+            ranges = merged.repartitionByRange(shuffle_partitions(self._spark), "sale_date", "row_id")
+            writer = ranges.write.partitionBy("sale_date")
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def daily_sales(self) -> DataFrame:

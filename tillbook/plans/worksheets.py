@@ -14,6 +14,7 @@ from tillbook.plans.parallel import run_each
 from tillbook.plans.publish import MANIFEST
 from tillbook.plans.validation import check_worksheets
 from tillbook.reports.catalog import Report, daily_reports, shared_facts
+from tillbook.schema import REQUIRED_COLUMNS
 from tillbook.settings import Settings
 from tillbook.sources.sinks import store, write_report
 from tillbook.sources.worksheets import Worksheets
@@ -26,15 +27,18 @@ _SHEET = ["sheet_id"]
 def sheet_skus(sheets: Worksheets, settings: Settings) -> DataFrame:
     """The normalised ``sku`` of each clean line, and its ``sku_source`` column.
 
-    A sheet falls back to ``code`` only if none of its clean lines has a ``sku``.
+    A sheet falls back to ``code`` only if none of its clean lines has a ``sku``. A sheet that
+    lacks a required column has no clean lines.
     """
     lines = checkpoint(clean_lines(sheets.rows, settings).select(*_SHEET, "row_no", "sku", "code"))
     usage = lines.groupBy(*_SHEET).agg(F.count("*").alias("lines"), F.count("sku").alias("skus"))
     source = F.when(F.array_contains("names", "code") & (F.col("skus") == 0), "code").when(
         F.array_contains("names", "sku"), "sku"
     )
+    absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names")
+    usable = sheets.headers.where(F.size(absent) == 0)
     sources = checkpoint(
-        usage.join(sheets.headers, _SHEET).select(*_SHEET, "lines", source.alias("sku_source"))
+        usage.join(usable, _SHEET).select(*_SHEET, "lines", source.alias("sku_source"))
     )
     chosen = F.col("sku_source")
     sku = F.when(chosen == "code", stock_code("code")).when(chosen == "sku", stock_code("sku"))

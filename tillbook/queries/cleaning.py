@@ -138,8 +138,8 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def keep_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that fall in a reported category."""
-    rows = filters.keep_values(_categories(spark, data_dir), "category", MAIN_STORE.categories)
-    return rows.select("row_id", "category")
+    rows = columns.evaluate_once(_categories(spark, data_dir), "category")
+    return filters.keep_values(rows, "category", MAIN_STORE.categories).select("row_id", "category")
 
 
 @query

@@ -15,4 +15,5 @@ FROM (
   FROM typed_lines
   SEMI JOIN clean_lines USING (sheet_id, row_id)
   JOIN worksheet_headers USING (sheet_id)
+  WHERE list_has_all(names, ['date', 'billed_by', 'brand', 'category', 'saleUnitPrice', 'name'])
 )

@@ -28,8 +28,9 @@ values_read AS (
       AS TIMESTAMPTZ
     ) AS instant,
     numbers[1] AS price, numbers[2] AS units, numbers[3] AS amount,
-    lower(trimmed[1]) AS category_text,
-    string_split(lower(trimmed[1]), chr(10))[1] AS searched,
+    -- Unicode keeps the dot when it lower-cases a dotted capital I; lower() alone would drop it.
+    lower(replace(trimmed[1], chr(304), 'i' || chr(775))) AS category_text,
+    string_split(category_text, chr(10))[1] AS searched,
     trimmed[2] AS sku_text, trimmed[3] AS code_text,
     CASE WHEN trimmed[4] NOT IN ('', 'nan', 'None') THEN trimmed[4] END AS phone,
     nullif(nullif(lower(regexp_extract(name_letters, '[A-Za-z]+')), ''), 'nan') AS first_name

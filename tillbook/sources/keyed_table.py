@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,17 +44,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        snapshots, merges = self._live_folders(before)
-        base = self._scan(snapshots, self.schema)
-        if not merges:
-            return base
-        changes = self._scan(merges, f"{self.schema}, _version long, _deleted boolean")
-        untouched = base.join(changes, list(self.keys), "left_anti")
-        if len(merges) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        upserts = changes.where("NOT _deleted").select(*base.columns)
-        return upserts.unionByName(untouched)
+        return self._resolve(*self._live_folders(before))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were merged as ``version``."""
@@ -61,24 +52,42 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
-        self._write(rows.select(*self._columns()), _SNAPSHOT, version)
+        self._write(rows.selectExpr(*self._typed_columns), _SNAPSHOT, version)
 
     def merge(self, changes: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Upsert ``changes``, one row per key. Those that meet ``delete_where`` are deleted."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marks = [F.lit(version).cast("long").alias("_version"), deleted.alias("_deleted")]
-        self._write(changes.select(*self._columns(), *marks), _CHANGES, version)
-        _, merges = self._live_folders(version + 1)
+        marked = changes.withColumn("_deleted", deleted).selectExpr(
+            *self._typed_columns, f"bigint({version}) AS _version", "_deleted"
+        )
+        self._write(marked, _CHANGES, version)
+        snapshots, merges = self._live_folders(before=version)
+        merges.append(self._folder(_CHANGES, version))
         if len(merges) >= self.compact_after:
-            self.replace(self.read(version + 1), version)
+            self.replace(self._resolve(snapshots, merges), version)
 
-    def _columns(self) -> list[Column]:
-        fields = StructType.fromDDL(self.schema)
+    @cached_property
+    def _typed_columns(self) -> list[str]:
         return [
-            F.expr(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`")
-            for field in fields
+            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in StructType.fromDDL(self.schema)
         ]
 
+    def _resolve(self, snapshots: Sequence[str], merges: Sequence[str]) -> DataFrame:
+        """The latest change of each key, and the snapshot's rows for all other keys."""
+        if not merges:
+            return self._scan(snapshots, self.schema)
+        changes = self._scan(merges, f"{self.schema}, _version long, _deleted boolean")
+        latest = changes
+        if len(merges) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        upserts = latest.where("NOT _deleted").drop("_age", "_version", "_deleted")
+        if not snapshots:
+            return upserts
+        untouched = self._scan(snapshots, self.schema).join(changes, list(self.keys), "left_anti")
+        return upserts.unionByName(untouched)
+
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version}"
 

@@ -18,6 +18,7 @@ from tillbook.schema import TEXT_COLUMNS
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -33,6 +34,7 @@ def read_raw(
     path: str,
     file_format: str = "csv",
     multiline: bool = True,
+    line_end: str | None = None,
     types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load a sheet from header-first CSV files or from a self-describing format such as Parquet.
@@ -46,6 +48,8 @@ def read_raw(
         file_format: A Spark data source name.
         multiline: Whether CSV cells may hold line breaks. Turn it off where they cannot, so that
             Spark can split large files between tasks.
+        line_end: What ends a CSV record. By default it is detected per file, and a line break of
+            that kind inside a cell is read as a line feed.
         types: Types for columns beyond the sale columns, such as ``{"row_id": "long"}``.
 
     Raises:
@@ -53,7 +57,7 @@ def read_raw(
     """
     try:
         if file_format == "csv":
-            sheet = _read_csv(spark, path, multiline)
+            sheet = _read_csv(spark, path, multiline, line_end)
         else:
             sheet = spark.read.format(file_format).load(path)
     except AnalysisException as error:
@@ -66,8 +70,10 @@ def read_raw(
     return _sale_cells_as_text(trim_headers(sheet)).withColumns(typed)
 
 
-def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, multiline: bool, line_end: str | None) -> DataFrame:
     options = {**CSV_DIALECT, "multiLine": multiline, "enforceSchema": False}
+    if line_end:
+        options["lineSep"] = line_end
     header = spark.read.options(**options).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in header])
     return spark.read.options(**options).schema(schema).csv(path)

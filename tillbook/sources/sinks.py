@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DecimalType, FractionalType, StructField, StructType, TimestampNTZType
 
 from tillbook.functions.numbers import plain_decimal
 from tillbook.functions.text import column_named, strip
@@ -77,8 +77,11 @@ def report_path(root: str, name: str) -> str:
 
 def _cell_text(field: StructField) -> Column:
     cell = column_named(field.name)
-    if isinstance(field.dataType, FractionalType):
-        text = F.when(F.abs(cell) < float("inf"), plain_decimal(cell))
+    if isinstance(field.dataType, DecimalType):
+        text = plain_decimal(cell)
+    elif isinstance(field.dataType, FractionalType):
+        huge = F.when(F.abs(cell) < float("inf"), cell.cast("string"))
+        text = F.coalesce(plain_decimal(cell.try_cast("decimal(38,18)")), huge)
     elif isinstance(field.dataType, TimestampNTZType):
         text = second_text(cell)
     else:

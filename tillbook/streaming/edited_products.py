@@ -77,8 +77,9 @@ class EditedProductTotals(LiveTable):
             self.price_totals.merge(after, version, delete_where=F.col("lines") == 0)
 
         products = self.price_totals.changes(version).select(*PRODUCT).distinct()
-        prices = products.join(self.price_totals.read(), list(PRODUCT), "left")
-        self.report.merge(self._envelopes(prices), version, delete_where=F.isnull("price_range"))
+        prices = self.price_totals.read().join(products, list(PRODUCT), "left_semi")
+        rows = products.join(self._envelopes(prices), list(PRODUCT), "left")
+        self.report.merge(rows, version, delete_where=F.isnull("price_range"))
 
     def read(self) -> DataFrame:
         return self.report.read()

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.session import with_defaults
 from tillbook.settings import Settings
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.tables import TABLE_SCHEMAS
@@ -54,7 +54,7 @@ class LiveTable(ABC):
 
     def start(self, arrivals: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start following ``arrivals``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        with _state_defaults(self.spark):
+        with with_defaults(self.spark, STATE_DEFAULTS):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**trigger)
@@ -83,16 +83,3 @@ class LiveTable(ABC):
     def appended(self, name: str) -> DataFrame:
         """The committed rows of a table that ``append_to`` writes."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults while queries start; each query keeps its own copy of the settings."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
