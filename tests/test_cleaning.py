@@ -13,7 +13,7 @@ from tillbook.operators.cleaning import clean_sales, cleaning_funnel
 from tillbook.operators.columns import trim_headers
 from tillbook.operators.filters import known_customers
 from tillbook.plans.ingest import quarantine_rejects
-from tillbook.plans.validation import check_sheet
+from tillbook.plans.validation import check_sheet, checked_clean_sales
 from tillbook.sources.raw import InputError
 
 
@@ -99,10 +99,11 @@ def test_every_rule_of_cleaning_is_a_setting(spark):
 def test_validation_logs_the_funnel_and_names_what_is_missing(spark, caplog):
     raw = edge_sheet(spark)
     with caplog.at_level(logging.INFO, "tillbook"):
-        assert check_sheet(raw.drop("number"), SETTINGS) == {"missing:number"}
+        assert checked_clean_sales(raw, SETTINGS).count() == 10
     assert "'after_cashier': 13" in caplog.text
 
+    assert check_sheet(raw.drop("number")) == ["number"]
     with pytest.raises(InputError, match="billed_by"):
-        check_sheet(raw.drop("billed_by"), SETTINGS)
+        checked_clean_sales(raw.drop("billed_by"), SETTINGS)
     with pytest.raises(InputError, match="no data rows"):
-        check_sheet(raw.limit(0), SETTINGS)
+        checked_clean_sales(raw.limit(0), SETTINGS)

@@ -61,8 +61,10 @@ def recommend_products(
     picks = _best_unbought(customers, _fit(_co_purchases(customers, width)), count)
     # Only the best sellers are broadcast, and there are at most ``best_sellers`` of them.
     named = picks.join(F.broadcast(catalogue.where(F.col("item") < width)), "item")
-    if products > width:
-        extra = _next_most_popular(customers, purchases, width, count)
+    short = customers.selectExpr(CUSTOMER, f"{width} - size(items) AS filled")
+    short = short.where(F.col("filled") < count)
+    if products > width and not short.isEmpty():
+        extra = _next_most_popular(short, purchases, width, count)
         named = named.unionByName(extra.join(catalogue, "item"))
     return named.select(CUSTOMER, "position", *ARTICLE)
 
@@ -116,16 +118,12 @@ def _best_unbought(customers: DataFrame, model: TasteModel, count: int) -> DataF
     return picks.selectExpr(CUSTOMER, "bigint(index + 1) AS position", "item")
 
 
-def _next_most_popular(
-    customers: DataFrame, purchases: DataFrame, width: int, count: int
-) -> DataFrame:
-    """Fill up the lists that the best sellers leave short.
+def _next_most_popular(short: DataFrame, purchases: DataFrame, width: int, count: int) -> DataFrame:
+    """Complete the lists of the customers for whom best sellers have ``filled`` too few places.
 
     A customer's first few unbought products lie just past the best sellers or just past something
     they bought, so only those places are tried.
     """
-    short = customers.selectExpr(CUSTOMER, f"{width} - size(items) AS filled")
-    short = short.where(F.col("filled") < count)
     bought = purchases.where(F.col("item") >= width).join(short, CUSTOMER)
     starts = bought.unionByName(short.withColumn("item", F.lit(width - 1)))
     unbought = (

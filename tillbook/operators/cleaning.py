@@ -58,34 +58,27 @@ def lines_with_instant(raw: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_rejection(raw: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``label``, the classified category, and ``reason``: why cleaning drops the row, or null.
-
-    The raw cells stay as they are.
-    """
+    """Add ``reason``: why cleaning drops the row, or null. The raw cells stay as they are."""
     return (
         raw.transform(columns.trim_headers)
-        .withColumn("label", F.col("category"))
-        .transform(columns.classify_category, "label", settings.category_rules)
-        .transform(columns.evaluate_once, "label")
+        .withColumn("_label", F.col("category"))
+        .transform(columns.classify_category, "_label", settings.category_rules)
+        .transform(columns.evaluate_once, "_label")
         .withColumn("reason", _rejection_reason(settings))
         .transform(columns.evaluate_once, "reason")
+        .drop("_label")
     )
 
 
-def funnel_counts() -> list[Column]:
-    """Aggregates over ``with_rejection`` that count the rows left after each stage of cleaning."""
+def cleaning_funnel(raw: DataFrame, settings: Settings) -> DataFrame:
+    """One row with the number of rows left after each stage of cleaning, from a single scan."""
     reason = F.col("reason")
-    return [
+    return with_rejection(raw, settings).agg(
         F.count("*").alias("loaded"),
         F.count_if(~reason.eqNullSafe(OTHER_CASHIER)).alias("after_cashier"),
         F.count_if(reason.isNull() | (reason == UNLISTED_CATEGORY)).alias("after_null_drop"),
         F.count_if(reason.isNull()).alias("after_category"),
-    ]
-
-
-def cleaning_funnel(raw: DataFrame, settings: Settings) -> DataFrame:
-    """One row with the number of rows left after each stage of cleaning, from a single scan."""
-    return with_rejection(raw, settings).agg(*funnel_counts())
+    )
 
 
 @cache
@@ -97,5 +90,5 @@ def _rejection_reason(settings: Settings) -> Column:
         .when(blank_as_null("category").isNull(), "no_category")
         .when(parse_number("saleUnitPrice").isNull(), "bad_price")
         .when(blank_as_null("name").isNull(), "no_name")
-        .when(~F.col("label").isin(*settings.categories), UNLISTED_CATEGORY)
+        .when(~F.col("_label").isin(*settings.categories), UNLISTED_CATEGORY)
     )

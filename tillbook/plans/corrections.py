@@ -91,7 +91,7 @@ class StoredBrandReport:
 
     def read(self) -> DataFrame:
         """The report in its published form."""
-        return present_bands(self._table.read(), BRAND, self._settings)
+        return present_bands(self._table.read(), BRAND, self._settings.band_width)
 
     def refresh(self, sheet: DataFrame, edits: DataFrame) -> DataFrame:
         """Bring the report from ``sheet``, on which it stands, to that sheet after ``edits``.

@@ -40,5 +40,5 @@ def quarantine_rejects(raw: DataFrame, root: str, settings: Settings) -> DataFra
 
     Each keeps its raw cells and gains the ``reason`` and the ``amount`` that the reports miss.
     """
-    rejected = with_rejection(raw, settings).where(F.isnotnull("reason")).drop("label")
+    rejected = with_rejection(raw, settings).where(F.isnotnull("reason"))
     return store(rejected.withColumn("amount", parse_number("totalAmount")), root, REJECTED_LINES)

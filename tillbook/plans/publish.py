@@ -6,16 +6,23 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import trim_headers
-from tillbook.plans.parallel import run_each
+from tillbook.parallel import run_each
 from tillbook.plans.validation import check_sheet
-from tillbook.reports.catalog import NO_CLEAN_LINES, Report, daily_reports, shared_facts
-from tillbook.schema import TEXT_COLUMNS
+from tillbook.reports.catalog import (
+    NO_FOCUS_LINES,
+    Facts,
+    Report,
+    daily_reports,
+    missing,
+    shared_facts,
+)
 from tillbook.settings import Settings
 from tillbook.sources.raw import InputError
 from tillbook.sources.sinks import write_report
@@ -72,26 +79,17 @@ def publish_reports(
     """
     spark = raw.sparkSession
     run_at = run_at or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    problems = check_sheet(raw, settings)
-    if NO_CLEAN_LINES in problems:
-        raise InputError(f"no line of cashier {settings.cashier!r} survives cleaning")
-
-    with shared_facts(clean_lines(_with_all_columns(raw), settings), settings) as facts:
-
-        def publish(report: Report) -> Outcome:
-            blocker = next((problem for problem in report.blockers if problem in problems), None)
-            try:
-                table = report.build(facts)
-                rows = write(table.limit(0) if blocker else table, root, report.name)
-            except Exception as error:
-                log.error("Could not publish %s: %s", report.name, error)
-                return Outcome(report.name, FAILED, detail=f"{type(error).__name__}: {error}")
-            if blocker:
-                log.warning("Skipped %s: %s", report.name, blocker)
-                return Outcome(report.name, SKIPPED, detail=blocker)
-            log.info("Published %s with %d rows", report.name, rows)
-            return Outcome(report.name, WRITTEN, rows, len(table.columns))
-
+    absent = check_sheet(raw)
+    # With absent columns as nulls, even a skipped report has its usual schema.
+    complete = trim_headers(raw).withColumns({name: F.lit(None).cast("string") for name in absent})
+
+    with shared_facts(clean_lines(complete, settings), settings) as facts:
+        if not facts.categories:
+            raise InputError(f"no line of cashier {settings.cashier!r} survives cleaning")
+        problems = set(missing(*absent))
+        if facts.categories.isdisjoint(settings.focus_categories):
+            problems.add(NO_FOCUS_LINES)
+        publish = partial(_publish_one, facts=facts, problems=problems, root=root, write=write)
         outcomes = run_each(spark, publish, daily_reports(settings))
 
     entries = [{**asdict(outcome), "run_at": run_at} for outcome in outcomes]
@@ -107,8 +105,18 @@ def run_manifest(spark: SparkSession, outcomes: list[Outcome], run_at: str) -> D
     return literal_table(spark, entries, MANIFEST_SCHEMA)
 
 
-def _with_all_columns(raw: DataFrame) -> DataFrame:
-    """Add absent sale columns as nulls, so that even a skipped report has its usual schema."""
-    raw = trim_headers(raw)
-    absent = [name for name in TEXT_COLUMNS if name not in raw.columns]
-    return raw.withColumns({name: F.lit(None).cast("string") for name in absent})
+def _publish_one(
+    report: Report, facts: Facts, problems: set[str], root: str, write: TableWriter
+) -> Outcome:
+    blocker = next((problem for problem in report.blockers if problem in problems), None)
+    try:
+        table = report.build(facts)
+        rows = write(table.limit(0) if blocker else table, root, report.name)
+    except Exception as error:
+        log.error("Could not publish %s: %s", report.name, error)
+        return Outcome(report.name, FAILED, detail=f"{type(error).__name__}: {error}")
+    if blocker:
+        log.warning("Skipped %s: %s", report.name, blocker)
+        return Outcome(report.name, SKIPPED, detail=blocker)
+    log.info("Published %s with %d rows", report.name, rows)
+    return Outcome(report.name, WRITTEN, rows, len(table.columns))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import funnel_counts, with_rejection
+from tillbook.operators.cleaning import clean_sales, cleaning_funnel
 from tillbook.operators.columns import trim_headers
 from tillbook.reports.catalog import EMPTY, NO_CLEAN_LINES, NO_FOCUS_LINES, daily_reports, missing
 from tillbook.schema import REQUIRED_COLUMNS, TEXT_COLUMNS
@@ -17,31 +17,26 @@ from tillbook.sources.raw import InputError
 log = logging.getLogger(__name__)
 
 
-def check_sheet(raw: DataFrame, settings: Settings) -> set[str]:
-    """Log the row counts of cleaning and return the sheet's problems, from a single scan.
+def check_sheet(raw: DataFrame) -> list[str]:
+    """Make sure that a sheet can be cleaned, and return the optional sale columns that it lacks.
 
     Raises:
         InputError: The sheet lacks a required column or has no rows.
     """
-    raw = trim_headers(raw)
-    absent = [name for name in TEXT_COLUMNS if name not in raw.columns]
-    required = [name for name in REQUIRED_COLUMNS if name in absent]
+    present = trim_headers(raw).columns
+    required = [name for name in REQUIRED_COLUMNS if name not in present]
     if required:
         raise InputError(f"the sales sheet lacks required columns: {', '.join(required)}")
-
-    in_focus = F.isnull("reason") & F.col("label").isin(*settings.focus_categories)
-    judged = with_rejection(raw, settings)
-    counts = judged.agg(*funnel_counts(), F.count_if(in_focus).alias("in_focus")).first()
-    log.info("Rows left by cleaning: %s", counts.asDict())
-    if not counts.loaded:
+    if raw.isEmpty():
         raise InputError("the sales sheet has no data rows")
+    return [name for name in TEXT_COLUMNS if name not in present]
+
 
-    problems = set(missing(*absent))
-    if not counts.after_category:
-        problems.add(NO_CLEAN_LINES)
-    if not counts.in_focus:
-        problems.add(NO_FOCUS_LINES)
-    return problems
+def checked_clean_sales(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Validate a sheet, log how many rows each stage of cleaning leaves, and return the facts."""
+    check_sheet(raw)
+    log.info("Rows left by cleaning: %s", cleaning_funnel(raw, settings).first().asDict())
+    return clean_sales(raw, settings)
 
 
 def check_worksheets(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:

@@ -9,8 +9,8 @@ from tillbook.functions.identifiers import stock_code
 from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.joins import join_per_key
+from tillbook.parallel import run_each
 from tillbook.plans.audit import stored_measures
-from tillbook.plans.parallel import run_each
 from tillbook.plans.publish import MANIFEST
 from tillbook.plans.validation import check_worksheets
 from tillbook.reports.catalog import Report, daily_reports, shared_facts

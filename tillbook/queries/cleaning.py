@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import UNKNOWN_CUSTOMER
 from tillbook.operators import cleaning, columns, filters
-from tillbook.plans.validation import check_sheet
+from tillbook.plans.validation import checked_clean_sales
 from tillbook.queries.common import (
     MAIN_STORE,
     delivered_sheet,
@@ -24,9 +24,7 @@ from tillbook.schema import CUSTOMER, ESSENTIAL_COLUMNS, NUMBER_COLUMNS
 @query
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table of the main store. Validates the sheet and logs what each filter keeps."""
-    raw = delivered_sheet(spark, data_dir)
-    check_sheet(raw, MAIN_STORE)
-    return cleaning.clean_sales(raw, MAIN_STORE)
+    return checked_clean_sales(delivered_sheet(spark, data_dir), MAIN_STORE)
 
 
 @query

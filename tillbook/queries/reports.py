@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics.sales import numbered_brand_report
 from tillbook.operators.filters import keep_values
-from tillbook.plans.parallel import run_each
+from tillbook.parallel import run_each
 from tillbook.queries.common import MAIN_STORE, main_store_lines, query
 from tillbook.reports import bills, consumers, price_bands
 from tillbook.reports.catalog import top_list_name
@@ -86,31 +86,31 @@ def top_consumers_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def top_skincare_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers who spend most on Skincare."""
-    return _top_list(spark, data_dir, "Skincare", "total_value")
+    return _top_list(spark, data_dir, "Skincare", "value")
 
 
 @query
 def top_skincare_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers who buy most units of Skincare."""
-    return _top_list(spark, data_dir, "Skincare", "total_units")
+    return _top_list(spark, data_dir, "Skincare", "volume")
 
 
 @query
 def top_cosmetics_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers who spend most on Cosmetics."""
-    return _top_list(spark, data_dir, "Cosmetics", "total_value")
+    return _top_list(spark, data_dir, "Cosmetics", "value")
 
 
 @query
 def top_cosmetics_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers who buy most units of Cosmetics."""
-    return _top_list(spark, data_dir, "Cosmetics", "total_units")
+    return _top_list(spark, data_dir, "Cosmetics", "volume")
 
 
-def _top_list(spark: SparkSession, data_dir: str, category: str, measure: str) -> DataFrame:
+def _top_list(spark: SparkSession, data_dir: str, category: str, ranking: str) -> DataFrame:
     lines = keep_values(main_store_lines(spark, data_dir), "category", [category])
     totals = consumers.customer_totals(lines, ["category"])
-    return consumers.top_consumers(totals, measure, MAIN_STORE)
+    return consumers.top_consumers(totals, category, ranking, MAIN_STORE)
 
 
 def _stored_top_lists(spark: SparkSession, data_dir: str, ranking: str) -> DataFrame:
@@ -118,8 +118,7 @@ def _stored_top_lists(spark: SparkSession, data_dir: str, ranking: str) -> DataF
     totals = checkpoint(consumers.focus_customers(main_store_lines(spark, data_dir), MAIN_STORE))
 
     def deliver(category: str) -> DataFrame:
-        customers = keep_values(totals, "category", [category])
-        best = consumers.top_consumers(customers, consumers.RANKINGS[ranking], MAIN_STORE)
+        best = consumers.top_consumers(totals, category, ranking, MAIN_STORE)
         return store(best, root, top_list_name(category, ranking, MAIN_STORE))
 
     return reduce(DataFrame.union, run_each(spark, deliver, MAIN_STORE.focus_categories))

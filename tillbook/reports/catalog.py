@@ -6,13 +6,12 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillbook.operators.aggregates import condense
 from tillbook.operators.columns import with_price_band
-from tillbook.operators.filters import keep_values
+from tillbook.parallel import run_each
 from tillbook.reports import bills, consumers, price_bands
 from tillbook.schema import BRAND, NUMBER_COLUMNS, PRODUCT, REQUIRED_COLUMNS
 from tillbook.settings import Settings
@@ -44,8 +43,9 @@ _REPORTED_COLUMNS = (
 
 @dataclass(frozen=True)
 class Facts:
-    """The clean lines of a run and the three summaries that all but one report are built from."""
+    """The categories that sold, the clean lines, and the summaries that most reports start from."""
 
+    categories: frozenset[str]
     lines: DataFrame
     bands: DataFrame
     customers: DataFrame
@@ -54,7 +54,7 @@ class Facts:
     def without(self, inputs: DataFrame, by: Sequence[str]) -> Facts:
         """The facts of all inputs but the listed ones."""
         parts = (self.lines, self.bands, self.customers, self.bills)
-        return Facts(*[part.join(inputs, list(by), "left_anti") for part in parts])
+        return Facts(self.categories, *[part.join(inputs, list(by), "left_anti") for part in parts])
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,13 @@ class Report:
 
 @contextmanager
 def shared_facts(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> Iterator[Facts]:
-    """Cache what reports share, so that a run cleans once and sums the lines four times in all."""
+    """Cache what reports share, so that a run cleans once and sums the lines four times in all.
+
+    Each cache is filled before its readers start, or they would race to compute the same blocks.
+    """
     with ExitStack() as stack:
         lines = stack.enter_context(cached(lines.select(*by, *_REPORTED_COLUMNS)))
+        categories = frozenset(row.category for row in lines.select("category").distinct().collect())
         # Prices within one step fall in the same narrow band and the same wide band.
         step = math.gcd(settings.band_width, settings.focus_band_width)
         stepped = with_price_band(lines, "saleUnitPrice", step, out="saleUnitPrice")
@@ -87,7 +91,9 @@ def shared_facts(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -
             consumers.focus_customers(lines, settings, by),
             bills.segmented_bills(lines, settings, by),
         ]
-        yield Facts(lines, *[stack.enter_context(cached(summary)) for summary in summaries])
+        summaries = [stack.enter_context(cached(summary)) for summary in summaries]
+        run_each(lines.sparkSession, DataFrame.count, summaries)
+        yield Facts(categories, lines, *summaries)
 
 
 def daily_reports(settings: Settings, by: Sequence[str] = ()) -> list[Report]:
@@ -96,9 +102,8 @@ def daily_reports(settings: Settings, by: Sequence[str] = ()) -> list[Report]:
     def from_bands(report: Callable[..., DataFrame]) -> Callable[[Facts], DataFrame]:
         return lambda facts: report(facts.bands, settings, by)
 
-    def top_list(category: str, measure: str, facts: Facts) -> DataFrame:
-        totals = keep_values(facts.customers, "category", [category])
-        return consumers.top_consumers(totals, measure, settings, by)
+    def top_list(category: str, ranking: str) -> Callable[[Facts], DataFrame]:
+        return lambda facts: consumers.top_consumers(facts.customers, category, ranking, settings, by)
 
     return [
         Report(
@@ -120,7 +125,7 @@ def daily_reports(settings: Settings, by: Sequence[str] = ()) -> list[Report]:
         *[
             Report(
                 top_list_name(category, ranking, settings),
-                partial(top_list, category, measure),
+                top_list(category, ranking),
                 _CUSTOMER_BLOCKERS,
                 measure,
             )

@@ -33,12 +33,15 @@ def focus_customers(lines: DataFrame, settings: Settings, by: Sequence[str] = ()
 
 
 def top_consumers(
-    totals: DataFrame, measure: str, settings: Settings, by: Sequence[str] = ()
+    totals: DataFrame, category: str, ranking: str, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each category's best customers by one total, highest first. Ties go by label."""
-    keys = [*by, "category"]
-    best = top_k(totals, keys, measure, settings.top_customers, [CUSTOMER])
-    return best.orderBy(*keys, "position").select(*keys, CUSTOMER, measure)
+    """A category's best customers by ``value`` or by ``volume``, highest first. Ties go by label."""
+    measure, length = RANKINGS[ranking], settings.top_customers
+    customers = keep_values(totals, "category", [category]).select(*by, "category", CUSTOMER, measure)
+    if not by:
+        return customers.orderBy(F.desc(measure), CUSTOMER).limit(length)
+    best = top_k(customers, by, measure, length, [CUSTOMER])
+    return best.orderBy(*by, "position").drop("position")
 
 
 def leader_boards(totals: DataFrame, keys: Sequence[str], length: int) -> DataFrame:

@@ -22,14 +22,12 @@ def product_price_range(lines: DataFrame, settings: Settings, by: Sequence[str]
 
 def category_price_range(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Sales and units per category and price band, with the category's best band."""
-    keys = [*by, "category"]
-    return present_bands(band_sales(lines, keys), keys, settings)
+    return _all_day(lines, [*by, "category"], settings)
 
 
 def brand_price_range(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Sales and units per brand and price band, with the brand's best band."""
-    keys = [*by, *BRAND]
-    return present_bands(band_sales(lines, keys), keys, settings)
+    return _all_day(lines, [*by, *BRAND], settings)
 
 
 def category_day_night(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
@@ -45,15 +43,17 @@ def brand_day_night(lines: DataFrame, settings: Settings, by: Sequence[str] = ()
 def beauty_price_bands(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Sales and units of the focus categories in wide bands, with each one's dominant band."""
     keys, width = [*by, "category"], settings.focus_band_width
-    band = f"price_band_{width}"
+    published_names = {
+        "price_range": f"price_band_{width}",
+        "units_sold": "total_units",
+        "top_price_range": "dominant_band",
+    }
     return (
         lines.transform(keep_values, "category", settings.focus_categories)
-        .transform(with_price_band, "saleUnitPrice", width, band)
-        .transform(sales_totals, [*keys, band])
-        .withColumnRenamed("units_sold", "total_units")
-        .transform(attach_top_band, keys, band, "total_sales", "dominant_band")
-        .transform(order_report, [*keys, band])
-        .transform(label_bands, [band, "dominant_band"], width)
+        .transform(with_price_band, "saleUnitPrice", width)
+        .transform(sales_totals, [*keys, "price_range"])
+        .transform(_band_report, keys, "total_sales", width)
+        .withColumnsRenamed(published_names)
     )
 
 
@@ -63,13 +63,23 @@ def band_sales(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach_top_band(totals, keys, "price_range", "total_sales")
 
 
-def present_bands(bands: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+def present_bands(bands: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Put a band report in its published order and label its bands."""
     ordered = order_report(bands, [*keys, "price_range"])
-    return label_bands(ordered, ["price_range", "top_price_range"], settings.band_width)
+    return label_bands(ordered, ["price_range", "top_price_range"], width)
+
+
+def _all_day(lines: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    totals = sales_totals(lines, [*keys, "price_range"])
+    return _band_report(totals, keys, "total_sales", settings.band_width)
 
 
 def _day_night(lines: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
     totals = pivot_dayparts(lines, [*keys, "price_range"])
-    bands = attach_top_band(totals, keys, "price_range", "total_sales_combined")
-    return present_bands(bands, keys, settings)
+    return _band_report(totals, keys, "total_sales_combined", settings.band_width)
+
+
+def _band_report(totals: DataFrame, keys: Sequence[str], measure: str, width: int) -> DataFrame:
+    # Ranges of groups suit both the window and the final sort, so the two share one shuffle.
+    bands = attach_top_band(totals.repartitionByRange(*keys), keys, "price_range", measure)
+    return present_bands(bands, keys, width)

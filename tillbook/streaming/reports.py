@@ -59,7 +59,7 @@ class BrandDayNight(LiveTable):
             self.table.merge(brands, batch_id)
 
     def read(self) -> DataFrame:
-        return present_bands(self.table.read(), BRAND, self.settings)
+        return present_bands(self.table.read(), BRAND, self.settings.band_width)
 
 
 class BillLevel(LiveTable):
