@@ -113,7 +113,8 @@ def _worksheets(rng: random.Random) -> list[dict]:
         for row_no in range(5, 5 + rng.randrange(12)):
             cells = {**_cells(rng), "sku": rng.choice([" ", "01.0", *[""] * 12])}
             row = [cells.get(name) for name in header] + ["surplus"]
-            grid.append({"sheet_id": sheet_id, "row_no": row_no, "cells": row[: rng.randint(12, 18)]})
+            ragged = row[: rng.randint(12, 18)]
+            grid.append({"sheet_id": sheet_id, "row_no": row_no, "cells": ragged})
     return grid
 
 

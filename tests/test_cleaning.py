@@ -87,10 +87,8 @@ def test_every_rule_of_cleaning_is_a_setting(spark):
         band_width=30,
         day=Daypart(6, 12),
     )
-    raw = sheet(
-        spark,
-        [{"billed_by": "x", "category": "Iced tea", "date": "07/01/2024 05:30"}, {"category": "cake"}],
-    )
+    tea = {"billed_by": "x", "category": "Iced tea", "date": "07/01/2024 05:30"}
+    raw = sheet(spark, [tea, {"category": "cake"}])
     assert rows(clean_sales(raw, settings), "category", "date", "day_night", "price_range") == [
         ("Tea", datetime(2024, 7, 1, 6, 30), "DAY", 90)
     ]

@@ -7,7 +7,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import SETTINGS, assert_same_rows, lines, rows
 from tillbook.analytics.estimates import (
@@ -63,7 +62,8 @@ def test_quantiles_are_real_bills_of_nearly_the_right_rank(spark, data_dir, all_
         totals = sorted(bill[2] for bill in all_bills if bill[3] == segment)
         target, slack = count * percent / 100, 0.005 * count + 1
         assert count == len(totals) and value in totals
-        assert bisect_left(totals, value) + 1 - slack <= target <= bisect_right(totals, value) + slack
+        first_rank, last_rank = bisect_left(totals, value) + 1, bisect_right(totals, value)
+        assert first_rank - slack <= target <= last_rank + slack
 
 
 def assert_frequent_within_bounds(sales, result):

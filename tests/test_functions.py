@@ -87,7 +87,8 @@ def test_further_date_formats_never_fail(spark):
     expected = {
         " 01/03/2024 03:30 ": datetime(2024, 3, 1, 3, 30),
         "2024-03-01": datetime(2024, 3, 1),
-        **dict.fromkeys(["31/04/2024 10:00", "1/3/2024 3:30", "01/03/24 03:30", "01/13/2024 10:00"]),
+        **dict.fromkeys(["31/04/2024 10:00", "1/3/2024 3:30", "01/03/24 03:30"]),
+        "01/13/2024 10:00": None,
         **dict.fromkeys(["01/03/2024 03:30:00", "01/03/2024 03:30 Z", "01/03/2024 24:00"]),
     }
     local = times.wall_time(times.parse_instant("cell", (times.DAY_FIRST,)), "UTC")

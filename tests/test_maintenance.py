@@ -57,6 +57,26 @@ def test_brand_report_refresh_rewrites_only_what_moved(spark, tmp_path):
     ]
 
 
+def test_brand_report_follows_successive_deliveries_until_it_is_rebuilt(spark, tmp_path):
+    def bands():
+        return rows(report.read(), "brand", "total_sales")
+
+    worthless = {"quantity": "0", "totalAmount": None}
+    raw = sheet(spark, [worthless, {"brand": "Belle"}])
+    first = edits(spark, [edit(1, 7, 9, "insert", **worthless), edit(2, 2, 9, brand="Knot")])
+    second = edits(spark, [edit(3, 1, 9, "delete"), edit(4, 2, 10, brand="Mode")])
+    report = StoredBrandReport(spark, str(tmp_path), SETTINGS)
+    report.build(raw)
+
+    report.refresh(raw, first)
+    report.refresh(raw, second)
+    assert bands() == [("Aura", 0), ("Mode", 100)]
+
+    report.build(raw)
+    report.refresh(raw, first)
+    assert bands() == [("Aura", 0), ("Knot", 100)]
+
+
 def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
     first = [{"date": at("2024-03-01 00:00")}, {"date": at("2024-03-02 23:59")}, {"date": "junk"}]
     second = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
@@ -9,10 +10,10 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tests.support import SETTINGS, assert_same_rows, at, lines, rows, sheet
+from tests.support import SETTINGS, assert_same_rows, at, lines, rows, sheet, table
 from tillbook.models.categories import predict_category
 from tillbook.models.demand import forecast_category_units, price_elasticity
-from tillbook.models.recommendations import recommend_products
+from tillbook.models.recommendations import recommend_products, suggest_by_group
 from tillbook.models.retention import predict_repeat_purchase
 from tillbook.models.segments import customer_segments, spending_profiles
 from tillbook.operators.filters import dated, known_customers
@@ -81,7 +82,8 @@ class TestDemand:
             {"date": at("2024-01-02 12:00"), "quantity": "-28", "category": "bag"},
             {"date": at("2024-02-03 12:00"), "category": "teddy"},
         ]
-        result = forecast_category_units(lines(spark, sales), date(2024, 1, 1), date(2024, 1, 28), 7)
+        january = (date(2024, 1, 1), date(2024, 1, 28))
+        result = forecast_category_units(lines(spark, sales), *january, horizon=7)
 
         week = [date(2024, 1, 29) + timedelta(days=n) for n in range(7)]
         busy = {date(2024, 2, 3): (90, 1, pytest.approx(7))}
@@ -179,7 +181,7 @@ class TestRecommendations:
         sales = [by(customer, name=name) for customer, names in baskets.items() for name in names]
         sales += [by("one", name="Future", date="2024-11-01"), by("new", date="2024-11-01")]
 
-        result = rows(recommend_products(lines(spark, sales), NOVEMBER, best_sellers=3))
+        result = rows(recommend_products(lines(spark, sales), NOVEMBER))
 
         assert {customer for customer, *_ in result} == {"most", "half", "one"}
         for customer, bought in baskets.items():
@@ -187,3 +189,29 @@ class TestRecommendations:
             length = min(5, len(catalogue - bought))
             assert [position for position, _ in picks] == list(range(1, length + 1))
             assert len({name for _, name in picks} & (catalogue - bought)) == length
+
+    def test_without_history_there_are_no_suggestions(self, spark):
+        assert rows(recommend_products(lines(spark, [by(1, date="2024-12-01")]), NOVEMBER)) == []
+
+    @pytest.mark.usefixtures("many_partitions", "hot_keys")
+    def test_lists_equal_sorting_the_whole_catalogue_for_each_customer(self, spark):
+        rng, catalogue = random.Random(10), [f"P{n:02d}" for n in range(40)]
+        sizes = [40, 37, 30, *[rng.randint(1, 8) for _ in range(60)], 2]
+        owned = {str(n): set(rng.sample(catalogue, size)) for n, size in enumerate(sizes)}
+        taste = {**{customer: rng.randrange(3) for customer in owned}, "63": 7}
+        purchases = [(customer, "Aura", name) for customer in owned for name in owned[customer]]
+        buyers = Counter(name for *_, name in purchases)
+        votes = Counter((taste[customer], name) for customer, _, name in purchases)
+
+        def suggestions(customer):
+            new = set(catalogue) - owned[customer]
+            best = sorted((-votes[taste[customer], name], -buyers[name], name) for name in new)
+            return [(customer, n, "Aura", name) for n, (*_, name) in enumerate(best[:5], start=1)]
+
+        groups = [(customer, taste[customer], len(owned[customer])) for customer in owned]
+        result = suggest_by_group(
+            table(spark, "customer_display string, brand string, name string", purchases),
+            table(spark, "customer_display string, taste long, products long", groups),
+            count=5,
+        )
+        assert_same_rows(rows(result), [row for customer in owned for row in suggestions(customer)])

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, rows, table
 from tillbook.operators import cooccurrence
 from tillbook.operators.graph import connected_components
 from tillbook.operators.joins import join_per_key
-from tillbook.operators.ranking import with_position, with_running_totals
+from tillbook.operators.running import with_position, with_previous, with_running_totals
 from tillbook.operators.sessions import sessionize
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -49,6 +49,16 @@ def test_positions_run_through_the_whole_table(skewed):
     assert with_position(skewed.limit(0), ["id"]).isEmpty()
 
 
+@pytest.mark.parametrize("by", [["key"], []])
+def test_previous_values_reach_across_slices_that_have_none(skewed, by):
+    value = F.when(~F.col("id").between(100, 900) & (F.col("value") > 5), F.struct("value", "id"))
+    result = with_previous(skewed, [F.desc("id")], value, "previous", by)
+    earlier = Window.partitionBy(*by).orderBy(F.desc("id"))
+    plain = F.last(value, ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    assert_same_rows(rows(result), rows(skewed.select("*", plain)))
+    assert largest_partition(result) < 450
+
+
 @pytest.mark.usefixtures("hot_keys")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(skewed, how):

@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.edge_sheet import EDGE_CSV, EDGE_REPORTS, edge_sheet
-from tests.support import SETTINGS, rows, sheet
+from tests.support import SETTINGS, edit, edits, rows, sheet, table
 from tillbook import Settings, cli
 from tillbook.operators.cleaning import clean_lines
 from tillbook.plans import drills
 from tillbook.plans.publish import publish_reports
 from tillbook.reports.price_bands import beauty_price_bands, category_price_range
 from tillbook.sources.raw import InputError
+from tillbook.sources.tables import TABLE_SCHEMAS
 
 RUN_AT = "2024-03-04 00:30:00"
 EDGE_WIDTHS = [6, 5, 6, 8, 9, 3, 3, 3, 3, 4, 4, 5]
@@ -57,7 +58,9 @@ def test_later_runs_leave_nothing_stale(spark, tmp_path):
     assert skipped["Top5_Skincare_Value"] == "no_focus_lines"
     assert listed(tmp_path) == list(EDGE_REPORTS)[:5]
     assert all(stored(tmp_path, name) == [] for name in skipped)
-    assert stored(tmp_path, "Product_PriceRange") == [("Bags", "Aura", "Serum", "[100, 100)", 100, 1)]
+    assert stored(tmp_path, "Product_PriceRange") == [
+        ("Bags", "Aura", "Serum", "[100, 100)", 100, 1)
+    ]
     assert bystander.exists()
 
 
@@ -110,13 +113,14 @@ class TestCommandLine:
             "09AM-07PM,3,450,150",
         ]
 
-    def test_a_failed_report_is_recorded_and_fails_the_command(self, publish, tmp_path, monkeypatch):
+    def test_a_failed_report_is_logged_and_fails_the_command(self, publish, tmp_path, monkeypatch):
         refuse = drills.refusing("Category_PriceRange")
         monkeypatch.setattr(cli, "write_report", lambda *table, file_format: refuse(*table))
 
         assert publish("--cashier", "till-1") == cli.SOME_REPORT_FAILED
 
-        others = {name: rows for name, rows in EDGE_REPORTS.items() if name != "Category_PriceRange"}
+        others = dict(EDGE_REPORTS)
+        del others["Category_PriceRange"]
         assert {name: stored(tmp_path / "out", name) for name in listed(tmp_path / "out")} == others
         [failure] = [entry for entry in stored(tmp_path / "out", "RunLog") if "failed" in entry]
         assert "cannot be written" in failure[-1]
@@ -124,6 +128,39 @@ class TestCommandLine:
     def test_an_unknown_cashier_fails_the_command(self, publish):
         assert publish("--cashier", "nobody") == cli.UNUSABLE_INPUT
 
+    @pytest.mark.parametrize(
+        "text", ["", 'cashier = "x"\nbandwidth = 5', 'cashier = "x"\ntime_zone = "IST"', "cashier"]
+    )
+    def test_unusable_settings_fail_the_command(self, publish, tmp_path, text):
+        (tmp_path / "rules.toml").write_text(text)
+        assert publish("--settings", str(tmp_path / "rules.toml")) == cli.UNUSABLE_INPUT
+        assert not (tmp_path / "out").exists()
+
+    def test_chain_run_with_edits_and_a_settings_file(self, spark, tmp_path):
+        tills = [("till-1", "Main", None), ("till-2", None, "UTC"), ("till-3", "Idle", None)]
+        inputs = {
+            "input": sheet(spark, [{}, {}, {"billed_by": "stranger"}]).drop("customerName"),
+            "edits": edits(spark, [edit(1, 2, 9, billed_by="till-2", totalAmount="70")]),
+            "cashiers": table(spark, TABLE_SCHEMAS["cashiers"], tills),
+        }
+        for name, content in inputs.items():
+            content.write.parquet(str(tmp_path / name))
+        (tmp_path / "settings").write_text(
+            'night = {start = 19, end = 7}\ncategory_rules = [{pattern = "skin", label = "Care"}]'
+        )
+        paths = [f"--{name}={tmp_path / name}" for name in [*inputs, "settings", "output"]]
+
+        assert cli.main(["publish-chain", *paths]) == 0
+
+        assert stored(tmp_path / "output", "Time_Analysis_Bill_Level") == [
+            ("till-1", "B1", "2024-03-01 12:00:00", 100, "09AM-07PM"),
+            ("till-2", "B1", "2024-03-01 06:30:00", 70, "07PM-07AM"),
+        ]
+        assert {
+            ("till-2", "Cosmetics_PriceBands", "no_focus_lines"),
+            ("till-3", "Product_PriceRange", "no_clean_lines"),
+        } <= set(stored(tmp_path / "output", "SkippedReports"))
+
     def test_queries_are_listed_with_their_purpose(self, capsys):
         assert cli.main(["list"]) == 0
         assert "hourly_traffic" in capsys.readouterr().out

@@ -34,8 +34,8 @@ def duck(data_dir):
 def columns(result: pa.Table) -> list[tuple[str, pa.DataType]]:
     """Names and types, without the labels that each engine gives to the elements of a list."""
     return [
-        (field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type)
-        for field in result.schema
+        (name, pa.list_(kind.value_type) if pa.types.is_list(kind) else kind)
+        for name, kind in zip(result.schema.names, result.schema.types)
     ]
 
 

@@ -98,7 +98,8 @@ class TestExports:
                 lineterminator=rng.choice(["\n", "\r\n"]),
                 quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
             )
-            files.append((file_id, rng.choice(["", "\ufeff"]) + rng.choice([text, text.rstrip("\r\n")])))
+            mark = rng.choice(["", "\ufeff"])
+            files.append((file_id, mark + rng.choice([text, text.rstrip("\r\n")])))
 
         assert_same_rows(rows(self.ingest(spark, tmp_path, files)), python_exports(files))
 

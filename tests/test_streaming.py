@@ -111,6 +111,24 @@ def test_a_late_line_joins_two_visits_or_starts_one_earlier(feed):
     ]
 
 
+def test_visits_grow_and_join_across_midnight(feed):
+    def deliver(*times):
+        result = visits.deliver(*[{"date": at(f"2024-03-{time}")} for time in times])
+        spans = rows(result, "first_time", "last_time", "lines")
+        return sorted((f"{first:%d %H:%M}", f"{last:%d %H:%M}", n) for first, last, n in spans)
+
+    visits = feed(CustomerVisits)
+    two_days = [datetime(2024, 3, 10, 12) + timedelta(minutes=30 * n) for n in range(97)]
+    deliver("01 23:50", "05 00:10", *[f"{time:%d %H:%M}" for time in two_days])
+    assert deliver("02 00:15", "04 23:45", "11 12:10", "02 01:00") == [
+        ("01 23:50", "02 00:15", 2),
+        ("02 01:00", "02 01:00", 1),
+        ("04 23:45", "05 00:10", 2),
+        ("10 12:00", "12 12:00", 98),
+    ]
+    assert deliver("02 00:40")[:2] == [("01 23:50", "02 01:00", 4), ("04 23:45", "05 00:10", 2)]
+
+
 def test_edits_narrow_and_remove_products_and_old_ones_revive_nothing(spark, feed):
     def products(report):
         return sorted(rows(report, "name", "price_range", "total_sales"))
@@ -118,7 +136,8 @@ def test_edits_narrow_and_remove_products_and_old_ones_revive_nothing(spark, fee
     raw = sheet(spark, [{}, {"saleUnitPrice": "900"}, {"name": "Mask"}])
     totals = feed(EditedProductTotals)
     totals.job().load(raw)
-    assert products(totals.job().read()) == [("Mask", "[100, 100)", 100), ("Serum", "[100, 900)", 200)]
+    loaded = totals.job().read()
+    assert products(loaded) == [("Mask", "[100, 100)", 100), ("Serum", "[100, 900)", 200)]
 
     first = totals.deliver(edit(1, 2, 9, name="Toner"), edit(2, 3, 9, "delete"))
     assert products(first) == [("Serum", "[100, 100)", 100), ("Toner", "[100, 100)", 100)]

@@ -24,7 +24,7 @@ _BASKET = ("number", "day")
 
 
 def split_reused_bills(lines: DataFrame, gap: timedelta = PURCHASE_GAP) -> DataFrame:
-    """The separate purchases under each bill number: a pause longer than ``gap`` starts the next."""
+    """The purchases under each bill number: a pause longer than ``gap`` starts the next."""
     sessions = sessionize(_billed(lines), ["number"], gap)
     return sessions.select(
         "number",
@@ -89,7 +89,8 @@ def frequent_brand_sets(
 
     brands = checkpoint(_frequent_items(members, ["brand"], needed))
     kept = join_per_key(members, brands, ["brand"], weight="baskets", spread_by=_BASKET)
-    with cached(checkpoint(kept.groupBy(*_BASKET).agg(F.array_agg("brand").alias("items")))) as rows:
+    baskets = checkpoint(kept.groupBy(*_BASKET).agg(F.array_agg("brand").alias("items")))
+    with cached(baskets.select("items")) as rows:
         # The miner rounds its share up to a count; aiming half a basket low makes that exact.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / max(rows.count(), needed),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import ratio, total
 from tillbook.functions.times import month_start, month_text
 from tillbook.operators.filters import dated, known_customers
-from tillbook.operators.ranking import with_running_totals
-from tillbook.reports.consumers import RANKINGS, customer_totals, leader_boards
+from tillbook.operators.running import with_running_totals
+from tillbook.reports.consumers import RANKINGS, customer_totals, leader_boards, ranking_entries
 from tillbook.schema import BRAND, CUSTOMER, TOTAL
 from tillbook.settings import Settings
 from tillbook.workspace import checkpoint
@@ -28,7 +28,8 @@ _RATED = {
 
 def top_consumers_per_brand(lines: DataFrame, settings: Settings) -> DataFrame:
     """Each brand's best customers, ranked once by value and once by volume."""
-    boards = leader_boards(customer_totals(lines, BRAND), BRAND, settings.top_customers)
+    entries = ranking_entries(customer_totals(lines, BRAND))
+    boards = leader_boards(entries, BRAND, settings.top_customers)
     return boards.select(*BRAND, "ranked_by", "position", CUSTOMER, *RANKINGS.values())
 
 

@@ -1,4 +1,4 @@
-"""The prices that were really charged: their history, their typos and their natural tiers.
+"""The prices that were really charged: their history, offers, typos and natural tiers.
 
 All of it works on counts of lines per price, never on lists of lines, and ignores prices of zero
 or less.
@@ -14,9 +14,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import ratio, total
 from tillbook.operators.filters import dated
 from tillbook.operators.joins import join_per_key
-from tillbook.operators.ranking import value_at_rank, with_running_totals
+from tillbook.operators.running import value_at_rank, with_running_totals
 from tillbook.schema import NUMBER, PRODUCT
 from tillbook.workspace import checkpoint
 
@@ -26,6 +27,9 @@ _PRICE = "saleUnitPrice"
 TYPO_FACTOR = 5
 MIN_LINES_FOR_MEDIAN = 5
 
+# An offer week is judged against the weeks within this many days on either side.
+OFFER_CONTEXT_DAYS = 28
+
 
 def price_history(lines: DataFrame) -> DataFrame:
     """Each product's prices as periods of validity. The last period has no ``valid_to``.
@@ -33,13 +37,7 @@ def price_history(lines: DataFrame) -> DataFrame:
     A day's price is the one on most of its lines, the lowest on a tie. Days without sales do not
     end a period.
     """
-    days = (
-        _priced(dated(lines))
-        .groupBy(*PRODUCT, F.to_date("date").alias("valid_from"), _PRICE)
-        .count()
-        .groupBy(*PRODUCT, "valid_from")
-        .agg(F.min_by(_PRICE, F.struct(-F.col("count"), _PRICE)).alias("price"))
-    )
+    days = _going_prices(lines, F.to_date("date"), "valid_from")
     in_time = Window.partitionBy(*PRODUCT).orderBy("valid_from")
     all_days = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = days.withColumns(
@@ -59,6 +57,34 @@ def price_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def offer_weeks(lines: DataFrame, min_percent_off: int = 5) -> DataFrame:
+    """The weeks in which a product was on offer, and by how much that lifted its units.
+
+    The ``regular_price`` is the highest weekly price just before or just after, whichever is
+    lower, so a lasting change of price is no offer. Nor is a cut as deep as a typo. ``usual_units``
+    is the mean of the surrounding weeks in which the product sold without an offer.
+    """
+    weeks = _going_prices(lines, F.trunc(F.to_date("date"), "week"), "week")
+    calendar = Window.partitionBy(*PRODUCT).orderBy(F.unix_date("week"))
+    before = F.max("price").over(calendar.rangeBetween(-OFFER_CONTEXT_DAYS, -1))
+    after = F.max("price").over(calendar.rangeBetween(1, OFFER_CONTEXT_DAYS))
+    lower = F.when(before <= after, before).when(after < before, after)
+
+    price, regular = F.col("price"), F.col("regular_price")
+    on_offer = (price * 100 <= regular * (100 - min_percent_off)) & (price * TYPO_FACTOR > regular)
+    plain_units = F.when(~on_offer.eqNullSafe(True), F.col("units_sold"))
+    around = calendar.rangeBetween(-OFFER_CONTEXT_DAYS, OFFER_CONTEXT_DAYS)
+    usual = ratio(F.sum(plain_units).over(around), F.count(plain_units).over(around))
+    uplift = F.when(F.col("usual_units") > 0, ratio("units_sold", "usual_units"))
+    return (
+        weeks.withColumn("regular_price", lower)
+        .withColumn("usual_units", usual)
+        .where(on_offer)
+        .select(*PRODUCT, "week", "price", "regular_price", "units_sold", "usual_units")
+        .withColumn("uplift", uplift)
+    )
+
+
 def unusual_prices(lines: DataFrame) -> DataFrame:
     """The lines priced far above or below their product's exact median, with the ``direction``."""
     priced = _priced(lines).select("row_id", *PRODUCT, _PRICE)
@@ -95,6 +121,20 @@ def _priced(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(_PRICE) > 0)
 
 
+def _going_prices(lines: DataFrame, period: Column, name: str) -> DataFrame:
+    """Per product and period, its units and the ``price`` on most lines, the lowest on a tie."""
+    return (
+        _priced(dated(lines))
+        .groupBy(*PRODUCT, period.alias(name), _PRICE)
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+        .groupBy(*PRODUCT, name)
+        .agg(
+            F.min_by(_PRICE, F.struct(-F.col("lines"), _PRICE)).alias("price"),
+            total("units").alias("units_sold"),
+        )
+    )
+
+
 def _price_counts(lines: DataFrame) -> DataFrame:
     counts = _priced(lines).groupBy(*PRODUCT, _PRICE).agg(F.count("*").alias("lines"))
     return with_running_totals(counts, [_PRICE], {"lines": "lines"}, by=PRODUCT)

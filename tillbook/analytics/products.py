@@ -1,14 +1,18 @@
-"""Which products earn the sales, and at what price, from clean lines."""
+"""Which products earn the sales, at what price, and when they stop selling, from clean lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import ratio
+from tillbook.functions.numbers import ratio, total
 from tillbook.operators.aggregates import sales_totals
 from tillbook.operators.columns import label_bands
-from tillbook.operators.ranking import top_band, with_running_totals
+from tillbook.operators.filters import dated
+from tillbook.operators.ranking import top_band
+from tillbook.operators.running import with_running_totals
 from tillbook.schema import PRODUCT
 from tillbook.settings import Settings
 
@@ -41,3 +45,37 @@ def product_abc(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         ratio("running_sales", overall).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
+
+
+def selling_gaps(
+    lines: DataFrame, first_day: date, last_day: date, min_missed_days: int = 10
+) -> DataFrame:
+    """The pauses in a product's sales that are too long for chance, and so hint at empty shelves.
+
+    A product's pace is taken from all its other days since it first sold. A pause counts if at that
+    pace it would have held ``min_missed_days`` selling days, and the product has had as many.
+    ``lost_sales`` is what the pace would have brought. A pause that lasts has no ``resumed_on``.
+    """
+    days = (
+        dated(lines.where("quantity > 0"))
+        .groupBy(*PRODUCT, F.to_date("date").alias("last_sold"))
+        .agg(total("totalAmount").alias("sales"))
+        .where(F.col("last_sold").between(first_day, last_day))
+    )
+    in_time = Window.partitionBy(*PRODUCT).orderBy("last_sold")
+    all_days = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    resumed, end = F.lead("last_sold").over(in_time), F.date_add(F.lit(last_day), 1)
+    pauses = days.withColumns(
+        {
+            "resumed_on": resumed,
+            "idle_days": F.datediff(F.coalesce(resumed, end), "last_sold").cast("long") - 1,
+            "listed_days": F.datediff(end, F.min("last_sold").over(all_days)),
+            "selling_days": F.count("*").over(all_days),
+            "sales": F.sum("sales").over(all_days),
+        }
+    )
+    idle, selling = F.col("idle_days"), F.col("selling_days")
+    other_days = F.col("listed_days") - idle
+    too_long = (selling >= min_missed_days) & (idle * selling >= other_days * min_missed_days)
+    lost = (ratio("sales", other_days) * idle).alias("lost_sales")
+    return pauses.where(too_long).select(*PRODUCT, "last_sold", "resumed_on", "idle_days", lost)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tillbook.operators.aggregates import (
 from tillbook.operators.columns import label_bands
 from tillbook.operators.filters import dated
 from tillbook.operators.joins import join_per_key
-from tillbook.operators.ranking import top_band, with_position
+from tillbook.operators.ranking import top_band
+from tillbook.operators.running import with_position
 from tillbook.reports.price_bands import band_sales
 from tillbook.schema import BRAND, PRODUCT
 from tillbook.settings import Settings
@@ -121,3 +124,30 @@ def monthly_top_band_shift(lines: DataFrame, settings: Settings) -> DataFrame:
         (F.col("top_price_range") - F.lag("top_price_range").over(months)).alias("shift"),
     )
     return label_bands(shifts, ["top_price_range"], settings.band_width)
+
+
+def sales_bridge(lines: DataFrame) -> DataFrame:
+    """Why each category's sales changed from one calendar month to the next.
+
+    Four effects add up to the change. For the products sold in both months, ``price_effect`` is
+    what this month's units brought beyond last month's average prices, and ``volume_effect`` is the
+    rest. ``entry_effect`` and ``exit_effect`` are the products that sold in only one of the two.
+    """
+    keys = [*PRODUCT, "month"]
+    monthly = sales_totals(dated(lines).withColumn("month", month_start("date")), keys)
+    earlier = monthly.select(*PRODUCT, F.add_months("month", 1), "total_sales", "units_sold")
+    pairs = monthly.join(earlier.toDF(*keys, "sales_before", "units_before"), keys, "full")
+
+    now, before = F.col("total_sales"), F.col("sales_before")
+    at_old_price = ratio(before, "units_before") * F.col("units_sold").cast("double")
+    to_the_cent = F.floor(at_old_price * 100 + 0.5) * Decimal("0.01")
+    price_effect = total(now - to_the_cent, F.expr("units_sold > 0 AND units_before > 0"))
+    months = pairs.groupBy("category", month_text(F.col("month")).alias("month")).agg(
+        F.sum(before).alias("previous_sales"),
+        price_effect.alias("price_effect"),
+        (total(now - before) - price_effect).alias("volume_effect"),
+        total(now, before.isNull()).alias("entry_effect"),
+        total(-before, now.isNull()).alias("exit_effect"),
+        F.sum(now).alias("total_sales"),
+    )
+    return months.dropna(subset=["previous_sales", "total_sales"])

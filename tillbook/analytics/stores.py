@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import zoneinfo
 from dataclasses import replace
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import ratio
@@ -16,14 +14,16 @@ from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_day_night
 from tillbook.reports.bills import with_time_segment
 from tillbook.reports.price_bands import category_day_night
-from tillbook.settings import Settings
+from tillbook.settings import Settings, zone_names
 
 
 def cashier_zones(cashiers: DataFrame, settings: Settings) -> DataFrame:
     """Add each cashier's ``zone``: the default if none is set, null if theirs is no IANA name."""
     zone = F.coalesce("time_zone", F.lit(settings.time_zone))
-    known = F.split(F.lit(_zone_names(cashiers.sparkSession)), " ")
-    return cashiers.withColumn("zone", F.when(F.array_contains(known, zone), zone))
+    # Spark alone would also take offsets and abbreviations, and may lack the newest names.
+    is_name = F.array_contains(F.split(F.lit(" ".join(sorted(zone_names()))), " "), zone)
+    has_rules = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
+    return cashiers.withColumn("zone", F.when(is_name & has_rules, zone))
 
 
 def unknown_zones(cashiers: DataFrame, settings: Settings) -> DataFrame:
@@ -38,21 +38,32 @@ def store_local_time(raw: DataFrame, cashiers: DataFrame, settings: Settings) ->
     return with_day_night(local, "local_time", settings)
 
 
-def store_day_night(raw: DataFrame, cashiers: DataFrame, settings: Settings) -> DataFrame:
-    """The category day-and-night report of each registered cashier."""
-    lines = _chain_lines(raw, cashiers, settings)
-    local = lines.withColumn("date", wall_time("sold_at", F.col("zone")))
+def chain_lines(raw: DataFrame, cashiers: DataFrame, settings: Settings) -> DataFrame:
+    """The clean lines of all registered cashiers, each dated on its own store's clock.
+
+    Adds the ``store``, its ``zone`` and the instant of the sale as ``sold_at``.
+    """
+    rows = raw.where(F.isnotnull("billed_by")).withColumn("sold_at", F.col("date"))
+    # Cleaning turns an empty login into null, but it may be a registered one.
+    lines = clean_lines(rows, replace(settings, cashier=None)).fillna("", ["billed_by"])
+    placed = _with_store(lines, cashiers, settings)
+    local = placed.withColumn("date", wall_time("sold_at", F.col("zone")))
+    return with_day_night(local, "date", settings)
+
+
+def store_day_night(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The category day-and-night report of each cashier, from the lines of the chain."""
     # Wrapped in a struct, a null store is still a key to group by.
-    tills = with_day_night(local, "date", settings).withColumn("store", F.struct("store"))
+    tills = lines.withColumn("store", F.struct("store"))
     report = category_day_night(tills, settings, by=["billed_by", "store"])
     return report.withColumn("store", F.col("store.store"))
 
 
-def store_time_segments(raw: DataFrame, cashiers: DataFrame, settings: Settings) -> DataFrame:
+def store_time_segments(lines: DataFrame, settings: Settings) -> DataFrame:
     """Each store's bills and average order value per time segment, beside the chain's average."""
-    lines = _chain_lines(raw, cashiers, settings).withColumn("date", F.col("sold_at"))
     # A bill starts at its earliest instant; wall times can run backwards when clocks change.
-    bills = collapse_bills(lines, ["billed_by", "number", "store", "zone"])
+    instants = lines.withColumn("date", F.col("sold_at"))
+    bills = collapse_bills(instants, ["billed_by", "number", "store", "zone"])
     local = bills.withColumn("date", wall_time("date", F.col("zone")))
     stores = order_metrics(with_time_segment(local, settings), ["store", "time_segment"])
     chain = Window.partitionBy("time_segment")
@@ -60,12 +71,6 @@ def store_time_segments(raw: DataFrame, cashiers: DataFrame, settings: Settings)
     return stores.withColumn("chain_avg_order_value", chain_average)
 
 
-def _chain_lines(raw: DataFrame, cashiers: DataFrame, settings: Settings) -> DataFrame:
-    untouched = {"sold_at": F.col("date"), "login": F.struct("billed_by")}
-    lines = clean_lines(raw.withColumns(untouched), replace(settings, cashier=None))
-    return _with_store(lines.withColumn("billed_by", F.col("login.billed_by")), cashiers, settings)
-
-
 def _with_store(rows: DataFrame, cashiers: DataFrame, settings: Settings) -> DataFrame:
     """Keep registered cashiers' rows, add ``store`` and ``zone``, and read ``sold_at``.
 
@@ -75,12 +80,3 @@ def _with_store(rows: DataFrame, cashiers: DataFrame, settings: Settings) -> Dat
     register = cashier_zones(cashiers, settings).select("billed_by", "store", "zone")
     instant = parse_instant("sold_at", (*settings.date_formats, DAY_FIRST))
     return rows.join(register, "billed_by").withColumn("sold_at", instant)
-
-
-@cache
-def _zone_names(spark: SparkSession) -> str:
-    """The IANA names that the JVM has rules for. Spark fails on others, or reads them loosely."""
-    zone_id = spark._jvm.java.time.ZoneId
-    java_sets = (zone_id.getAvailableZoneIds(), zone_id.SHORT_IDS.keySet())
-    jvm_zones = [name for names in java_sets for name in names.toString()[1:-1].split(", ")]
-    return " ".join(sorted(zoneinfo.available_timezones().intersection(jvm_zones)))

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Sequence
 from functools import partial
+from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+from tillbook.operators.edits import overlay_edits, winning_edits
 from tillbook.plans import ingest
+from tillbook.plans.chain import publish_chain
 from tillbook.plans.publish import FAILED, publish_reports
 from tillbook.plans.worksheets import publish_worksheets
 from tillbook.queries.index import all_queries
@@ -53,15 +59,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _publish(arguments: argparse.Namespace) -> int:
-    raw = read_raw(get_session(), arguments.input, arguments.input_format, arguments.multiline)
+    settings, raw = _settings(arguments), _sales_sheet(arguments)
     write = partial(write_report, file_format=arguments.output_format)
-    outcomes = publish_reports(raw, arguments.output, _settings(arguments), arguments.run_at, write)
+    outcomes = publish_reports(raw, arguments.output, settings, arguments.run_at, write)
     return SOME_REPORT_FAILED if any(outcome.status == FAILED for outcome in outcomes) else 0
 
 
+def _publish_chain(arguments: argparse.Namespace) -> None:
+    settings, raw = _settings(arguments, cashier=None), _sales_sheet(arguments)
+    publish_chain(raw, get_session().read.parquet(arguments.cashiers), arguments.output, settings)
+
+
 def _publish_worksheets(arguments: argparse.Namespace) -> None:
+    settings = _settings(arguments)
     sheets = load_worksheets(get_session().read.parquet(arguments.input))
-    publish_worksheets(sheets, arguments.output, _settings(arguments))
+    publish_worksheets(sheets, arguments.output, settings)
 
 
 def _ingest_exports(arguments: argparse.Namespace) -> None:
@@ -97,8 +109,25 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name:30}{function.__doc__.splitlines()[0]}")
 
 
-def _settings(arguments: argparse.Namespace) -> Settings:
-    return Settings(arguments.cashier, arguments.time_zone, tuple(arguments.date_format))
+def _sales_sheet(arguments: argparse.Namespace) -> DataFrame:
+    spark = get_session()
+    raw = read_raw(spark, arguments.input, arguments.input_format, arguments.multiline)
+    if not arguments.edits:
+        return raw
+    if "row_id" not in raw.columns:
+        raise InputError("edits need a row_id column in the sales sheet")
+    return overlay_edits(raw, winning_edits(spark.read.parquet(arguments.edits)))
+
+
+def _settings(arguments: argparse.Namespace, **fixed: object) -> Settings:
+    """The rules from the settings file, overridden by those on the command line."""
+    flags = ("cashier", "time_zone", "date_formats")
+    given = {name: value for name, value in vars(arguments).items() if name in flags and value}
+    try:
+        text = arguments.settings.read_text(encoding="utf-8") if arguments.settings else ""
+        return Settings.from_mapping({**tomllib.loads(text), **given, **fixed})
+    except (OSError, TypeError, ValueError) as error:
+        raise InputError(f"unusable settings: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -106,32 +135,43 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("--input", required=True, help="file or folder to read")
     paths.add_argument("--output", required=True, help="folder that receives the tables")
 
-    rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--cashier", required=True, help="login whose lines are reported")
-    rules.add_argument("--time-zone", default=Settings.time_zone, help="IANA zone of the store")
-    rules.add_argument(
-        "--date-format", action="append", default=[], help="pattern of non-ISO dates; repeatable"
+    sheet = argparse.ArgumentParser(add_help=False, parents=[paths])
+    sheet.add_argument("--input-format", default="parquet", help="parquet, csv, orc or json")
+    sheet.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether CSV cells may hold line breaks; without them large files can be split",
+    )
+    sheet.add_argument("--edits", help="Parquet table of later edits to apply to the sheet first")
+
+    chain_rules = argparse.ArgumentParser(add_help=False)
+    chain_rules.add_argument("--settings", type=Path, help="TOML file with the business rules")
+    chain_rules.add_argument("--time-zone", help=f"IANA zone; default: {Settings.time_zone}")
+    chain_rules.add_argument(
+        "--date-format", dest="date_formats", action="append", help="non-ISO pattern; repeatable"
     )
+    rules = argparse.ArgumentParser(add_help=False, parents=[chain_rules])
+    rules.add_argument("--cashier", help="login whose lines are reported, unless in the settings")
 
     stored_as = argparse.ArgumentParser(add_help=False)
     stored_as.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
 
-    parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
+    parser = argparse.ArgumentParser("tillbook", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     publish = commands.add_parser(
-        "publish", parents=[paths, rules, stored_as], help="do the daily run over one sales sheet"
-    )
-    publish.add_argument("--input-format", default="parquet", help="parquet, csv, orc or json")
-    publish.add_argument(
-        "--multiline",
-        action=argparse.BooleanOptionalAction,
-        default=True,
-        help="whether CSV cells may hold line breaks; without them large files can be split",
+        "publish", parents=[sheet, rules, stored_as], help="do the daily run over one sales sheet"
     )
     publish.add_argument("--run-at", help="time to stamp on the manifest; default: now in UTC")
     publish.set_defaults(run=_publish)
 
+    chain = commands.add_parser(
+        "publish-chain", parents=[sheet, chain_rules], help="do the daily run for every cashier"
+    )
+    chain.add_argument("--cashiers", required=True, help="Parquet table of logins and their zones")
+    chain.set_defaults(run=_publish_chain)
+
     commands.add_parser(
         "publish-worksheets", parents=[paths, rules], help="do the daily run over many cell grids"
     ).set_defaults(run=_publish_worksheets)

@@ -7,6 +7,12 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if a sheet's header put dots in it."""
@@ -14,8 +20,8 @@ def column_named(name: str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends. Spark's ``trim`` only removes plain spaces."""
-    return F.regexp_extract(text, r"(?Us)^\s*+(.*\S)", 1)
+    """Remove Unicode white space from both ends, not just plain spaces."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def null_if_any(text: Column, *placeholders: str) -> Column:

@@ -6,6 +6,7 @@ No expression here depends on the session's time zone.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import cache
 
 from pyspark.sql import Column
@@ -49,6 +50,12 @@ def wall_time(instant: Column | str, zone: Column | str) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
 
 
+def local_instant(day: Column, clock: timedelta, zone: str) -> Column:
+    """The instant at which clocks in ``zone`` show a time of day on a date."""
+    seconds = F.unix_date(day) * timedelta(days=1).total_seconds() + clock.total_seconds()
+    return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
+
+
 def wall_seconds(time: Column) -> Column:
     """Seconds from the start of 1970 to a timestamp without zone, fractions cut off."""
     return (time - F.expr(_EPOCH)).cast("long")

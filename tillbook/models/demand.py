@@ -54,7 +54,8 @@ def forecast_category_units(
         F.map_from_entries(F.collect_list(F.when(~known, F.struct(day, units)))).alias("sold"),
     )
 
-    days = fitted.where("selling_days > 0").withColumn("day", F.explode(F.sequence(*map(F.lit, ahead))))
+    coming_days = F.sequence(*map(F.lit, ahead))
+    days = fitted.where("selling_days > 0").withColumn("day", F.explode(coming_days))
     return days.select(
         "category",
         day.alias("sale_date"),

@@ -1,137 +1,87 @@
-"""Product suggestions from what customers with similar purchases have bought.
+"""Product suggestions from what customers of the same taste have bought.
 
-One pass over the customers counts how often the best sellers are bought by the same person. What
-exceeds chance in those counts is reduced to a few taste factors, which removes most of the noise,
-and a second pass scores each customer. The model has a fixed size whatever the number of customers
-and products. A customer who has run out of best sellers gets the next most popular products.
+Each taste group has a shelf: the catalogue in order of the group's own buyers. A customer is
+offered the first products on their shelf that they do not own. Any product can be suggested, yet
+the work grows with the purchases and not with customers times products.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.models.tastes import TASTE_GROUPS, taste_groups
 from tillbook.operators.filters import dated, known_customers
 from tillbook.operators.joins import join_per_key
-from tillbook.operators.ranking import top_k, with_position
+from tillbook.operators.ranking import top_k
+from tillbook.operators.running import with_running_totals
 from tillbook.schema import ARTICLE, CUSTOMER
 from tillbook.workspace import checkpoint
 
-BEST_SELLERS = 768
-TASTE_FACTORS = 24
 
-# A customer's vote is shared among their products in whole parts, which add up exactly.
-_VOTE_PARTS = 1 << 14
-
-
-@dataclass(frozen=True)
-class TasteModel:
-    """Scores of the best sellers: ``popularity + purchases @ tastes @ appeal``."""
-
-    popularity: np.ndarray
-    tastes: np.ndarray
-    appeal: np.ndarray
-
-
-def recommend_products(
-    lines: DataFrame, before: date, count: int = 5, best_sellers: int = BEST_SELLERS
-) -> DataFrame:
+def recommend_products(lines: DataFrame, before: date, count: int = 5) -> DataFrame:
     """Suggest ``count`` products that each known customer did not buy ``before`` a day."""
     history = known_customers(dated(lines).where(F.to_date("date") < F.lit(before)))
     owned = checkpoint(history.select(CUSTOMER, *ARTICLE).distinct())
-    buyers = owned.groupBy(*ARTICLE).agg(F.count("*").alias("buyers"))
-    ranked = with_position(buyers, [F.desc("buyers"), *ARTICLE])
-    catalogue = checkpoint(ranked.selectExpr(*buyers.columns, "position - 1 AS item"))
-    products = catalogue.count()
-    width = min(best_sellers, products)
-
-    purchases = join_per_key(owned, catalogue, ARTICLE, weight="buyers", spread_by=[CUSTOMER])
-    purchases = purchases.select(CUSTOMER, "item")
-    modelled = F.collect_list(F.when(F.col("item") < width, F.col("item")))
-    customers = checkpoint(purchases.groupBy(CUSTOMER).agg(modelled.alias("items")))
-
-    picks = _best_unbought(customers, _fit(_co_purchases(customers, width)), count)
-    # Only the best sellers are broadcast, and there are at most ``best_sellers`` of them.
-    named = picks.join(F.broadcast(catalogue.where(F.col("item") < width)), "item")
-    short = customers.selectExpr(CUSTOMER, f"{width} - size(items) AS filled")
-    short = short.where(F.col("filled") < count)
-    if products > width and not short.isEmpty():
-        extra = _next_most_popular(short, purchases, width, count)
-        named = named.unionByName(extra.join(catalogue, "item"))
-    return named.select(CUSTOMER, "position", *ARTICLE)
-
-
-def _co_purchases(customers: DataFrame, width: int) -> np.ndarray:
-    """How often each two best sellers share a buyer; one who buys many things counts for less."""
+    return suggest_by_group(owned, checkpoint(taste_groups(owned)), count)
 
-    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((width, width))
-        for batch in batches:
-            for items in batch["items"]:
-                counts[np.ix_(items, items)] += _VOTE_PARTS // len(items)
-        yield pd.DataFrame({"item": range(width), "counts": list(counts)})
 
-    partial = customers.select("items").where("size(items) > 1")
-    partial = partial.mapInPandas(count_partition, "item long, counts array<double>")
-    row_sum = vector_to_array(Summarizer.sum(array_to_vector(F.col("counts"))))
-    rows = partial.groupBy("item").agg(row_sum.alias("counts")).toArrow().to_pandas()
-    together = np.zeros((width, width))
-    for item, counts in rows.itertuples(index=False):
-        together[item] = counts
-    np.fill_diagonal(together, 0)
-    return together
+def suggest_by_group(owned: DataFrame, groups: DataFrame, count: int) -> DataFrame:
+    """Each customer's first ``count`` unowned products, by buyers in the group and then overall.
 
+    Args:
+        owned: One row per customer and product, checkpointed.
+        groups: Each customer's ``taste`` and number of ``products``, checkpointed.
+        count: The length of a list. It is shorter only if the catalogue has no more to offer.
+    """
+    purchases = join_per_key(owned, groups, [CUSTOMER], weight="products", spread_by=ARTICLE)
+    shelves = checkpoint(_shelves(purchases, count))
+    placed = join_per_key(
+        purchases, shelves, ["taste", *ARTICLE], weight="votes", spread_by=[CUSTOMER]
+    )
+    picks = _first_free_places(groups, placed, count)
+    named = join_per_key(picks, shelves, ["taste", "place"], weight="demand", spread_by=[CUSTOMER])
+    return named.select(CUSTOMER, "position", *ARTICLE)
 
-def _fit(together: np.ndarray) -> TasteModel:
-    """Keep the strongest patterns by which co-purchases depart from independence."""
-    mass = together.sum(axis=1) + 1
-    popularity, scale = mass / mass.sum(), np.sqrt(mass)
-    surprise = (together - np.outer(mass, popularity)) / np.outer(scale, scale)
-    strengths, patterns = np.linalg.eigh(surprise)
-    strengths, patterns = strengths[-TASTE_FACTORS:].clip(0), patterns[:, -TASTE_FACTORS:]
-    return TasteModel(popularity, patterns * strengths / scale[:, None], patterns.T * scale)
-
-
-def _best_unbought(customers: DataFrame, model: TasteModel, count: int) -> DataFrame:
-    popularity, tastes, appeal = model.popularity, model.tastes, model.appeal
-
-    @F.pandas_udf("array<long>")
-    def suggest(owned: pd.Series) -> pd.Series:
-        bought = np.zeros((len(owned), len(popularity)))
-        for row, items in enumerate(owned):
-            bought[row, items] = 1
-        evidence = bought @ tastes / np.sqrt(bought.sum(axis=1, keepdims=True).clip(1))
-        # Noise in the last digits must not decide between products that score the same.
-        scores = np.where(bought, -np.inf, (popularity + evidence @ appeal).round(12))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        return pd.Series([top[: len(popularity) - len(items)] for top, items in zip(best, owned)])
 
-    picks = customers.select(CUSTOMER, F.posexplode(suggest("items")).alias("index", "item"))
-    return picks.selectExpr(CUSTOMER, "bigint(index + 1) AS position", "item")
+def _shelves(purchases: DataFrame, count: int) -> DataFrame:
+    """Each product's ``place`` for each ``taste``, and a rough ``demand`` for that place."""
+    products = checkpoint(
+        purchases.groupBy(*ARTICLE).agg(
+            F.count("*").alias("buyers"),
+            F.array(*[F.expr(f"count_if(taste = {n})") for n in range(TASTE_GROUPS)]).alias("poll"),
+        )
+    )
+    entries = products.select(*ARTICLE, "buyers", F.posexplode("poll").alias("taste", "votes"))
+    # No member owns a product without votes, so no list can reach past the first few of those.
+    untried = top_k(entries.where("votes = 0"), ["taste"], "buyers", count, ARTICLE)
+    stocked = entries.where("votes > 0").unionByName(untried.drop("position"))
+    order = [F.desc("votes"), F.desc("buyers"), *ARTICLE]
+    ranked = with_running_totals(stocked, order, {"places": F.lit(1), "votes": "votes"}, ["taste"])
+    return ranked.selectExpr(
+        "taste",
+        *ARTICLE,
+        "votes",
+        "running_places AS place",
+        "overall_votes DIV running_places AS demand",
+    )
 
 
-def _next_most_popular(short: DataFrame, purchases: DataFrame, width: int, count: int) -> DataFrame:
-    """Complete the lists of the customers for whom best sellers have ``filled`` too few places.
+def _first_free_places(groups: DataFrame, placed: DataFrame, count: int) -> DataFrame:
+    """Each customer's first places that hold nothing they own, numbered by ``position``.
 
-    A customer's first few unbought products lie just past the best sellers or just past something
-    they bought, so only those places are tried.
+    Those lie at the start of the shelf or just behind an owned product, so no others are tried.
     """
-    bought = purchases.where(F.col("item") >= width).join(short, CUSTOMER)
-    starts = bought.unionByName(short.withColumn("item", F.lit(width - 1)))
-    unbought = (
-        starts.withColumn("item", F.expr(f"explode(sequence(item + 1, item + {count}))"))
-        .join(bought, [CUSTOMER, "item"], "left_anti")
-        .distinct()
-        .withColumn("popularity", -F.col("item"))
+    taken = placed.where(F.col("place") <= F.col("products") + count)
+    starts = taken.select(CUSTOMER, "taste", "place").union(
+        groups.select(CUSTOMER, "taste", F.lit(0))
+    )
+    free = (
+        starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
+        .groupBy(CUSTOMER, "taste", (F.col("place") + F.col("step")).alias("place"))
+        .agg(F.min("step").alias("step"))
+        .where("step > 0")
     )
-    best = top_k(unbought, [CUSTOMER], "popularity", count, [])
-    placed = best.selectExpr(CUSTOMER, "filled + position AS position", "item")
-    return placed.where(F.col("position") <= count)
+    return top_k(free.withColumn("appeal", -F.col("place")), [CUSTOMER], "appeal", count, [])

@@ -27,7 +27,7 @@ _FEATURES = (
 
 
 def customer_histories(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each customer's ``habits`` before ``first_day``, and whether they ``returned`` by the last."""
+    """Each customer's ``habits`` before a period, and whether they ``returned`` during it."""
     days = (
         known_customers(dated(lines))
         .groupBy(CUSTOMER, F.to_date("date").alias("day"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
-from tillbook.operators.filters import known_customers
+from tillbook.operators.filters import has_rows, known_customers
 from tillbook.schema import CUSTOMER
 from tillbook.settings import Settings
 from tillbook.workspace import checkpoint
@@ -35,12 +35,12 @@ def customer_segments(
     """
     profiles = checkpoint(spending_profiles(lines, settings))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = points.withColumn("prediction", F.lit(0))
-    else:
+    if has_rows(profiles):
         # The default block solver fails when there are fewer different profiles than segments.
         k_means = KMeans(k=segments, maxIter=40, tol=1e-3, seed=seed, solver="row")
         assigned = k_means.fit(points).transform(points)
+    else:
+        assigned = points.withColumn("prediction", F.lit(0))
 
     shares = [F.avg(F.get("profile", index)) for index in range(len(settings.categories))]
     means = assigned.groupBy("prediction").agg(F.array(*shares).alias("mean"))

@@ -28,30 +28,28 @@ def sales_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _grouped(lines, keys).agg(*sales_measures())
 
 
-def condense(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the lines that agree on ``keys``, nulls included, into one line each.
+def price_envelope(lines: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Sales and units per group, with the span of its prices widened to multiples of ``width``.
 
-    Any sum over those keys gives the same result on the condensed lines, from far fewer rows.
+    A row that stands for several lines has their lowest price as ``saleUnitPrice`` and also has
+    their ``highest_price``.
     """
-    return lines.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("totalAmount", "quantity")])
-
-
-def price_envelope(lines: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Sales and units per group, with the span of its prices widened to multiples of ``width``."""
-    span = envelope_label(F.min("saleUnitPrice"), F.max("saleUnitPrice"), width)
+    highest = "highest_price" if "highest_price" in lines.columns else "saleUnitPrice"
+    span = envelope_label(F.min("saleUnitPrice"), F.max(highest), width)
     return _grouped(lines, keys).agg(span.alias("price_range"), *sales_measures())
 
 
 def pivot_dayparts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Day and night sales and units side by side. Lines of neither daypart are left out."""
     by_day, by_night = F.col("day_night") == DAY, F.col("day_night") == NIGHT
+    day_sales, night_sales = total("totalAmount", by_day), total("totalAmount", by_night)
     compared = keep_values(evaluate_once(lines, "day_night"), "day_night", [DAY, NIGHT])
     return _grouped(compared, keys).agg(
-        total("totalAmount", by_day).alias("total_sales_day"),
-        total("totalAmount", by_night).alias("total_sales_night"),
+        day_sales.alias("total_sales_day"),
+        night_sales.alias("total_sales_night"),
         total("quantity", by_day).alias("units_sold_day"),
         total("quantity", by_night).alias("units_sold_night"),
-        total("totalAmount").alias("total_sales_combined"),
+        (day_sales + night_sales).alias("total_sales_combined"),
     )
 
 

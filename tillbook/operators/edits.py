@@ -1,13 +1,23 @@
-"""Later corrections to the sales sheet: which edits count, and which one wins."""
+"""Later corrections to the sales sheet: which edits count, which one wins, and their effect."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import total
+from tillbook.schema import TEXT_COLUMNS
+
 EDIT_KINDS = ("insert", "update", "delete")
 
 
+def known_edits(edits: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes."""
+    return edits.where(_is_known())
+
+
 def unknown_edits(edits: DataFrame) -> DataFrame:
     """The edits whose kind is not exactly one that can be applied."""
     return edits.where(~_is_known())
@@ -20,7 +30,7 @@ def winning_edits(edits: DataFrame) -> DataFrame:
     row before the shuffle, so a row that is edited over and over does no harm.
     """
     latest_first = Window.partitionBy("row_id").orderBy(F.desc("edited_at"), F.desc("edit_id"))
-    ranked = edits.where(_is_known()).withColumn("_age", F.row_number().over(latest_first))
+    ranked = known_edits(edits).withColumn("_age", F.row_number().over(latest_first))
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
@@ -32,6 +42,20 @@ def newer_edits(winners: DataFrame, applied: DataFrame) -> DataFrame:
     return compared.where(F.isnull("_applied") | (version > F.col("_applied"))).drop("_applied")
 
 
+def overlay_edits(sheet: DataFrame, winners: DataFrame) -> DataFrame:
+    """The sheet as the winning edits leave it. ``edit_id`` is null on untouched rows."""
+    cells = [name for name in TEXT_COLUMNS if name in sheet.columns]
+    untouched = sheet.select("row_id", *cells).join(winners, "row_id", "left_anti")
+    rewritten = winners.where(~is_delete()).select("row_id", *cells, "edit_id")
+    return untouched.unionByName(rewritten, allowMissingColumns=True)
+
+
+def net_postings(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up ``lines``, amounts and quantities. A group with no lines left has ceased to exist."""
+    sums = [total(name).alias(name) for name in ("lines", "totalAmount", "quantity")]
+    return postings.groupBy(*keys).agg(*sums)
+
+
 def is_delete() -> Column:
     """Whether an edit removes its row."""
     return F.col("edit_kind").eqNullSafe("delete")

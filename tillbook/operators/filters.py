@@ -32,6 +32,11 @@ def exclude_value(df: DataFrame, column: str, value: object) -> DataFrame:
     return df.where(~F.col(column).eqNullSafe(value))
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether there is any row. Unlike ``isEmpty``, this does not start a task for every split."""
+    return bool(df.select(F.lit(True)).take(1))
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """The clean lines that have a time."""
     return evaluate_once(lines, "date").where(F.isnotnull("date"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.filters import has_rows
 from tillbook.operators.joins import join_per_key
 from tillbook.workspace import checkpoint, stage
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with a ``component``: one of its members."""
     edges = _simple_graph(edges.toDF("a", "b"))
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    while has_rows(edges):
         leaders = _elect_leaders(edges, seed=len(merges))
         merges.append(leaders)
         edges = _simple_graph(_relabel(_relabel(edges, leaders, "a", "b"), leaders, "b", "a"))

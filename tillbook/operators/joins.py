@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from tillbook.session import shuffle_partitions
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
+# Parts are hashed to partitions, so several small ones spread more evenly than one that just fits.
+_PARTS_PER_TASK = 4
+
 
 def join_per_key(
     rows: DataFrame,
@@ -24,9 +28,9 @@ def join_per_key(
 ) -> DataFrame:
     """Attach one row of ``per_key`` to each of ``rows``, salting the keys that are hot.
 
-    The rows of a hot key are dealt over all shuffle partitions, and its partner is copied to each.
-    Other keys are joined as usual: any key outside the heaviest ``MAX_HOT_KEYS`` holds less than
-    a thousandth of the rows. Spark may still broadcast ``per_key`` if it finds it small enough.
+    The rows of a hot key are dealt into as many parts as its weight calls for, and its partner is
+    copied to each. Other keys are joined as usual: any key outside the heaviest ``MAX_HOT_KEYS``
+    holds less than a thousandth of the rows. Spark may still broadcast ``per_key`` if it is small.
 
     Args:
         rows: The many side.
@@ -39,12 +43,16 @@ def join_per_key(
     """
     key_hash = F.xxhash64(*keys)
     heaviest = per_key.where(F.col(weight) > HOT_KEY_ROWS).orderBy(F.desc(weight))
-    hot_hashes = [row[0] for row in heaviest.select(key_hash).take(MAX_HOT_KEYS)]
-    if not hot_hashes:
+    partitions = shuffle_partitions(rows.sparkSession)
+    parts = {
+        hashed: _PARTS_PER_TASK * min(math.ceil(size / HOT_KEY_ROWS), partitions)
+        for hashed, size in heaviest.select(key_hash, weight).take(MAX_HOT_KEYS)
+    }
+    if not parts:
         return rows.join(per_key, list(keys), how)
 
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    copies = F.when(key_hash.isin(hot_hashes), salts).otherwise(1).cast("long")
+    parts_of = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    copies = F.when(key_hash.isin(*parts), parts_of[key_hash]).otherwise(1).cast("long")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

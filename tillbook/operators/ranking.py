@@ -1,14 +1,12 @@
-"""Winners, top lists and running totals that never gather a large group in one task."""
+"""Best bands, top lists and the published order of a report."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.workspace import checkpoint
-
 
 def top_band(
     totals: DataFrame, keys: Sequence[str], band: str, measure: str, out: str = "top_price_range"
@@ -50,69 +48,3 @@ def top_k(
 def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort a report for publishing: text by code point and unlabelled bands by number."""
     return report.orderBy(*keys)
-
-
-def with_running_totals(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    values: Mapping[str, Column | str],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Add running sums over a table, or over groups of any size.
-
-    A plain window would send a whole group to one task. Here the rows are cut into ranges of the
-    sort order, each range is summed on its own, and a group that runs on from earlier ranges
-    starts from their totals.
-
-    Args:
-        df: The rows. ``order`` must not tie within a group, and ``by`` must not be null.
-        order: The sort order within a group.
-        values: What to add up, by name. Each gives ``running_<name>``, the sum up to and including
-            the row, and ``overall_<name>``, the sum over the row's group.
-        by: The columns of a group; the whole table if there are none.
-    """
-    ranged = df.repartitionByRange(*by, *order)
-    sliced = checkpoint(ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)}))
-    group = list(by) or ["_all"]
-    piece = ["_slice", *group]
-
-    pieces = Window.partitionBy(*group)
-    earlier_pieces = pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    rows = Window.partitionBy(*piece).orderBy(*order)
-    rows_so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_rows = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    piece_sums, carried_sums, sums = [], [], []
-    for name, value in values.items():
-        own, before, whole = f"_own_{name}", f"_before_{name}", f"_whole_{name}"
-        piece_sums.append(F.sum(value).alias(own))
-        carried_sums.append(F.sum(own).over(earlier_pieces).alias(before))
-        carried_sums.append(F.sum(own).over(pieces).alias(whole))
-        running = F.coalesce(before, F.lit(0)) + F.sum(value).over(rows_so_far)
-        sums.append(running.alias(f"running_{name}"))
-        sums.append(F.coalesce(whole, F.sum(value).over(all_rows)).alias(f"overall_{name}"))
-
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(*piece_sums)
-        .select(*piece, *carried_sums, F.count("*").over(pieces).alias("_pieces"))
-        .where("_pieces > 1")
-    )
-    # Only a range's first and last group can reach beyond it: at most two rows per partition.
-    return sliced.join(F.broadcast(carried), piece, "left").select(*df.columns, *sums)
-
-
-def with_position(
-    df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of a table, or of groups of any size, from 1 as ``position``."""
-    counted = with_running_totals(df, order, {"rows": F.lit(1)}, by)
-    return counted.withColumnRenamed("running_rows", "position").drop("overall_rows")
-
-
-def value_at_rank(value: str, rank: Column, counted: str) -> Column:
-    """Aggregate a histogram into the value at a rank, counted from 1 in ascending order.
-
-    The histogram needs the running totals of ``counted`` in the order of ``value``.
-    """
-    return F.min(F.when(F.col(f"running_{counted}") >= rank, F.col(value)))

@@ -25,17 +25,6 @@ def read_run_log(spark: SparkSession, root: str) -> DataFrame:
     return read_report(spark, root, RUN_LOG, schema=RUN_LOG_SCHEMA)
 
 
-def stored_measures(spark: SparkSession, root: str, reports: list[Report], *ids: str) -> DataFrame:
-    """One row per stored row of the reports: its ``tab``, its ``ids`` and its ``measure``."""
-
-    def measures(report: Report) -> DataFrame:
-        schema = ", ".join([f"{report.measure} {TOTAL}", *[f"{name} long" for name in ids]])
-        table = read_report(spark, root, report.name, schema=schema)
-        return table.select(F.lit(report.name), report.measure, *ids)
-
-    return reduce(DataFrame.union, map(measures, reports)).toDF("tab", "measure", *ids)
-
-
 def control_totals(spark: SparkSession, root: str, settings: Settings) -> DataFrame:
     """Each listed report's stored ``rows`` and ``total``, beside what the manifest claims."""
     manifest = read_manifest(spark, root).where(F.col("tab") != MANIFEST)
@@ -45,8 +34,13 @@ def control_totals(spark: SparkSession, root: str, settings: Settings) -> DataFr
     if not reports:
         return claimed.withColumns({"rows": F.lit(0).cast("long"), "total": F.lit(0).cast(TOTAL)})
     found = (
-        stored_measures(spark, root, reports)
+        reduce(DataFrame.union, [_stored_measure(spark, root, report) for report in reports])
         .groupBy("tab")
         .agg(F.count("*").alias("rows"), total("measure").alias("total"))
     )
     return claimed.join(found, "tab", "left").fillna(0, ["rows", "total"])
+
+
+def _stored_measure(spark: SparkSession, root: str, report: Report) -> DataFrame:
+    table = read_report(spark, root, report.name, schema=f"{report.measure} {TOTAL}")
+    return table.select(F.lit(report.name).alias("tab"), F.col(report.measure).alias("measure"))

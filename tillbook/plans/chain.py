@@ -1,14 +1,17 @@
-"""Publishing for the whole chain, with one folder for each cashier."""
+"""Publishing for the whole chain: every registered cashier, each on their own store's clock."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.analytics.stores import store_day_night, unknown_zones
+from tillbook.analytics.stores import chain_lines, store_day_night, unknown_zones
+from tillbook.plans.bulk import publish_each
+from tillbook.plans.validation import check_sheet, with_all_columns
 from tillbook.settings import Settings
-from tillbook.sources.sinks import store, write_report
+from tillbook.sources.sinks import report_path, store, write_report
 
 log = logging.getLogger(__name__)
 
@@ -20,15 +23,29 @@ def report_unknown_zones(cashiers: DataFrame, root: str, settings: Settings) ->
     """Store the cashiers whose time zone is unknown, warn of them and return their number."""
     unknown = write_report(unknown_zones(cashiers, settings), root, UNKNOWN_ZONES)
     if unknown:
-        log.warning("%d cashiers have an unknown time zone: see %s/%s", unknown, root, UNKNOWN_ZONES)
+        listed_in = report_path(root, UNKNOWN_ZONES)
+        log.warning("%d cashiers have an unknown time zone: see %s", unknown, listed_in)
     return unknown
 
 
+def publish_chain(raw: DataFrame, cashiers: DataFrame, root: str, settings: Settings) -> DataFrame:
+    """Do the daily run for every registered cashier in one pass and return the stored manifest.
+
+    Raises:
+        InputError: The sheet is empty or lacks a required column. Nothing has been written.
+    """
+    absent = F.lit(check_sheet(raw)).cast("array<string>")
+    report_unknown_zones(cashiers, root, settings)
+    tills = cashiers.withColumns({"absent": absent, "has_rows": F.lit(True)})
+    lines = chain_lines(with_all_columns(raw), cashiers, settings).withColumn("absent", absent)
+    return publish_each(tills, lines, "billed_by", root, settings)
+
+
 def publish_day_night(
     raw: DataFrame, cashiers: DataFrame, root: str, settings: Settings
 ) -> DataFrame:
     """Replace the chain's day-and-night report, partitioned by cashier, and return it as stored."""
-    report = store_day_night(raw, cashiers, settings)
+    report = store_day_night(chain_lines(raw, cashiers, settings), settings)
     stored = store(report, root, STORE_DAY_NIGHT, partition_by=["billed_by"])
     # A folder name cannot tell an empty login from null, and logins are never null.
     return stored.fillna("", ["billed_by"])

@@ -6,45 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_lines
-from tillbook.operators.columns import label_bands
-from tillbook.operators.edits import is_delete, newer_edits, unknown_edits, winning_edits
-from tillbook.reports.price_bands import band_sales, present_bands
+from tillbook.operators.columns import label_bands, with_price_band
+from tillbook.operators.edits import net_postings, overlay_edits
+from tillbook.operators.filters import drop_incomplete
+from tillbook.operators.ranking import attach_top_band
+from tillbook.reports.price_bands import present_bands
 from tillbook.schema import BRAND, TEXT_COLUMNS, TEXT_SCHEMA, TOTAL
 from tillbook.settings import Settings
 from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.ledger import EditLedger
 from tillbook.sources.sinks import read_report, write_report
-from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.workspace import checkpoint
 
-_ROW = ("row_id", *TEXT_COLUMNS)
 _BAND = [*BRAND, "price_range"]
-_BAND_VALUES = ["total_sales", "units_sold", "top_price_range"]
-
-
-class EditLedger:
-    """The edit that currently stands for each sheet row, and the edits that were set aside.
-
-    Deletions stay in the ledger, so that an older edit that arrives late cannot revive a row.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = TABLE_SCHEMAS["line_edits"]
-        self.standing = KeyedTable(spark, f"{folder}/standing_edits", schema, ["row_id"])
-        self.quarantine = KeyedTable(spark, f"{folder}/unknown_edits", schema, ["edit_id"])
-
-    def record(self, edits: DataFrame, version: int) -> DataFrame:
-        """Store a delivery of edits as ``version`` and return those that took effect."""
-        self.quarantine.merge(unknown_edits(edits).distinct(), version)
-        effective = newer_edits(winning_edits(edits), self.standing.read(before=version))
-        self.standing.merge(effective, version)
-        return self.standing.changes(version)
-
-
-def overlay_edits(sheet: DataFrame, standing: DataFrame) -> DataFrame:
-    """The sheet as the standing edits leave it. ``edit_id`` is null on untouched rows."""
-    untouched = sheet.select(*_ROW).join(standing, "row_id", "left_anti")
-    rewritten = standing.where(~is_delete()).select(*_ROW, "edit_id")
-    return untouched.unionByName(rewritten, allowMissingColumns=True)
+_BAND_SCHEMA = f"""
+    category string, brand string, price_range long,
+    totalAmount {TOTAL}, quantity {TOTAL}, top_price_range long, lines long
+"""
+_SHOWN = ["totalAmount", "quantity", "top_price_range"]
+_PUBLISHED_NAMES = {"totalAmount": "total_sales", "quantity": "units_sold"}
 
 
 class StoredSheet:
@@ -60,7 +40,7 @@ class StoredSheet:
 
     def load(self, sheet: DataFrame) -> None:
         """Store the sheet as it was first loaded."""
-        write_report(sheet.select(*_ROW), self._folder, "loaded_rows")
+        write_report(sheet.select("row_id", *TEXT_COLUMNS), self._folder, "loaded_rows")
 
     def apply(self, edits: DataFrame) -> None:
         """Merge edits in. Their order, redeliveries and applying them again make no difference."""
@@ -74,58 +54,74 @@ class StoredSheet:
 
 
 class StoredBrandReport:
-    """The brand price-band report as a table in which only the edited brands are recomputed."""
+    """The brand price-band report as a table that edits are posted to.
+
+    A refresh cleans only the edited rows and writes only the bands that they move. Each band keeps
+    its number of lines, which tells one whose sales cancel out from one that has none left.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
-        schema = (
-            "category string, brand string, price_range long, "
-            f"total_sales {TOTAL}, units_sold {TOTAL}, top_price_range long"
-        )
-        self._table = KeyedTable(spark, f"{folder}/brand_price_range", schema, _BAND)
+        self._table = KeyedTable(spark, f"{folder}/brand_price_range", _BAND_SCHEMA, _BAND)
         self._settings = settings
+        self.ledger = EditLedger(spark, folder)
 
     def build(self, sheet: DataFrame) -> None:
-        """Compute the whole report from a sheet."""
-        bands = band_sales(clean_lines(sheet, self._settings), BRAND)
-        self._table.replace(bands, self._table.next_version())
+        """Compute the whole report from a sheet, and forget any edits posted before."""
+        version = self._table.next_version()
+        if version > 0:
+            self.ledger.standing.replace(self.ledger.standing.read().limit(0), version)
+        lines = clean_lines(sheet, self._settings).withColumn("lines", F.lit(1))
+        self._table.replace(_with_best_band(self._band_sums(lines)), version)
 
     def read(self) -> DataFrame:
         """The report in its published form."""
-        return present_bands(self._table.read(), BRAND, self._settings.band_width)
+        bands = self._table.read().drop("lines").withColumnsRenamed(_PUBLISHED_NAMES)
+        return present_bands(bands, BRAND, self._settings.band_width)
 
     def refresh(self, sheet: DataFrame, edits: DataFrame) -> DataFrame:
-        """Bring the report from ``sheet``, on which it stands, to that sheet after ``edits``.
+        """Post edits to the report that was built from ``sheet``. None is ever posted twice.
 
         Returns:
             Every row of the old or the new report, with its new values and its ``change``: added,
             changed, removed or same.
         """
-        winners = winning_edits(edits)
-        before = sheet.select(*_ROW).join(winners, "row_id", "left_semi")
-        after = winners.where(~is_delete()).select(*_ROW)
-        touched = clean_lines(before.union(after), self._settings).select(*BRAND).distinct()
-        touched = checkpoint(touched)
-
         version = self._table.next_version()
-        old = self._table.read(before=version)
-        lines = clean_lines(overlay_edits(sheet, winners), self._settings)
-        fresh = band_sales(lines, BRAND).join(touched, list(BRAND), "left_semi")
-        compared = checkpoint(_compare(old.join(touched, list(BRAND), "left_semi"), fresh))
+        self.ledger.record(edits, version)
+        postings = self.ledger.postings(version, clean_lines(sheet, self._settings), self._settings)
+        shifts = checkpoint(self._band_sums(postings))
+
+        stored = self._table.read(before=version)
+        old = stored.join(shifts, list(BRAND), "left_semi")
+        new = net_postings(old.drop("top_price_range").unionByName(shifts), _BAND)
+        compared = checkpoint(_compare(old, _with_best_band(new.where("lines > 0"))))
+        self._table.merge(compared.where("outdated"), version, F.col("change") == "removed")
+
+        untouched = stored.join(shifts, list(BRAND), "left_anti")
+        listed = compared.select(*_BAND, *_SHOWN, "change").union(
+            untouched.select(*_BAND, *_SHOWN, F.lit("same"))
+        )
+        bands = label_bands(listed, ["price_range", "top_price_range"], self._settings.band_width)
+        return bands.withColumnsRenamed(_PUBLISHED_NAMES)
+
+    def _band_sums(self, postings: DataFrame) -> DataFrame:
+        banded = with_price_band(postings, "saleUnitPrice", self._settings.band_width)
+        return net_postings(drop_incomplete(banded, _BAND), _BAND)
 
-        change = F.col("change")
-        self._table.merge(compared.where(change != "same"), version, change == "removed")
-        untouched = old.join(touched, list(BRAND), "left_anti").withColumn("change", F.lit("same"))
-        bands = ["price_range", "top_price_range"]
-        return label_bands(compared.unionByName(untouched), bands, self._settings.band_width)
+
+def _with_best_band(bands: DataFrame) -> DataFrame:
+    return attach_top_band(bands, BRAND, "price_range", "totalAmount")
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    was = old.select(*_BAND, F.struct(*_BAND_VALUES).alias("was"))
-    now = new.to(old.schema).select(*_BAND, F.struct(*_BAND_VALUES).alias("now"))
+    was = old.select(*_BAND, F.struct(*_SHOWN).alias("was"), F.col("lines").alias("had_lines"))
+    now = new.select(*_BAND, F.struct(*_SHOWN).alias("now"), "lines")
     change = (
         F.when(F.isnull("was"), "added")
         .when(F.isnull("now"), "removed")
         .when(F.col("was") != F.col("now"), "changed")
         .otherwise("same")
     )
-    return was.join(now, _BAND, "full").select(*_BAND, "now.*", change.alias("change"))
+    outdated = (change != "same") | (F.col("lines") != F.col("had_lines"))
+    return was.join(now, _BAND, "full").select(
+        *_BAND, "now.*", "lines", change.alias("change"), outdated.alias("outdated")
+    )

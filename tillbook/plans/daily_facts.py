@@ -60,7 +60,8 @@ class DailyFacts:
             stored = self.read().where(F.col("sale_date").isin(days))
             merged = arrived.unionByName(stored.join(arrived, "row_id", "left_anti"))
             # Ranges give a quiet day one file and split a busy day between tasks.
-            ranges = merged.repartitionByRange(shuffle_partitions(self._spark), "sale_date", "row_id")
+            partitions = shuffle_partitions(self._spark)
+            ranges = merged.repartitionByRange(partitions, "sale_date", "row_id")
             writer = ranges.write.partitionBy("sale_date")
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
@@ -71,4 +72,5 @@ class DailyFacts:
             .groupBy("sale_date", "category")
             .agg(F.count("*").alias("lines"), *sales_measures(), F.max("load").alias("last_load"))
         )
-        return days.withColumn("last_load", F.max("last_load").over(Window.partitionBy("sale_date")))
+        whole_day = Window.partitionBy("sale_date")
+        return days.withColumn("last_load", F.max("last_load").over(whole_day))

@@ -21,7 +21,7 @@ REJECTED_LINES = "RejectedLines"
 
 def ingest_worksheets(grid: DataFrame, root: str) -> DataFrame:
     """Store the data rows of all sheets as the one table ``RawSales`` and return it."""
-    return store(load_worksheets(grid).rows, root, RAW_SALES)
+    return store(load_worksheets(grid).rows.drop("absent"), root, RAW_SALES)
 
 
 def ingest_exports(files: DataFrame, root: str) -> DataFrame:

@@ -6,27 +6,23 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_lines
-from tillbook.operators.columns import trim_headers
+from tillbook.operators.ranking import top_k
 from tillbook.parallel import run_each
-from tillbook.plans.validation import check_sheet
-from tillbook.reports.catalog import (
-    NO_FOCUS_LINES,
-    Facts,
-    Report,
-    daily_reports,
-    missing,
-    shared_facts,
-)
+from tillbook.plans.validation import check_sheet, with_all_columns
+from tillbook.reports.catalog import NO_FOCUS_LINES, Report, daily_reports, missing, top_list_name
+from tillbook.reports.consumers import RANKINGS, focus_customers, top_consumers
+from tillbook.reports.summaries import Summaries, summarize
+from tillbook.schema import CUSTOMER
 from tillbook.settings import Settings
 from tillbook.sources.raw import InputError
-from tillbook.sources.sinks import write_report
+from tillbook.sources.sinks import store, write_report
 from tillbook.sources.tables import literal_table
+from tillbook.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -79,18 +75,18 @@ def publish_reports(
     """
     spark = raw.sparkSession
     run_at = run_at or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    absent = check_sheet(raw)
-    # With absent columns as nulls, even a skipped report has its usual schema.
-    complete = trim_headers(raw).withColumns({name: F.lit(None).cast("string") for name in absent})
-
-    with shared_facts(clean_lines(complete, settings), settings) as facts:
-        if not facts.categories:
-            raise InputError(f"no line of cashier {settings.cashier!r} survives cleaning")
-        problems = set(missing(*absent))
-        if facts.categories.isdisjoint(settings.focus_categories):
-            problems.add(NO_FOCUS_LINES)
-        publish = partial(_publish_one, facts=facts, problems=problems, root=root, write=write)
-        outcomes = run_each(spark, publish, daily_reports(settings))
+    problems = {missing(name) for name in check_sheet(raw)}
+
+    sums = summarize(clean_lines(with_all_columns(raw), settings), settings)
+    # There is at most one category for each rule.
+    sold = {row.category for row in sums.products.select("category").distinct().collect()}
+    if not sold:
+        raise InputError(f"no line of cashier {settings.cashier!r} survives cleaning")
+    if sold.isdisjoint(settings.focus_categories):
+        problems.add(NO_FOCUS_LINES)
+
+    publish = partial(_publish_one, sums=sums, problems=problems, root=root, write=write)
+    outcomes = run_each(spark, publish, daily_reports(settings))
 
     entries = [{**asdict(outcome), "run_at": run_at} for outcome in outcomes]
     write(literal_table(spark, entries, RUN_LOG_SCHEMA), root, RUN_LOG)
@@ -105,12 +101,26 @@ def run_manifest(spark: SparkSession, outcomes: list[Outcome], run_at: str) -> D
     return literal_table(spark, entries, MANIFEST_SCHEMA)
 
 
+def publish_top_lists(lines: DataFrame, root: str, ranking: str, settings: Settings) -> DataFrame:
+    """Publish only the top-customer lists of one ranking, and return them together as stored."""
+    totals = focus_customers(lines, settings)
+    leaders = checkpoint(
+        top_k(totals, ["category"], RANKINGS[ranking], settings.top_customers, [CUSTOMER])
+    )
+
+    def deliver(category: str) -> DataFrame:
+        best = top_consumers(leaders, category, ranking, settings)
+        return store(best, root, top_list_name(category, ranking, settings))
+
+    return reduce(DataFrame.union, run_each(lines.sparkSession, deliver, settings.focus_categories))
+
+
 def _publish_one(
-    report: Report, facts: Facts, problems: set[str], root: str, write: TableWriter
+    report: Report, sums: Summaries, problems: set[str], root: str, write: TableWriter
 ) -> Outcome:
     blocker = next((problem for problem in report.blockers if problem in problems), None)
     try:
-        table = report.build(facts)
+        table = report.build(sums)
         rows = write(table.limit(0) if blocker else table, root, report.name)
     except Exception as error:
         log.error("Could not publish %s: %s", report.name, error)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_sales, cleaning_funnel
 from tillbook.operators.columns import trim_headers
+from tillbook.operators.filters import has_rows
 from tillbook.reports.catalog import EMPTY, NO_CLEAN_LINES, NO_FOCUS_LINES, daily_reports, missing
 from tillbook.schema import REQUIRED_COLUMNS, TEXT_COLUMNS
 from tillbook.settings import Settings
@@ -27,11 +28,18 @@ def check_sheet(raw: DataFrame) -> list[str]:
     required = [name for name in REQUIRED_COLUMNS if name not in present]
     if required:
         raise InputError(f"the sales sheet lacks required columns: {', '.join(required)}")
-    if raw.isEmpty():
+    if not has_rows(raw):
         raise InputError("the sales sheet has no data rows")
     return [name for name in TEXT_COLUMNS if name not in present]
 
 
+def with_all_columns(raw: DataFrame) -> DataFrame:
+    """Add the sale columns that a sheet lacks as nulls, so that every report has its schema."""
+    sheet = trim_headers(raw)
+    absent = [name for name in TEXT_COLUMNS if name not in sheet.columns]
+    return sheet.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+
 def checked_clean_sales(raw: DataFrame, settings: Settings) -> DataFrame:
     """Validate a sheet, log how many rows each stage of cleaning leaves, and return the facts."""
     check_sheet(raw)
@@ -39,22 +47,24 @@ def checked_clean_sales(raw: DataFrame, settings: Settings) -> DataFrame:
     return clean_sales(raw, settings)
 
 
-def check_worksheets(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
-    """For each ``sheet_id`` and ``report``, whether it is ``runnable``, or the ``reason`` why not.
+def check_inputs(inputs: DataFrame, sales: DataFrame, key: str, settings: Settings) -> DataFrame:
+    """For each input and ``report``, whether it is ``runnable``, or the ``reason`` why not.
 
     Args:
-        headers: The headers of the sheets, from ``load_worksheets``.
-        lines: The clean lines of all sheets.
+        inputs: One row per input, with the list of its ``absent`` columns and whether it
+            ``has_rows``.
+        sales: The clean lines of all inputs, or sums of them that keep the category.
+        key: The column that names an input, such as ``sheet_id``.
         settings: The rules of the run.
     """
-    contents = lines.groupBy("sheet_id").agg(
+    contents = sales.groupBy(key).agg(
         F.bool_or(F.col("category").isin(*settings.focus_categories)).alias("has_focus")
     )
     problems = F.array(
-        F.when(F.col("data_rows") == 0, EMPTY),
+        F.when(~F.col("has_rows"), EMPTY),
         F.when(F.isnull("has_focus"), NO_CLEAN_LINES),
         F.when(~F.col("has_focus"), NO_FOCUS_LINES),
-        *[F.when(~F.array_contains("names", name), *missing(name)) for name in TEXT_COLUMNS],
+        *[F.when(F.array_contains("absent", name), missing(name)) for name in TEXT_COLUMNS],
     )
     reports = [
         F.struct(F.lit(report.name).alias("report"), F.lit(list(report.blockers)).alias("blockers"))
@@ -62,9 +72,9 @@ def check_worksheets(headers: DataFrame, lines: DataFrame, settings: Settings) -
     ]
     reason = F.get(F.filter("blockers", lambda problem: F.array_contains("problems", problem)), 0)
     return (
-        headers.join(contents, "sheet_id", "left")
-        .select("sheet_id", problems.alias("problems"))
+        inputs.join(contents, key, "left")
+        .select(key, problems.alias("problems"))
         .select("*", F.inline(F.array(*reports)))
         .withColumn("reason", reason)
-        .select("sheet_id", "report", F.isnull("reason").alias("runnable"), "reason")
+        .select(key, "report", F.isnull("reason").alias("runnable"), "reason")
     )

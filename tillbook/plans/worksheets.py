@@ -1,4 +1,4 @@
-"""The daily run for many worksheets at once. Sheets never mix, and a bad one harms no other."""
+"""Jobs over many worksheets, each of which is a sales sheet in its own right."""
 
 from __future__ import annotations
 
@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import stock_code
-from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.joins import join_per_key
-from tillbook.parallel import run_each
-from tillbook.plans.audit import stored_measures
-from tillbook.plans.publish import MANIFEST
-from tillbook.plans.validation import check_worksheets
-from tillbook.reports.catalog import Report, daily_reports, shared_facts
+from tillbook.plans.bulk import publish_each
 from tillbook.schema import REQUIRED_COLUMNS
 from tillbook.settings import Settings
-from tillbook.sources.sinks import store, write_report
 from tillbook.sources.worksheets import Worksheets
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, stage
 
-SKIPPED_REPORTS = "SkippedReports"
-_SHEET = ["sheet_id"]
+
+def publish_worksheets(sheets: Worksheets, root: str, settings: Settings) -> DataFrame:
+    """Do the daily run for every sheet at once and return the stored manifest."""
+    lines = clean_lines(sheets.rows, settings)
+    return publish_each(sheets.headers, lines, "sheet_id", root, settings)
 
 
 def sheet_skus(sheets: Worksheets, settings: Settings) -> DataFrame:
@@ -30,57 +27,17 @@ def sheet_skus(sheets: Worksheets, settings: Settings) -> DataFrame:
     A sheet falls back to ``code`` only if none of its clean lines has a ``sku``. A sheet that
     lacks a required column has no clean lines.
     """
-    lines = checkpoint(clean_lines(sheets.rows, settings).select(*_SHEET, "row_no", "sku", "code"))
-    usage = lines.groupBy(*_SHEET).agg(F.count("*").alias("lines"), F.count("sku").alias("skus"))
-    source = F.when(F.array_contains("names", "code") & (F.col("skus") == 0), "code").when(
-        F.array_contains("names", "sku"), "sku"
-    )
-    absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names")
-    usable = sheets.headers.where(F.size(absent) == 0)
+    usable = sheets.rows.where(~F.arrays_overlap("absent", F.lit(list(REQUIRED_COLUMNS))))
+    codes = clean_lines(usable, settings).select("sheet_id", "row_no", "sku", "code", "absent")
+    lines = stage(codes)
+    has_sku, has_code = ~F.array_contains("absent", "sku"), ~F.array_contains("absent", "code")
+    source = F.when(has_code & (F.count("sku") == 0), "code").when(has_sku, "sku")
     sources = checkpoint(
-        usage.join(usable, _SHEET).select(*_SHEET, "lines", source.alias("sku_source"))
+        lines.groupBy("sheet_id", "absent")
+        .agg(F.count("*").alias("lines"), source.alias("sku_source"))
+        .drop("absent")
     )
     chosen = F.col("sku_source")
     sku = F.when(chosen == "code", stock_code("code")).when(chosen == "sku", stock_code("sku"))
-    decided = join_per_key(lines, sources, _SHEET, weight="lines", spread_by=["row_no"])
-    return decided.select(*_SHEET, "row_no", "sku_source", sku.alias("sku"))
-
-
-def publish_worksheets(sheets: Worksheets, root: str, settings: Settings) -> DataFrame:
-    """Publish each report once, holding the rows of every sheet that can feed it.
-
-    The number of Spark jobs does not depend on the number of sheets. ``SkippedReports`` says what
-    was left out and why.
-
-    Returns:
-        The stored manifest: ``rows``, ``cols`` and control ``total`` per ``sheet_id`` and ``tab``.
-    """
-    spark = sheets.rows.sparkSession
-    reports = daily_reports(settings, _SHEET)
-
-    with shared_facts(clean_lines(sheets.rows, settings), settings, _SHEET) as facts:
-        verdicts = checkpoint(check_worksheets(sheets.headers, facts.lines, settings))
-        skipped = store(verdicts.where("NOT runnable").drop("runnable"), root, SKIPPED_REPORTS)
-
-        def publish(report: Report) -> int:
-            ruled_out = skipped.where(F.col("report") == report.name)
-            table = report.build(facts.without(ruled_out, _SHEET))
-            write_report(table, root, report.name)
-            return len(table.columns) - len(_SHEET)
-
-        widths = run_each(spark, publish, reports)
-
-    found = (
-        stored_measures(spark, root, reports, *_SHEET)
-        .groupBy(*_SHEET, "tab")
-        .agg(F.count("*").alias("rows"), total("measure").alias("total"))
-    )
-    width_of = F.map_from_arrays(F.lit([report.name for report in reports]), F.lit(widths))
-    manifest = (
-        verdicts.where("runnable")
-        .withColumnRenamed("report", "tab")
-        .join(found, [*_SHEET, "tab"], "left")
-        .select(*_SHEET, "tab", "rows", width_of[F.col("tab")].cast("long").alias("cols"), "total")
-        .fillna(0, ["rows", "total"])
-    )
-    return store(manifest, root, MANIFEST)
+    decided = join_per_key(lines, sources, ["sheet_id"], weight="lines", spread_by=["row_no"])
+    return decided.select("sheet_id", "row_no", "sku_source", sku.alias("sku"))

@@ -23,7 +23,7 @@ from tillbook.schema import CUSTOMER, ESSENTIAL_COLUMNS, NUMBER_COLUMNS
 
 @query
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fact table of the main store. Validates the sheet and logs what each filter keeps."""
+    """The main store's typed fact table. Validates the sheet and logs what each filter keeps."""
     return checked_clean_sales(delivered_sheet(spark, data_dir), MAIN_STORE)
 
 
@@ -96,7 +96,7 @@ def normalize_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def fallback_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cell that serves as each clean line's stock code: its sku, or its code if none has one."""
+    """Each clean line's raw stock code: its sku, or its code if no line has a sku."""
     lines = main_store_lines(spark, data_dir)
     return columns.fallback_column(lines, "sku", "code").select("row_id", "sku")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 # The login that the main store's counters share.
 MAIN_STORE = Settings(cashier="till-1")
 
+# The trading year that the tables cover.
+YEAR_START, YEAR_END = date(2024, 1, 1), date(2024, 12, 31)
+
 # The run that closes the year, and the one a day later.
 YEAR_END_RUN = "2025-01-01 00:30:00"
 FOLLOWING_RUN = "2025-01-02 00:30:00"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.cleaning import clean_lines
 from tillbook.plans import ingest
 from tillbook.plans import worksheets as worksheet_jobs
-from tillbook.plans.validation import check_worksheets
+from tillbook.plans.validation import check_inputs
 from tillbook.queries.common import MAIN_STORE, query
 from tillbook.sources import worksheets
 from tillbook.sources.tables import read_table
@@ -32,7 +32,8 @@ def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reports each worksheet can feed, and what stands in the way of the others."""
     sheets = _sheets(spark, data_dir)
-    return check_worksheets(sheets.headers, clean_lines(sheets.rows, MAIN_STORE), MAIN_STORE)
+    lines = clean_lines(sheets.rows, MAIN_STORE)
+    return check_inputs(sheets.headers, lines, "sheet_id", MAIN_STORE)
 
 
 @query

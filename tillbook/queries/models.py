@@ -7,9 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import categories, demand, recommendations, retention, segments
-from tillbook.queries.common import MAIN_STORE, main_store_lines, query, sales_sheet
+from tillbook.queries.common import (
+    MAIN_STORE,
+    YEAR_END,
+    YEAR_START,
+    main_store_lines,
+    query,
+    sales_sheet,
+)
 
-YEAR_START, YEAR_END = date(2024, 1, 1), date(2024, 12, 31)
 LAST_FORECAST_TRAINING_DAY = date(2024, 12, 3)
 FIRST_OUTCOME_DAY = date(2024, 11, 1)
 

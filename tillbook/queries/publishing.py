@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.edits import winning_edits
+from tillbook.operators.edits import overlay_edits, winning_edits
 from tillbook.plans import audit, drills, publish
-from tillbook.plans.corrections import overlay_edits
 from tillbook.queries.common import (
     FOLLOWING_RUN,
     MAIN_STORE,
@@ -42,7 +41,8 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_past_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: the brand report cannot be written. Shows each report's status and what is stored."""
     root, raw = new_folder(spark, "failure-drill"), delivered_sheet(spark, data_dir)
-    publish.publish_reports(raw, root, MAIN_STORE, YEAR_END_RUN, drills.refusing("Brand_PriceRange"))
+    write = drills.refusing("Brand_PriceRange")
+    publish.publish_reports(raw, root, MAIN_STORE, YEAR_END_RUN, write)
     attempts = audit.read_run_log(spark, root).where(F.col("status") != publish.SKIPPED)
     found = attempts.join(audit.control_totals(spark, root, MAIN_STORE), "tab", "left")
     return found.select("tab", "status", "rows", "total", F.col("detail").alias("error"))

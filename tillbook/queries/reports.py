@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics.sales import numbered_brand_report
 from tillbook.operators.filters import keep_values
-from tillbook.parallel import run_each
+from tillbook.plans.publish import publish_top_lists
 from tillbook.queries.common import MAIN_STORE, main_store_lines, query
 from tillbook.reports import bills, consumers, price_bands
-from tillbook.reports.catalog import top_list_name
-from tillbook.sources.sinks import store
-from tillbook.workspace import checkpoint, new_folder
+from tillbook.workspace import new_folder
 
 
 @query
@@ -115,10 +111,4 @@ def _top_list(spark: SparkSession, data_dir: str, category: str, ranking: str) -
 
 def _stored_top_lists(spark: SparkSession, data_dir: str, ranking: str) -> DataFrame:
     root = new_folder(spark, "top-consumers")
-    totals = checkpoint(consumers.focus_customers(main_store_lines(spark, data_dir), MAIN_STORE))
-
-    def deliver(category: str) -> DataFrame:
-        best = consumers.top_consumers(totals, category, ranking, MAIN_STORE)
-        return store(best, root, top_list_name(category, ranking, MAIN_STORE))
-
-    return reduce(DataFrame.union, run_each(spark, deliver, MAIN_STORE.focus_categories))
+    return publish_top_lists(main_store_lines(spark, data_dir), root, ranking, MAIN_STORE)

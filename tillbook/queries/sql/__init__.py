@@ -14,6 +14,7 @@ from importlib.resources.abc import Traversable
 # Jobs are named for what they do, and statements for what they compute.
 _RESULT_OF_JOB = {
     "publish_reports": "run_manifest",
+    "publish_chain": "chain_report_totals",
     "export_report_text": "product_report_text",
     "write_report": "brand_price_range",
     "stream_clean_sales": "streamed_clean_sales",

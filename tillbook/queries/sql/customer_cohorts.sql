@@ -1,6 +1,7 @@
 -- uses: clean_lines
 WITH members AS (
-  SELECT *, min(day) OVER (PARTITION BY customer) AS joined, strftime(joined, '%Y-%m') AS cohort_month
+  SELECT
+    *, min(day) OVER (PARTITION BY customer) AS joined, strftime(joined, '%Y-%m') AS cohort_month
   FROM clean_lines
   WHERE day IS NOT NULL AND customer IS NOT NULL
 ),

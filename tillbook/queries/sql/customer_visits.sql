@@ -2,7 +2,8 @@
 WITH marked AS (
   SELECT
     *,
-    local_time > lag(local_time) OVER (PARTITION BY customer ORDER BY local_time) + INTERVAL 30 MINUTE
+    local_time
+      > lag(local_time) OVER (PARTITION BY customer ORDER BY local_time) + INTERVAL 30 MINUTE
       AS after_pause
   FROM clean_lines
   WHERE customer IS NOT NULL AND local_time IS NOT NULL

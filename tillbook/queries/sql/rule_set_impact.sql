@@ -7,7 +7,8 @@ WITH rules AS (
 ),
 verdicts AS (
   SELECT rule_set, searched, CASE WHEN allowed THEN label END AS verdict
-  FROM (SELECT DISTINCT searched FROM typed_lines) JOIN rules ON regexp_matches(searched, expression)
+  FROM (SELECT DISTINCT searched FROM typed_lines)
+  JOIN rules ON regexp_matches(searched, expression)
   QUALIFY row_number() OVER (
     PARTITION BY rule_set, searched ORDER BY priority NULLS LAST, rule_id
   ) = 1

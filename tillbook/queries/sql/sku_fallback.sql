@@ -2,7 +2,10 @@
 SELECT
   sheet_id, row_id AS row_no, sku_source,
   ltrim(regexp_replace(
-    CASE sku_source WHEN 'code' THEN coalesce(code_text, '') WHEN 'sku' THEN coalesce(sku_text, '') END,
+    CASE sku_source
+      WHEN 'code' THEN coalesce(code_text, '')
+      WHEN 'sku' THEN coalesce(sku_text, '')
+    END,
     '\.0$', ''
   ), '0') AS sku
 FROM (

@@ -8,7 +8,8 @@ WITH marked AS (
 ),
 numbered AS (
   SELECT
-    *, 1 + count(*) FILTER (after_pause) OVER (PARTITION BY number ORDER BY local_time) AS purchase_no
+    *,
+    1 + count(*) FILTER (after_pause) OVER (PARTITION BY number ORDER BY local_time) AS purchase_no
   FROM marked
 )
 SELECT

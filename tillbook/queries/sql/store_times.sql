@@ -1,7 +1,8 @@
 -- uses: typed_lines
 WITH zones AS (
   SELECT billed_by, store, known.name AS zone
-  FROM cashiers LEFT JOIN pg_timezone_names() known ON known.name = coalesce(time_zone, 'Asia/Kolkata')
+  FROM cashiers
+  LEFT JOIN pg_timezone_names() known ON known.name = coalesce(time_zone, 'Asia/Kolkata')
 )
 SELECT
   row_id, billed_by, store,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import stores
 from tillbook.plans import chain
-from tillbook.queries.common import MAIN_STORE, query, sales_sheet
+from tillbook.queries.common import MAIN_STORE, delivered_sheet, query, sales_sheet
 from tillbook.sources.tables import read_table
 from tillbook.workspace import new_folder
 
@@ -31,4 +31,11 @@ def store_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_time_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's day and night bills and average order value, against the chain's."""
     raw, cashiers = sales_sheet(spark, data_dir), read_table(spark, data_dir, "cashiers")
-    return stores.store_time_segments(raw, cashiers, MAIN_STORE)
+    return stores.store_time_segments(stores.chain_lines(raw, cashiers, MAIN_STORE), MAIN_STORE)
+
+
+@query
+def publish_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the daily run for every registered cashier at once and return the stored manifest."""
+    raw, cashiers = delivered_sheet(spark, data_dir), read_table(spark, data_dir, "cashiers")
+    return chain.publish_chain(raw, cashiers, new_folder(spark, "chain-run"), MAIN_STORE)

@@ -44,7 +44,7 @@ def stream_bill_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_top_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-five lists of Skincare and Cosmetics, redrawn after every batch of sales and returns."""
+    """The top-five lists of Skincare and Cosmetics, redrawn after every batch of lines."""
     return _replay_sales(spark, data_dir, TopConsumers)
 
 

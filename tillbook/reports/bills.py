@@ -21,10 +21,14 @@ def with_time_segment(bills: DataFrame, settings: Settings) -> DataFrame:
     return with_daypart(bills, "date", segments, None, "time_segment")
 
 
+def keep_segmented(bills: DataFrame, settings: Settings) -> DataFrame:
+    """The bills that began by day or by night, each with its ``time_segment``."""
+    return drop_incomplete(with_time_segment(bills, settings), ["time_segment"])
+
+
 def segmented_bills(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
-    """The bills that began by day or by night. A bill belongs wholly to where it began."""
-    bills = with_time_segment(collapse_bills(lines, [*by, "number"]), settings)
-    return drop_incomplete(bills, ["time_segment"])
+    """The day and night bills of clean lines. A bill belongs wholly to where it began."""
+    return keep_segmented(collapse_bills(lines, [*by, "number"]), settings)
 
 
 def bill_level(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:

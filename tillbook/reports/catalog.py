@@ -1,60 +1,33 @@
-"""Which tables the daily run publishes, what each needs and what they share."""
+"""Which tables the daily run publishes, and what each of them needs."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.aggregates import condense
-from tillbook.operators.columns import with_price_band
-from tillbook.parallel import run_each
 from tillbook.reports import bills, consumers, price_bands
-from tillbook.schema import BRAND, NUMBER_COLUMNS, PRODUCT, REQUIRED_COLUMNS
+from tillbook.reports.summaries import Summaries
+from tillbook.schema import REQUIRED_COLUMNS, TEXT_COLUMNS
 from tillbook.settings import Settings
-from tillbook.workspace import cached
 
 EMPTY = "empty"
 NO_CLEAN_LINES = "no_clean_lines"
 NO_FOCUS_LINES = "no_focus_lines"
 
 
-def missing(*columns: str) -> tuple[str, ...]:
-    """The problems of a sheet that lacks these columns."""
-    return tuple(f"missing:{name}" for name in columns)
+def missing(column: str) -> str:
+    """The problem of a sheet that lacks this column."""
+    return f"missing:{column}"
 
 
 # Problems of a sheet that rule out a report, in the order in which they are named.
-FATAL_PROBLEMS = (EMPTY, *missing(*REQUIRED_COLUMNS), NO_CLEAN_LINES)
-_SALES_BLOCKERS = (*FATAL_PROBLEMS, *missing("totalAmount", "quantity"))
-_BILL_BLOCKERS = (*FATAL_PROBLEMS, *missing("totalAmount", "number"))
+_ANY_BLOCKERS = (EMPTY, *map(missing, REQUIRED_COLUMNS), NO_CLEAN_LINES, missing("totalAmount"))
+_SALES_BLOCKERS = (*_ANY_BLOCKERS, missing("quantity"))
+_BILL_BLOCKERS = (*_ANY_BLOCKERS, missing("number"))
 _FOCUS_BLOCKERS = (*_SALES_BLOCKERS, NO_FOCUS_LINES)
-_CUSTOMER_BLOCKERS = (*_FOCUS_BLOCKERS, *missing("customerName", "customerMobile"))
-
-_REPORTED_COLUMNS = (
-    *PRODUCT,
-    *NUMBER_COLUMNS,
-    *("date", "number", "customerName", "customerMobile", "price_range", "day_night"),
-)
-
-
-@dataclass(frozen=True)
-class Facts:
-    """The categories that sold, the clean lines, and the summaries that most reports start from."""
-
-    categories: frozenset[str]
-    lines: DataFrame
-    bands: DataFrame
-    customers: DataFrame
-    bills: DataFrame
-
-    def without(self, inputs: DataFrame, by: Sequence[str]) -> Facts:
-        """The facts of all inputs but the listed ones."""
-        parts = (self.lines, self.bands, self.customers, self.bills)
-        return Facts(self.categories, *[part.join(inputs, list(by), "left_anti") for part in parts])
+_CUSTOMER_BLOCKERS = (*_FOCUS_BLOCKERS, missing("customerName"), missing("customerMobile"))
 
 
 @dataclass(frozen=True)
@@ -69,81 +42,62 @@ class Report:
     """
 
     name: str
-    build: Callable[[Facts], DataFrame]
+    build: Callable[[Summaries], DataFrame]
     blockers: tuple[str, ...] = _SALES_BLOCKERS
     measure: str = "total_sales"
 
-
-@contextmanager
-def shared_facts(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> Iterator[Facts]:
-    """Cache what reports share, so that a run cleans once and sums the lines four times in all.
-
-    Each cache is filled before its readers start, or they would race to compute the same blocks.
-    """
-    with ExitStack() as stack:
-        lines = stack.enter_context(cached(lines.select(*by, *_REPORTED_COLUMNS)))
-        categories = frozenset(row.category for row in lines.select("category").distinct().collect())
-        # Prices within one step fall in the same narrow band and the same wide band.
-        step = math.gcd(settings.band_width, settings.focus_band_width)
-        stepped = with_price_band(lines, "saleUnitPrice", step, out="saleUnitPrice")
-        summaries = [
-            condense(stepped, [*by, *BRAND, "saleUnitPrice", "price_range", "day_night"]),
-            consumers.focus_customers(lines, settings, by),
-            bills.segmented_bills(lines, settings, by),
-        ]
-        summaries = [stack.enter_context(cached(summary)) for summary in summaries]
-        run_each(lines.sparkSession, DataFrame.count, summaries)
-        yield Facts(categories, lines, *summaries)
+    @property
+    def needed_columns(self) -> list[str]:
+        """The sale columns without which a sheet cannot feed the report."""
+        return [name for name in TEXT_COLUMNS if missing(name) in self.blockers]
 
 
 def daily_reports(settings: Settings, by: Sequence[str] = ()) -> list[Report]:
     """The reports of a run, in the order of the manifest."""
 
-    def from_bands(report: Callable[..., DataFrame]) -> Callable[[Facts], DataFrame]:
-        return lambda facts: report(facts.bands, settings, by)
+    def on_products(report: Callable[..., DataFrame]) -> Callable[[Summaries], DataFrame]:
+        return lambda sums: report(sums.products, settings, by)
 
-    def top_list(category: str, ranking: str) -> Callable[[Facts], DataFrame]:
-        return lambda facts: consumers.top_consumers(facts.customers, category, ranking, settings, by)
+    def on_bills(report: Callable[..., DataFrame]) -> Callable[[Summaries], DataFrame]:
+        return lambda sums: report(sums.bills, by)
+
+    def top_list(category: str, ranking: str) -> Report:
+        return Report(
+            top_list_name(category, ranking, settings),
+            lambda sums: consumers.top_consumers(sums.customers, category, ranking, settings, by),
+            _CUSTOMER_BLOCKERS,
+            consumers.RANKINGS[ranking],
+        )
 
     return [
-        Report(
-            "Product_PriceRange",
-            lambda facts: price_bands.product_price_range(facts.lines, settings, by),
-        ),
-        Report("Category_PriceRange", from_bands(price_bands.category_price_range)),
-        Report("Brand_PriceRange", from_bands(price_bands.brand_price_range)),
+        Report("Product_PriceRange", on_products(price_bands.product_price_range)),
+        Report("Category_PriceRange", on_products(price_bands.category_price_range)),
+        Report("Brand_PriceRange", on_products(price_bands.brand_price_range)),
         Report(
             "Cat_DayNight_PriceRange",
-            from_bands(price_bands.category_day_night),
+            on_products(price_bands.category_day_night),
             measure="total_sales_combined",
         ),
         Report(
             "Brand_DayNight_PriceRange",
-            from_bands(price_bands.brand_day_night),
+            on_products(price_bands.brand_day_night),
             measure="total_sales_combined",
         ),
         *[
-            Report(
-                top_list_name(category, ranking, settings),
-                top_list(category, ranking),
-                _CUSTOMER_BLOCKERS,
-                measure,
-            )
+            top_list(category, ranking)
             for category in settings.focus_categories
-            for ranking, measure in consumers.RANKINGS.items()
+            for ranking in consumers.RANKINGS
         ],
-        Report(
-            "Time_Analysis_Summary",
-            lambda facts: bills.time_segment_summary(facts.bills, by),
-            _BILL_BLOCKERS,
-        ),
+        Report("Time_Analysis_Summary", on_bills(bills.time_segment_summary), _BILL_BLOCKERS),
         Report(
             "Time_Analysis_Bill_Level",
-            lambda facts: bills.bill_level(facts.bills, by),
+            on_bills(bills.bill_level),
             _BILL_BLOCKERS,
             measure="totalAmount",
         ),
-        Report("Cosmetics_PriceBands", from_bands(price_bands.beauty_price_bands), _FOCUS_BLOCKERS),
+        Report(
+            "Cosmetics_PriceBands", on_products(price_bands.beauty_price_bands), _FOCUS_BLOCKERS
+        ),
     ]
 
 

@@ -35,20 +35,25 @@ def focus_customers(lines: DataFrame, settings: Settings, by: Sequence[str] = ()
 def top_consumers(
     totals: DataFrame, category: str, ranking: str, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
-    """A category's best customers by ``value`` or by ``volume``, highest first. Ties go by label."""
+    """A category's best customers by ``value`` or ``volume``, highest first. Ties go by label."""
     measure, length = RANKINGS[ranking], settings.top_customers
-    customers = keep_values(totals, "category", [category]).select(*by, "category", CUSTOMER, measure)
+    in_category = keep_values(totals, "category", [category])
+    customers = in_category.select(*by, "category", CUSTOMER, measure)
     if not by:
         return customers.orderBy(F.desc(measure), CUSTOMER).limit(length)
     best = top_k(customers, by, measure, length, [CUSTOMER])
     return best.orderBy(*by, "position").drop("position")
 
 
-def leader_boards(totals: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Both rankings of each group in one pass, with ``ranked_by``, ``total`` and ``position``."""
+def ranking_entries(totals: DataFrame) -> DataFrame:
+    """Each customer's totals once per ranking, with ``ranked_by`` and the ``total`` that counts."""
     entries = [
         F.struct(F.lit(ranking).alias("ranked_by"), F.col(measure).alias("total"))
         for ranking, measure in RANKINGS.items()
     ]
-    stacked = totals.select("*", F.inline(F.array(*entries)))
-    return top_k(stacked, [*keys, "ranked_by"], "total", length, [CUSTOMER])
+    return totals.select("*", F.inline(F.array(*entries)))
+
+
+def leader_boards(entries: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """The leading entries of each group and ranking, with their ``position``."""
+    return top_k(entries, [*keys, "ranked_by"], "total", length, [CUSTOMER])

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import zoneinfo
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
+from functools import cache
+from typing import Any
+
+
+@cache
+def zone_names() -> frozenset[str]:
+    """The names in the IANA time zone database."""
+    return frozenset(zoneinfo.available_timezones())
 
 
 @dataclass(frozen=True)
@@ -95,6 +105,26 @@ class Settings:
             raise ValueError("at least one category rule is needed")
         if self.day.hours & self.night.hours:
             raise ValueError("day and night must not overlap")
+        if self.time_zone not in zone_names():
+            raise ValueError(f"{self.time_zone!r} is not an IANA time zone")
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """Build settings from plain values, such as the contents of a TOML file."""
+        unknown = sorted(set(values) - {field.name for field in fields(cls)})
+        if unknown:
+            raise ValueError(f"unknown settings: {', '.join(unknown)}")
+        if "cashier" not in values:
+            raise ValueError("a cashier must be given")
+
+        def typed(name: str, value: Any) -> Any:
+            if name == "category_rules":
+                return tuple(CategoryRule(**rule) for rule in value)
+            if name in ("day", "night"):
+                return Daypart(**value)
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: typed(name, value) for name, value in values.items()})
 
     @property
     def categories(self) -> tuple[str, ...]:

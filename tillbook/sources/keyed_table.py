@@ -64,7 +64,8 @@ class KeyedTable:
         snapshots, merges = self._live_folders(before=version)
         merges.append(self._folder(_CHANGES, version))
         if len(merges) >= self.compact_after:
-            self.replace(self._resolve(snapshots, merges), version)
+            # In sorted files, a filter on the first key skips most of the rows unread.
+            self.replace(self._resolve(snapshots, merges).sortWithinPartitions(*self.keys), version)
 
     @cached_property
     def _typed_columns(self) -> list[str]:

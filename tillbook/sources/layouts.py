@@ -12,7 +12,7 @@ from tillbook.schema import TEXT_COLUMNS
 
 
 def header_names(header: Column) -> Column:
-    """A header's cells, trimmed. Nulls become empty, so that a search for a name never gives null."""
+    """A header's cells, trimmed. Nulls become empty, so that no search for a name gives null."""
     return F.transform(header, lambda cell: F.coalesce(strip(cell), F.lit("")))
 
 

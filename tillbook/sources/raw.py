@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from tillbook.functions.text import column_named
 from tillbook.functions.times import wall_time
 from tillbook.operators.columns import trim_headers
+from tillbook.operators.filters import has_rows
 from tillbook.schema import TEXT_COLUMNS
 
 # RFC 4180: a header, doubled quotes, and white space that belongs to the cell.
@@ -64,7 +65,7 @@ def read_raw(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         raise InputError(f"no data rows in {path}") from error
-    if sheet.isEmpty():
+    if not has_rows(sheet):
         raise InputError(f"no data rows in {path}")
     typed = {name: column_named(name).cast(kind) for name, kind in (types or {}).items()}
     return _sale_cells_as_text(trim_headers(sheet)).withColumns(typed)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_per_key
+from tillbook.schema import TEXT_COLUMNS
 from tillbook.sources.layouts import column_positions, header_names, sale_cells
 from tillbook.workspace import checkpoint
 
@@ -16,8 +17,10 @@ from tillbook.workspace import checkpoint
 class Worksheets:
     """Many sales sheets, read together.
 
+    Both tables list the sale columns that a sheet's header lacks as ``absent``.
+
     Attributes:
-        headers: One row per ``sheet_id``, with its header ``names`` and number of ``data_rows``.
+        headers: One row per ``sheet_id``, which says whether it ``has_rows`` below the header.
         rows: One row per ``sheet_id`` and ``row_no`` below the header, with the sale columns.
     """
 
@@ -27,15 +30,18 @@ class Worksheets:
 
 def load_worksheets(grid: DataFrame) -> Worksheets:
     """Read each sheet by its own header, which is its row with the lowest number."""
-    headers = checkpoint(
-        grid.groupBy("sheet_id")
-        .agg(
-            F.min("row_no").alias("header_row"),
-            header_names(F.min_by("cells", "row_no")).alias("names"),
-            (F.count("*") - 1).alias("data_rows"),
-        )
-        .withColumn("positions", column_positions("names"))
+    sheets = grid.groupBy("sheet_id").agg(
+        F.min("row_no").alias("header_row"),
+        header_names(F.min_by("cells", "row_no")).alias("names"),
+        F.count("*").alias("grid_rows"),
     )
-    placed = join_per_key(grid, headers, ["sheet_id"], weight="data_rows", spread_by=["row_no"])
+    layout = {
+        "positions": column_positions("names"),
+        "absent": F.array_except(F.lit(list(TEXT_COLUMNS)), "names"),
+        "has_rows": F.col("grid_rows") > 1,
+    }
+    headers = checkpoint(sheets.withColumns(layout).drop("names"))
+    placed = join_per_key(grid, headers, ["sheet_id"], weight="grid_rows", spread_by=["row_no"])
     body = placed.where(F.col("row_no") > F.col("header_row"))
-    return Worksheets(headers, body.select("sheet_id", "row_no", *sale_cells("cells", "positions")))
+    rows = body.select("sheet_id", "row_no", *sale_cells("cells", "positions"), "absent")
+    return Worksheets(headers, rows)

@@ -10,17 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.aggregates import price_envelope
 from tillbook.operators.cleaning import clean_lines
-from tillbook.operators.edits import is_delete
-from tillbook.plans.corrections import EditLedger
+from tillbook.operators.edits import net_postings
 from tillbook.schema import NUMBER, NUMBER_COLUMNS, PRODUCT, TOTAL
 from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.ledger import EditLedger
 from tillbook.sources.sinks import read_report, write_report
 from tillbook.streaming.live_table import LiveTable
 from tillbook.workspace import cached
 
 _PRODUCT_SCHEMA = "category string, brand string, name string"
-_LINE = ("row_id", *PRODUCT, *NUMBER_COLUMNS)
-_SUMS = ("lines", "totalAmount", "quantity")
+_PRICED_PRODUCT = [*PRODUCT, "saleUnitPrice"]
 
 
 class EditedProductTotals(LiveTable):
@@ -43,7 +42,7 @@ class EditedProductTotals(LiveTable):
             {_PRODUCT_SCHEMA}, saleUnitPrice {NUMBER},
             lines long, totalAmount {TOTAL}, quantity {TOTAL}
         """
-        return self.keyed_table("price_totals", schema, [*PRODUCT, "saleUnitPrice"])
+        return self.keyed_table("price_totals", schema, _PRICED_PRODUCT)
 
     @cached_property
     def report(self) -> KeyedTable:
@@ -54,26 +53,24 @@ class EditedProductTotals(LiveTable):
         """Store the report over the sheet before any edit. Once stored, this does nothing."""
         if self.report.next_version() > 0:
             return
-        write_report(self._clean(sheet), self.folder, "loaded_lines")
-        self.price_totals.replace(self._summed(_signed(self._loaded_lines(), 1)), 0)
+        lines = clean_lines(sheet, self.settings).select("row_id", *PRODUCT, *NUMBER_COLUMNS)
+        write_report(lines, self.folder, "loaded_lines")
+        opening = self._loaded_lines().withColumn("lines", F.lit(1))
+        self.price_totals.replace(net_postings(opening, _PRICED_PRODUCT), 0)
         self.report.replace(self._envelopes(self.price_totals.read()), 0)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"edits": arrivals.writeStream.foreachBatch(self.merge_batch)}
 
     def merge_batch(self, edits: DataFrame, batch_id: int) -> None:
+        """Post the edits to the totals, then restate the products whose totals moved."""
         version = batch_id + 1
-        effective = self.ledger.record(edits, version)
-        overruled = self.ledger.standing.read(before=version).join(effective, "row_id", "left_semi")
-        first_edited = effective.join(overruled, "row_id", "left_anti")
-        old_lines = self._loaded_lines().join(first_edited, "row_id", "left_semi")
-        old_lines = old_lines.unionByName(self._clean(overruled.where(~is_delete())))
-        new_lines = self._clean(effective.where(~is_delete()))
-
-        with cached(self._summed(_signed(old_lines, -1).union(_signed(new_lines, 1)))) as shifts:
-            keys = list(self.price_totals.keys)
-            before = self.price_totals.read(before=version).join(shifts, keys, "left_semi")
-            after = self._summed(before.unionByName(shifts))
+        self.ledger.record(edits, version)
+        postings = self.ledger.postings(version, self._loaded_lines(), self.settings)
+        with cached(net_postings(postings, _PRICED_PRODUCT)) as shifts:
+            stored = self.price_totals.read(before=version)
+            before = stored.join(shifts, _PRICED_PRODUCT, "left_semi")
+            after = net_postings(before.unionByName(shifts), _PRICED_PRODUCT)
             self.price_totals.merge(after, version, delete_where=F.col("lines") == 0)
 
         products = self.price_totals.changes(version).select(*PRODUCT).distinct()
@@ -84,28 +81,10 @@ class EditedProductTotals(LiveTable):
     def read(self) -> DataFrame:
         return self.report.read()
 
-    def _clean(self, rows: DataFrame) -> DataFrame:
-        return clean_lines(rows, self.settings).select(*_LINE)
-
     def _loaded_lines(self) -> DataFrame:
         numbers = ", ".join(f"{name} {NUMBER}" for name in NUMBER_COLUMNS)
         schema = f"row_id long, {_PRODUCT_SCHEMA}, {numbers}"
         return read_report(self.spark, self.folder, "loaded_lines", schema=schema)
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in _SUMS]
-        return rows.groupBy(*self.price_totals.keys).agg(*sums)
-
     def _envelopes(self, prices: DataFrame) -> DataFrame:
         return price_envelope(prices, PRODUCT, self.settings.band_width)
-
-
-def _signed(lines: DataFrame, sign: int) -> DataFrame:
-    """Lines as additions to the totals, or as subtractions from them."""
-    return lines.selectExpr(
-        *PRODUCT,
-        "saleUnitPrice",
-        f"{sign} AS lines",
-        f"{sign} * totalAmount AS totalAmount",
-        f"{sign} * quantity AS quantity",
-    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import with_defaults
 from tillbook.sources.files import list_paths, move
 from tillbook.streaming.live_table import LiveTable, read_arrivals
 from tillbook.workspace import new_folder
@@ -20,7 +21,9 @@ def replay(history: DataFrame, job: LiveTable, deliveries: int = 3) -> DataFrame
     folder = new_folder(spark, "replay")
     outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     delivery = F.pmod(F.xxhash64(history.columns[0]), F.lit(deliveries))
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+    # With a file open for each delivery, no task has to sort its rows first.
+    with with_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
 
     parts = list_paths(spark, f"{outbox}/delivery=*")
     if not parts:

@@ -18,9 +18,10 @@ from tillbook.functions.numbers import total
 from tillbook.functions.times import hour_start, wall_time
 from tillbook.operators.aggregates import collapse_bills, pivot_dayparts
 from tillbook.operators.cleaning import clean_lines, lines_with_instant
+from tillbook.operators.filters import has_rows
 from tillbook.operators.ranking import attach_top_band
 from tillbook.reports.bills import bill_level, with_time_segment
-from tillbook.reports.consumers import focus_customers, leader_boards
+from tillbook.reports.consumers import focus_customers, leader_boards, ranking_entries
 from tillbook.reports.price_bands import present_bands
 from tillbook.schema import BRAND, CUSTOMER, TOTAL
 from tillbook.sources.keyed_table import KeyedTable
@@ -85,7 +86,8 @@ class BillLevel(LiveTable):
 class TopConsumers(LiveTable):
     """The top-customer lists of the focus categories.
 
-    All customers' totals are stored, because a return can lift anyone onto a list.
+    As long as no leader's total falls, only the customers of a batch can join a list. When one
+    does, anyone may move up, so all customers' totals are stored and are then ranked again.
     """
 
     @cached_property
@@ -106,12 +108,22 @@ class TopConsumers(LiveTable):
 
     def merge_batch(self, changed: DataFrame, batch_id: int) -> None:
         self.totals.merge(changed, batch_id)
-        leaders = leader_boards(self.totals.read(), ["category"], self.settings.top_customers)
+        length = self.settings.top_customers
+        leaders = leader_boards(self._contenders(batch_id), ["category"], length)
         self.lists.replace(leaders, batch_id)
 
     def read(self) -> DataFrame:
         return self.lists.read()
 
+    def _contenders(self, batch_id: int) -> DataFrame:
+        entry = ["category", "ranked_by", CUSTOMER]
+        moved = ranking_entries(self.totals.changes(batch_id)).select(*entry, "total")
+        leaders = self.lists.read(before=batch_id).select(*entry, "total")
+        fallen = moved.join(leaders.withColumnRenamed("total", "was"), entry).where("total < was")
+        if has_rows(fallen):
+            return ranking_entries(self.totals.read())
+        return moved.union(leaders).groupBy(*entry).agg(F.max("total").alias("total"))
+
 
 class HourlySales(LiveTable):
     """Sales per local hour and category. Lines loaded over a day late go to ``late_lines``.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,21 +19,25 @@ from tillbook.workspace import cached
 
 VISIT_GAP = timedelta(minutes=30)
 
+# Stands in for the day of a visit that runs past midnight. No date has this number.
+_OVERNIGHT = -(2**30)
+
 
 class CustomerVisits(LiveTable):
     """One row per visit: a customer's lines with no pause of more than half an hour.
 
     Spark's session windows close with a watermark, but here a line of any age can still lengthen a
-    visit or join two. So the stored visits are the state, and each batch is merged into them.
+    visit or join two. So the stored visits are the state, and each batch is merged into them. They
+    are filed by day, so a batch reads only the days that it touches and the overnight visits.
     """
 
     @cached_property
     def table(self) -> KeyedTable:
         schema = f"""
-            {CUSTOMER} string, first_time timestamp_ntz, last_time timestamp_ntz,
+            filed_day int, {CUSTOMER} string, first_time timestamp_ntz, last_time timestamp_ntz,
             lines long, total_sales {TOTAL}
         """
-        return self.keyed_table("customer_visits", schema, [CUSTOMER, "first_time"])
+        return self.keyed_table("customer_visits", schema, ["filed_day", CUSTOMER, "first_time"])
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         lines = known_customers(dated(clean_lines(arrivals, self.settings)))
@@ -43,23 +47,41 @@ class CustomerVisits(LiveTable):
     def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Upsert the visits that the lines start or extend, and delete those that they absorb."""
         with cached(slot_spans(lines, [CUSTOMER], VISIT_GAP)) as arrived:
-            stored = self.table.read(before=batch_id).join(arrived, CUSTOMER, "left_semi")
-            spans = stored.withColumn("is_new", F.lit(False)).unionByName(
-                arrived.withColumn("is_new", F.lit(True))
-            )
-            in_time = Window.partitionBy(CUSTOMER, "session").orderBy("first_time", "is_new")
-            visit = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            merged = number_sessions(spans, [CUSTOMER], VISIT_GAP).withColumns(
-                {
-                    "last_time": F.max("last_time").over(visit),
-                    "lines": F.sum("lines").over(visit),
-                    "total_sales": F.sum("total_sales").over(visit),
-                    "changed": F.max("is_new").over(visit),
-                    "opens_visit": F.row_number().over(in_time) == 1,
-                }
-            )
-            changes = merged.where("changed AND (opens_visit OR NOT is_new)")
-            self.table.merge(changes, batch_id, delete_where=~F.col("opens_visit"))
+            nearby = F.col("filed_day").isin(_OVERNIGHT, *_days_in_reach(arrived))
+            stored = self.table.read(before=batch_id).where(nearby)
+            changes = _visit_changes(stored.join(arrived, CUSTOMER, "left_semi"), arrived)
+            self.table.merge(changes, batch_id, delete_where=~F.col("is_upsert"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("filed_day")
+
+
+def _day_number(time: Column) -> Column:
+    return F.unix_date(F.to_date(time))
+
+
+def _days_in_reach(spans: DataFrame) -> list[int]:
+    """The days on which a visit could adjoin one of the spans. The calendar bounds their number."""
+    gap = F.lit(VISIT_GAP)
+    ends = F.array(_day_number(F.col("first_time") - gap), _day_number(F.col("last_time") + gap))
+    return [day for (day,) in spans.select(F.explode(ends)).distinct().collect()]
+
+
+def _visit_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """An upsert for each visit with a new span, and a delete for each stored key that it ends."""
+    spans = stored.unionByName(arrived, allowMissingColumns=True)
+    new_first = Window.partitionBy(CUSTOMER, "session").orderBy(F.asc_nulls_first("filed_day"))
+    visit = new_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    began, ended = F.min("first_time").over(visit), F.max("last_time").over(visit)
+    day = F.when(_day_number(began) == _day_number(ended), _day_number(began)).otherwise(_OVERNIGHT)
+    merged = number_sessions(spans, [CUSTOMER], VISIT_GAP).select(
+        CUSTOMER,
+        F.when(F.isnotnull("filed_day"), F.struct("filed_day", "first_time")).alias("old_key"),
+        F.struct(day.alias("filed_day"), began.alias("first_time")).alias("new_key"),
+        ended.alias("last_time"),
+        F.sum("lines").over(visit).alias("lines"),
+        F.sum("total_sales").over(visit).alias("total_sales"),
+        (F.isnull("filed_day") & (F.row_number().over(new_first) == 1)).alias("is_upsert"),
+    )
+    changes = merged.where("is_upsert OR old_key <> new_key")
+    return changes.withColumn("key", F.expr("IF(is_upsert, new_key, old_key)")).select("*", "key.*")
