@@ -1,27 +1,22 @@
-"""Finding the one customer, product or brand behind several ways of writing it."""
+"""Finding the one customer or product behind several ways of writing it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
-from tillbook.functions.text import strip
 from tillbook.operators.filters import known_customers
 from tillbook.operators.graph import linked_components
 from tillbook.operators.joins import join_per_key
 from tillbook.schema import ARTICLE, CUSTOMER
-from tillbook.workspace import checkpoint, stage
+from tillbook.workspace import checkpoint
 
 MIN_PHONE_DIGITS = 7
 
 # Product names that only say that the name was lost.
 PLACEHOLDER_NAMES = ("nan", "NaN", "None")
 
-# A spelling is taken for a typo of one that is this much more common, unless either is short.
-TYPO_WEIGHT_RATIO = 5
-MIN_SPELLING_LENGTH = 5
-
 
 def customer_identity(lines: DataFrame) -> DataFrame:
     """The ``person`` behind each customer label, with that person's labels and sales.
@@ -88,52 +83,7 @@ def product_identity(sales: DataFrame) -> DataFrame:
     return named.select(*ARTICLE, "family_brand", "family_name", "products", "family_sales")
 
 
-def merge_brand_spellings(lines: DataFrame) -> DataFrame:
-    """Map each brand to a ``canonical`` spelling, undoing case, padding and one-letter typos."""
-    brands = checkpoint(
-        lines.groupBy("brand")
-        .agg(F.count("*").alias("lines"))
-        .withColumn("spelling", F.lower(strip("brand")))
-    )
-    weights = brands.groupBy("spelling").agg(F.sum("lines").alias("weight"))
-    roots = _follow_parents(_likely_originals(weights))
-    canonical = F.coalesce("parent", "spelling").alias("canonical")
-    return brands.join(roots, "spelling", "left").select("brand", "spelling", canonical, "lines")
-
-
 def _group_key(anchor: str, *own_key: str) -> Column:
     """Names a row's group: its anchor's component, or the row itself if it has no anchor."""
     alone = F.when(F.isnull(anchor), F.struct(*own_key))
     return F.struct(F.coalesce("component", anchor), alone).alias("group")
-
-
-def _likely_originals(weights: DataFrame) -> DataFrame:
-    """Each typo's ``parent``: the heaviest spelling one edit away, if that is heavy enough.
-
-    A spelling is filed under every way to put one blank in it, over a letter or between two.
-    Spellings are one edit apart exactly when they share such a pattern. So it is enough to know
-    each pattern's heaviest spelling, and a pattern has at most one per letter of the alphabet.
-    """
-    pattern = "concat(left(spelling, cut DIV 2), substring(spelling, (cut + 1) DIV 2 + 1))"
-    patterns = (
-        weights.where(F.length("spelling") >= MIN_SPELLING_LENGTH)
-        .selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut")
-        .selectExpr("spelling", "weight", "cut DIV 2 AS blank_at", f"{pattern} AS rest")
-    )
-    heaviest = F.min(F.struct((-F.col("weight")).alias("lightness"), "spelling"))
-    return (
-        patterns.withColumn("best", heaviest.over(Window.partitionBy("blank_at", "rest")))
-        .where(-F.col("best.lightness") >= F.col("weight") * TYPO_WEIGHT_RATIO)
-        .groupBy("spelling")
-        .agg(F.min("best")["spelling"].alias("parent"))
-    )
-
-
-def _follow_parents(parents: DataFrame) -> DataFrame:
-    """Replace each ``parent`` by the end of its chain, doubling the distance in every pass."""
-    parents = stage(parents)
-    while True:
-        hops = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
-        if hops.where(F.isnotnull("grandparent")).isEmpty():
-            return parents
-        parents = stage(hops.selectExpr("spelling", "coalesce(grandparent, parent) AS parent"))

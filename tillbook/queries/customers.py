@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import customers, identity
+from tillbook.analytics import brands, customers, identity
 from tillbook.queries.common import MAIN_STORE, main_store_lines, query
 
 REPORT_DAY = date(2025, 1, 1)
@@ -34,3 +34,9 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each customer label, found through shared phones and bills."""
     return identity.customer_identity(main_store_lines(spark, data_dir))
+
+
+@query
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each brand's customers stay with it next time, and to whom it loses the others."""
+    return brands.brand_switching(main_store_lines(spark, data_dir))

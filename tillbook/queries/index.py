@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillbook.queries import (
     cleaning,
+    controls,
     customers,
     estimates,
     ingestion,
@@ -20,8 +21,20 @@ from tillbook.queries import (
 from tillbook.queries.common import Query
 
 _TOPICS = (
-    *(reports, publishing, cleaning, summaries, ingestion, maintenance, quality),
-    *(stores, sales, customers, estimates, models, streams),
+    reports,
+    publishing,
+    cleaning,
+    summaries,
+    ingestion,
+    maintenance,
+    quality,
+    controls,
+    stores,
+    sales,
+    customers,
+    estimates,
+    models,
+    streams,
 )
 
 

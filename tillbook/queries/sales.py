@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import baskets, identity, prices, products, sales
+from tillbook.analytics import baskets, brands, identity, prices, products, sales
 from tillbook.operators.cleaning import clean_sales
-from tillbook.queries.common import MAIN_STORE, main_store_lines, query, sales_sheet
+from tillbook.queries.common import (
+    MAIN_STORE,
+    YEAR_END,
+    YEAR_START,
+    main_store_lines,
+    query,
+    sales_sheet,
+)
 
 
 @query
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, units and bills from single products up to the whole store, with each level's share."""
+    """Sales, units and bills from single products up to the store, with each level's share."""
     return sales.sales_rollup(main_store_lines(spark, data_dir))
 
 
@@ -39,6 +46,12 @@ def monthly_top_band_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_top_band_shift(main_store_lines(spark, data_dir), MAIN_STORE)
 
 
+@query
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in sales, split into price, volume and changes of range."""
+    return sales.sales_bridge(main_store_lines(spark, data_dir))
+
+
 @query
 def product_top_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best price band and its sales there."""
@@ -57,6 +70,18 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history(main_store_lines(spark, data_dir))
 
 
+@query
+def offer_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which each product was on offer, and how many more units it then sold."""
+    return prices.offer_weeks(main_store_lines(spark, data_dir))
+
+
+@query
+def selling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely stock-outs: steady sellers that went unsold for long, and the sales that this cost."""
+    return products.selling_gaps(main_store_lines(spark, data_dir), YEAR_START, YEAR_END)
+
+
 @query
 def natural_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four price tiers per category that follow its prices rather than a fixed width."""
@@ -84,4 +109,10 @@ def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def merge_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One spelling for all the ways in which a brand gets typed."""
-    return identity.merge_brand_spellings(main_store_lines(spark, data_dir))
+    return brands.merge_brand_spellings(main_store_lines(spark, data_dir))
+
+
+@query
+def merged_brand_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand report without the rows that case variants and typos split off."""
+    return brands.merged_brand_price_range(main_store_lines(spark, data_dir), MAIN_STORE)
