@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support import PLAIN_LINE
 from tillbook.schema import TEXT_COLUMNS
 from tillbook.sources.tables import TABLE_SCHEMAS
 
@@ -83,10 +84,14 @@ def _instant(rng: random.Random) -> datetime:
 def _lines(rng: random.Random) -> list[dict]:
     contents = [_cells(rng) for _ in range(1200)]
     contents += rng.choices(contents[:40], k=80)
-    return [
-        {"row_id": _FIRST_ID + n, **cells, "loaded_at": rng.choice([None, _instant(rng)])}
-        for n, cells in enumerate(contents)
-    ]
+    loaded = [{**cells, "loaded_at": rng.choice([None, _instant(rng)])} for cells in contents]
+    return [{"row_id": _FIRST_ID + n, **row} for n, row in enumerate(loaded + _sold_out_twice())]
+
+
+def _sold_out_twice() -> list[dict]:
+    """A product that sells nearly every day, but not in November or after early December."""
+    days = [f"2024-{month:02d}-{day:02d}" for month in (9, 10, 12) for day in range(1, 29)]
+    return [{**PLAIN_LINE, "date": day} for day in days[:-25]]
 
 
 def _edits(rng: random.Random) -> list[dict]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -70,6 +72,12 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare regardless of order, and allow floats to differ in their last digits."""
 

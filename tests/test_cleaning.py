@@ -55,11 +55,12 @@ def test_funnel_and_quarantine_account_for_every_dropped_row(spark, tmp_path):
     ]
 
 
-def test_one_surviving_sku_turns_the_fallback_off_for_all_lines(spark):
+@pytest.mark.parametrize("clean", [clean_sales, checked_clean_sales])
+def test_one_surviving_sku_turns_the_fallback_off_for_all_lines(spark, clean):
     raw = sheet(spark, [{"sku": "0S1"}, {"code": "2"}])
-    assert rows(clean_sales(raw, SETTINGS), "sku") == [("S1",), ("",)]
-    assert rows(clean_sales(raw.drop("sku"), SETTINGS), "sku") == [("1",), ("2",)]
-    assert "sku" not in clean_sales(raw.drop("sku", "code"), SETTINGS).columns
+    assert rows(clean(raw, SETTINGS), "sku") == [("S1",), ("",)]
+    assert rows(clean(raw.drop("sku"), SETTINGS), "sku") == [("1",), ("2",)]
+    assert "sku" not in clean(raw.drop("sku", "code"), SETTINGS).columns
 
 
 def test_revenue_needs_a_quantity_column(spark):

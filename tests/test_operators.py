@@ -6,15 +6,16 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows, table
-from tillbook.operators import cooccurrence
+from tests.support import assert_same_rows, plan_of, rows, table
+from tillbook.operators import cooccurrence, graph, joins
 from tillbook.operators.graph import connected_components
-from tillbook.operators.joins import join_per_key
+from tillbook.operators.joins import join_lookup, join_per_key
 from tillbook.operators.running import with_position, with_previous, with_running_totals
 from tillbook.operators.sessions import sessionize
 
@@ -68,6 +69,17 @@ def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(skewed, how):
     assert largest_partition(joined) < 300
 
 
+@pytest.mark.usefixtures("hot_keys")
+@pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (100, False)])
+def test_lookup_is_broadcast_only_while_it_is_small(skewed, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    names = table(skewed.sparkSession, "key long, name string", [(n, f"#{n}") for n in range(30)])
+    joined = join_lookup(skewed.repartition(8), names, ["key"], spread_by=["id"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert_same_rows(rows(joined), rows(skewed.join(names, "key")))
+    assert largest_partition(joined) < 300
+
+
 def components_by_search(edges):
     neighbours = {}
     for a, b in edges:
@@ -100,6 +112,14 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert all(members.count(label) == 1 for label, members in groups)
 
 
+def test_a_hub_takes_in_its_spokes_within_two_passes(spark):
+    star = table(spark, "a long, b long", [(500, spoke) for spoke in range(5000)])
+    with patch.object(graph, "_elect_leaders", wraps=graph._elect_leaders) as elections:
+        sizes = rows(connected_components(star).groupBy("component").count(), "count")
+    assert sizes == [(5000,)]
+    assert elections.call_count <= 2
+
+
 def test_no_edges_give_no_components(spark):
     assert rows(connected_components(table(spark, "a long, b long", [(1, 1)]))) == []
 

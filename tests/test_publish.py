@@ -64,6 +64,12 @@ def test_later_runs_leave_nothing_stale(spark, tmp_path):
     assert bystander.exists()
 
 
+def test_a_stopped_run_withdraws_the_previous_manifest(spark, tmp_path):
+    publish_reports(edge_sheet(spark), str(tmp_path), SETTINGS, RUN_AT)
+    drills.publish_partly(sheet(spark, [{}]), str(tmp_path), SETTINGS, RUN_AT, tables=3)
+    assert stored(tmp_path, "RunMetadata") == []
+
+
 def test_empty_lists_are_published_when_the_other_focus_category_sells(spark, tmp_path):
     outcomes = publish_reports(sheet(spark, [{}]), str(tmp_path), SETTINGS, write=drills.count_only)
     counts = {outcome.tab: outcome.rows for outcome in outcomes}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows
 from tillbook.queries import publishing, streams
 from tillbook.queries.index import all_queries
 from tillbook.queries.sql import has_statement, statement
@@ -45,7 +48,9 @@ def arrow_rows(result: pa.Table) -> list[tuple]:
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])
 def test_query_agrees_with_its_statement(spark, data_dir, duck, name):
-    actual = all_queries()[name](spark, data_dir).toArrow()
+    result = all_queries()[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    actual = result.toArrow()
     expected = duck.sql(statement(name)).to_arrow_table()
 
     assert columns(actual) == columns(expected)
@@ -72,3 +77,8 @@ def test_streamed_lines_are_one_of_each_set_of_copies(spark, data_dir, duck):
 
     assert set(landed) <= set(source)
     assert_same_rows([row[1:] for row in landed], {row[1:] for row in source})
+
+
+def test_every_query_is_documented():
+    page = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(all_queries())

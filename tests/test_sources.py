@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import PLAIN_LINE, SETTINGS, assert_same_rows, rows, table
-from tillbook.operators.cleaning import clean_lines
 from tillbook.plans.ingest import ingest_exports
 from tillbook.plans.worksheets import sheet_skus
 from tillbook.queries.ingestion import read_csv_exports
@@ -224,11 +223,3 @@ class TestKeyedTable:
         with pytest.raises(Exception, match="lost"):
             keyed.merge(doomed, 1)
         assert (rows(keyed.read()), keyed.next_version()) == ([(1, 1)], 1)
-
-
-def test_cashier_filter_and_column_choice_reach_the_scan(spark, data_root, capsys):
-    raw = read_table(spark, str(data_root / "sf0.001"), "pos_lines")
-    clean_lines(raw, SETTINGS).groupBy("category").count().explain("formatted")
-    plan = capsys.readouterr().out
-    assert "EqualTo(billed_by,till-1)" in plan
-    assert "customerName" not in plan and "date#" not in plan

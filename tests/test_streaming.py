@@ -169,4 +169,17 @@ def test_a_batch_that_dies_after_its_write_is_not_counted_twice(feed, monkeypatc
 
 @pytest.mark.parametrize("kind", [CleanSales, BillLevel])
 def test_an_empty_history_gives_an_empty_table(spark, tmp_path, kind):
-    assert rows(replay(sheet(spark, []), kind(spark, str(tmp_path), SETTINGS))) == []
+    history = str(tmp_path / "history")
+    sheet(spark, []).write.parquet(history)
+    assert rows(replay(history, kind(spark, str(tmp_path / "job"), SETTINGS))) == []
+
+
+@pytest.mark.parametrize("files", [1, 60])
+def test_a_replay_delivers_every_row_once_in_separate_batches(spark, tmp_path, files):
+    history, numbers = str(tmp_path / "history"), [f"B{n:03d}" for n in range(120)]
+    sheet(spark, [{"number": n} for n in numbers]).repartition(files).write.parquet(history)
+    job = BillLevel(spark, str(tmp_path / "job"), SETTINGS)
+
+    assert rows(replay(history, job), "number", "totalAmount") == [(n, 100) for n in numbers]
+    assert job.table.next_version() == 3
+    assert all(0 < job.table.changes(batch).count() < len(numbers) for batch in range(3))

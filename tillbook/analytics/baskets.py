@@ -17,7 +17,7 @@ from tillbook.operators.joins import join_per_key
 from tillbook.operators.sessions import sessionize
 from tillbook.schema import ARTICLE
 from tillbook.session import shuffle_partitions
-from tillbook.workspace import cached, checkpoint
+from tillbook.workspace import cached, checkpoint, stage
 
 PURCHASE_GAP = timedelta(hours=6)
 _BASKET = ("number", "day")
@@ -87,7 +87,7 @@ def frequent_brand_sets(
     all_baskets = members.select(*_BASKET).distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_support))
 
-    brands = checkpoint(_frequent_items(members, ["brand"], needed))
+    brands = stage(_frequent_items(members, ["brand"], needed))
     kept = join_per_key(members, brands, ["brand"], weight="baskets", spread_by=_BASKET)
     baskets = checkpoint(kept.groupBy(*_BASKET).agg(F.array_agg("brand").alias("items")))
     with cached(baskets.select("items")) as rows:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.categories import category_label, category_text, rule_matches, searched_text
 from tillbook.functions.numbers import parse_number, total
+from tillbook.operators.joins import join_lookup
 from tillbook.settings import Settings
 from tillbook.workspace import checkpoint
 
@@ -100,7 +101,7 @@ def _draft_labels(texts: DataFrame, drafts: DataFrame) -> DataFrame:
     probes = texts.withColumn("probe", F.explode(F.array_distinct(F.concat(*substrings))))
     precedence = F.struct(F.isnull("priority"), "priority", "rule_id")
     return (
-        probes.join(options, "probe")
+        join_lookup(probes, options, ["probe"], spread_by=["text"])
         .where(F.like("text", "like"))
         .groupBy("rule_set", *texts.columns)
         .agg(F.min_by(F.when(F.col("allowed"), F.col("label")), precedence).alias("draft_label"))

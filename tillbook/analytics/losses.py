@@ -14,6 +14,7 @@ from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_customer_label, with_first_name
 from tillbook.operators.edits import is_delete, winning_edits
 from tillbook.operators.filters import dated, drop_incomplete, known_customers
+from tillbook.operators.joins import join_lookup
 from tillbook.operators.running import with_previous
 from tillbook.schema import ARTICLE, CUSTOMER, NUMBER_COLUMNS
 from tillbook.settings import Settings
@@ -31,7 +32,9 @@ def match_returns(lines: DataFrame) -> DataFrame:
     is_return = F.col("quantity") < 0
     returns = stage(with_customer_label(with_first_name(lines.where(is_return))).select(*columns))
     purchases = known_customers(dated(lines.where("quantity > 0"))).select(*columns)
-    events = returns.unionByName(stage(purchases.join(returns, owner, "left_semi")))
+    returned = returns.select(*owner).distinct()
+    candidates = stage(join_lookup(purchases, returned, owner, spread_by=["row_id"]))
+    events = returns.unionByName(candidates)
 
     sale = F.when(~is_return, F.struct("row_id", "date", "saleUnitPrice"))
     traced = with_previous(events, ["date", is_return, "row_id"], sale, "sale", by=owner)

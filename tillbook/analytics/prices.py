@@ -19,7 +19,7 @@ from tillbook.operators.filters import dated
 from tillbook.operators.joins import join_per_key
 from tillbook.operators.running import value_at_rank, with_running_totals
 from tillbook.schema import NUMBER, PRODUCT
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, stage
 
 _PRICE = "saleUnitPrice"
 
@@ -153,7 +153,7 @@ def _doubtful_products(price_counts: DataFrame) -> DataFrame:
         F.max(_PRICE).alias("highest"),
     )
     stretched = F.coalesce(_direction(F.col("lowest")), _direction(F.col("highest"))).isNotNull()
-    return checkpoint(products.where(stretched & (F.col("product_lines") >= MIN_LINES_FOR_MEDIAN)))
+    return stage(products.where(stretched & (F.col("product_lines") >= MIN_LINES_FOR_MEDIAN)))
 
 
 def _direction(price: Column) -> Column:

@@ -12,6 +12,7 @@ from tillbook.functions.times import DAY_FIRST, parse_instant, wall_time
 from tillbook.operators.aggregates import collapse_bills, order_metrics
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_day_night
+from tillbook.operators.joins import join_lookup
 from tillbook.reports.bills import with_time_segment
 from tillbook.reports.price_bands import category_day_night
 from tillbook.settings import Settings, zone_names
@@ -72,11 +73,8 @@ def store_time_segments(lines: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _with_store(rows: DataFrame, cashiers: DataFrame, settings: Settings) -> DataFrame:
-    """Keep registered cashiers' rows, add ``store`` and ``zone``, and read ``sold_at``.
-
-    Spark broadcasts the register as long as its files are small, and splits a busy cashier's
-    partition if it ever has to shuffle instead.
-    """
+    """Keep registered cashiers' rows, add ``store`` and ``zone``, and read ``sold_at``."""
     register = cashier_zones(cashiers, settings).select("billed_by", "store", "zone")
+    placed = join_lookup(rows, register, ["billed_by"], spread_by=rows.columns)
     instant = parse_instant("sold_at", (*settings.date_formats, DAY_FIRST))
-    return rows.join(register, "billed_by").withColumn("sold_at", instant)
+    return placed.withColumn("sold_at", instant)

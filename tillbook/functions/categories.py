@@ -28,20 +28,33 @@ def searched_text(name: str) -> Column:
 @cache
 def rule_matches(name: str, rule: CategoryRule) -> Column:
     """Whether one of the rule's alternatives occurs in the cell's first line."""
-    options = rule.pattern.split("|")
-    return reduce(operator.or_, [_occurs(searched_text(name), option) for option in options])
+    return _matches(searched_text(name), rule)
 
 
 @cache
 def category_label(name: str, rules: tuple[CategoryRule, ...]) -> Column:
-    """The label of the first rule that matches, or null."""
+    """The label of the first rule that matches a raw cell, or null."""
+    return _first_label(searched_text(name), rules)
+
+
+@cache
+def searched_label(name: str, rules: tuple[CategoryRule, ...]) -> Column:
+    """The same for a column that already holds the searched text, which keeps a plan small."""
+    return _first_label(F.col(name), rules)
+
+
+def _first_label(text: Column, rules: tuple[CategoryRule, ...]) -> Column:
     first, *others = rules
-    label = F.when(rule_matches(name, first), first.label)
+    label = F.when(_matches(text, first), first.label)
     for rule in others:
-        label = label.when(rule_matches(name, rule), rule.label)
+        label = label.when(_matches(text, rule), rule.label)
     return label
 
 
+def _matches(text: Column, rule: CategoryRule) -> Column:
+    return reduce(operator.or_, [_occurs(text, option) for option in rule.pattern.split("|")])
+
+
 def _occurs(text: Column, option: str) -> Column:
     first, *rest = option.split(".*")
     if not rest:

@@ -41,11 +41,14 @@ def clean_lines(raw: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame, settings: Settings) -> DataFrame:
-    """The clean lines of one whole sheet, with ``sku`` settled and normalised."""
+def clean_sales(raw: DataFrame, settings: Settings, has_skus: bool | None = None) -> DataFrame:
+    """The clean lines of one whole sheet, with ``sku`` settled and normalised.
+
+    A caller that knows whether any clean line ``has_skus`` saves a scan by saying so.
+    """
     return (
         clean_lines(raw, settings)
-        .transform(columns.fallback_column, "sku", "code")
+        .transform(columns.fallback_column, "sku", "code", has_skus)
         .transform(columns.normalize_sku)
     )
 
@@ -72,13 +75,18 @@ def with_rejection(raw: DataFrame, settings: Settings) -> DataFrame:
 
 def cleaning_funnel(raw: DataFrame, settings: Settings) -> DataFrame:
     """One row with the number of rows left after each stage of cleaning, from a single scan."""
+    return with_rejection(raw, settings).agg(*funnel_counts())
+
+
+def funnel_counts() -> list[Column]:
+    """The aggregates of the funnel, over rows that have their ``reason``."""
     reason = F.col("reason")
-    return with_rejection(raw, settings).agg(
+    return [
         F.count("*").alias("loaded"),
         F.count_if(~reason.eqNullSafe(OTHER_CASHIER)).alias("after_cashier"),
         F.count_if(reason.isNull() | (reason == UNLISTED_CATEGORY)).alias("after_null_drop"),
         F.count_if(reason.isNull()).alias("after_category"),
-    )
+    ]
 
 
 @cache

@@ -50,8 +50,10 @@ def with_revenue(df: DataFrame, price: str = "saleUnitPrice", units: str = "quan
 
 def classify_category(df: DataFrame, column: str, rules: Iterable[CategoryRule]) -> DataFrame:
     """Replace category text with its label. Unmatched text stays, trimmed and lower-cased."""
-    label = categories.category_label(column, tuple(rules))
-    return df.withColumn(column, F.coalesce(label, categories.category_text(column)))
+    searched = df.withColumn("_searched", categories.searched_text(column))
+    label = categories.searched_label("_searched", tuple(rules))
+    labelled = searched.withColumn(column, F.coalesce(label, categories.category_text(column)))
+    return labelled.drop("_searched")
 
 
 def with_price_band(df: DataFrame, price: str, width: int, out: str = "price_range") -> DataFrame:
@@ -64,18 +66,21 @@ def label_bands(df: DataFrame, columns: Iterable[str], width: int) -> DataFrame:
     return df.withColumns({name: bands.band_label(name, width) for name in columns})
 
 
-def fallback_column(df: DataFrame, target: str, source: str) -> DataFrame:
+def fallback_column(
+    df: DataFrame, target: str, source: str, in_use: bool | None = None
+) -> DataFrame:
     """Fill ``target`` from ``source`` if ``target`` is absent or null on every row.
 
-    The choice is made for the whole table, so that two numbering schemes never mix. The test is a
-    subquery that stops at the first value and is dropped from plans that do not read ``target``.
+    The choice is made for the whole table, so that two numbering schemes never mix. Unless the
+    caller knows whether ``target`` is ``in_use``, a subquery finds out. Spark drops that from plans
+    that do not read ``target``.
     """
     if source not in df.columns:
         return df
     if target not in df.columns:
         return df.withColumn(target, F.col(source))
-    in_use = df.where(F.col(target).isNotNull()).exists()
-    return df.withColumn(target, F.when(in_use, F.col(target)).otherwise(F.col(source)))
+    keep = df.where(F.isnotnull(target)).exists() if in_use is None else F.lit(in_use)
+    return df.withColumn(target, F.when(keep, F.col(target)).otherwise(F.col(source)))
 
 
 def normalize_sku(df: DataFrame, column: str = "sku") -> DataFrame:

@@ -2,7 +2,9 @@
 
 In each pass every node merges into the neighbour, or itself, with the lowest hash. The graph
 shrinks by a constant factor each time, so even a chain of n nodes takes about log n passes, each
-cheaper than the last. No step gathers a component or a node's neighbours in one place.
+cheaper than the last. A node that had far more neighbours than its rivals in the pass before wins
+whatever its hash, so a hub takes in all its spokes at once. No step gathers a component or a node's
+neighbours in one place.
 """
 
 from __future__ import annotations
@@ -37,15 +39,15 @@ def linked_components(members: DataFrame, node: str, link: Sequence[str]) -> Dat
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with a ``component``: one of its members."""
-    edges = _simple_graph(edges.toDF("a", "b"))
+    edges = _simple_graph(edges.toDF("a", "b"), _end("a", F.lit(0)), _end("b", F.lit(0)))
     merges: list[DataFrame] = []
     while has_rows(edges):
         leaders = _elect_leaders(edges, seed=len(merges))
         merges.append(leaders)
-        edges = _simple_graph(_relabel(_relabel(edges, leaders, "a", "b"), leaders, "b", "a"))
+        edges = _contract(edges, leaders)
 
     if not merges:
-        return edges.toDF("node", "component")
+        return edges.selectExpr("a AS node", "b AS component")
     components = merges.pop().selectExpr("node", "leader AS component")
     for leaders in reversed(merges):
         onward = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
@@ -53,14 +55,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return stage(ordered.distinct())
+def _end(node: str, pull: Column) -> Column:
+    """One end of an edge. Its pull is the order of magnitude of its degree in the last pass."""
+    return F.struct(F.col(node).alias("node"), pull.alias("pull"))
+
+
+def _simple_graph(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+    """The edges without loops and repeats, as ``a``, ``b``, ``pull_a`` and ``pull_b``."""
+    ends = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return stage(
+        ends.where("a.node <> b.node")
+        .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        .agg(F.max("a.pull").alias("pull_a"), F.max("b.pull").alias("pull_b"))
+    )
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+    def rank(end: str) -> Column:
+        weakness, draw = -F.col(f"pull_{end}"), F.xxhash64(end, F.lit(seed))
+        return F.struct(weakness.alias("weakness"), draw.alias("draw"), F.col(end).alias("node"))
 
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("offer")
@@ -69,7 +82,10 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return stage(offers.groupBy("node").agg(best.alias("leader"), F.count("*").alias("degree")))
 
 
-def _relabel(edges: DataFrame, leaders: DataFrame, end: str, other_end: str) -> DataFrame:
-    by_end = leaders.withColumnRenamed("node", end)
-    joined = join_per_key(edges, by_end, [end], weight="degree", spread_by=[other_end])
-    return joined.select(F.col("leader").alias(end), other_end)
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    merged = _end("leader", F.log2("degree").cast("int"))
+    for end, other_end in (("a", "b"), ("b", "a")):
+        by_end = leaders.select(F.col("node").alias(end), "degree", merged.alias(f"merged_{end}"))
+        joined = join_per_key(edges, by_end, [end], weight="degree", spread_by=[other_end])
+        edges = joined.drop("degree")
+    return _simple_graph(edges, F.col("merged_a"), F.col("merged_b"))

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import total
 from tillbook.session import shuffle_partitions
+from tillbook.workspace import checkpoint
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 # Parts are hashed to partitions, so several small ones spread more evenly than one that just fits.
 _PARTS_PER_TASK = 4
@@ -56,3 +59,19 @@ def join_per_key(
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Keep the ``rows`` whose key is in a lookup table, and attach its columns.
+
+    The table is measured, and broadcast if it is within ``MAX_BROADCAST_BYTES``. Otherwise the
+    rows of each key are counted first, so that the join can be salted as in ``join_per_key``.
+    """
+    [size] = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    weighted = checkpoint(lookup.join(counts, list(keys)))
+    return join_per_key(rows, weighted, keys, weight="_rows", spread_by=spread_by).drop("_rows")

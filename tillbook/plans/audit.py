@@ -16,7 +16,7 @@ from tillbook.sources.sinks import read_report
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of the last run that finished."""
+    """The manifest of the last run. It has no rows if that run has not finished."""
     return read_report(spark, root, MANIFEST, schema=MANIFEST_SCHEMA)
 
 

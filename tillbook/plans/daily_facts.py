@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.aggregates import sales_measures
+from tillbook.operators.columns import evaluate_once
+from tillbook.operators.filters import dated
 from tillbook.schema import NUMBER
-from tillbook.session import shuffle_partitions, with_defaults
+from tillbook.session import with_defaults
 from tillbook.sources.files import list_paths
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.workspace import cached
 
 _LINE_TYPES = {
     "row_id": "long",
@@ -52,18 +53,15 @@ class DailyFacts:
     def merge(self, lines: DataFrame, load: int) -> None:
         """Merge clean lines into their days by ``row_id``. Repeating a load changes nothing."""
         stamped = lines.withColumn("load", F.lit(load).cast("long")).select(*_LINE_TYPES)
-        with cached(stamped.withColumn("sale_date", F.to_date("date"))) as loaded:
-            self.undated.merge(loaded.where(F.isnull("date")), self.undated.next_version())
-            arrived = loaded.where(F.isnotnull("date"))
-            # The calendar bounds this list, and as literals the days prune the scan.
-            days = [row.sale_date for row in arrived.select("sale_date").distinct().collect()]
-            stored = self.read().where(F.col("sale_date").isin(days))
-            merged = arrived.unionByName(stored.join(arrived, "row_id", "left_anti"))
-            # Ranges give a quiet day one file and split a busy day between tasks.
-            partitions = shuffle_partitions(self._spark)
-            ranges = merged.repartitionByRange(partitions, "sale_date", "row_id")
-            writer = ranges.write.partitionBy("sale_date")
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        undated = evaluate_once(stamped, "date").where(F.isnull("date"))
+        self.undated.merge(undated, self.undated.next_version())
+
+        days = dated(stamped).withColumn("sale_date", F.to_date("date"))
+        if list_paths(self._spark, self.path):
+            days = days.unionByName(self._rest_of_days(days))
+        # Rebalancing gives a quiet day one file and splits a busy day between tasks.
+        writer = days.hint("rebalance", "sale_date").write.partitionBy("sale_date")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def daily_sales(self) -> DataFrame:
         """Lines, sales and units per day and category, with the last load that touched the day."""
@@ -74,3 +72,9 @@ class DailyFacts:
         )
         whole_day = Window.partitionBy("sale_date")
         return days.withColumn("last_load", F.max("last_load").over(whole_day))
+
+    def _rest_of_days(self, arrived: DataFrame) -> DataFrame:
+        """The stored lines that share a day with the arrivals and are not replaced by one."""
+        # The calendar bounds this list, and as literals the days prune the scan.
+        days = [row.sale_date for row in arrived.select("sale_date").distinct().collect()]
+        return self.read().where(F.col("sale_date").isin(days)).join(arrived, "row_id", "left_anti")

@@ -19,8 +19,9 @@ from tillbook.reports.consumers import RANKINGS, focus_customers, top_consumers
 from tillbook.reports.summaries import Summaries, summarize
 from tillbook.schema import CUSTOMER
 from tillbook.settings import Settings
+from tillbook.sources.files import list_paths
 from tillbook.sources.raw import InputError
-from tillbook.sources.sinks import store, write_report
+from tillbook.sources.sinks import report_path, store, write_report
 from tillbook.sources.tables import literal_table
 from tillbook.workspace import checkpoint
 
@@ -59,8 +60,9 @@ def publish_reports(
 
     Each table is replaced whole, so a run can simply be started again wherever it stopped. A
     report that the sheet cannot feed is emptied, lest yesterday's rows pass for today's. One that
-    fails does not hold up the others. ``RunLog`` records each outcome, and ``RunMetadata``, which
-    is written last, lists the tables that this run delivered.
+    fails does not hold up the others. ``RunLog`` records each outcome, and ``RunMetadata`` lists
+    the tables that this run delivered. It is emptied first and filled last, so it never vouches for
+    a mixture of two runs.
 
     Args:
         raw: The sales sheet, as text.
@@ -85,6 +87,8 @@ def publish_reports(
     if sold.isdisjoint(settings.focus_categories):
         problems.add(NO_FOCUS_LINES)
 
+    if list_paths(spark, report_path(root, MANIFEST)):
+        write(literal_table(spark, [], MANIFEST_SCHEMA), root, MANIFEST)
     publish = partial(_publish_one, sums=sums, problems=problems, root=root, write=write)
     outcomes = run_each(spark, publish, daily_reports(settings))
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import clean_sales, cleaning_funnel
+from tillbook.operators.cleaning import clean_sales, funnel_counts, with_rejection
 from tillbook.operators.columns import trim_headers
 from tillbook.operators.filters import has_rows
 from tillbook.reports.catalog import EMPTY, NO_CLEAN_LINES, NO_FOCUS_LINES, daily_reports, missing
@@ -43,8 +43,10 @@ def with_all_columns(raw: DataFrame) -> DataFrame:
 def checked_clean_sales(raw: DataFrame, settings: Settings) -> DataFrame:
     """Validate a sheet, log how many rows each stage of cleaning leaves, and return the facts."""
     check_sheet(raw)
-    log.info("Rows left by cleaning: %s", cleaning_funnel(raw, settings).first().asDict())
-    return clean_sales(raw, settings)
+    with_sku = F.expr("count_if(reason IS NULL AND sku <> '') AS with_sku")
+    counts = with_rejection(with_all_columns(raw), settings).agg(*funnel_counts(), with_sku).first()
+    log.info("Rows left by cleaning: %s", counts.asDict())
+    return clean_sales(raw, settings, has_skus=counts.with_sku > 0)
 
 
 def check_inputs(inputs: DataFrame, sales: DataFrame, key: str, settings: Settings) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.queries.common import MAIN_STORE, query, sales_sheet
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import table_path
 from tillbook.streaming.edited_products import EditedProductTotals
 from tillbook.streaming.landing import CleanSales, DistinctLines
 from tillbook.streaming.live_table import LiveTable
@@ -65,9 +65,9 @@ def stream_edited_product_totals(spark: SparkSession, data_dir: str) -> DataFram
     """The product report, corrected after every batch of edits to the sheet."""
     job = EditedProductTotals(spark, new_folder(spark, "stream"), MAIN_STORE)
     job.load(sales_sheet(spark, data_dir))
-    return replay(read_table(spark, data_dir, "line_edits"), job)
+    return replay(table_path(data_dir, job.source), job)
 
 
 def _replay_sales(spark: SparkSession, data_dir: str, kind: type[LiveTable]) -> DataFrame:
     job = kind(spark, new_folder(spark, "stream"), MAIN_STORE)
-    return replay(sales_sheet(spark, data_dir), job)
+    return replay(table_path(data_dir, job.source), job)

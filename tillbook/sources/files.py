@@ -1,26 +1,12 @@
-"""Listing and moving paths on whatever file system Spark reads them from."""
+"""Listing paths on whatever file system Spark reads them from."""
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path, which must not exist yet."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
-    file_system.mkdirs(new.getParent())
-    if file_system.exists(new) or not file_system.rename(old, new):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in matches or [])

@@ -31,6 +31,7 @@ class EditedProductTotals(LiveTable):
     """
 
     source = "line_edits"
+    id_column = "edit_id"
 
     @cached_property
     def ledger(self) -> EditLedger:

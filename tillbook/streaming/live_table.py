@@ -25,19 +25,23 @@ STATE_DEFAULTS = {
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, max_files: int | None = None
+    spark: SparkSession, inbox: str, table: str, max_files: int | None = None, files: str = "*"
 ) -> DataFrame:
-    """Stream the Parquet files that appear in ``inbox``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", "true")
+    """Stream the Parquet files that appear in ``inbox``, with the declared schema of ``table``.
+
+    A batch takes at most ``max_files``, and only those whose name matches the pattern ``files``.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox, pathGlobFilter=files, recursiveFileLookup=True)
 
 
 class LiveTable(ABC):
     """A table under ``folder`` that follows a stream. Started again, it resumes where it was."""
 
     source = "pos_lines"
+    id_column = "row_id"
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         self.spark = spark

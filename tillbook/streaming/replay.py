@@ -1,36 +1,40 @@
-"""Feeding stored history through a streaming job, to build its table or to rehearse it."""
+"""Feeding a stored table through a streaming job, to build the job's table or to rehearse it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import with_defaults
-from tillbook.sources.files import list_paths, move
 from tillbook.streaming.live_table import LiveTable, read_arrivals
-from tillbook.workspace import new_folder
 
+# With this many files for each delivery, dealing out whole files is even enough.
+MIN_FILES_PER_DELIVERY = 8
+
+# A pattern that no file name matches, since every name has at least one character.
+_NO_FILES = ""
 
-def replay(history: DataFrame, job: LiveTable, deliveries: int = 3) -> DataFrame:
-    """Deliver all of ``history`` to the job in several parts and return the job's table.
 
-    Rows are dealt to deliveries by the hash of their first column, so they arrive out of time
-    order. The job is stopped after each delivery and resumed from its checkpoint for the next.
+def replay(path: str, job: LiveTable, deliveries: int = 3) -> DataFrame:
+    """Stream the whole Parquet table at ``path`` to the job in parts, and return the job's table.
+
+    Nothing is copied. Each delivery is a stream over the table's own files that stays closed until
+    its turn. The job is stopped after each one and resumed from its checkpoint for the next.
     """
-    spark = job.spark
-    folder = new_folder(spark, "replay")
-    outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
-    delivery = F.pmod(F.xxhash64(history.columns[0]), F.lit(deliveries))
-    # With a file open for each delivery, no task has to sort its rows first.
-    with with_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
-        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
-
-    parts = list_paths(spark, f"{outbox}/delivery=*")
-    if not parts:
-        # An empty history still has to create the job's tables.
-        history.write.parquet(f"{outbox}/empty")
-        parts = [f"{outbox}/empty"]
-    for number, part in enumerate(parts):
-        move(spark, part, f"{inbox}/delivery-{number}")
-        job.catch_up(read_arrivals(spark, inbox, job.source))
+    delivery = F.pmod(F.xxhash64(_dealt_by(path, job, deliveries)), F.lit(deliveries))
+
+    def part(number: int, files: str) -> DataFrame:
+        return read_arrivals(job.spark, path, job.source, files=files).where(delivery == number)
+
+    for turn in range(deliveries):
+        parts = [part(number, "*" if number <= turn else _NO_FILES) for number in range(deliveries)]
+        job.catch_up(reduce(DataFrame.union, parts))
     return job.read()
+
+
+def _dealt_by(path: str, job: LiveTable, deliveries: int) -> Column:
+    """Whole files if there are enough, so that each is read once; otherwise the rows' ids."""
+    enough = MIN_FILES_PER_DELIVERY * deliveries
+    listing = job.spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
+    return F.col("_metadata.file_path" if len(listing.take(enough)) == enough else job.id_column)
