@@ -13,6 +13,8 @@ from tests.support import PLAIN_LINE
 from tillbook.schema import TEXT_COLUMNS
 from tillbook.sources.tables import TABLE_SCHEMAS
 
+_LARGEST = "99999999999999.9999"
+
 ODD_CELLS = {
     "date": [
         *("2024-03-10T02:30:00+05:30", "2024-03-10T06:59:59Z", "2024-03-10T07:00:00Z"),
@@ -21,6 +23,7 @@ ODD_CELLS = {
         *("2024-05-05T06:30:00Z", "2024-05-05T06:30:00.000001Z", "\t2024-12-31T18:30-00:00 "),
         *("1969-12-31T23:59:59.5Z", "2024-05-05T24:00:00Z", "2024-05-05Z", "2024-5-5"),
         *("31/10/2024 20:53", " 01/02/2024 03:30", "31/04/2024 10:00", "\u00a02024-05-05"),
+        *("0001-01-02", "1582-10-10T10:00:00Z", "9999-12-31T10:00:00Z"),
     ],
     "billed_by": [*["till-1"] * 20, "till-9", "till-5", "till-17", "till-90", "till-91", "a/b=c"],
     "number": ["Z1", "Z2", "Z3", "z1", " Z1", " ", "nan", "🧾"],
@@ -37,9 +40,10 @@ ODD_CELLS = {
     "saleUnitPrice": [
         *("0", "-0", "50", "49.99995", "100", "100.", "1e2", ".5", "-10", "900", "1800"),
         *("1e9", "1e14", "1,200", "NaN", " 5\n", "٥", "-0.00004"),
+        *(_LARGEST, f"-{_LARGEST}"),
     ],
-    "quantity": ["1", "1", "2", "-1", "0", "0.125", "two"],
-    "totalAmount": ["100", "100", "-100", "0", "0.00005", "1E+3", "inf"],
+    "quantity": ["1", "1", "2", "-1", "0", "0.125", "two", _LARGEST],
+    "totalAmount": ["100", "100", "-100", "0", "0.00005", "1E+3", "inf", _LARGEST],
     "sku": [None],
     "code": ["0.0", "007", "7.0", "7.0.0", "\u00a08 ", "9", "X007", ".0"],
     "customerName": ["Unknown", "NaN", "9 É-va x", "Eva\u00a0Lu", "Dr. Tan", "李"],

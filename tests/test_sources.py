@@ -118,7 +118,9 @@ class TestExports:
             (3, 3, "c,d,e"),
         ]
 
-    def test_long_fields_and_long_files_are_read_whole(self, spark, tmp_path):
+    @pytest.mark.parametrize("large", [1000, 10**9])
+    def test_long_fields_and_long_files_are_read_whole(self, spark, tmp_path, monkeypatch, large):
+        monkeypatch.setattr("tillbook.sources.exports.LARGE_FILE_BYTES", large)
         long_name = 'x",\n' * 100_000
         records = [["brand", "name"], ["a", long_name], *[["b", "c"]] * 50_000]
         (tmp_path / "till.csv").write_text(csv_text(records), newline="")

@@ -9,15 +9,20 @@ per candidate instead of the square of its size, and no pair is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import join_per_key
 from tillbook.operators.ranking import top_k
-from tillbook.workspace import checkpoint, stage
+from tillbook.session import shuffle_partitions
+from tillbook.workspace import stage
 
 # A basket is matched in blocks of about this many items, which go to different tasks.
 BLOCK_ITEMS = 256
 
+# Looking a candidate up in a basket costs about as much as this many matches.
+_LOOKUP_COST = 4
+
 
 def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """The pairs of items that share at least ``min_shared`` baskets.
@@ -30,11 +35,15 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     Returns:
         ``item_a``, the greater ``item_b`` and their number of ``baskets``.
     """
-    deferred = checkpoint(_costly_memberships(members, min_shared - 1))
-    candidates = stage(_count_matches(members.join(deferred, ["item", "basket"], "left_anti")))
+    items = stage(_with_deferred_baskets(members, min_shared - 1))
+    marked = join_per_key(members, items, ["item"], weight="memberships", spread_by=["basket"])
+    searched = marked.where("NOT array_contains(deferred, basket)")
+    matches = _count_matches(searched.withColumn("slack", F.size("deferred")))
+    candidates = stage(matches.where(F.col("baskets") + F.col("slack") >= min_shared))
+    deferred = items.select("item", F.explode("deferred").alias("basket"))
 
     def lookups(own: str, partner: str) -> DataFrame:
-        sat_out = candidates.join(deferred.withColumnRenamed("item", own), own)
+        sat_out = candidates.where("slack > 0").join(deferred.withColumnRenamed("item", own), own)
         return sat_out.select("item_a", "item_b", "basket", F.col(partner).alias("item"))
 
     confirmed = (
@@ -46,33 +55,49 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
         .select("item_a", "item_b", F.lit(1).alias("baskets"))
     )
     return (
-        candidates.unionByName(confirmed)
+        candidates.drop("slack")
+        .unionByName(confirmed)
         .groupBy("item_a", "item_b")
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_shared)
     )
 
 
-def _costly_memberships(members: DataFrame, limit: int) -> DataFrame:
-    """Each item's ``limit`` largest baskets, as far as they outweigh all its other ones.
+def _with_deferred_baskets(members: DataFrame, limit: int) -> DataFrame:
+    """Each item with those of its ``limit`` largest baskets that far outweigh all its other ones.
 
     The other baskets bound the item's candidates, so only then are lookups the cheaper way.
     """
-    reach = members.groupBy("item").agg(F.sum("size").alias("reach"))
-    largest = top_k(members, ["item"], "size", limit, ["basket"]).join(reach, "item")
-    others = F.col("reach") - F.sum("size").over(Window.partitionBy("item"))
-    return largest.withColumn("others", others).where("size > others").select("item", "basket")
+    items = members.groupBy("item").agg(
+        F.count("*").alias("memberships"), F.sum("size").alias("reach")
+    )
+    largest = (
+        top_k(members, ["item"], "size", limit, ["basket"])
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("basket", "size")).alias("top"), F.sum("size").alias("bulk"))
+    )
+    others = F.col("reach") - F.col("bulk")
+    costly = F.filter("top", lambda basket: basket["size"] > others * _LOOKUP_COST)
+    deferred = F.coalesce(costly["basket"], F.array()).alias("deferred")
+    return items.join(largest, "item", "left").select("item", "memberships", deferred)
 
 
 def _count_matches(members: DataFrame) -> DataFrame:
+    """The ``baskets`` that two items share, and as ``slack`` how many more they have sat out."""
     blocks = F.ceil(F.col("size") / BLOCK_ITEMS)
-    indexed = members.select(
-        "basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("item").alias("item_a")
-    )
-    probes = members.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("item").alias("item_b"),
+    # The join's output dwarfs its input, so Spark must not merge partitions by their input size.
+    tasks = shuffle_partitions(members.sparkSession)
+
+    def side(name: str, block: Column) -> DataFrame:
+        rows = members.select("basket", block.alias("block"), "item", "slack")
+        return rows.repartition(tasks, "basket", "block").alias(name)
+
+    indexed = side("a", F.pmod(F.xxhash64("item"), blocks))
+    probes = side("b", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (
+        indexed.join(probes, ["basket", "block"])
+        .where("a.item < b.item")
+        .selectExpr("a.item AS item_a", "b.item AS item_b", "a.slack + b.slack AS slack")
+        .groupBy("item_a", "item_b", "slack")
+        .agg(F.count("*").alias("baskets"))
     )
-    matches = indexed.join(probes, ["basket", "block"]).where("item_a < item_b")
-    return matches.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))

@@ -1,7 +1,8 @@
 """Till exports: CSV files that each have their own header, held one per row as ``content``.
 
 Spark's CSV source applies one layout to all files and cannot say how many fields a record had, so
-the files are cut up with regular expressions. That needs no shuffle.
+the files are cut up with regular expressions. That needs no shuffle, except to share out the
+records of an outsized file.
 """
 
 from __future__ import annotations
@@ -9,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.schema import TEXT_COLUMNS
+from tillbook.session import shuffle_partitions
 from tillbook.sources.layouts import column_positions, header_names, sale_cells
 
+# The records of a larger file are dealt over all tasks before their fields are read.
+LARGE_FILE_BYTES = 1 << 20
+
 # A quote opens a field only at its start; a stray one is an ordinary character. Possessive
 # quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?+,'
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -30,21 +37,13 @@ def parse_exports(files: DataFrame) -> DataFrame:
     A record whose number of ``fields`` differs from its header's ``expected_fields`` cannot be
     trusted. It has its text in ``damaged_record``, which is null for all others.
     """
-    matches = F.regexp_extract_all("content", F.lit(_RECORD))
-    records = files.select("file_id", F.array_remove(matches, "").alias("records"))
-    headed = records.withColumn("names", header_names(_fields(F.get("records", 0))))
-    # The generator pins the layout to the file; otherwise it is worked out again for each record.
-    layout = F.struct(
-        column_positions("names").alias("positions"), F.size("names").alias("expected_fields")
-    )
-    body = (
-        headed.select("file_id", "records", F.inline(F.array(layout)))
-        .select("*", F.posexplode("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("cells", _fields(F.col("record")))
-    )
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    tasks = shuffle_partitions(files.sparkSession)
+    shared_out = _data_records(files.where(is_large)).repartition(tasks, "file_id", "record_no")
+    records = _data_records(files.where(~is_large)).union(shared_out)
+
     fields = F.size("cells")
-    return body.select(
+    placed = records.withColumn("cells", _fields(F.col("record"))).select(
         "file_id",
         "record_no",
         *sale_cells("cells", "positions"),
@@ -52,14 +51,28 @@ def parse_exports(files: DataFrame) -> DataFrame:
         "expected_fields",
         F.when(fields != F.col("expected_fields"), F.col("record")).alias("damaged_record"),
     )
+    doubled, single = F.lit('""'), F.lit('"')
+    return placed.withColumns({name: F.replace(name, doubled, single) for name in TEXT_COLUMNS})
 
 
-def _fields(record: Column) -> Column:
-    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    quoted = F.transform(delimited, _unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def _data_records(files: DataFrame) -> DataFrame:
+    """Each ``record`` below a header, with the layout that the header gives it."""
+    matches = F.regexp_extract_all("content", F.lit(_RECORD))
+    records = files.select("file_id", F.array_remove(matches, "").alias("records"))
+    # The generator pins the layout to the file; otherwise it is worked out again for each record.
+    layout = F.struct(
+        column_positions("names").alias("positions"), F.size("names").alias("expected_fields")
+    )
+    return (
+        records.withColumn("names", header_names(_fields(F.get("records", 0))))
+        .select("file_id", "records", F.inline(F.array(layout)))
+        .select("*", F.posexplode("records").alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .drop("records")
+    )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def _fields(record: Column) -> Column:
+    """A record's fields without their enclosing quotes. Quotes inside them are still doubled."""
+    unquoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
