@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -21,7 +22,7 @@ from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.raw import InputError, read_raw
 from tillbook.sources.sinks import read_report, render_text, write_report
 from tillbook.sources.tables import TABLE_SCHEMAS, read_table
-from tillbook.sources.worksheets import load_worksheets
+from tillbook.sources.worksheets import load_worksheets, read_json_grids
 
 PIECES = ["a", "007", "NaN", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r", "#", "é🧸", "\0"]
 
@@ -157,6 +158,21 @@ class TestWorksheets:
             (1, 11, None, "n"),
         ]
 
+    def test_json_tabs_are_sheets_and_a_broken_one_is_empty(self, spark, tmp_path):
+        tab = {"range": "A:B", "values": [["name", "quantity"], ["007", 1.5], [], [" "]]}
+        (tmp_path / "sales.json").write_text(json.dumps(tab, indent=1))
+        (tmp_path / "blank.json").write_text("{}")
+        (tmp_path / "cut.json").write_text('{"values": [["name"], ["x')
+
+        sheets = load_worksheets(read_json_grids(spark, str(tmp_path)))
+
+        assert sorted(rows(sheets.rows, "row_no", "name", "quantity")) == [
+            (2, "007", "1.5"),
+            (3, None, None),
+            (4, " ", None),
+        ]
+        assert rows(sheets.headers.orderBy("sheet_id"), "has_rows") == [(False,), (False,), (True,)]
+
     def test_a_sheet_without_dates_has_no_stock_codes(self, spark):
         undated = {name: cell for name, cell in PLAIN_LINE.items() if name != "date"}
         sheets = [[list(line), list(line.values())] for line in (undated, PLAIN_LINE)]

@@ -1,4 +1,4 @@
-"""Analyses of prices, products and brands, on lines whose results were worked out by hand."""
+"""Analyses of prices, products, brands and customers, against results worked out by hand."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import pytest
 
 from tests.support import SETTINGS, lines, rows
 from tillbook.analytics.brands import brand_switching, merged_brand_price_range
-from tillbook.analytics.prices import offer_weeks
+from tillbook.analytics.customers import repurchase_curve
+from tillbook.analytics.prices import offer_weeks, price_index
 from tillbook.analytics.products import selling_gaps
 from tillbook.analytics.sales import sales_bridge
 
@@ -29,6 +30,22 @@ def test_effects_bridge_one_month_to_the_next(spark):
     assert rows(bridge) == [("Skincare", "2024-02", 1050, 120, 200 - 40, 50, -30, 1350)]
 
 
+def test_the_index_follows_like_for_like_prices_only(spark):
+    serum = [sale(0, 100), sale(31, 110), sale(60, 121)]
+    others = [sale(31, 900, name="New"), sale(0, 10, name="Typo"), sale(31, 100, name="Typo")]
+    assert sorted(rows(price_index(lines(spark, serum + others)).drop("category"))) == [
+        ("2024-02", 1, pytest.approx(1.1), pytest.approx(110)),
+        ("2024-03", 1, pytest.approx(1.1), pytest.approx(121)),
+    ]
+
+
+def test_a_recent_purchase_waits_only_as_long_as_it_was_observed(spark):
+    days = {"Asha": [0, 2, 2, 9], "Dev": [1], "Mira": [6]}
+    sales = [sale(day, customerName=name) for name, visits in days.items() for day in visits]
+    curve = repurchase_curve(lines(spark, sales), NEW_YEAR, date(2024, 1, 10))
+    assert sorted(rows(curve.drop("category"))) == [(2, 4, 1, 0.25), (7, 2, 1, 0.625)]
+
+
 def test_an_offer_is_a_passing_cut_but_no_typo_and_no_new_price(spark):
     weeks = [(100, 2), (80, 6), (100, 2), (10, 2), (100, 2), (100, 2), (90, 9), (90, 9)]
     sales = [sale(7 * week + 3, price, units) for week, (price, units) in enumerate(weeks)]

@@ -87,3 +87,28 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
         ratio("active_customers", size).alias("retention"),
         "total_sales",
     )
+
+
+def repurchase_curve(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per category, the share of purchases that are followed by another within so many ``days``.
+
+    This is a Kaplan-Meier estimate: a customer who has not come back by ``last_day`` counts as
+    ``waiting`` for as long as they were observed, so recent purchases do not drag the curve down.
+    """
+    shopper = [CUSTOMER, "category"]
+    visits = (
+        known_customers(dated(lines.where("totalAmount > 0")))
+        .select(*shopper, F.to_date("date").alias("day"))
+        .where(F.col("day").between(first_day, last_day))
+        .distinct()
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy(*shopper).orderBy("day")))
+    )
+    waited = F.datediff(F.coalesce("next_day", F.lit(last_day)), "day").cast("long")
+    waits = visits.groupBy("category", waited.alias("days")).agg(
+        F.count("*").alias("ended"), F.count("next_day").alias("returned")
+    )
+    category = Window.partitionBy("category")
+    waiting = F.sum("ended").over(category.orderBy(F.desc("days")))
+    steps = waits.select("category", "days", waiting.alias("waiting"), "returned")
+    still_away = F.product(1 - ratio("returned", "waiting")).over(category.orderBy("days"))
+    return steps.where("returned > 0").withColumn("share_back", 1 - still_away)

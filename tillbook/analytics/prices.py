@@ -1,4 +1,4 @@
-"""The prices that were really charged: their history, offers, typos and natural tiers.
+"""The prices that were really charged: their history, drift, offers, typos and natural tiers.
 
 All of it works on counts of lines per price, never on lists of lines, and ignores prices of zero
 or less.
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import ratio, total
+from tillbook.functions.times import month_start, month_text
 from tillbook.operators.filters import dated
 from tillbook.operators.joins import join_per_key
 from tillbook.operators.running import value_at_rank, with_running_totals
@@ -57,6 +58,35 @@ def price_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def price_index(lines: DataFrame) -> DataFrame:
+    """How each category's prices drift, apart from any change in what is bought.
+
+    ``monthly_factor`` is Fisher's index over the ``products`` sold in both a month and the one
+    before, weighted by their lines and without jumps as large as a typo. ``price_index`` chains
+    those factors, starting from 100.
+    """
+    in_time = Window.partitionBy(*PRODUCT).orderBy("month")
+    earlier = {f"old_{name}": F.lag(name).over(in_time) for name in ("month", "price", "lines")}
+    months = _going_prices(lines, month_start("date"), "month").withColumns(earlier)
+    matched = months.where("month = add_months(old_month, 1)")
+    price, old_price = F.col("price"), F.col("old_price")
+
+    def rise(weight: str) -> Column:
+        return ratio(F.sum(price * F.col(weight)), F.sum(old_price * F.col(weight)))
+
+    links = (
+        matched.where((price < old_price * TYPO_FACTOR) & (old_price < price * TYPO_FACTOR))
+        .groupBy("category", "month")
+        .agg(
+            F.count("*").alias("products"),
+            F.sqrt(rise("old_lines") * rise("lines")).alias("monthly_factor"),
+        )
+    )
+    chained = F.product("monthly_factor").over(Window.partitionBy("category").orderBy("month"))
+    indexed = links.withColumn("price_index", 100 * chained)
+    return indexed.withColumn("month", month_text(F.col("month")))
+
+
 def offer_weeks(lines: DataFrame, min_percent_off: int = 5) -> DataFrame:
     """The weeks in which a product was on offer, and by how much that lifted its units.
 
@@ -122,7 +152,7 @@ def _priced(lines: DataFrame) -> DataFrame:
 
 
 def _going_prices(lines: DataFrame, period: Column, name: str) -> DataFrame:
-    """Per product and period, its units and the ``price`` on most lines, the lowest on a tie."""
+    """Per product and period: lines, units and the ``price`` on most lines, the lowest on a tie."""
     return (
         _priced(dated(lines))
         .groupBy(*PRODUCT, period.alias(name), _PRICE)
@@ -130,6 +160,7 @@ def _going_prices(lines: DataFrame, period: Column, name: str) -> DataFrame:
         .groupBy(*PRODUCT, name)
         .agg(
             F.min_by(_PRICE, F.struct(-F.col("lines"), _PRICE)).alias("price"),
+            F.sum("lines").alias("lines"),
             total("units").alias("units_sold"),
         )
     )

@@ -22,7 +22,7 @@ from tillbook.settings import Settings
 from tillbook.sources.exports import read_export_files
 from tillbook.sources.raw import InputError, read_raw
 from tillbook.sources.sinks import write_report
-from tillbook.sources.worksheets import load_worksheets
+from tillbook.sources.worksheets import load_worksheets, read_json_grids
 from tillbook.streaming.edited_products import EditedProductTotals
 from tillbook.streaming.landing import CleanSales, DistinctLines
 from tillbook.streaming.live_table import read_arrivals
@@ -71,9 +71,12 @@ def _publish_chain(arguments: argparse.Namespace) -> None:
 
 
 def _publish_worksheets(arguments: argparse.Namespace) -> None:
-    settings = _settings(arguments)
-    sheets = load_worksheets(get_session().read.parquet(arguments.input))
-    publish_worksheets(sheets, arguments.output, settings)
+    settings, spark = _settings(arguments), get_session()
+    if arguments.input_format == "json":
+        grid = read_json_grids(spark, arguments.input)
+    else:
+        grid = spark.read.parquet(arguments.input)
+    publish_worksheets(load_worksheets(grid), arguments.output, settings)
 
 
 def _ingest_exports(arguments: argparse.Namespace) -> None:
@@ -172,9 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     chain.add_argument("--cashiers", required=True, help="Parquet table of logins and their zones")
     chain.set_defaults(run=_publish_chain)
 
-    commands.add_parser(
+    grids = commands.add_parser(
         "publish-worksheets", parents=[paths, rules], help="do the daily run over many cell grids"
-    ).set_defaults(run=_publish_worksheets)
+    )
+    grids.add_argument("--input-format", choices=["parquet", "json"], default="parquet")
+    grids.set_defaults(run=_publish_worksheets)
 
     commands.add_parser(
         "ingest-exports", parents=[paths], help="combine CSV files of differing layouts"

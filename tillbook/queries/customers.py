@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import brands, customers, identity
-from tillbook.queries.common import MAIN_STORE, main_store_lines, query
+from tillbook.queries.common import MAIN_STORE, YEAR_END, YEAR_START, main_store_lines, query
 
 REPORT_DAY = date(2025, 1, 1)
 
@@ -30,6 +30,12 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohorts(main_store_lines(spark, data_dir))
 
 
+@query
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon customers buy in each category again, for timing reminders."""
+    return customers.repurchase_curve(main_store_lines(spark, data_dir), YEAR_START, YEAR_END)
+
+
 @query
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each customer label, found through shared phones and bills."""

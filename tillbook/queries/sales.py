@@ -70,6 +70,12 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history(main_store_lines(spark, data_dir))
 
 
+@query
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's like-for-like price level by month, to tell inflation from trading up."""
+    return prices.price_index(main_store_lines(spark, data_dir))
+
+
 @query
 def offer_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which each product was on offer, and how many more units it then sold."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_per_key
@@ -28,6 +28,20 @@ class Worksheets:
     rows: DataFrame
 
 
+def read_json_grids(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of tabs saved as spreadsheet APIs return them: ``{"values": [[cell, ...], ...]}``.
+
+    Each file is one sheet, and its path is the ``sheet_id``. One that has no values, or cannot be
+    parsed, is an empty sheet and gets reported as such.
+    """
+    tabs = spark.read.json(path, "values array<array<string>>", multiLine=True)
+    return tabs.select("_metadata.file_path", F.posexplode_outer("values")).selectExpr(
+        "file_path AS sheet_id",
+        "bigint(coalesce(pos, 0) + 1) AS row_no",
+        "coalesce(col, array()) AS cells",
+    )
+
+
 def load_worksheets(grid: DataFrame) -> Worksheets:
     """Read each sheet by its own header, which is its row with the lowest number."""
     sheets = grid.groupBy("sheet_id").agg(
