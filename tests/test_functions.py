@@ -178,7 +178,15 @@ def test_dayparts_wrap_midnight():
 
 
 @pytest.mark.parametrize(
-    "change", [{"band_width": 0}, {"category_rules": ()}, {"night": Daypart(18, 6)}]
+    "change",
+    [
+        {"band_width": 0},
+        {"band_width": 12.5},
+        {"category_rules": ()},
+        {"night": Daypart(18, 6)},
+        {"focus_categories": "Skincare"},
+        {"focus_categories": ("Bags", "Bags")},
+    ],
 )
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):

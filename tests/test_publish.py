@@ -142,6 +142,18 @@ class TestCommandLine:
         assert publish("--settings", str(tmp_path / "rules.toml")) == cli.UNUSABLE_INPUT
         assert not (tmp_path / "out").exists()
 
+    def test_a_wrong_path_table_or_pattern_fails_the_command(self, spark, publish, tmp_path):
+        sales = str(tmp_path / "sales")
+        sheet(spark, [{}]).write.parquet(sales)
+        mistakes = [
+            ("--input", str(tmp_path / "nowhere")),
+            ("--input", sales, "--input-format", "parquet", "--edits", sales),
+            ("--date-format", "dd/QQQQQQ"),
+        ]
+        for mistake in mistakes:
+            assert publish("--cashier", "till-1", *mistake) == cli.UNUSABLE_INPUT
+        assert not (tmp_path / "out").exists()
+
     def test_chain_run_with_edits_and_a_settings_file(self, spark, tmp_path):
         tills = [("till-1", "Main", None), ("till-2", None, "UTC"), ("till-3", "Idle", None)]
         inputs = {

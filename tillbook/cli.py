@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillbook.operators.edits import overlay_edits, winning_edits
 from tillbook.plans import ingest
@@ -22,6 +24,7 @@ from tillbook.settings import Settings
 from tillbook.sources.exports import read_export_files
 from tillbook.sources.raw import InputError, read_raw
 from tillbook.sources.sinks import write_report
+from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.sources.worksheets import load_worksheets, read_json_grids
 from tillbook.streaming.edited_products import EditedProductTotals
 from tillbook.streaming.landing import CleanSales, DistinctLines
@@ -34,6 +37,9 @@ log = logging.getLogger("tillbook")
 SOME_REPORT_FAILED = 1
 UNUSABLE_INPUT = 2
 
+# The errors of Spark that a wrong argument causes.
+_INPUT_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "INVALID_DATETIME_PATTERN")
+
 LIVE_TABLES = {
     "clean-sales": CleanSales,
     "distinct-lines": DistinctLines,
@@ -56,6 +62,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InputError as error:
         log.error("%s", error)
         return UNUSABLE_INPUT
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith(_INPUT_CONDITIONS):
+            raise
+        log.error("%s", str(error).splitlines()[0])
+        return UNUSABLE_INPUT
 
 
 def _publish(arguments: argparse.Namespace) -> int:
@@ -67,15 +78,15 @@ def _publish(arguments: argparse.Namespace) -> int:
 
 def _publish_chain(arguments: argparse.Namespace) -> None:
     settings, raw = _settings(arguments, cashier=None), _sales_sheet(arguments)
-    publish_chain(raw, get_session().read.parquet(arguments.cashiers), arguments.output, settings)
+    publish_chain(raw, _checked_table(arguments.cashiers, "cashiers"), arguments.output, settings)
 
 
 def _publish_worksheets(arguments: argparse.Namespace) -> None:
-    settings, spark = _settings(arguments), get_session()
+    settings = _settings(arguments)
     if arguments.input_format == "json":
-        grid = read_json_grids(spark, arguments.input)
+        grid = read_json_grids(get_session(), arguments.input)
     else:
-        grid = spark.read.parquet(arguments.input)
+        grid = _checked_table(arguments.input, "worksheet_rows")
     publish_worksheets(load_worksheets(grid), arguments.output, settings)
 
 
@@ -96,6 +107,9 @@ def _stream(arguments: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         job.catch_up(arrivals)
+    if arguments.export:
+        rows = write_report(job.read(), arguments.export, arguments.table, arguments.output_format)
+        log.info("Exported %d rows as %s", rows, arguments.table)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -113,13 +127,21 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 
 def _sales_sheet(arguments: argparse.Namespace) -> DataFrame:
-    spark = get_session()
-    raw = read_raw(spark, arguments.input, arguments.input_format, arguments.multiline)
+    raw = read_raw(get_session(), arguments.input, arguments.input_format, arguments.multiline)
     if not arguments.edits:
         return raw
     if "row_id" not in raw.columns:
         raise InputError("edits need a row_id column in the sales sheet")
-    return overlay_edits(raw, winning_edits(spark.read.parquet(arguments.edits)))
+    return overlay_edits(raw, winning_edits(_checked_table(arguments.edits, "line_edits")))
+
+
+def _checked_table(path: str, name: str) -> DataFrame:
+    """A Parquet table that must have the columns of the input table ``name``."""
+    table = get_session().read.parquet(path)
+    absent = sorted(set(StructType.fromDDL(TABLE_SCHEMAS[name]).names) - set(table.columns))
+    if absent:
+        raise InputError(f"{path} lacks columns of {name}: {', '.join(absent)}")
+    return table
 
 
 def _settings(arguments: argparse.Namespace, **fixed: object) -> Settings:
@@ -186,10 +208,12 @@ def _parser() -> argparse.ArgumentParser:
     ).set_defaults(run=_ingest_exports)
 
     stream = commands.add_parser(
-        "stream", parents=[paths, rules], help="keep a table current from an inbox of Parquet files"
+        "stream", parents=[paths, rules, stored_as], help="keep a table current from an inbox"
     )
     stream.add_argument("table", choices=LIVE_TABLES)
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    ending.add_argument("--export", help="after catching up, store a plain copy in this folder")
     stream.add_argument("--max-files", type=int, help="most files in one batch")
     stream.add_argument("--sheet", help="for edited-products: the sheet before any edit")
     stream.set_defaults(run=_stream)

@@ -6,6 +6,7 @@ many there are.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from tillbook.settings import Settings
 from tillbook.sources.sinks import store, write_report
 from tillbook.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 SKIPPED_REPORTS = "SkippedReports"
 
 
@@ -43,7 +46,8 @@ def publish_each(
     """
     sums = summarize(lines, settings, by=[key, "absent"])
     verdicts = checkpoint(check_inputs(inputs, sums.products, key, settings))
-    write_report(verdicts.where("NOT runnable").drop("runnable"), root, SKIPPED_REPORTS)
+    skipped = write_report(verdicts.where("NOT runnable").drop("runnable"), root, SKIPPED_REPORTS)
+    log.info("Listed %d reports that their input cannot feed in %s", skipped, SKIPPED_REPORTS)
 
     def publish(report: Report) -> DataFrame:
         # An input with any other problem has no rows for the report in the first place.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillbook.sources.sinks import store, write_report
 from tillbook.sources.worksheets import load_worksheets
 from tillbook.workspace import cached
 
+log = logging.getLogger(__name__)
+
 RAW_SALES = "RawSales"
 DAMAGED_RECORDS = "DamagedRecords"
 REJECTED_LINES = "RejectedLines"
@@ -31,7 +35,8 @@ def ingest_exports(files: DataFrame, root: str) -> DataFrame:
     """
     with cached(parse_exports(files)) as records:
         damaged = F.isnotnull("damaged_record")
-        write_report(records.where(damaged).drop(*TEXT_COLUMNS), root, DAMAGED_RECORDS)
+        set_aside = write_report(records.where(damaged).drop(*TEXT_COLUMNS), root, DAMAGED_RECORDS)
+        log.info("Set %d records aside in %s", set_aside, DAMAGED_RECORDS)
         return store(records.where(~damaged).select("file_id", *TEXT_COLUMNS), root, RAW_SALES)
 
 

@@ -99,8 +99,13 @@ class Settings:
 
     def __post_init__(self) -> None:
         for name in ("band_width", "focus_band_width", "top_customers"):
-            if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1")
+            size = getattr(self, name)
+            if not isinstance(size, int) or size < 1:
+                raise ValueError(f"{name} must be a whole number of at least 1")
+        for name in ("date_formats", "allowed_categories", "focus_categories"):
+            texts = getattr(self, name) or ()
+            if isinstance(texts, str) or len(set(texts)) < len(texts):
+                raise ValueError(f"{name} must be a list of different texts")
         if not self.category_rules:
             raise ValueError("at least one category rule is needed")
         if self.day.hours & self.night.hours:

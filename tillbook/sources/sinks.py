@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from tillbook.functions.text import column_named, strip
 from tillbook.functions.times import second_text
 from tillbook.sources.raw import CSV_DIALECT
 
+log = logging.getLogger(__name__)
+
 # Texts that stand for a missing value and are exported as empty cells.
 NULL_TOKENS = ("nan", "NaN", "<NA>", "None", "NaT", "inf", "-inf")
 
@@ -64,7 +67,8 @@ def read_report(
 
 def store(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    write_report(df, root, name, partition_by=partition_by)
+    rows = write_report(df, root, name, partition_by=partition_by)
+    log.info("Stored %s with %d rows", name, rows)
     return read_report(df.sparkSession, root, name, schema=df.schema).select(*df.columns)
 
 
