@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -63,6 +64,15 @@ def test_a_late_line_moves_a_bill_out_of_the_table_and_back_in(feed):
     ]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, feed, tmp_path):
+    bills = feed(BillLevel)
+    bills.deliver({})
+    sheet(spark, [{"row_id": 2}]).write.parquet(str(tmp_path / "inbox" / "restored"))
+    for file in (tmp_path / "inbox" / "restored").iterdir():
+        os.utime(file, (10**9, 10**9))
+    assert rows(bills.resume(), "totalAmount") == [(200,)]
+
+
 def test_a_new_best_band_reaches_rows_that_the_batch_did_not_touch(feed):
     report = feed(BrandDayNight)
     report.deliver({}, {"brand": "Belle"})
@@ -176,7 +186,7 @@ def test_an_empty_history_gives_an_empty_table(spark, tmp_path, kind):
 
 @pytest.mark.parametrize("files", [1, 60])
 def test_a_replay_delivers_every_row_once_in_separate_batches(spark, tmp_path, files):
-    history, numbers = str(tmp_path / "history"), [f"B{n:03d}" for n in range(120)]
+    history, numbers = str(tmp_path / "sales history"), [f"B{n:03d}" for n in range(120)]
     sheet(spark, [{"number": n} for n in numbers]).repartition(files).write.parquet(history)
     job = BillLevel(spark, str(tmp_path / "job"), SETTINGS)
 

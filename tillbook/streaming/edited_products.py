@@ -70,14 +70,12 @@ class EditedProductTotals(LiveTable):
         postings = self.ledger.postings(version, self._loaded_lines(), self.settings)
         with cached(net_postings(postings, _PRICED_PRODUCT)) as shifts:
             stored = self.price_totals.read(before=version)
-            before = stored.join(shifts, _PRICED_PRODUCT, "left_semi")
+            before = stored.join(shifts, list(PRODUCT), "left_semi")
             after = net_postings(before.unionByName(shifts), _PRICED_PRODUCT)
             self.price_totals.merge(after, version, delete_where=F.col("lines") == 0)
 
-        products = self.price_totals.changes(version).select(*PRODUCT).distinct()
-        prices = self.price_totals.read().join(products, list(PRODUCT), "left_semi")
-        rows = products.join(self._envelopes(prices), list(PRODUCT), "left")
-        self.report.merge(rows, version, delete_where=F.isnull("price_range"))
+        products = self._envelopes(self.price_totals.changes(version))
+        self.report.merge(products, version, delete_where=F.isnull("price_range"))
 
     def read(self) -> DataFrame:
         return self.report.read()
@@ -88,4 +86,7 @@ class EditedProductTotals(LiveTable):
         return read_report(self.spark, self.folder, "loaded_lines", schema=schema)
 
     def _envelopes(self, prices: DataFrame) -> DataFrame:
-        return price_envelope(prices, PRODUCT, self.settings.band_width)
+        """The products' report rows. One that has no lines left has no ``price_range``."""
+        in_use = F.when(F.col("lines") > 0, F.col("saleUnitPrice"))
+        charged = prices.withColumn("saleUnitPrice", in_use)
+        return price_envelope(charged, PRODUCT, self.settings.band_width)

@@ -23,6 +23,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default, Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, max_files: int | None = None, files: str = "*"
@@ -31,7 +34,7 @@ def read_arrivals(
 
     A batch takes at most ``max_files``, and only those whose name matches the pattern ``files``.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(inbox, pathGlobFilter=files, recursiveFileLookup=True)
