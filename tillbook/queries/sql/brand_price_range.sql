@@ -1,2 +1,2 @@
 -- uses: brand_bands
-SELECT * EXCLUDE (sheet_id, band) FROM brand_bands
+SELECT * EXCLUDE (sheet_id, band, exact_sales, exact_units) FROM brand_bands

@@ -4,8 +4,8 @@ SELECT
   CASE
     WHEN loaded.sheet_id IS NULL THEN 'added'
     WHEN edited.sheet_id IS NULL THEN 'removed'
-    WHEN (loaded.total_sales, loaded.units_sold, loaded.top_price_range)
-       = (edited.total_sales, edited.units_sold, edited.top_price_range) THEN 'same'
+    WHEN (loaded.exact_sales, loaded.exact_units, loaded.top_price_range)
+       = (edited.exact_sales, edited.exact_units, edited.top_price_range) THEN 'same'
     ELSE 'changed'
   END AS change
 FROM (SELECT * FROM brand_bands WHERE sheet_id = 0) loaded
