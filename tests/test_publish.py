@@ -1,15 +1,16 @@
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.edge_sheet import EDGE_CSV, EDGE_REPORTS, edge_sheet
-from tests.support import SETTINGS, edit, edits, rows, sheet, table
+from tests.support import PLAIN_LINE, SETTINGS, edit, edits, rows, sheet, table
 from tillbook import Settings, cli
 from tillbook.operators.cleaning import clean_lines
-from tillbook.plans import drills
+from tillbook.plans import bulk, drills
 from tillbook.plans.publish import publish_reports
 from tillbook.reports.price_bands import beauty_price_bands, category_price_range
 from tillbook.sources.raw import InputError
@@ -179,6 +180,26 @@ class TestCommandLine:
             ("till-3", "Product_PriceRange", "no_clean_lines"),
         } <= set(stored(tmp_path / "output", "SkippedReports"))
 
+    def test_a_worksheet_run_goes_on_past_a_failed_report(self, spark, tmp_path, monkeypatch):
+        tab, out, store = tmp_path / "tab.json", tmp_path / "out", bulk.store
+        tab.write_text(json.dumps({"values": [list(PLAIN_LINE), list(PLAIN_LINE.values())]}))
+        options = [f"--input={tab}", "--input-format=json", f"--output={out}", "--cashier=till-1"]
+        assert cli.main(["publish-worksheets", *options]) == 0
+        undisturbed, meanwhile = stored(out, "RunMetadata"), []
+
+        def refuse_one(report, root, name):
+            if name == "Brand_PriceRange":
+                meanwhile.append(stored(out, "RunMetadata"))
+                raise OSError("disk full")
+            return store(report, root, name)
+
+        monkeypatch.setattr(bulk, "store", refuse_one)
+        assert cli.main(["publish-worksheets", *options]) == cli.SOME_REPORT_FAILED
+
+        others = [row for row in undisturbed if "Brand_PriceRange" not in row]
+        assert (len(others), meanwhile) == (11, [[]])
+        assert sorted(stored(out, "RunMetadata")) == sorted(others)
+
     def test_queries_are_listed_with_their_purpose(self, capsys):
         assert cli.main(["list"]) == 0
         assert "hourly_traffic" in capsys.readouterr().out

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.edits import overlay_edits, winning_edits
 from tillbook.plans import ingest
+from tillbook.plans.bulk import IncompleteRunError
 from tillbook.plans.chain import publish_chain
 from tillbook.plans.publish import FAILED, publish_reports
 from tillbook.plans.worksheets import publish_worksheets
@@ -59,6 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return arguments.run(arguments) or 0
+    except IncompleteRunError as error:
+        log.error("%s", error)
+        return SOME_REPORT_FAILED
     except InputError as error:
         log.error("%s", error)
         return UNUSABLE_INPUT

@@ -18,8 +18,10 @@ from tillbook.plans.publish import MANIFEST
 from tillbook.plans.validation import check_inputs
 from tillbook.reports.catalog import Report, daily_reports
 from tillbook.reports.summaries import summarize
+from tillbook.schema import TOTAL
 from tillbook.settings import Settings
-from tillbook.sources.sinks import store, write_report
+from tillbook.sources.files import list_paths
+from tillbook.sources.sinks import report_path, store, write_report
 from tillbook.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,10 @@ log = logging.getLogger(__name__)
 SKIPPED_REPORTS = "SkippedReports"
 
 
+class IncompleteRunError(RuntimeError):
+    """Some reports could not be published. The others are stored and listed in the manifest."""
+
+
 def publish_each(
     inputs: DataFrame, lines: DataFrame, key: str, root: str, settings: Settings
 ) -> DataFrame:
@@ -43,41 +49,53 @@ def publish_each(
 
     Returns:
         The stored manifest: ``rows``, ``cols`` and control ``total`` per input and ``tab``.
+        It is emptied before the first table is replaced, and filled last.
+
+    Raises:
+        IncompleteRunError: A report failed. It did not hold up the others.
     """
     sums = summarize(lines, settings, by=[key, "absent"])
     verdicts = checkpoint(check_inputs(inputs, sums.products, key, settings))
+    if list_paths(lines.sparkSession, report_path(root, MANIFEST)):
+        write_report(_manifest(verdicts, {}, key), root, MANIFEST)
     skipped = write_report(verdicts.where("NOT runnable").drop("runnable"), root, SKIPPED_REPORTS)
     log.info("Listed %d reports that their input cannot feed in %s", skipped, SKIPPED_REPORTS)
 
-    def publish(report: Report) -> DataFrame:
+    def publish(report: Report) -> DataFrame | None:
         # An input with any other problem has no rows for the report in the first place.
         complete = ~F.arrays_overlap("absent", F.lit(report.needed_columns))
         usable = sums.transform(lambda rows: rows.where(complete).drop("absent"))
-        return store(report.build(usable), root, report.name)
+        try:
+            return store(report.build(usable), root, report.name)
+        except Exception as error:
+            log.error("Could not publish %s: %s", report.name, error)
+            return None
 
     reports = daily_reports(settings, by=[key])
-    tables = dict(zip(reports, run_each(lines.sparkSession, publish, reports)))
-    return store(_manifest(verdicts, tables, key), root, MANIFEST)
+    attempts = zip(reports, run_each(lines.sparkSession, publish, reports))
+    tables = {report: table for report, table in attempts if table is not None}
+    manifest = store(_manifest(verdicts, tables, key), root, MANIFEST)
+    failed = [report.name for report in reports if report not in tables]
+    if failed:
+        raise IncompleteRunError(f"could not publish {', '.join(failed)}")
+    return manifest
 
 
 def _manifest(verdicts: DataFrame, tables: dict[Report, DataFrame], key: str) -> DataFrame:
-    measures = [
-        table.select(key, F.lit(report.name).alias("tab"), F.col(report.measure).alias("measure"))
+    """Count the stored tables. Each input that could feed one is listed, even with no rows."""
+    names = [report.name for report in tables]
+    fed = verdicts.where(F.col("runnable") & F.col("report").isin(names)).selectExpr(
+        key, "report AS tab", "0 AS rows", f"CAST(0 AS {TOTAL}) AS measure"
+    )
+    stored = [
+        table.select(key, F.lit(report.name), F.lit(1), report.measure)
         for report, table in tables.items()
     ]
-    found = (
-        reduce(DataFrame.union, measures)
-        .groupBy(key, "tab")
-        .agg(F.count("*").alias("rows"), total("measure").alias("total"))
-    )
-    width_of = F.map_from_arrays(
-        F.lit([report.name for report in tables]),
-        F.lit([len(table.drop(key).columns) for table in tables.values()]),
-    )
+    cols = F.lit(None).cast("long")
+    for report, table in tables.items():
+        cols = F.when(F.col("tab") == report.name, len(table.drop(key).columns)).otherwise(cols)
     return (
-        verdicts.where("runnable")
-        .withColumnRenamed("report", "tab")
-        .join(found, [key, "tab"], "left")
-        .select(key, "tab", "rows", width_of[F.col("tab")].cast("long").alias("cols"), "total")
-        .fillna(0, ["rows", "total"])
+        reduce(DataFrame.union, stored, fed)
+        .groupBy(key, "tab")
+        .agg(total("rows").alias("rows"), cols.alias("cols"), total("measure").alias("total"))
     )
