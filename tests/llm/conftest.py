@@ -1,6 +1,13 @@
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 import pytest
+from pyspark.sql import DataFrame
+
+from tests.support import plan_of
+from tillbook.workspace import checkpoint, stage
 
 
 @pytest.fixture
@@ -8,3 +15,16 @@ def large_corpus(monkeypatch: pytest.MonkeyPatch, many_partitions: None, hot_key
     """Send small inputs down the paths of large ones: no broadcasts, and salted hot keys."""
     monkeypatch.setattr("tillbook.llm.corpus.MAX_BROADCAST_NUMBERS", -1)
     monkeypatch.setattr("tillbook.operators.joins.MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def native_only(monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], DataFrame]:
+    """Fail if any stored step runs Python on the executors. Returns that check, for the result."""
+
+    def checked(df: DataFrame) -> DataFrame:
+        assert not re.search("Python|Pandas|Arrow", plan_of(df))
+        return df
+
+    monkeypatch.setattr("tillbook.llm.corpus.stage", lambda df: stage(checked(df)))
+    monkeypatch.setattr("tillbook.operators.running.checkpoint", lambda df: checkpoint(checked(df)))
+    return checked

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import weakref
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 1 << 20
 
+_BLOCK_NUMBERS = 1 << 12
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -50,6 +52,40 @@ def map_slices(
     return df.mapInArrow(run, schema)
 
 
+def sum_over_tasks(
+    df: DataFrame,
+    partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """Add up the arrays of a fixed ``shape`` that ``partial`` makes of the partitions of ``df``.
+
+    Executors add them block by block, so only the total reaches the caller.
+    """
+    ship_package(df.sparkSession)
+    schema = "start long, values binary"
+
+    def block(start: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "values": [values.astype(np.float64).tobytes()]})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = partial(batches).reshape(-1)
+        for start in range(0, len(values), _BLOCK_NUMBERS):
+            yield block(start, values[start : start + _BLOCK_NUMBERS])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for start, values in zip(batch["start"].to_pylist(), batch["values"]):
+                sums[start] += np.frombuffer(values.as_buffer())
+        return starmap(block, sums.items())
+
+    total = np.zeros(shape)
+    blocks = df.mapInArrow(deal, schema).repartition("start").mapInArrow(add, schema)
+    for start, values in blocks.collect():
+        total.reshape(-1)[start : start + _BLOCK_NUMBERS] = np.frombuffer(values)
+    return total
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from tillbook.operators.running import with_running_totals
 from tillbook.session import with_defaults
 from tillbook.workspace import stage
 
-WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_NUMBERS = 2_000_000
 
 # What a row costs besides its text, so that a shard of empty documents is bounded too.
@@ -26,6 +26,17 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def words_of(text: Column) -> Column:
+    """The runs between ASCII white space, with A-Z in lower case."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row even if an array function reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Drop the rows without an id, and of rows that share an id keep one with the greatest text.
 
