@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.decontamination import find_leaks
+from tillbook.llm.identifiers import KINDS
+from tillbook.llm.line_duplicates import remove_duplicate_lines
+from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.personal_data import find_personal_data, train_tagger, weak_labels
 from tillbook.llm.quality import judge_documents
+from tillbook.llm.repeats import remove_repeats
+from tillbook.llm.scoring import score_documents
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.vocabulary import tokenizer_path
 from tillbook.sources.tables import table_path
@@ -14,6 +21,7 @@ from tillbook.sources.tables import table_path
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+FOLDS = 10
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -52,3 +60,68 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the model's context."""
     counts = count_tokens(read_corpus_table(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals or resembles."""
+    return remove_duplicate_lines(read_corpus_table(spark, data_dir)).drop("original")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    removed_bytes = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]
+    )
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the strongest evidence."""
+    docs = read_corpus_table(spark, data_dir)
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    evidence = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.max("overlap").alias("overlap")
+    )
+    ids = docs.select("doc_id").dropna().distinct()
+    return (
+        ids.join(evidence, "doc_id", "left")
+        .select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "overlap")
+        .fillna(0)
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those the patterns find."""
+    docs = read_corpus_table(spark, data_dir)
+    standard = F.filter("spans", lambda span: span["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(docs, train_tagger(weak_labels(docs))).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(standard), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models that learn from nine tenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    return score_documents(read_corpus_table(spark, data_dir), held_out)
