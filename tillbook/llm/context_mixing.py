@@ -32,6 +32,7 @@ _MAP_CELLS = 256 * _ODDS_LEVELS
 _PSEUDO_COUNT = np.float32(0.25)
 _START_WEIGHTS = np.array([*[1 / (CONTEXT_BYTES + 1)] * (CONTEXT_BYTES + 1), 0])
 _START_CURVATURE = 8.0
+_MAX_STEP = 0.2
 _SLOTS_PER_GRAM = 16
 _GRAMS_PER_LEARNER = 500_000
 _FIRST_STEP_GRAMS, _GRAMS_PER_STEP = 64, 2048
@@ -77,7 +78,9 @@ def train_context_mixer(grams: DataFrame, max_slots: int) -> ContextMixer:
     totals = sum_over_tasks(tables, lambda batches: _count(batches, slots), (slots, 2))
     counts = context.broadcast(totals.astype(np.float32))
 
-    dealt = grams.repartition(learners, "gram").sortWithinPartitions(F.xxhash64("gram"))
+    # All that follows a context is learnt at once, or one frequent gram would pass for a certainty.
+    before = F.col("gram").bitwiseAND((1 << 8 * CONTEXT_BYTES) - 1)
+    dealt = grams.repartition(learners, before).sortWithinPartitions(F.xxhash64(before), "gram")
     sizes = np.cumsum([_GATES * _INPUTS**2, _GATES * _INPUTS, _MAP_CELLS, _MAP_CELLS])
     learnt = sum_over_tasks(dealt, lambda batches: _learn(batches, counts.value), (sizes[-1],))
     curvature, pull, errors, spreads = np.split(learnt, sizes[:-1])
@@ -119,10 +122,12 @@ def _learn(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> np.ndarray:
         spread = times * np.maximum(chance * (1 - chance), np.square(bits - chance))
 
         for row, column in zip(*np.triu_indices(_INPUTS)):
-            curvature[:, row, column] += np.bincount(gates, spread * inputs[row] * inputs[column], _GATES)
+            products = spread * inputs[row] * inputs[column]
+            curvature[:, row, column] += np.bincount(gates, products, _GATES)
             curvature[:, column, row] = curvature[:, row, column]
         gradient = np.stack([np.bincount(gates, error * values, _GATES) for values in inputs], 1)
-        moved += _solve(curvature, gradient)
+        step = _solve(curvature, gradient)
+        moved += step / np.maximum(np.abs(step).max(axis=1, keepdims=True) / _MAX_STEP, 1)
         cells = _map_cells(nodes, odds)
         errors += np.bincount(cells, error, _MAP_CELLS)
         spreads += np.bincount(cells, spread, _MAP_CELLS)
