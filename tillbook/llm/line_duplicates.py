@@ -27,6 +27,7 @@ from tillbook.session import shuffle_partitions
 # A string is scanned from its start to find a character; fixed-width bytes are cut directly.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _BLANKS = " \t\v\f\r"
+_LINES_PER_TASK, _MAX_TASKS_PER_PARTITION = 6_000, 16
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,16 @@ def line_groups(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     lines = _numbered_lines(texts_of(one_row_per_id(docs)))
     digest = [F.xxhash64(F.lit(seed), "text").alias(f"digest_{seed}") for seed in (0, 1)]
     places = settle(lines.select("id", "doc_id", "line_no", *digest))
+    # Spark aggregates fastest while the bands of a task fit its first-level hash map.
+    most_tasks = _MAX_TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    tasks = min(places.count() // _LINES_PER_TASK + 1, most_tasks)
     places = join_repeats(places, ["digest_0", "digest_1"], F.min("id").alias("first"), how="left")
     places = places.withColumn("first", F.coalesce("first", "id"))
 
     copies = broadcast_if_small(settle(places.where("id > first").select("id")))
     texts = lines.select("id", "text")
-    buckets = settle(minhash_buckets(texts.join(copies, "id", "left_anti"), similarity))
+    distinct = texts.join(copies, "id", "left_anti").repartition(tasks, "id")
+    buckets = settle(minhash_buckets(distinct, similarity))
     components = similar_components(texts, buckets, similarity.shingles, similarity.percent)
     return with_component(places, components).selectExpr(
         "doc_id", "line_no", "component AS component_id", "id = component AS kept"
@@ -129,11 +134,10 @@ def minhash_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     As in one-permutation hashing, a shingle's hash deals it to one band, so it costs ``band_rows``
     permutations and not a whole signature's. A band is the MinHash of its share of the set. Two
-    shares are on average as similar as their sets, and the best pair is never less so.
+    shares are on average as similar as their sets, and the best pair is never less so. If
+    ``lines`` are partitioned by id, nothing is shuffled.
     """
-    # Partitioned by id, the shingles of a line are reduced where they are made.
-    spread = lines.repartition(shuffle_partitions(lines.sparkSession), "id")
-    wide = spread.select("id", F.encode("text", _ENCODING).alias("wide"))
+    wide = lines.select("id", F.encode("text", _ENCODING).alias("wide"))
     starts = wide.withColumn("start", F.explode(similarity.starts(F.col("wide"))))
     hashed = starts.select("id", similarity.shingle_at(F.col("wide"), F.col("start")).alias("hash"))
 
