@@ -170,6 +170,18 @@ class TestRecommendations:
             best_seller_hits += not later[customer].isdisjoint(obvious)
         assert hits > 1.1 * best_seller_hits
 
+    def test_buyers_of_the_long_tail_get_suggestions_from_their_own_niche(self, spark):
+        rng = random.Random(11)
+        sales = [by(n, name=f"Hit {p}") for n in range(300) for p in rng.sample(range(600), 60)]
+        for niche in ("Yarn", "Tea"):
+            for n in range(16):
+                sales += [by(f"{niche}{n}", name=f"{niche} {p}") for p in rng.sample(range(14), 7)]
+
+        suggested = recommend_products(lines(spark, sales), NOVEMBER)
+        niches = rows(suggested.where("customer_display > 'A'"), "customer_display", "name")
+        assert len(niches) == 2 * 16 * 5
+        assert all(customer.startswith(name.split()[0]) for customer, name in niches)
+
     def test_lists_are_short_only_when_the_catalogue_runs_out(self, spark):
         catalogue = {f"P{n:02d}" for n in range(16)}
         baskets = {

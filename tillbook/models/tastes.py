@@ -1,104 +1,62 @@
 """Groups of customers who buy the same kinds of product.
 
-Best sellers serve as landmarks, since only they have enough buyers to show what goes with what.
-One pass over the customers counts how often two landmarks are bought by the same person. The
-landmarks are clustered by what exceeds chance in those counts, and a second pass places each
-customer in the cluster that their purchases lean to. The model has a fixed size whatever the number
-of customers and products.
+Implicit-feedback ALS (Hu, Koren and Volinsky, 2008) learns a vector for each customer from every
+purchase of every product, and k-means groups the vectors by their direction. Both run on the
+executors; only the centres of the groups are ever in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.filters import has_rows
+from tillbook.operators.joins import join_per_key
+from tillbook.operators.running import with_position
 from tillbook.schema import ARTICLE, CUSTOMER
 from tillbook.workspace import checkpoint
 
-LANDMARKS = 512
 TASTE_GROUPS = 24
 
-_FACTORS = 24
-_CLUSTERING_PASSES = 20
-# A customer's vote is shared among their products in whole parts, which add up exactly.
-_VOTE_PARTS = 1 << 14
+_FACTORISATION = {"rank": 16, "maxIter": 10, "alpha": 10.0, "regParam": 1.0, "seed": 1}
+_CLUSTERING_PASSES = 15
 
 
 def taste_groups(owned: DataFrame) -> DataFrame:
     """Each customer's ``taste``, a number below ``TASTE_GROUPS``, and number of ``products``.
 
     Args:
-        owned: One row per customer and product. It is read twice, so it should be checkpointed.
+        owned: One row per customer and product. It is read three times, so it should be
+            checkpointed.
     """
-    best_sellers = owned.groupBy(*ARTICLE).count().orderBy(F.desc("count"), *ARTICLE)
-    listed = F.sort_array(F.collect_list(F.struct(*ARTICLE)))
-    landmarks = (
-        best_sellers.limit(LANDMARKS)
-        .agg(listed.alias("products"))
-        .select(F.posexplode("products").alias("landmark", "product"))
-        .select("landmark", "product.*")
-    )
-    customers = checkpoint(
-        owned.join(F.broadcast(landmarks), list(ARTICLE), "left")
-        .groupBy(CUSTOMER)
-        .agg(F.collect_list("landmark").alias("landmarks"), F.count("*").alias("products"))
-    )
-    leanings = _leanings(_co_purchases(customers))
-
-    @F.pandas_udf("long")
-    def taste(bought: pd.Series) -> pd.Series:
-        return bought.map(lambda landmarks: leanings[landmarks].sum(axis=0).argmax())
-
-    return customers.select(CUSTOMER, taste(F.sort_array("landmarks")).alias("taste"), "products")
-
-
-def _co_purchases(customers: DataFrame) -> np.ndarray:
-    """How often each two landmarks share a buyer; one who buys many things counts for less."""
-
-    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((LANDMARKS, LANDMARKS))
-        for batch in batches:
-            for bought in batch["landmarks"]:
-                counts[np.ix_(bought, bought)] += _VOTE_PARTS // len(bought)
-        yield pd.DataFrame({"landmark": range(LANDMARKS), "counts": list(counts)})
-
-    partial = customers.select("landmarks").where("size(landmarks) > 1")
-    partial = partial.mapInPandas(count_partition, "landmark long, counts array<double>")
-    row_sum = vector_to_array(Summarizer.sum(array_to_vector(F.col("counts"))))
-    together = np.zeros((LANDMARKS, LANDMARKS))
-    for landmark, counts in partial.groupBy("landmark").agg(row_sum).collect():
-        together[landmark] = counts
-    np.fill_diagonal(together, 0)
-    return together
-
-
-def _leanings(together: np.ndarray) -> np.ndarray:
-    """How strongly buying each landmark points to each group, by spectral clustering."""
-    mass = together.sum(axis=1) + 1
-    scale = np.sqrt(mass)
-    surprise = (together - np.outer(mass, mass) / mass.sum()) / np.outer(scale, scale)
-    strengths, patterns = np.linalg.eigh(surprise)
-    points = patterns[:, -_FACTORS:] * strengths[-_FACTORS:].clip(0) / scale[:, None]
-    return points @ _main_directions(_unit_rows(points), mass).T
-
-
-def _main_directions(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted k-means on unit vectors, started from heavy points that lie far apart."""
-    centres = points[[weights.argmax()]]
-    while len(centres) < TASTE_GROUPS:
-        distance = 1 - (points @ centres.T).max(axis=1)
-        centres = np.vstack([centres, points[(weights * distance**2).argmax()]])
-    for _ in range(_CLUSTERING_PASSES):
-        members = np.eye(TASTE_GROUPS)[(points @ centres.T).argmax(axis=1)]
-        centres = _unit_rows(members.T @ (points * weights[:, None]))
-    return centres
-
-
-def _unit_rows(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
+    customers = _numbered(owned, [CUSTOMER], "user", "products")
+    all_alike = customers.selectExpr(CUSTOMER, "0L AS taste", "products")
+    if not has_rows(customers):
+        return all_alike
+    products = _numbered(owned, ARTICLE, "item", "buyers")
+    coded = join_per_key(owned, customers, [CUSTOMER], weight="products", spread_by=ARTICLE)
+    coded = join_per_key(coded, products, ARTICLE, weight="buyers", spread_by=["user"])
+
+    blocks = owned.sparkSession.sparkContext.defaultParallelism
+    als = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **_FACTORISATION)
+    factors = als.fit(coded.select("user", "item", F.lit(1.0).alias("rating"))).userFactors
+    vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("vector"))
+    directions = checkpoint(Normalizer(inputCol="vector", outputCol="features").transform(vectors))
+    # Spark's k-means fails when asked for more groups than there are different points.
+    group_count = min(directions.select("features").distinct().count(), TASTE_GROUPS)
+    if group_count < 2:
+        return all_alike
+    groups = KMeans(k=group_count, maxIter=_CLUSTERING_PASSES, seed=1).fit(directions)
+    placed = customers.join(groups.transform(directions), "user")
+    return placed.selectExpr(CUSTOMER, "bigint(prediction) AS taste", "products")
+
+
+def _numbered(owned: DataFrame, keys: Sequence[str], number: str, count: str) -> DataFrame:
+    counted = owned.groupBy(*keys).agg(F.count("*").alias(count))
+    return checkpoint(with_position(counted, keys).withColumnRenamed("position", number))
