@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.filters import dated
-from tillbook.operators.joins import join_per_key
+from tillbook.operators.joins import join_counted, join_per_key
 from tillbook.operators.sessions import sessionize
 from tillbook.schema import ARTICLE
 from tillbook.session import shuffle_partitions
@@ -57,11 +57,12 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     shared = baskets.where("size > 1")
     coded = join_per_key(members, shared, _BASKET, weight="size", spread_by=ARTICLE)
     coded = join_per_key(coded, products, ARTICLE, weight="baskets", spread_by=["basket"])
-    pairs = frequent_pairs(checkpoint(coded.select("basket", "item", "size")), min_baskets)
+    found = stage(frequent_pairs(checkpoint(coded.select("basket", "item", "size")), min_baskets))
 
-    for side in ("a", "b"):
+    pairs = found
+    for side, other in (("a", "item_b"), ("b", "item_a")):
         named = products.select("item", F.struct(*ARTICLE, "baskets")).toDF(f"item_{side}", side)
-        pairs = pairs.join(named, f"item_{side}")
+        pairs = join_counted(pairs, named, [f"item_{side}"], spread_by=[other], counted=found)
     ordered = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "baskets")
     return ordered.selectExpr(
         "a.brand AS brand_a",

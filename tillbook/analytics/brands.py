@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import ratio
 from tillbook.functions.text import strip
 from tillbook.operators.filters import dated, has_rows, known_customers
-from tillbook.operators.joins import join_per_key
+from tillbook.operators.joins import join_counted, join_per_key
+from tillbook.operators.running import with_position
 from tillbook.reports.price_bands import brand_price_range
 from tillbook.schema import BRAND, CUSTOMER
 from tillbook.settings import Settings
@@ -78,19 +79,23 @@ def _likely_originals(weights: DataFrame) -> DataFrame:
     Spellings are one edit apart exactly when they share such a pattern. So it is enough to know
     each pattern's heaviest spelling, and a pattern has at most one per letter of the alphabet.
     """
-    pattern = "concat(left(spelling, cut DIV 2), substring(spelling, (cut + 1) DIV 2 + 1))"
-    patterns = (
-        weights.where(F.length("spelling") >= MIN_SPELLING_LENGTH)
-        .selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut")
-        .selectExpr("spelling", "weight", "cut DIV 2 AS blank_at", f"{pattern} AS rest")
+    rest = "concat(left(spelling, cut DIV 2), substring(spelling, (cut + 1) DIV 2 + 1))"
+    # Ranks and digests stand in for the texts, so a long spelling is not shuffled once per letter.
+    long_enough = weights.where(F.length("spelling") >= MIN_SPELLING_LENGTH)
+    ranked = checkpoint(with_position(long_enough, [F.desc("weight"), "spelling"]))
+    patterns = ranked.selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut").selectExpr(
+        "position", "weight", "cut DIV 2 AS blank_at", f"unhex(md5({rest})) AS rest"
     )
-    heaviest = F.min(F.struct((-F.col("weight")).alias("lightness"), "spelling"))
-    return (
-        patterns.withColumn("best", heaviest.over(Window.partitionBy("blank_at", "rest")))
-        .where(-F.col("best.lightness") >= F.col("weight") * TYPO_WEIGHT_RATIO)
-        .groupBy("spelling")
-        .agg(F.min("best")["spelling"].alias("parent"))
+    heaviest = F.min(F.struct("position", "weight")).over(Window.partitionBy("blank_at", "rest"))
+    typos = stage(
+        patterns.withColumn("best", heaviest)
+        .where(F.col("best.weight") >= F.col("weight") * TYPO_WEIGHT_RATIO)
+        .groupBy("position")
+        .agg(F.min("best.position").alias("original"))
     )
+    originals = ranked.selectExpr("position AS original", "spelling AS parent")
+    named = join_counted(typos, originals, ["original"], spread_by=["position"])
+    return named.join(ranked, "position").select("spelling", "parent")
 
 
 def _follow_parents(parents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_per_key
+from tillbook.operators.joins import join_counted, join_per_key
 from tillbook.operators.ranking import top_k
 from tillbook.session import shuffle_partitions
 from tillbook.workspace import stage
@@ -43,7 +43,8 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     deferred = items.select("item", F.explode("deferred").alias("basket"))
 
     def lookups(own: str, partner: str) -> DataFrame:
-        sat_out = candidates.where("slack > 0").join(deferred.withColumnRenamed("item", own), own)
+        baskets = deferred.withColumnRenamed("item", own)
+        sat_out = join_counted(candidates.where("slack > 0"), baskets, [own], spread_by=[partner])
         return sat_out.select("item_a", "item_b", "basket", F.col(partner).alias("item"))
 
     confirmed = (

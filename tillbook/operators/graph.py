@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.filters import has_rows
-from tillbook.operators.joins import join_per_key
+from tillbook.operators.joins import join_counted, join_per_key
 from tillbook.workspace import checkpoint, stage
 
 
@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.selectExpr("a AS node", "b AS component")
     components = merges.pop().selectExpr("node", "leader AS component")
     for leaders in reversed(merges):
-        onward = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        above = components.withColumnRenamed("node", "leader")
+        onward = join_counted(leaders, above, ["leader"], spread_by=["node"], how="left")
         components = onward.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

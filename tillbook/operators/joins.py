@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
 from tillbook.session import shuffle_partitions
-from tillbook.workspace import checkpoint
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -44,21 +43,25 @@ def join_per_key(
             task deals its rows the same way.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    key_hash = F.xxhash64(*keys)
-    heaviest = per_key.where(F.col(weight) > HOT_KEY_ROWS).orderBy(F.desc(weight))
-    partitions = shuffle_partitions(rows.sparkSession)
-    parts = {
-        hashed: _PARTS_PER_TASK * min(math.ceil(size / HOT_KEY_ROWS), partitions)
-        for hashed, size in heaviest.select(key_hash, weight).take(MAX_HOT_KEYS)
-    }
-    if not parts:
-        return rows.join(per_key, list(keys), how)
+    return _salted_join(rows, per_key, keys, per_key.select(*keys, weight), spread_by, how)
 
-    parts_of = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
-    copies = F.when(key_hash.isin(*parts), parts_of[key_hash]).otherwise(1).cast("long")
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
-    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+def join_counted(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``join_per_key``, for a few ``partners`` a key that do not know how many rows have it.
+
+    The keys are counted first in ``rows``, which should be stored, or in ``counted``: a stored
+    table with the same keys. A hot key that has no partner is salted too.
+    """
+    weights = (rows if counted is None else counted).groupBy(*keys).count()
+    return _salted_join(rows, partners, keys, weights, spread_by, how)
 
 
 def join_lookup(
@@ -72,6 +75,29 @@ def join_lookup(
     [size] = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    weighted = checkpoint(lookup.join(counts, list(keys)))
-    return join_per_key(rows, weighted, keys, weight="_rows", spread_by=spread_by).drop("_rows")
+    return join_counted(rows, lookup, keys, spread_by=spread_by)
+
+
+def _salted_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    weights: DataFrame,
+    spread_by: Sequence[str],
+    how: str,
+) -> DataFrame:
+    key_hash, weight = F.xxhash64(*keys), weights.columns[-1]
+    heaviest = weights.where(F.col(weight) > HOT_KEY_ROWS).orderBy(F.desc(weight))
+    partitions = shuffle_partitions(rows.sparkSession)
+    parts = {
+        hashed: _PARTS_PER_TASK * min(math.ceil(size / HOT_KEY_ROWS), partitions)
+        for hashed, size in heaviest.select(key_hash, weight).take(MAX_HOT_KEYS)
+    }
+    if not parts:
+        return rows.join(partners, list(keys), how)
+
+    parts_of = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    copies = F.when(key_hash.isin(*parts), parts_of[key_hash]).otherwise(1).cast("long")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
+    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
