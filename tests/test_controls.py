@@ -27,6 +27,25 @@ def test_gaps_are_found_within_each_series_of_bill_numbers(spark):
     assert sorted(rows(gaps)) == [("", 8, 8, 1), ("B", 3, 4, 2), ("B", 6, 8, 3)]
 
 
+def test_a_series_may_have_digits_and_a_serial_any_length(spark):
+    long = "4" * 20
+    numbers = ["T1-001", "T1-005", "INV/2024/1", "INV/2024/9", f"{long}1", f"{long}3"]
+    gaps = bill_number_gaps(sheet(spark, [{"number": number} for number in numbers]))
+    missing = int(f"{long[3:]}2")
+    assert sorted(rows(gaps)) == [
+        ("444", missing, missing, 1),
+        ("INV/2024/", 2, 8, 7),
+        ("T1-", 2, 4, 3),
+    ]
+
+
+def test_a_dead_till_stays_listed(spark):
+    mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(30)]
+    raw = sheet(spark, [{"date": str(day)} for day in mondays[:5] for _ in range(30)])
+    silent = till_activity(raw, mondays[-1], SETTINGS).where("lines = 0")
+    assert sorted(rows(silent)) == [("till-1", day, 0, 30, "low") for day in mondays[5:]]
+
+
 def test_a_till_that_falls_silent_or_triples_is_flagged(spark):
     mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(7)]
     counts = [30, 30, 30, 30, 0, 90, 25]
@@ -74,6 +93,17 @@ def test_returns_are_traced_to_the_latest_purchase_up_to_then(spark):
     ]
 
 
+def test_a_purchase_covers_only_as_many_units_as_it_had(spark):
+    quantities = ["-2", "1", "-1", "-1", "-50"]
+    sales = [{"date": f"2024-03-0{day + 1}", "quantity": q} for day, q in enumerate(quantities)]
+    assert sorted(rows(match_returns(lines(spark, sales)), "row_id", "units_left", "verdict")) == [
+        (1, None, "no_purchase"),
+        (3, 0, "matched"),
+        (4, -1, "over_returned"),
+        (5, -51, "over_returned"),
+    ]
+
+
 def test_a_till_that_voids_its_lines_stands_out(spark):
     raw = sheet(spark, [{"billed_by": "till-2"}] * 4 + [{}] * 4 + [{"billed_by": None}])
     voids = [edit(row_id, row_id, 9, "delete") for row_id in range(1, 6)]

@@ -11,7 +11,7 @@ from tillbook.analytics.brands import brand_switching, merged_brand_price_range
 from tillbook.analytics.customers import repurchase_curve
 from tillbook.analytics.prices import offer_weeks, price_index
 from tillbook.analytics.products import selling_gaps
-from tillbook.analytics.sales import sales_bridge
+from tillbook.analytics.sales import brand_discounts, sales_bridge
 
 NEW_YEAR = date(2024, 1, 1)
 
@@ -34,11 +34,30 @@ def test_the_index_follows_like_for_like_prices_only(spark):
     serum = [sale(0, 100), sale(31, 110), sale(60, 121)]
     others = [sale(31, 900, name="New"), sale(0, 10, name="Typo"), sale(31, 100, name="Typo")]
     assert sorted(rows(price_index(lines(spark, serum + others)).drop("category"))) == [
-        ("2024-02", 1, pytest.approx(1.1), pytest.approx(110)),
-        ("2024-03", 1, pytest.approx(1.1), pytest.approx(121)),
+        ("2024-02", 1, pytest.approx(1.1), pytest.approx(110), "2024-01"),
+        ("2024-03", 1, pytest.approx(1.1), pytest.approx(121), "2024-01"),
     ]
 
 
+def test_the_index_bridges_a_silent_month_and_starts_anew_with_a_new_range(spark):
+    serum = [sale(0, 100), sale(31, 100), sale(91, 200), sale(121, 200)]
+    successor = [sale(152, 50, name="New"), sale(182, 60, name="New")]
+    reset_clock = {**sale(0, 90), "date": "2000-01-01"}
+    index = price_index(lines(spark, [*serum, *successor, reset_clock]))
+    assert sorted(rows(index, "month", "base_month", "price_index")) == [
+        ("2024-02", "2024-01", 100),
+        ("2024-04", "2024-01", 200),
+        ("2024-05", "2024-01", 200),
+        ("2024-07", "2024-06", pytest.approx(120)),
+    ]
+
+
+def test_discounts_on_the_largest_legal_numbers_do_not_overflow(spark):
+    extreme = {"saleUnitPrice": "9" * 14, "quantity": "9" * 14}
+    totals = brand_discounts(lines(spark, [extreme] * 120))
+    assert rows(totals, "revenue", "discount_rate") == [(pytest.approx(1.2e30), pytest.approx(1))]
+
+
 def test_a_recent_purchase_waits_only_as_long_as_it_was_observed(spark):
     days = {"Asha": [0, 2, 2, 9], "Dev": [1], "Mira": [6]}
     sales = [sale(day, customerName=name) for name, visits in days.items() for day in visits]

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import total
 from tillbook.functions.text import fingerprint, strip
 from tillbook.operators.columns import localize_time
 from tillbook.operators.filters import dated
@@ -16,8 +15,8 @@ from tillbook.operators.running import with_previous
 from tillbook.settings import Settings
 from tillbook.workspace import checkpoint
 
-# A bill number that counts upwards: the name of a series, then a serial that fits a long.
-_SERIAL_NUMBER = r"^(\D*+)(\d{1,18})\z"
+# The last digits of a bill number, as many as fit a long, count upwards. The rest is its series.
+_SERIAL_NUMBER = r"(?s)^(.*?)(\d{1,18})\z"
 
 # A day is compared with the same weekday of this many earlier weeks.
 COMPARED_WEEKS = 7
@@ -53,8 +52,9 @@ def bill_number_gaps(raw: DataFrame) -> DataFrame:
 def till_activity(raw: DataFrame, last_day: date, settings: Settings) -> DataFrame:
     """Each login's ``lines`` per local day up to ``last_day``, against its ``usual_lines``.
 
-    The usual number is the median of the same weekday in the weeks before, with silent days as 0.
-    There is a row wherever either number is above 0, so a till that stops sending shows up. The
+    The usual number is the median of the same weekday, with silent days as 0, over the weeks up to
+    the last one in which that weekday had lines. So a till that stops sending keeps its habit, and
+    is listed until it sends again. There is a row wherever either number is above 0. The
     ``verdict`` is ``low``, ``high`` or ``normal``, or null if there is no habit to compare with.
     """
     rows = raw.where("billed_by <> ''")
@@ -62,13 +62,24 @@ def till_activity(raw: DataFrame, last_day: date, settings: Settings) -> DataFra
         dated(localize_time(rows, "date", settings.time_zone, settings.date_formats))
         .groupBy("billed_by", F.to_date("date").alias("day"))
         .agg(F.count("*").alias("rows"))
-        .withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS))))
+        .where(F.col("day") <= last_day)
     )
-    ago = F.col("weeks_ago")
-    busiest_first = F.sort_array(F.collect_list(F.when(ago > 0, F.col("rows"))), asc=False)
-    compared = days.groupBy("billed_by", F.date_add("day", 7 * ago).alias("sale_date")).agg(
-        total("rows", ago == 0).alias("lines"),
-        F.coalesce(F.get(busiest_first, COMPARED_WEEKS // 2), F.lit(0)).alias("usual_lines"),
+    weeks = Window.partitionBy("billed_by", F.weekday("day")).orderBy(F.unix_date("day"))
+    recent = F.collect_list("rows").over(weeks.rangeBetween(7 * (1 - COMPARED_WEEKS), 0))
+    habit = F.coalesce(F.get(F.sort_array(recent, asc=False), COMPARED_WEEKS // 2), F.lit(0))
+    silent_until = F.coalesce(F.date_sub(F.lead("day").over(weeks), 1), F.lit(last_day))
+    silent_weeks = F.when(F.col("habit") > 0, F.datediff(silent_until, "day") / 7).otherwise(0)
+    compared = (
+        days.withColumn("habit", habit)
+        .withColumn("earlier_habit", F.lag("habit", default=0).over(weeks))
+        .withColumn("silent_weeks", silent_weeks.cast("int"))
+        .withColumn("week", F.explode(F.sequence(F.lit(0), "silent_weeks")))
+        .selectExpr(
+            "billed_by",
+            "date_add(day, 7 * week) AS sale_date",
+            "IF(week = 0, rows, 0) AS lines",
+            "IF(week = 0, earlier_habit, habit) AS usual_lines",
+        )
     )
 
     lines, usual = F.col("lines"), F.col("usual_lines")
@@ -78,8 +89,7 @@ def till_activity(raw: DataFrame, last_day: date, settings: Settings) -> DataFra
         .when(beyond_chance & (lines >= usual * UNUSUAL_FACTOR), "high")
         .otherwise("normal")
     )
-    listed = compared.where((F.col("sale_date") <= last_day) & (lines + usual > 0))
-    return listed.withColumn("verdict", F.when(usual > 0, verdict))
+    return compared.withColumn("verdict", F.when(usual > 0, verdict))
 
 
 def resent_exports(files: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillbook.operators.columns import with_customer_label, with_first_name
 from tillbook.operators.edits import is_delete, winning_edits
 from tillbook.operators.filters import dated, drop_incomplete, known_customers
 from tillbook.operators.joins import join_lookup
-from tillbook.operators.running import with_previous
+from tillbook.operators.running import with_previous, with_running_totals
 from tillbook.schema import ARTICLE, CUSTOMER, NUMBER_COLUMNS
 from tillbook.settings import Settings
 from tillbook.workspace import checkpoint, stage
@@ -25,7 +25,9 @@ def match_returns(lines: DataFrame) -> DataFrame:
     """Trace each return to the customer's latest purchase of the product up to that moment.
 
     The ``verdict`` is ``untraceable`` for a return without a customer or a time, ``no_purchase`` if
-    there is nothing to match, ``overpaid`` if it is priced above the purchase, or else ``matched``.
+    there is nothing to match, ``overpaid`` if it is priced above the purchase, ``over_returned`` if
+    the customer has by then brought back more units than they bought, or else ``matched``.
+    ``units_left`` is that balance, counted from their first purchase.
     """
     owner = [CUSTOMER, *ARTICLE]
     columns = [*owner, "row_id", "date", *NUMBER_COLUMNS]
@@ -37,11 +39,15 @@ def match_returns(lines: DataFrame) -> DataFrame:
     events = returns.unionByName(candidates)
 
     sale = F.when(~is_return, F.struct("row_id", "date", "saleUnitPrice"))
-    traced = with_previous(events, ["date", is_return, "row_id"], sale, "sale", by=owner)
+    in_time = ["date", is_return, "row_id"]
+    traced = with_previous(events, in_time, sale, "sale", by=owner)
+    units = F.when(~is_return | F.isnotnull("sale"), F.col("quantity"))
+    traced = with_running_totals(traced, in_time, {"units": units}, by=owner)
     verdict = (
         F.when(F.isnull("date") | (F.col(CUSTOMER) == UNKNOWN_CUSTOMER), "untraceable")
         .when(F.isnull("sale"), "no_purchase")
         .when(F.col("saleUnitPrice") > F.col("sale.saleUnitPrice"), "overpaid")
+        .when(F.col("running_units") < 0, "over_returned")
         .otherwise("matched")
     )
     return traced.where(is_return).select(
@@ -52,6 +58,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
         F.col("sale.row_id").alias("sale_row_id"),
         F.col("sale.saleUnitPrice").alias("price_paid"),
         F.datediff(F.to_date("date"), F.to_date("sale.date")).cast("long").alias("days_held"),
+        F.when(F.isnotnull("sale"), F.col("running_units")).alias("units_left"),
         verdict.alias("verdict"),
     )
 

@@ -28,6 +28,9 @@ _PRICE = "saleUnitPrice"
 TYPO_FACTOR = 5
 MIN_LINES_FOR_MEDIAN = 5
 
+# Seasonal goods are linked to their last season, but a clock that was reset links to nothing.
+MAX_LINK_MONTHS = 12
+
 # An offer week is judged against the weeks within this many days on either side.
 OFFER_CONTEXT_DAYS = 28
 
@@ -61,30 +64,42 @@ def price_history(lines: DataFrame) -> DataFrame:
 def price_index(lines: DataFrame) -> DataFrame:
     """How each category's prices drift, apart from any change in what is bought.
 
-    ``monthly_factor`` is Fisher's index over the ``products`` sold in both a month and the one
-    before, weighted by their lines and without jumps as large as a typo. ``price_index`` chains
-    those factors, starting from 100.
+    ``monthly_factor`` is Fisher's index over the ``products`` sold in both a month and the
+    category's previous month with sales, weighted by their lines and without jumps as large as a
+    typo. ``price_index`` chains those factors from 100 in ``base_month``. Where two such months
+    share no product, or lie over ``MAX_LINK_MONTHS`` apart, a new chain with a new base begins.
     """
     in_time = Window.partitionBy(*PRODUCT).orderBy("month")
     earlier = {f"old_{name}": F.lag(name).over(in_time) for name in ("month", "price", "lines")}
     months = _going_prices(lines, month_start("date"), "month").withColumns(earlier)
-    matched = months.where("month = add_months(old_month, 1)")
     price, old_price = F.col("price"), F.col("old_price")
+    alike = (price < old_price * TYPO_FACTOR) & (old_price < price * TYPO_FACTOR)
 
-    def rise(weight: str) -> Column:
-        return ratio(F.sum(price * F.col(weight)), F.sum(old_price * F.col(weight)))
+    def rise(name: str) -> Column:
+        weight = F.when(alike, F.col(name))
+        return ratio(F.sum(price * weight), F.sum(old_price * weight))
 
+    calendar = Window.partitionBy("category").orderBy(F.unix_date("month"))
+    previous = F.max("month").over(calendar.rangeBetween(Window.unboundedPreceding, -1))
     links = (
-        matched.where((price < old_price * TYPO_FACTOR) & (old_price < price * TYPO_FACTOR))
-        .groupBy("category", "month")
+        months.groupBy("category", "month", "old_month")
         .agg(
-            F.count("*").alias("products"),
+            F.count_if(alike).alias("products"),
             F.sqrt(rise("old_lines") * rise("lines")).alias("monthly_factor"),
         )
+        .withColumn("previous", previous)
+        .where("old_month = previous AND products > 0")
+        .where(F.months_between("month", "old_month") <= MAX_LINK_MONTHS)
+    )
+    breaks = ~F.lag("month").over(calendar).eqNullSafe(F.col("old_month"))
+    chain = Window.partitionBy("category", "base").orderBy("month")
+    return (
+        links.withColumn("opening", F.when(breaks, F.col("old_month")))
+        .withColumn("base", F.max("opening").over(calendar))
+        .withColumn("price_index", 100 * F.product("monthly_factor").over(chain))
+        .withColumns({"month": month_text(F.col("month")), "base_month": month_text(F.col("base"))})
+        .drop("old_month", "previous", "opening", "base")
     )
-    chained = F.product("monthly_factor").over(Window.partitionBy("category").orderBy("month"))
-    indexed = links.withColumn("price_index", 100 * chained)
-    return indexed.withColumn("month", month_text(F.col("month")))
 
 
 def offer_weeks(lines: DataFrame, min_percent_off: int = 5) -> DataFrame:

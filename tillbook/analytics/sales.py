@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import ratio, total
+from tillbook.functions.numbers import ratio, total, wide_total
 from tillbook.functions.times import month_start, month_text
 from tillbook.operators.aggregates import (
     collapse_bills,
@@ -71,13 +71,13 @@ def sales_rollup(lines: DataFrame) -> DataFrame:
 def brand_discounts(lines: DataFrame) -> DataFrame:
     """What each brand's sales would have brought at list price, against what was charged."""
     sold = lines.where("saleUnitPrice > 0 AND quantity > 0 AND totalAmount IS NOT NULL")
-    revenue, discount = F.sum("revenue"), F.col("revenue") - F.col("totalAmount")
+    revenue, discount = wide_total(F.col("revenue")), F.col("revenue") - F.col("totalAmount")
     return sold.groupBy(*BRAND).agg(
         F.count("*").alias("lines"),
         revenue.alias("revenue"),
         F.sum("totalAmount").alias("total_sales"),
-        F.sum(discount).alias("discount"),
-        ratio(F.sum(discount), revenue).alias("discount_rate"),
+        wide_total(discount).alias("discount"),
+        ratio(wide_total(discount), revenue).alias("discount_rate"),
         F.count_if(discount >= MIN_DISCOUNT).alias("discounted_lines"),
     )
 

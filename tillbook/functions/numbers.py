@@ -33,6 +33,13 @@ def total(values: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def wide_total(values: Column) -> Column:
+    """Sum products of two numbers exactly into a double, even if no decimal could hold the sum."""
+    wholes, fractions = F.sum(F.floor(values)), F.sum(F.pmod(values, F.lit(1)))
+    exact = wholes.try_cast("decimal(29,0)") + fractions
+    return F.coalesce(exact.cast("double"), wholes.cast("double"))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide as doubles, since decimal division cuts off digits; null for a zero denominator."""
     sides = [F.col(side) if isinstance(side, str) else side for side in (numerator, denominator)]

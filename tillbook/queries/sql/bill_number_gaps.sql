@@ -1,7 +1,7 @@
 WITH numbers AS (
   SELECT regexp_extract(
     upper(regexp_replace(number, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')),
-    '^(\D*)(\d{1,18})$', ['series', 'serial']
+    '(?s)^(.*?)(\d{1,18})$', ['series', 'serial']
   ) AS parts
   FROM pos_lines
 ),

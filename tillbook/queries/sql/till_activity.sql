@@ -3,17 +3,27 @@ WITH days AS (
   SELECT billed_by, local_time::DATE AS day, count(*) AS lines
   FROM typed_lines WHERE billed_by <> '' AND local_time IS NOT NULL GROUP BY ALL
 ),
+habits AS (
+  SELECT billed_by, active.day, median(coalesce(days.lines, 0))::BIGINT AS habit
+  FROM (SELECT billed_by, day, day - 7 * weeks::INT AS then_day FROM days, range(7) back (weeks)) active
+  LEFT JOIN (SELECT billed_by, day AS then_day, lines FROM days) days USING (billed_by, then_day)
+  GROUP BY ALL
+),
 calendar AS (
-  SELECT DISTINCT billed_by, day + 7 * weeks::INT AS sale_date FROM days, range(8) ahead (weeks)
+  SELECT DISTINCT billed_by, unnest(
+    generate_series(day, DATE '2024-12-31', INTERVAL 7 DAY)
+  )::DATE AS sale_date
+  FROM days
 ),
 compared AS (
   SELECT
-    calendar.billed_by, sale_date,
-    max(coalesce(days.lines, 0)) FILTER (weeks = 0) AS lines,
-    (median(coalesce(days.lines, 0)) FILTER (weeks > 0))::BIGINT AS usual_lines
-  FROM (FROM calendar, range(8) back (weeks)) calendar
-  LEFT JOIN days ON days.billed_by = calendar.billed_by AND day = sale_date - 7 * weeks::INT
-  GROUP BY calendar.billed_by, sale_date
+    calendar.billed_by, sale_date, coalesce(days.lines, 0) AS lines,
+    coalesce(habit, 0) AS usual_lines
+  FROM calendar
+  LEFT JOIN days ON days.billed_by = calendar.billed_by AND days.day = sale_date
+  ASOF LEFT JOIN habits
+    ON habits.billed_by = calendar.billed_by AND isodow(habits.day) = isodow(sale_date)
+    AND sale_date > habits.day
 )
 SELECT
   *,
