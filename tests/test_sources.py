@@ -12,11 +12,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PLAIN_LINE, SETTINGS, assert_same_rows, rows, table
+from tests.support import PLAIN_LINE, SETTINGS, assert_same_rows, metered, rows, table
 from tillbook.plans.ingest import ingest_exports
 from tillbook.plans.worksheets import sheet_skus
 from tillbook.queries.ingestion import read_csv_exports
 from tillbook.schema import TEXT_COLUMNS
+from tillbook.session import with_defaults
 from tillbook.sources.exports import read_export_files
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.raw import InputError, read_raw
@@ -49,16 +50,17 @@ def python_exports(files):
 
 
 class TestReadRaw:
-    @pytest.mark.parametrize("line_end", [None, "\n", "\r\n"])
-    def test_cells_survive_character_for_character(self, spark, tmp_path, line_end):
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    @pytest.mark.parametrize("told", [False, True])
+    def test_cells_survive_character_for_character(self, spark, tmp_path, line_end, told):
         rng = random.Random(2)
         records = [[str(number), *awkward_cells(rng, 3)] for number in range(600)]
         for part in range(3):
             content = [[" id", " brand ", "name\t", "Code"], *records[part::3]]
-            text = csv_text(content, lineterminator=line_end or "\n")
+            text = csv_text(content, lineterminator=line_end)
             (tmp_path / f"{part}.csv").write_text(text, encoding="utf-8", newline="")
 
-        loaded = read_raw(spark, str(tmp_path), line_end=line_end)
+        loaded = read_raw(spark, str(tmp_path), line_end=line_end if told else None)
 
         assert loaded.columns == ["id", "brand", "name", "Code"]
         assert_same_rows(rows(loaded), [tuple(cell or None for cell in row) for row in records])
@@ -66,7 +68,18 @@ class TestReadRaw:
     def test_line_ends_may_differ_between_files(self, spark, tmp_path):
         (tmp_path / "a.csv").write_bytes(b'brand,name\na,"x\ny"\n')
         (tmp_path / "b.csv").write_bytes(b'brand,name\r\n"x\r\ny",b\r\n')
-        assert sorted(rows(read_raw(spark, str(tmp_path)))) == [("a", "x\ny"), ("x\ny", "b")]
+        assert sorted(rows(read_raw(spark, str(tmp_path)))) == [("a", "x\ny"), ("x\r\ny", "b")]
+
+    def test_only_files_with_line_breaks_in_cells_are_read_by_one_task(self, spark, tmp_path):
+        plain, broken = [('5" nail', 'a, "b"')] * 2_000, [("c", "d\ne")] * 2_000
+        for name, records in (("a [1] 50%.csv", plain), ("b.csv", broken)):
+            (tmp_path / name).write_text(csv_text([("brand", "name"), *records]), newline="")
+
+        with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+            loaded = rows(read_raw(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+
+        assert_same_rows([row[:2] for row in loaded], plain + broken)
+        assert len({task for brand, _, task in loaded if brand != "c"}) > 4
 
     @pytest.mark.parametrize("content", [None, "", "date,brand\n"])
     def test_a_folder_without_data_rows_is_refused(self, spark, tmp_path, content):
@@ -119,17 +132,15 @@ class TestExports:
             (3, 3, "c,d,e"),
         ]
 
-    @pytest.mark.parametrize("large", [1000, 10**9])
-    def test_long_fields_and_long_files_are_read_whole(self, spark, tmp_path, monkeypatch, large):
-        monkeypatch.setattr("tillbook.sources.exports.LARGE_FILE_BYTES", large)
+    def test_long_fields_and_long_files_are_read_whole_and_once(self, spark, tmp_path):
         long_name = 'x",\n' * 100_000
         records = [["brand", "name"], ["a", long_name], *[["b", "c"]] * 50_000]
         (tmp_path / "till.csv").write_text(csv_text(records), newline="")
 
-        files = read_export_files(spark, str(tmp_path / "till.csv"))
+        files, reads = metered(read_export_files(spark, str(tmp_path / "till.csv")))
         accepted = ingest_exports(files, str(tmp_path / "out"))
 
-        assert accepted.count() == 50_001
+        assert (accepted.count(), reads.value) == (50_001, 1)
         assert rows(accepted.where("brand = 'a'"), "name") == [(long_name,)]
 
 
@@ -229,6 +240,19 @@ class TestKeyedTable:
             assert sorted(rows(keyed.read())) == sorted(expected.items())
             assert sorted(rows(keyed.read(before=version))) == sorted(before.items())
 
+    def test_lookups_and_compaction_leave_other_buckets_alone(self, keyed):
+        keyed.replace(table(keyed.spark, keyed.schema, [(key, 0) for key in range(200)]), 0)
+        files = set(keyed.read().inputFiles())
+        nearby = keyed.read(near=keyed.spark.range(7, 8).toDF("key"))
+        assert (7, 0) in rows(nearby) and len(nearby.inputFiles()) == 1
+
+        for version in (1, 2, 3):
+            self.merge(keyed, version, {7: version})
+
+        compacted = set(keyed.read().inputFiles())
+        assert len(files - compacted) == len(compacted - files) == 1
+        assert dict(rows(keyed.read())) == dict.fromkeys(range(200), 0) | {7: 3}
+
     def test_a_repeated_version_replaces_its_first_attempt(self, keyed):
         for version in range(3):
             self.merge(keyed, version, {version: 1})

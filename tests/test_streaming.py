@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -185,11 +186,38 @@ def test_an_empty_history_gives_an_empty_table(spark, tmp_path, kind):
 
 
 @pytest.mark.parametrize("files", [1, 60])
-def test_a_replay_delivers_every_row_once_in_separate_batches(spark, tmp_path, files):
+def test_a_replay_streams_every_row_once_in_separate_batches(spark, tmp_path, monkeypatch, files):
     history, numbers = str(tmp_path / "sales history"), [f"B{n:03d}" for n in range(120)]
     sheet(spark, [{"number": n} for n in numbers]).repartition(files).write.parquet(history)
     job = BillLevel(spark, str(tmp_path / "job"), SETTINGS)
+    started, start = [], job.start
 
+    def recording(arrivals, **trigger):
+        started.extend(queries := start(arrivals, **trigger))
+        return queries
+
+    monkeypatch.setattr(job, "start", recording)
     assert rows(replay(history, job), "number", "totalAmount") == [(n, 100) for n in numbers]
     assert job.table.next_version() == 3
     assert all(0 < job.table.changes(batch).count() < len(numbers) for batch in range(3))
+    batches = [json.loads(batch.json) for query in started for batch in query.recentProgress]
+    assert sum(batch["numInputRows"] for batch in batches) == len(numbers)
+
+
+def test_a_resumed_replay_keeps_its_deliveries_though_the_table_changed(spark, tmp_path, monkeypatch):
+    history, sales = str(tmp_path / "history"), sheet(spark, [{}] * 30)
+    sales.write.parquet(history)
+    job = HourlySales(spark, str(tmp_path / "job"), SETTINGS)
+    merge_batch = job.merge_batch
+
+    def die_in_the_second(lines, batch_id):
+        merge_batch(lines, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(job, "merge_batch", die_in_the_second)
+        replay(history, job)
+    sales.repartition(30).write.parquet(history, "overwrite")
+
+    assert rows(replay(history, job), "lines") == [(30,)]

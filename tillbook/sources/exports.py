@@ -1,8 +1,8 @@
 """Till exports: CSV files that each have their own header, held one per row as ``content``.
 
 Spark's CSV source applies one layout to all files and cannot say how many fields a record had, so
-the files are cut up with regular expressions. That needs no shuffle, except to share out the
-records of an outsized file.
+the files are cut up with regular expressions. Records are dealt over all tasks before their fields
+are read, so an outsized file holds up nothing.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from tillbook.schema import TEXT_COLUMNS
 from tillbook.session import shuffle_partitions
 from tillbook.sources.layouts import column_positions, header_names, sale_cells
 
-# The records of a larger file are dealt over all tasks before their fields are read.
-LARGE_FILE_BYTES = 1 << 20
-
 # A quote opens a field only at its start; a stray one is an ordinary character. Possessive
 # quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -37,10 +34,8 @@ def parse_exports(files: DataFrame) -> DataFrame:
     A record whose number of ``fields`` differs from its header's ``expected_fields`` cannot be
     trusted. It has its text in ``damaged_record``, which is null for all others.
     """
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
     tasks = shuffle_partitions(files.sparkSession)
-    shared_out = _data_records(files.where(is_large)).repartition(tasks, "file_id", "record_no")
-    records = _data_records(files.where(~is_large)).union(shared_out)
+    records = _data_records(files).repartition(tasks, "file_id", "record_no")
 
     fields = F.size("cells")
     placed = records.withColumn("cells", _fields(F.col("record"))).select(

@@ -1,12 +1,22 @@
-"""Listing paths on whatever file system Spark reads them from."""
+"""Paths on whatever file system Spark reads them from."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Write options that leave a _SUCCESS file, whatever the cluster's defaults.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in matches or [])
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    old, new = map(spark._jvm.org.apache.hadoop.fs.Path, (source, target))
+    if not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"could not move {source} to {target}")

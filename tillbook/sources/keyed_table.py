@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,41 +10,54 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import list_paths
+from tillbook.sources.files import MARK_SUCCESS, list_paths
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+BUCKETS = 32
+
+_SNAPSHOT, _COMPACTED, _CHANGES = "snapshot", "compacted", "changes"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key: a snapshot, and the changes made to it since.
+    """A stored table with one row per key: hashed buckets of rows, and the changes made since.
 
-    Every write goes to a folder of its own, ``snapshot-<version>`` or ``changes-<version>``, and
-    counts once Spark has marked it complete. So a merge costs what its changes cost, a write that
-    dies leaves the table as it was, and repeating a version replaces that version alone.
+    Every write goes to a folder of its own, named for its kind and version, and counts once Spark
+    has marked it complete. So a merge costs what its changes cost, a write that dies leaves the
+    table as it was, and repeating a version replaces that version alone.
 
     Attributes:
         spark: The session.
         path: The table's folder.
         schema: Its columns, as DDL.
         keys: The columns that identify a row. They must not be null.
-        compact_after: How many merges are folded into a new snapshot. Folders older than the last
-            two snapshots are never read again and may be expired.
+        bucket_by: The keys that choose a row's bucket; all of them by default.
+        buckets: The number of buckets. Size it for the data; it must never change for a table.
+        compact_after: How many merges are folded into new copies of the buckets they touched.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
+    buckets: int = BUCKETS
     compact_after: int = 16
 
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a table that was never written."""
-        return max((version for _, version in self._complete_writes()), default=-1) + 1
+        return max((version for version, _ in self._complete_writes()), default=-1) + 1
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given version.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
-        return self._resolve(*self._live_folders(before))
+        Buckets into which no row of ``near`` would fall may be left unread.
+        """
+        stored, merges = self._live_folders(before)
+        if near is None or not stored:
+            rows = self._resolve(stored.values(), merges)
+        else:
+            rows = self._resolve_buckets(near, stored, merges)
+        return rows.where("NOT _deleted").drop("_deleted")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were merged as ``version``."""
@@ -52,62 +65,88 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
-        self._write(rows.selectExpr(*self._typed_columns), _SNAPSHOT, version)
+        typed = rows.selectExpr(*self._typed_columns.values(), "false AS _deleted")
+        self._write_buckets(typed, _SNAPSHOT, version)
 
     def merge(self, changes: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Upsert ``changes``, one row per key. Those that meet ``delete_where`` are deleted."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         marked = changes.withColumn("_deleted", deleted).selectExpr(
-            *self._typed_columns, f"bigint({version}) AS _version", "_deleted"
+            *self._typed_columns.values(), f"bigint({version}) AS _version", "_deleted"
         )
-        self._write(marked, _CHANGES, version)
-        snapshots, merges = self._live_folders(before=version)
+        marked.write.options(**MARK_SUCCESS).parquet(self._folder(_CHANGES, version), "overwrite")
+        stored, merges = self._live_folders(before=version)
         merges.append(self._folder(_CHANGES, version))
         if len(merges) >= self.compact_after:
-            # In sorted files, a filter on the first key skips most of the rows unread.
-            self.replace(self._resolve(snapshots, merges).sortWithinPartitions(*self.keys), version)
+            # Deletions are written along, so that a bucket they empty still gets a new copy.
+            touched = self._resolve_buckets(self._scan(merges, self.schema), stored, merges)
+            self._write_buckets(touched, _COMPACTED, version)
 
     @cached_property
-    def _typed_columns(self) -> list[str]:
-        return [
-            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
+    def _typed_columns(self) -> dict[str, str]:
+        return {
+            field.name: f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in StructType.fromDDL(self.schema)
-        ]
-
-    def _resolve(self, snapshots: Sequence[str], merges: Sequence[str]) -> DataFrame:
-        """The latest change of each key, and the snapshot's rows for all other keys."""
+        }
+
+    @property
+    def _bucket(self) -> Column:
+        keys = [F.expr(self._typed_columns[key]) for key in self.bucket_by or self.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
+
+    def _resolve_buckets(
+        self, rows: DataFrame, stored: dict[int, str], merges: Sequence[str]
+    ) -> DataFrame:
+        wanted = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        folders = [stored[bucket] for bucket in wanted if bucket in stored]
+        return self._resolve(folders, merges).where(self._bucket.isin(wanted))
+
+    def _resolve(self, buckets: Collection[str], merges: Sequence[str]) -> DataFrame:
+        """The latest change of each key, and the buckets' rows for all other keys."""
+        settled = self._scan(buckets, f"{self.schema}, _deleted boolean").where("NOT _deleted")
         if not merges:
-            return self._scan(snapshots, self.schema)
+            return settled
         changes = self._scan(merges, f"{self.schema}, _version long, _deleted boolean")
         latest = changes
         if len(merges) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        upserts = latest.where("NOT _deleted").drop("_age", "_version", "_deleted")
-        if not snapshots:
-            return upserts
-        untouched = self._scan(snapshots, self.schema).join(changes, list(self.keys), "left_anti")
-        return upserts.unionByName(untouched)
+        latest = latest.drop("_age", "_version")
+        if not buckets:
+            return latest
+        return latest.unionByName(settled.join(changes, list(self.keys), "left_anti"))
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version}"
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(kind, version))
+    def _write_buckets(self, rows: DataFrame, kind: str, version: int) -> None:
+        dealt = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *self.keys).write.options(**MARK_SUCCESS)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(kind, version), "overwrite", partitionBy="bucket")
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+    def _scan(self, folders: Collection[str], schema: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*folders)
         return rows if folders else rows.limit(0)
 
-    def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the merges after it."""
-        writes = [write for write in self._complete_writes() if before is None or write[1] < before]
-        start = max((version for kind, version in writes if kind == _SNAPSHOT), default=-1)
-        merges = [self._folder(kind, version) for kind, version in writes if version > start]
-        return [self._folder(_SNAPSHOT, start)] if start >= 0 else [], merges
-
-    def _complete_writes(self) -> list[tuple[str, int]]:
-        markers = list_paths(self.spark, f"{self.path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS")
+    def _live_folders(self, before: int | None) -> tuple[dict[int, str], list[str]]:
+        """The latest copy of each bucket, and the merges that no copy holds yet."""
+        stored, merges, compacted = {}, [], False
+        for version, kind in sorted(self._complete_writes(), reverse=True):
+            if before is not None and version >= before:
+                continue
+            if kind != _CHANGES:
+                compacted = True
+                for folder in list_paths(self.spark, f"{self._folder(kind, version)}/bucket=*"):
+                    stored.setdefault(int(folder.rpartition("=")[2]), folder)
+            elif not compacted:
+                merges.append(self._folder(kind, version))
+            if kind == _SNAPSHOT or len(stored) == self.buckets:
+                break
+        return stored, merges
+
+    def _complete_writes(self) -> list[tuple[int, str]]:
+        kinds = f"{{{_SNAPSHOT},{_COMPACTED},{_CHANGES}}}"
+        markers = list_paths(self.spark, f"{self.path}/{kinds}-*/_SUCCESS")
         names = [marker.split("/")[-2].split("-") for marker in markers]
-        return [(kind, int(version)) for kind, version in names]
+        return [(int(version), kind) for kind, version in names]

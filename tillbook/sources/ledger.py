@@ -9,7 +9,7 @@ from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.edits import is_delete, newer_edits, unknown_edits, winning_edits
 from tillbook.schema import NUMBER_COLUMNS, PRODUCT
 from tillbook.settings import Settings
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import BUCKETS, KeyedTable
 from tillbook.sources.tables import TABLE_SCHEMAS
 
 
@@ -19,16 +19,18 @@ class EditLedger:
     Deletions stay in the ledger, so that an older edit that arrives late cannot revive a row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         schema = TABLE_SCHEMAS["line_edits"]
-        self.standing = KeyedTable(spark, f"{folder}/standing_edits", schema, ["row_id"])
+        self.standing = KeyedTable(
+            spark, f"{folder}/standing_edits", schema, ["row_id"], buckets=buckets
+        )
         self.quarantine = KeyedTable(spark, f"{folder}/unknown_edits", schema, ["edit_id"])
 
     def record(self, edits: DataFrame, version: int) -> None:
         """Store a delivery as ``version``. Only edits that beat the standing one take effect."""
         self.quarantine.merge(unknown_edits(edits).distinct(), version)
-        effective = newer_edits(winning_edits(edits), self.standing.read(before=version))
-        self.standing.merge(effective, version)
+        standing = self.standing.read(before=version, near=edits)
+        self.standing.merge(newer_edits(winning_edits(edits), standing), version)
 
     def postings(self, version: int, loaded: DataFrame, settings: Settings) -> DataFrame:
         """What a recorded delivery does to any sum over the clean lines.
@@ -43,7 +45,8 @@ class EditLedger:
             that it replaces or deletes, with ``lines`` -1 and its quantity and amount negated.
         """
         effective = self.standing.changes(version)
-        overruled = self.standing.read(before=version).join(effective, "row_id", "left_semi")
+        standing = self.standing.read(before=version, near=effective)
+        overruled = standing.join(effective, "row_id", "left_semi")
         first_edited = effective.join(overruled, "row_id", "left_anti")
         replaced = _signed(loaded.join(first_edited, "row_id", "left_semi"), -1)
         written = _signed(effective, 1).unionByName(_signed(overruled, -1)).where(~is_delete())

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A line that is a whole record: every quote that opens a cell is closed, and no cell holds a CR.
+_CELL = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+_WHOLE_RECORD = rf"\A\uFEFF?+{_CELL}(?:,{_CELL})*+\r?\z"
+
 
 class InputError(ValueError):
     """The sales sheet cannot be used."""
@@ -34,7 +42,7 @@ def read_raw(
     spark: SparkSession,
     path: str,
     file_format: str = "csv",
-    multiline: bool = True,
+    multiline: bool | None = None,
     line_end: str | None = None,
     types: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -47,10 +55,9 @@ def read_raw(
         spark: The session.
         path: A file or a folder of files.
         file_format: A Spark data source name.
-        multiline: Whether CSV cells may hold line breaks. Turn it off where they cannot, so that
-            Spark can split large files between tasks.
-        line_end: What ends a CSV record. By default it is detected per file, and a line break of
-            that kind inside a cell is read as a line feed.
+        multiline: Whether CSV cells hold line breaks, which keeps a file from being split between
+            tasks. By default a parallel pass finds that out for each file. False saves the pass.
+        line_end: What ends a CSV record; by default what ends each file's header.
         types: Types for columns beyond the sale columns, such as ``{"row_id": "long"}``.
 
     Raises:
@@ -71,13 +78,41 @@ def read_raw(
     return _sale_cells_as_text(trim_headers(sheet)).withColumns(typed)
 
 
-def _read_csv(spark: SparkSession, path: str, multiline: bool, line_end: str | None) -> DataFrame:
-    options = {**CSV_DIALECT, "multiLine": multiline, "enforceSchema": False}
-    if line_end:
-        options["lineSep"] = line_end
-    header = spark.read.options(**options).csv(path).columns
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**options).schema(schema).csv(path)
+def _read_csv(
+    spark: SparkSession, path: str, multiline: bool | None, line_end: str | None
+) -> DataFrame:
+    layouts = _csv_layouts(spark, path) if multiline is not False else {}
+    schema, parts = None, []
+    for found_end, files in (layouts or {None: [path]}).items():
+        whole_files = bool(multiline or found_end)
+        reader = spark.read.options(**CSV_DIALECT, multiLine=whole_files, enforceSchema=False)
+        # Left to detect the line end itself, Spark would also rewrite it inside cells.
+        if line_end or found_end:
+            reader = reader.option("lineSep", line_end or found_end)
+        if schema is None:
+            names = reader.csv(files[0]).columns
+            schema = StructType([StructField(name, StringType()) for name in names])
+        parts.append(reader.schema(schema).csv(files if len(layouts) > 1 else path))
+    return reduce(DataFrame.union, parts)
+
+
+def _csv_layouts(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
+    """The files with line breaks in cells by their line end, and all other files under None."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        "_metadata.file_path",
+        F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+    )
+    header_cr = F.min_by(F.instr("value", "\r"), "place")
+    header_length = F.min_by(F.length("value"), "place")
+    line_end = F.when(header_cr == 0, "\n").when(header_cr == header_length, "\r\n").otherwise("\r")
+    has_breaks = F.bool_or(~F.col("value").rlike(_WHOLE_RECORD))
+
+    # Spark holds the list of the files anyway, to plan the scan.
+    layouts = defaultdict(list)
+    for uri, end in sorted(lines.groupBy("file_path").agg(F.when(has_breaks, line_end)).collect()):
+        layouts[end].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
+    return layouts
 
 
 def _sale_cells_as_text(sheet: DataFrame) -> DataFrame:

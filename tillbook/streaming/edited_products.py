@@ -14,7 +14,6 @@ from tillbook.operators.edits import net_postings
 from tillbook.schema import NUMBER, NUMBER_COLUMNS, PRODUCT, TOTAL
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.ledger import EditLedger
-from tillbook.sources.sinks import read_report, write_report
 from tillbook.streaming.live_table import LiveTable
 from tillbook.workspace import cached
 
@@ -35,7 +34,13 @@ class EditedProductTotals(LiveTable):
 
     @cached_property
     def ledger(self) -> EditLedger:
-        return EditLedger(self.spark, self.folder)
+        return EditLedger(self.spark, self.folder, self.buckets)
+
+    @cached_property
+    def loaded_lines(self) -> KeyedTable:
+        numbers = ", ".join(f"{name} {NUMBER}" for name in NUMBER_COLUMNS)
+        schema = f"row_id long, {_PRODUCT_SCHEMA}, {numbers}"
+        return self.keyed_table("loaded_lines", schema, ["row_id"])
 
     @cached_property
     def price_totals(self) -> KeyedTable:
@@ -43,7 +48,7 @@ class EditedProductTotals(LiveTable):
             {_PRODUCT_SCHEMA}, saleUnitPrice {NUMBER},
             lines long, totalAmount {TOTAL}, quantity {TOTAL}
         """
-        return self.keyed_table("price_totals", schema, _PRICED_PRODUCT)
+        return self.keyed_table("price_totals", schema, _PRICED_PRODUCT, PRODUCT)
 
     @cached_property
     def report(self) -> KeyedTable:
@@ -54,9 +59,8 @@ class EditedProductTotals(LiveTable):
         """Store the report over the sheet before any edit. Once stored, this does nothing."""
         if self.report.next_version() > 0:
             return
-        lines = clean_lines(sheet, self.settings).select("row_id", *PRODUCT, *NUMBER_COLUMNS)
-        write_report(lines, self.folder, "loaded_lines")
-        opening = self._loaded_lines().withColumn("lines", F.lit(1))
+        self.loaded_lines.replace(clean_lines(sheet, self.settings), 0)
+        opening = self.loaded_lines.read().withColumn("lines", F.lit(1))
         self.price_totals.replace(net_postings(opening, _PRICED_PRODUCT), 0)
         self.report.replace(self._envelopes(self.price_totals.read()), 0)
 
@@ -66,10 +70,12 @@ class EditedProductTotals(LiveTable):
     def merge_batch(self, edits: DataFrame, batch_id: int) -> None:
         """Post the edits to the totals, then restate the products whose totals moved."""
         version = batch_id + 1
-        self.ledger.record(edits, version)
-        postings = self.ledger.postings(version, self._loaded_lines(), self.settings)
+        with cached(edits):
+            self.ledger.record(edits, version)
+        loaded = self.loaded_lines.read(near=self.ledger.standing.changes(version))
+        postings = self.ledger.postings(version, loaded, self.settings)
         with cached(net_postings(postings, _PRICED_PRODUCT)) as shifts:
-            stored = self.price_totals.read(before=version)
+            stored = self.price_totals.read(before=version, near=shifts)
             before = stored.join(shifts, list(PRODUCT), "left_semi")
             after = net_postings(before.unionByName(shifts), _PRICED_PRODUCT)
             self.price_totals.merge(after, version, delete_where=F.col("lines") == 0)
@@ -80,11 +86,6 @@ class EditedProductTotals(LiveTable):
     def read(self) -> DataFrame:
         return self.report.read()
 
-    def _loaded_lines(self) -> DataFrame:
-        numbers = ", ".join(f"{name} {NUMBER}" for name in NUMBER_COLUMNS)
-        schema = f"row_id long, {_PRODUCT_SCHEMA}, {numbers}"
-        return read_report(self.spark, self.folder, "loaded_lines", schema=schema)
-
     def _envelopes(self, prices: DataFrame) -> DataFrame:
         """The products' report rows. One that has no lines left has no ``price_range``."""
         in_use = F.when(F.col("lines") > 0, F.col("saleUnitPrice"))

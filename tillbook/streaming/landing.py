@@ -2,45 +2,65 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.text import fingerprint
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import blank_to_null
-from tillbook.schema import NUMBER_COLUMNS, PRODUCT, TEXT_COLUMNS
+from tillbook.schema import NUMBER_COLUMNS, PRODUCT, TEXT_COLUMNS, TEXT_SCHEMA
+from tillbook.sources.files import list_paths
+from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.tables import TABLE_SCHEMAS, literal_table
 from tillbook.streaming.live_table import LiveTable
-
-# At most this many copies of a line meet in one task.
-_SALTS = 1024
+from tillbook.workspace import cached
 
 
 class CleanSales(LiveTable):
     """The fact table. It has no ``sku``, whose source can only be chosen for a whole sheet."""
 
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/clean_sales"
+
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        derived = ("revenue", "price_range", "day_night")
-        lines = clean_lines(arrivals, self.settings)
-        facts = lines.select("row_id", "date", "number", *PRODUCT, *NUMBER_COLUMNS, *derived)
-        return {"clean_sales": self.append_to(facts, "clean_sales")}
+        writer = self._facts(arrivals).writeStream.format("parquet").option("path", self.path)
+        return {"clean_sales": writer}
 
     def read(self) -> DataFrame:
-        return self.appended("clean_sales")
+        if list_paths(self.spark, f"{self.path}/_spark_metadata/*"):
+            return self.spark.read.parquet(self.path)
+        return self._facts(literal_table(self.spark, [], TABLE_SCHEMAS[self.source]))
+
+    def _facts(self, raw: DataFrame) -> DataFrame:
+        derived = ("revenue", "price_range", "day_night")
+        lines = clean_lines(raw, self.settings)
+        return lines.select("row_id", "date", "number", *PRODUCT, *NUMBER_COLUMNS, *derived)
 
 
 class DistinctLines(LiveTable):
-    """Raw lines, each stored once however often and however much later it is sent again."""
+    """Raw lines, each stored once however often and however much later it is sent again.
+
+    The stored table is the only record of what has been seen. Copies within a batch are thinned
+    out before they are shuffled, so a flood of one line does no harm.
+    """
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        schema = f"content binary, row_id long, {TEXT_SCHEMA}"
+        return self.keyed_table("distinct_lines", schema, ["content"])
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        marks = {
-            "content": fingerprint(*TEXT_COLUMNS),
-            "salt": F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)),
-        }
-        lines = blank_to_null(arrivals.select("row_id", *TEXT_COLUMNS)).withColumns(marks)
-        # A stream drops nothing before its shuffle, so a flood of copies is thinned out first.
-        first_seen = lines.dropDuplicates(["content", "salt"]).dropDuplicates(["content"])
-        return {"distinct_lines": self.append_to(first_seen.drop(*marks), "distinct_lines")}
+        lines = blank_to_null(arrivals.select("row_id", *TEXT_COLUMNS))
+        marked = lines.withColumn("content", fingerprint(*TEXT_COLUMNS))
+        return {"distinct_lines": marked.writeStream.foreachBatch(self.merge_batch)}
+
+    def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
+        with cached(lines.dropDuplicates(["content"])) as distinct:
+            seen = self.table.read(before=batch_id, near=distinct)
+            self.table.merge(distinct.join(seen, "content", "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.appended("distinct_lines")
+        return self.table.read().drop("content")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.session import with_defaults
 from tillbook.settings import Settings
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import BUCKETS, KeyedTable
 from tillbook.sources.tables import TABLE_SCHEMAS
 
 # State never expires, so it belongs on disk rather than on the heap. A session that has made its
@@ -28,28 +28,34 @@ _ANY_AGE = "36500d"
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, max_files: int | None = None, files: str = "*"
+    spark: SparkSession, inbox: str, table: str, max_files: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear in ``inbox``, with the declared schema of ``table``.
 
-    A batch takes at most ``max_files``, and only those whose name matches the pattern ``files``.
+    A batch takes at most ``max_files``.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(inbox, pathGlobFilter=files, recursiveFileLookup=True)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 class LiveTable(ABC):
-    """A table under ``folder`` that follows a stream. Started again, it resumes where it was."""
+    """A table under ``folder`` that follows a stream. Started again, it resumes where it was.
+
+    Its stored rows are hashed into ``buckets``, whose number must stay the same across restarts.
+    """
 
     source = "pos_lines"
     id_column = "row_id"
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: Settings, buckets: int = BUCKETS
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.settings = settings
+        self.buckets = buckets
 
     @abstractmethod
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -79,14 +85,9 @@ class LiveTable(ABC):
             for query in queries:
                 query.stop()
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """A table of this job whose rows are upserted and deleted by key."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
-
-    def append_to(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """Append a stream to a Parquet table, each row exactly once."""
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-
-    def appended(self, name: str) -> DataFrame:
-        """The committed rows of a table that ``append_to`` writes."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, schema, keys, bucket_by, self.buckets)

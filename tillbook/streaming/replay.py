@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.files import MARK_SUCCESS, list_paths, move
+from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.streaming.live_table import LiveTable, read_arrivals
 
-# With this many files for each delivery, dealing out whole files is even enough.
-MIN_FILES_PER_DELIVERY = 8
-
-# A pattern that no file name matches, since every name has at least one character.
-_NO_FILES = ""
-
 
 def replay(path: str, job: LiveTable, deliveries: int = 3) -> DataFrame:
     """Stream the whole Parquet table at ``path`` to the job in parts, and return the job's table.
 
-    Nothing is copied. Each delivery is a stream over the table's own files that stays closed until
-    its turn. The job is stopped after each one and resumed from its checkpoint for the next.
+    The table is read once, and its rows are dealt by id into deliveries in the job's folder. These
+    enter the job's inbox one by one, and the job is stopped and resumed in between. A replay that
+    is started again goes on with the same deliveries, whatever has happened to the table since.
     """
-    delivery = F.pmod(F.xxhash64(_dealt_by(path, job, deliveries)), F.lit(deliveries))
-
-    def part(number: int, files: str) -> DataFrame:
-        return read_arrivals(job.spark, path, job.source, files=files).where(delivery == number)
-
-    for turn in range(deliveries):
-        parts = [part(number, "*" if number <= turn else _NO_FILES) for number in range(deliveries)]
-        job.catch_up(reduce(DataFrame.union, parts))
+    spark, dealt = job.spark, f"{job.folder}/deliveries"
+    if not list_paths(spark, f"{dealt}/_SUCCESS"):
+        rows = spark.read.schema(TABLE_SCHEMAS[job.source]).parquet(path, recursiveFileLookup=True)
+        rows = rows.withColumn("waiting", F.pmod(F.xxhash64(job.id_column), F.lit(deliveries)))
+        rows.write.options(**MARK_SUCCESS).parquet(dealt, "overwrite", partitionBy="waiting")
+
+    def catch_up() -> None:
+        job.catch_up(read_arrivals(spark, f"{dealt}/arrived-*", job.source))
+
+    waiting = list_paths(spark, f"{dealt}/waiting=*")
+    for folder in waiting:
+        move(spark, folder, f"{dealt}/arrived-{folder.rpartition('=')[2]}")
+        catch_up()
+    if not waiting:
+        catch_up()
     return job.read()
-
-
-def _dealt_by(path: str, job: LiveTable, deliveries: int) -> Column:
-    """Whole files if there are enough, so that each is read once; otherwise the rows' ids."""
-    enough = MIN_FILES_PER_DELIVERY * deliveries
-    listing = job.spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
-    return F.col("_metadata.file_path" if len(listing.take(enough)) == enough else job.id_column)

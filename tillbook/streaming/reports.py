@@ -1,8 +1,7 @@
 """Reports that follow new sales.
 
-Spark's streaming aggregation holds the running totals and hands over the groups that a batch has
-changed. Those are merged into the stored table under the batch's number, so a batch that is
-repeated after a failure overwrites its own first attempt.
+The groups that a batch changes are merged into the stored table under the batch's number, so a
+batch that is repeated after a failure overwrites its own first attempt.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillbook.functions.numbers import total
 from tillbook.functions.times import hour_start, wall_time
@@ -23,7 +23,7 @@ from tillbook.operators.ranking import attach_top_band
 from tillbook.reports.bills import bill_level, with_time_segment
 from tillbook.reports.consumers import focus_customers, leader_boards, ranking_entries
 from tillbook.reports.price_bands import present_bands
-from tillbook.schema import BRAND, CUSTOMER, TOTAL
+from tillbook.schema import BRAND, CUSTOMER, NUMBER, TOTAL
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.streaming.live_table import LiveTable
 from tillbook.workspace import cached
@@ -42,7 +42,7 @@ class BrandDayNight(LiveTable):
             units_sold_day {TOTAL}, units_sold_night {TOTAL},
             total_sales_combined {TOTAL}, top_price_range long
         """
-        return self.keyed_table("brand_day_night", schema, [*BRAND, "price_range"])
+        return self.keyed_table("brand_day_night", schema, [*BRAND, "price_range"], BRAND)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         totals = pivot_dayparts(clean_lines(arrivals, self.settings), self.table.keys)
@@ -51,7 +51,7 @@ class BrandDayNight(LiveTable):
     def merge_batch(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             siblings = (
-                self.table.read(before=batch_id)
+                self.table.read(before=batch_id, near=changed)
                 .join(changed, list(BRAND), "left_semi")
                 .join(changed, list(self.table.keys), "left_anti")
             )
@@ -137,27 +137,43 @@ class HourlySales(LiveTable):
             hour_start timestamp_ntz, category string,
             lines long, total_sales {TOTAL}, units_sold {TOTAL}, late_lines long
         """
-        return self.keyed_table("hourly_sales", schema, ["hour_start", "category"])
+        return self.keyed_table("hourly_sales", schema, ["hour_start", "category"], ["hour_start"])
+
+    @cached_property
+    def late(self) -> KeyedTable:
+        schema = f"""
+            row_id long, sold_at timestamp, loaded_at timestamp, number string,
+            category string, brand string, name string, quantity {NUMBER}, totalAmount {NUMBER}
+        """
+        return self.keyed_table("late_lines", schema, ["row_id"])
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        lines = lines_with_instant(arrivals, self.settings)
+        kept = lines.select(*StructType.fromDDL(self.late.schema).names)
+        return {"hours": kept.writeStream.foreachBatch(self.merge_batch)}
+
+    def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Set the late lines aside, and add the batch's sums to the hours that it touches."""
         delay = F.unix_micros("loaded_at") - F.unix_micros("sold_at")
         late = (delay > LATE_AFTER // timedelta(microseconds=1)).eqNullSafe(True)
-        lines = lines_with_instant(arrivals, self.settings)
-        hour = hour_start(wall_time("sold_at", self.settings.time_zone))
-        hours = lines.groupBy(hour.alias("hour_start"), "category").agg(
-            F.count_if(~late).alias("lines"),
-            total("totalAmount", ~late).alias("total_sales"),
-            total("quantity", ~late).alias("units_sold"),
-            F.count_if(late).alias("late_lines"),
-        )
-        return {
-            "hours": hours.writeStream.outputMode("update").foreachBatch(self.table.merge),
-            "late_lines": self.append_to(lines.where(late), "late_lines"),
+        measures = {
+            "lines": F.count_if(~late),
+            "total_sales": total("totalAmount", ~late),
+            "units_sold": total("quantity", ~late),
+            "late_lines": F.count_if(late),
         }
+        hour = hour_start(wall_time("sold_at", self.settings.time_zone)).alias("hour_start")
+        keys = list(self.table.keys)
+        with cached(lines):
+            self.late.merge(lines.where(late), batch_id)
+            added = lines.groupBy(hour, "category").agg(*measures.values()).toDF(*keys, *measures)
+            stored = self.table.read(before=batch_id, near=added).join(added, keys, "left_semi")
+            sums = [F.sum(name).alias(name) for name in measures]
+            self.table.merge(stored.unionByName(added).groupBy(keys).agg(*sums), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def late_lines(self) -> DataFrame:
         """The clean lines that the hourly totals leave out."""
-        return self.appended("late_lines")
+        return self.late.read()

@@ -14,6 +14,7 @@ from tillbook.operators.filters import dated, known_customers
 from tillbook.operators.sessions import number_sessions, slot_spans
 from tillbook.schema import CUSTOMER, TOTAL
 from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.tables import literal_table
 from tillbook.streaming.live_table import LiveTable
 from tillbook.workspace import cached
 
@@ -37,7 +38,8 @@ class CustomerVisits(LiveTable):
             filed_day int, {CUSTOMER} string, first_time timestamp_ntz, last_time timestamp_ntz,
             lines long, total_sales {TOTAL}
         """
-        return self.keyed_table("customer_visits", schema, ["filed_day", CUSTOMER, "first_time"])
+        keys = ["filed_day", CUSTOMER, "first_time"]
+        return self.keyed_table("customer_visits", schema, keys, ["filed_day"])
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         lines = known_customers(dated(clean_lines(arrivals, self.settings)))
@@ -47,8 +49,10 @@ class CustomerVisits(LiveTable):
     def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Upsert the visits that the lines start or extend, and delete those that they absorb."""
         with cached(slot_spans(lines, [CUSTOMER], VISIT_GAP)) as arrived:
-            nearby = F.col("filed_day").isin(_OVERNIGHT, *_days_in_reach(arrived))
-            stored = self.table.read(before=batch_id).where(nearby)
+            days = [_OVERNIGHT, *_days_in_reach(arrived)]
+            nearby = literal_table(self.spark, [{"filed_day": n} for n in days], "filed_day int")
+            stored = self.table.read(before=batch_id, near=nearby)
+            stored = stored.where(F.col("filed_day").isin(days))
             changes = _visit_changes(stored.join(arrived, CUSTOMER, "left_semi"), arrived)
             self.table.merge(changes, batch_id, delete_where=~F.col("is_upsert"))
 
