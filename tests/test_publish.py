@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.edge_sheet import EDGE_CSV, EDGE_REPORTS, edge_sheet
-from tests.support import PLAIN_LINE, SETTINGS, edit, edits, rows, sheet, table
+from tests.support import PLAIN_LINE, SETTINGS, edit, edits, metered, rows, sheet, table
 from tillbook import Settings, cli
 from tillbook.operators.cleaning import clean_lines
 from tillbook.plans import bulk, drills
-from tillbook.plans.publish import publish_reports
+from tillbook.plans.publish import IncompleteRunError, publish_reports
 from tillbook.reports.price_bands import beauty_price_bands, category_price_range
 from tillbook.sources.raw import InputError
+from tillbook.sources.sinks import write_report
 from tillbook.sources.tables import TABLE_SCHEMAS
 
 RUN_AT = "2024-03-04 00:30:00"
@@ -82,7 +83,7 @@ def test_empty_lists_are_published_when_the_other_focus_category_sells(spark, tm
     "spoil, message",
     [
         (lambda raw: raw.limit(0), "no data rows"),
-        (lambda raw: raw.drop("saleUnitPrice"), "saleUnitPrice"),
+        (lambda raw: raw.drop("saleUnitPrice"), "saleUnitPrice; it has: .*billed_by"),
         (lambda raw: raw.where("billed_by <> 'till-1'"), "survives cleaning"),
     ],
 )
@@ -92,6 +93,38 @@ def test_unusable_input_fails_before_anything_is_written(spark, tmp_path, spoil,
     assert not list(tmp_path.iterdir())
 
 
+def test_one_pass_over_the_sheet_also_accounts_for_its_rows(spark, tmp_path, caplog):
+    dropped = [{"billed_by": "till-2"}, {"brand": ""}, {"saleUnitPrice": "?"}, {"category": "tyres"}]
+    raw, reads = metered(sheet(spark, [{}, {"date": "14/05/2024 10:00"}, {"date": ""}, *dropped]))
+    publish_reports(raw, str(tmp_path), SETTINGS)
+
+    assert stored(tmp_path, "SheetLog") == [("sales", raw.columns, [], 7, 6, 4, 3, 2, 1)]
+    assert "2 of 3 clean lines have no time" in caplog.text
+    assert reads.value < 2 * 7
+
+
+def test_a_refusal_can_be_logged(spark, tmp_path):
+    raw = table(spark, "` name ` string, Brand string", [("a", "b")] * 2)
+    with pytest.raises(InputError):
+        publish_reports(raw, str(tmp_path), SETTINGS, log_refusal=True)
+    lacking = ["date", "billed_by", "brand", "category", "saleUnitPrice"]
+    assert stored(tmp_path, "SheetLog") == [("sales", ["name", "Brand"], lacking, 2, *[None] * 5)]
+
+
+def test_a_report_whose_tasks_die_leaves_the_earlier_table(spark, tmp_path):
+    name = "Brand_PriceRange"
+    write_report(spark.range(3), str(tmp_path), name)
+
+    def die_in_tasks(report, root, tab):
+        doomed = report.where("boolean(raise_error('lost'))") if tab == name else report
+        return write_report(doomed, root, tab)
+
+    with pytest.raises(IncompleteRunError, match=name):
+        publish_reports(sheet(spark, [{}]), str(tmp_path), SETTINGS, write=die_in_tasks)
+    assert stored(tmp_path, name) == [(0,), (1,), (2,)]
+    assert name not in listed(tmp_path)
+
+
 def test_shared_summary_serves_band_widths_that_do_not_nest(spark, tmp_path):
     settings = Settings("till-1", band_width=30, focus_band_width=45, top_customers=2)
     raw = sheet(spark, [{"saleUnitPrice": str(price / 2)} for price in range(-4, 400, 7)])

@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.edits import overlay_edits, winning_edits
 from tillbook.plans import ingest
-from tillbook.plans.bulk import IncompleteRunError
 from tillbook.plans.chain import publish_chain
-from tillbook.plans.publish import FAILED, publish_reports
+from tillbook.plans.publish import IncompleteRunError, publish_reports
 from tillbook.plans.worksheets import publish_worksheets
 from tillbook.queries.index import all_queries
 from tillbook.session import get_session
 from tillbook.settings import Settings
 from tillbook.sources.exports import read_export_files
+from tillbook.sources.keyed_table import BUCKETS
 from tillbook.sources.raw import InputError, read_raw
 from tillbook.sources.sinks import write_report
 from tillbook.sources.tables import TABLE_SCHEMAS
@@ -73,11 +73,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return UNUSABLE_INPUT
 
 
-def _publish(arguments: argparse.Namespace) -> int:
+def _publish(arguments: argparse.Namespace) -> None:
     settings, raw = _settings(arguments), _sales_sheet(arguments)
     write = partial(write_report, file_format=arguments.output_format)
-    outcomes = publish_reports(raw, arguments.output, settings, arguments.run_at, write)
-    return SOME_REPORT_FAILED if any(outcome.status == FAILED for outcome in outcomes) else 0
+    publish_reports(raw, arguments.output, settings, arguments.run_at, write, arguments.input)
 
 
 def _publish_chain(arguments: argparse.Namespace) -> None:
@@ -100,7 +99,8 @@ def _ingest_exports(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     spark = get_session()
-    job = LIVE_TABLES[arguments.table](spark, arguments.output, _settings(arguments))
+    kind = LIVE_TABLES[arguments.table]
+    job = kind(spark, arguments.output, _settings(arguments), arguments.buckets)
     if isinstance(job, EditedProductTotals):
         if not arguments.sheet:
             raise InputError("edited-products needs --sheet, the sheet that the edits apply to")
@@ -169,8 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     sheet.add_argument(
         "--multiline",
         action=argparse.BooleanOptionalAction,
-        default=True,
-        help="whether CSV cells may hold line breaks; without them large files can be split",
+        help="whether CSV cells hold line breaks; by default an extra pass finds out for each file",
     )
     sheet.add_argument("--edits", help="Parquet table of later edits to apply to the sheet first")
 
@@ -219,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     ending.add_argument("--export", help="after catching up, store a plain copy in this folder")
     stream.add_argument("--max-files", type=int, help="most files in one batch")
+    stream.add_argument("--buckets", type=int, default=BUCKETS, help="never change it for a table")
     stream.add_argument("--sheet", help="for edited-products: the sheet before any edit")
     stream.set_defaults(run=_stream)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,15 @@ from tillbook.functions.numbers import parse_number
 from tillbook.functions.text import blank_as_null
 from tillbook.functions.times import parse_instant
 from tillbook.operators import columns, filters
+from tillbook.schema import ESSENTIAL_COLUMNS, TEXT_COLUMNS
 from tillbook.settings import Settings
 
 OTHER_CASHIER = "other_cashier"
 UNLISTED_CATEGORY = "unlisted_category"
+INCOMPLETE = "incomplete"
+
+# What can become of a row that cleaning keeps.
+TIMED, NO_DATE, UNREADABLE_DATE = CLEAN_FATES = ("timed", "no_date", "unreadable_date")
 
 
 def clean_lines(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -27,13 +33,43 @@ def clean_lines(raw: DataFrame, settings: Settings) -> DataFrame:
     return (
         raw.transform(columns.trim_headers)
         .transform(filters.filter_cashier, settings.cashier)
-        .transform(columns.blank_to_null)
-        .transform(columns.classify_category, "category", settings.category_rules)
-        .transform(columns.coerce_numeric, ["saleUnitPrice"])
-        .transform(columns.evaluate_once, "category", "saleUnitPrice")
+        .transform(_read_essentials, settings)
         .transform(filters.drop_incomplete)
         .transform(filters.keep_values, "category", settings.categories)
-        .transform(columns.coerce_numeric, ["quantity", "totalAmount"])
+        .transform(read_details, settings)
+    )
+
+
+def lines_with_fate(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Like ``clean_lines``, but every row stays, with its ``fate``, so one pass can count them all.
+
+    The fate of a clean line is one of ``CLEAN_FATES``. Any other row names the filter that drops
+    it, and its cells are null. ``raw`` must have all sale columns.
+    """
+    incomplete = reduce(or_, map(F.isnull, ESSENTIAL_COLUMNS))
+    dropped_by = (
+        F.when(~_is_reported_cashier(settings), OTHER_CASHIER)
+        .when(incomplete, INCOMPLETE)
+        .when(~F.col("category").isin(*settings.categories), UNLISTED_CATEGORY)
+    )
+    cells = {name: F.when(F.isnull("fate"), F.col(name)) for name in TEXT_COLUMNS}
+    timing = F.when(F.isnotnull("date"), TIMED).when(F.col("_typed"), UNREADABLE_DATE)
+    return (
+        raw.transform(columns.trim_headers)
+        .withColumn("category", F.when(_is_reported_cashier(settings), F.col("category")))
+        .transform(_read_essentials, settings)
+        .withColumns({"fate": dropped_by, "_typed": F.isnotnull("date")})
+        .withColumns(cells)
+        .transform(read_details, settings)
+        .withColumn("fate", F.coalesce("fate", timing, F.lit(NO_DATE)))
+        .drop("_typed")
+    )
+
+
+def read_details(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Read the quantity, amount and time of lines with a typed price, and derive the rest."""
+    return (
+        lines.transform(columns.coerce_numeric, ["quantity", "totalAmount"])
         .transform(columns.localize_time, "date", settings.time_zone, settings.date_formats)
         .transform(columns.with_revenue)
         .transform(columns.with_price_band, "saleUnitPrice", settings.band_width)
@@ -64,7 +100,7 @@ def with_rejection(raw: DataFrame, settings: Settings) -> DataFrame:
     """Add ``reason``: why cleaning drops the row, or null. The raw cells stay as they are."""
     return (
         raw.transform(columns.trim_headers)
-        .withColumn("_label", F.col("category"))
+        .withColumn("_label", F.when(_is_reported_cashier(settings), F.col("category")))
         .transform(columns.classify_category, "_label", settings.category_rules)
         .transform(columns.evaluate_once, "_label")
         .withColumn("reason", _rejection_reason(settings))
@@ -89,11 +125,24 @@ def funnel_counts() -> list[Column]:
     ]
 
 
+def _read_essentials(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Read the cells that decide whether a row is a clean line."""
+    return (
+        rows.transform(columns.blank_to_null)
+        .transform(columns.classify_category, "category", settings.category_rules)
+        .transform(columns.coerce_numeric, ["saleUnitPrice"])
+        .transform(columns.evaluate_once, "category", "saleUnitPrice")
+    )
+
+
+def _is_reported_cashier(settings: Settings) -> Column:
+    return F.lit(settings.cashier is None) | F.col("billed_by").eqNullSafe(settings.cashier)
+
+
 @cache
 def _rejection_reason(settings: Settings) -> Column:
-    everyone = F.lit(settings.cashier is None)
     return (
-        F.when(~(everyone | F.col("billed_by").eqNullSafe(settings.cashier)), OTHER_CASHIER)
+        F.when(~_is_reported_cashier(settings), OTHER_CASHIER)
         .when(blank_as_null("brand").isNull(), "no_brand")
         .when(blank_as_null("category").isNull(), "no_category")
         .when(parse_number("saleUnitPrice").isNull(), "bad_price")

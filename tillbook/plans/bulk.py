@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
 from tillbook.parallel import run_each
-from tillbook.plans.publish import MANIFEST
+from tillbook.plans.publish import MANIFEST, IncompleteRunError
 from tillbook.plans.validation import check_inputs
 from tillbook.reports.catalog import Report, daily_reports
-from tillbook.reports.summaries import summarize
+from tillbook.reports.summaries import Summaries
 from tillbook.schema import TOTAL
 from tillbook.settings import Settings
 from tillbook.sources.files import list_paths
@@ -29,12 +29,8 @@ log = logging.getLogger(__name__)
 SKIPPED_REPORTS = "SkippedReports"
 
 
-class IncompleteRunError(RuntimeError):
-    """Some reports could not be published. The others are stored and listed in the manifest."""
-
-
 def publish_each(
-    inputs: DataFrame, lines: DataFrame, key: str, root: str, settings: Settings
+    inputs: DataFrame, sums: Summaries, key: str, root: str, settings: Settings
 ) -> DataFrame:
     """Publish each report once, holding the rows of every input that can feed it.
 
@@ -42,7 +38,7 @@ def publish_each(
 
     Args:
         inputs: One row per input, as for ``check_inputs``.
-        lines: The clean lines of all inputs, each with its input's ``absent`` columns.
+        sums: The sales of all inputs, summed by ``key`` and by the input's ``absent`` columns.
         key: The column that names an input. It leads every table.
         root: The output folder.
         settings: The rules of the run.
@@ -54,9 +50,8 @@ def publish_each(
     Raises:
         IncompleteRunError: A report failed. It did not hold up the others.
     """
-    sums = summarize(lines, settings, by=[key, "absent"])
     verdicts = checkpoint(check_inputs(inputs, sums.products, key, settings))
-    if list_paths(lines.sparkSession, report_path(root, MANIFEST)):
+    if list_paths(inputs.sparkSession, report_path(root, MANIFEST)):
         write_report(_manifest(verdicts, {}, key), root, MANIFEST)
     skipped = write_report(verdicts.where("NOT runnable").drop("runnable"), root, SKIPPED_REPORTS)
     log.info("Listed %d reports that their input cannot feed in %s", skipped, SKIPPED_REPORTS)
@@ -72,7 +67,7 @@ def publish_each(
             return None
 
     reports = daily_reports(settings, by=[key])
-    attempts = zip(reports, run_each(lines.sparkSession, publish, reports))
+    attempts = zip(reports, run_each(inputs.sparkSession, publish, reports))
     tables = {report: table for report, table in attempts if table is not None}
     manifest = store(_manifest(verdicts, tables, key), root, MANIFEST)
     failed = [report.name for report in reports if report not in tables]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.analytics.stores import chain_lines, store_day_night, unknown_zones
 from tillbook.plans.bulk import publish_each
 from tillbook.plans.validation import check_sheet, with_all_columns
+from tillbook.reports.summaries import summarize
 from tillbook.settings import Settings
 from tillbook.sources.sinks import report_path, store, write_report
 
@@ -38,7 +39,8 @@ def publish_chain(raw: DataFrame, cashiers: DataFrame, root: str, settings: Sett
     report_unknown_zones(cashiers, root, settings)
     tills = cashiers.withColumns({"absent": absent, "has_rows": F.lit(True)})
     lines = chain_lines(with_all_columns(raw), cashiers, settings).withColumn("absent", absent)
-    return publish_each(tills, lines, "billed_by", root, settings)
+    sums = summarize(lines, settings, by=["billed_by", "absent"])
+    return publish_each(tills, sums, "billed_by", root, settings)
 
 
 def publish_day_night(

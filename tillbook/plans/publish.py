@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean_lines
+from tillbook.operators.cleaning import lines_with_fate
 from tillbook.operators.ranking import top_k
 from tillbook.parallel import run_each
+from tillbook.plans.sheet_log import SHEET_LOG, one_sheet_log, report_losses
 from tillbook.plans.validation import check_sheet, with_all_columns
 from tillbook.reports.catalog import NO_FOCUS_LINES, Report, daily_reports, missing, top_list_name
 from tillbook.reports.consumers import RANKINGS, focus_customers, top_consumers
@@ -38,6 +39,10 @@ WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
 TableWriter = Callable[[DataFrame, str, str], int]
 
 
+class IncompleteRunError(RuntimeError):
+    """Some reports could not be published. The others are stored and listed in the manifest."""
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What became of one report. ``detail`` says why it was skipped or how it failed."""
@@ -55,6 +60,8 @@ def publish_reports(
     settings: Settings,
     run_at: str | None = None,
     write: TableWriter = write_report,
+    sheet_name: str = "sales",
+    log_refusal: bool = False,
 ) -> list[Outcome]:
     """Publish every report of a sales sheet as a table of its own under ``root``.
 
@@ -62,7 +69,7 @@ def publish_reports(
     report that the sheet cannot feed is emptied, lest yesterday's rows pass for today's. One that
     fails does not hold up the others. ``RunLog`` records each outcome, and ``RunMetadata`` lists
     the tables that this run delivered. It is emptied first and filled last, so it never vouches for
-    a mixture of two runs.
+    a mixture of two runs. ``SheetLog`` has the sheet's columns and the rows left by each filter.
 
     Args:
         raw: The sales sheet, as text.
@@ -70,16 +77,41 @@ def publish_reports(
         settings: The cashier, time zone and other rules of the run.
         run_at: The time to stamp on the run; by default now, in UTC.
         write: Stores one table; by default as Parquet.
+        sheet_name: What ``SheetLog`` calls the sheet.
+        log_refusal: Whether to store ``SheetLog`` for an unusable sheet too.
 
     Raises:
-        InputError: The sheet is empty, lacks a required column or has no clean line. Nothing has
-            been written.
+        InputError: The sheet is empty, lacks a required column or has no clean line. No report has
+            been touched.
+        IncompleteRunError: A report failed. All others, the logs and the manifest are stored.
     """
-    spark = raw.sparkSession
+    counts = None
+    try:
+        absent = check_sheet(raw)
+        sums = summarize(lines_with_fate(with_all_columns(raw), settings), settings)
+        counts = report_losses(sums.fates)
+        logs = {SHEET_LOG: one_sheet_log(raw, sheet_name, counts)}
+        return publish_summaries(sums, root, settings, run_at, write, absent, logs)
+    except InputError as error:
+        if log_refusal:
+            log.warning("Refused %s: %s", sheet_name, error)
+            write(one_sheet_log(raw, sheet_name, counts), root, SHEET_LOG)
+        raise
+
+
+def publish_summaries(
+    sums: Summaries,
+    root: str,
+    settings: Settings,
+    run_at: str | None = None,
+    write: TableWriter = write_report,
+    absent: Sequence[str] = (),
+    logs: dict[str, DataFrame] | None = None,
+) -> list[Outcome]:
+    """The part of ``publish_reports`` after cleaning, with the sheet's ``absent`` columns."""
+    spark = sums.products.sparkSession
     run_at = run_at or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    problems = {missing(name) for name in check_sheet(raw)}
-
-    sums = summarize(clean_lines(with_all_columns(raw), settings), settings)
+    problems = {missing(name) for name in absent}
     # There is at most one category for each rule.
     sold = {row.category for row in sums.products.select("category").distinct().collect()}
     if not sold:
@@ -93,8 +125,12 @@ def publish_reports(
     outcomes = run_each(spark, publish, daily_reports(settings))
 
     entries = [{**asdict(outcome), "run_at": run_at} for outcome in outcomes]
-    write(literal_table(spark, entries, RUN_LOG_SCHEMA), root, RUN_LOG)
+    logs = {**(logs or {}), RUN_LOG: literal_table(spark, entries, RUN_LOG_SCHEMA)}
+    run_each(spark, lambda name: write(logs[name], root, name), logs)
     write(run_manifest(spark, outcomes, run_at), root, MANIFEST)
+    failed = [outcome.tab for outcome in outcomes if outcome.status == FAILED]
+    if failed:
+        raise IncompleteRunError(f"could not publish {', '.join(failed)}")
     return outcomes
 
 

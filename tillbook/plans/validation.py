@@ -27,7 +27,10 @@ def check_sheet(raw: DataFrame) -> list[str]:
     present = trim_headers(raw).columns
     required = [name for name in REQUIRED_COLUMNS if name not in present]
     if required:
-        raise InputError(f"the sales sheet lacks required columns: {', '.join(required)}")
+        raise InputError(
+            f"the sales sheet lacks required columns: {', '.join(required)}; "
+            f"it has: {', '.join(present)}"
+        )
     if not has_rows(raw):
         raise InputError("the sales sheet has no data rows")
     return [name for name in TEXT_COLUMNS if name not in present]

@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import stock_code
-from tillbook.operators.cleaning import clean_lines
+from tillbook.operators.cleaning import clean_lines, lines_with_fate
 from tillbook.operators.joins import join_per_key
 from tillbook.plans.bulk import publish_each
+from tillbook.plans.sheet_log import SHEET_LOG, report_losses, worksheets_log
+from tillbook.reports.summaries import summarize
 from tillbook.schema import REQUIRED_COLUMNS
 from tillbook.settings import Settings
+from tillbook.sources.sinks import store
 from tillbook.sources.worksheets import Worksheets
 from tillbook.workspace import checkpoint, stage
 
+log = logging.getLogger(__name__)
+
+_REFUSALS_SHOWN = 5
+
 
 def publish_worksheets(sheets: Worksheets, root: str, settings: Settings) -> DataFrame:
-    """Do the daily run for every sheet at once and return the stored manifest."""
-    lines = clean_lines(sheets.rows, settings)
-    return publish_each(sheets.headers, lines, "sheet_id", root, settings)
+    """Do the daily run for every sheet at once and return the stored manifest.
+
+    ``SheetLog`` has each sheet's columns and the rows left by each filter.
+    """
+    sums = summarize(lines_with_fate(sheets.rows, settings), settings, by=["sheet_id", "absent"])
+    report_losses(sums.fates.where(~F.arrays_overlap("absent", F.lit(list(REQUIRED_COLUMNS)))))
+    entries = store(worksheets_log(sheets.headers, sums.fates), root, SHEET_LOG)
+    refused = entries.where("size(columns_missing) > 0")
+    for sheet, found, lacking, *_ in refused.take(_REFUSALS_SHOWN):
+        log.warning("Sheet %s lacks %s and has %s; %s lists all", sheet, lacking, found, SHEET_LOG)
+    return publish_each(sheets.headers, sums, "sheet_id", root, settings)
 
 
 def sheet_skus(sheets: Worksheets, settings: Settings) -> DataFrame:

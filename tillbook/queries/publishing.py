@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.edits import overlay_edits, winning_edits
-from tillbook.plans import audit, drills, publish
+from tillbook.plans import audit, drills, publish, worksheets
+from tillbook.plans.sheet_log import SHEET_LOG
 from tillbook.queries.common import (
     FOLLOWING_RUN,
     MAIN_STORE,
@@ -17,7 +20,9 @@ from tillbook.queries.common import (
 )
 from tillbook.reports import bills, price_bands
 from tillbook.sources import sinks
-from tillbook.sources.tables import read_table
+from tillbook.sources.raw import InputError
+from tillbook.sources.tables import read_table, table_path
+from tillbook.sources.worksheets import load_worksheets
 from tillbook.workspace import checkpoint, new_folder
 
 
@@ -37,12 +42,28 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.run_manifest(spark, outcomes, YEAR_END_RUN)
 
 
+@query
+def publish_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the daily run for the sheet and for all worksheets, and return what each run logged."""
+    roots = [new_folder(spark, "daily-run"), new_folder(spark, "worksheet-run")]
+    raw = spark.read.parquet(table_path(data_dir, "pos_lines"))
+    with suppress(InputError):
+        publish.publish_reports(
+            raw, roots[0], MAIN_STORE, YEAR_END_RUN, sheet_name="pos_lines", log_refusal=True
+        )
+    sheets = load_worksheets(read_table(spark, data_dir, "worksheet_rows"))
+    worksheets.publish_worksheets(sheets, roots[1], MAIN_STORE)
+    one, many = (sinks.read_report(spark, root, SHEET_LOG) for root in roots)
+    return one.unionByName(many)
+
+
 @query
 def publish_past_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: the brand report cannot be written. Shows each report's status and what is stored."""
     root, raw = new_folder(spark, "failure-drill"), delivered_sheet(spark, data_dir)
     write = drills.refusing("Brand_PriceRange")
-    publish.publish_reports(raw, root, MAIN_STORE, YEAR_END_RUN, write)
+    with suppress(publish.IncompleteRunError):
+        publish.publish_reports(raw, root, MAIN_STORE, YEAR_END_RUN, write)
     attempts = audit.read_run_log(spark, root).where(F.col("status") != publish.SKIPPED)
     found = attempts.join(audit.control_totals(spark, root, MAIN_STORE), "tab", "left")
     return found.select("tab", "status", "rows", "total", F.col("detail").alias("error"))

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import UNKNOWN_CUSTOMER
 from tillbook.functions.numbers import total
+from tillbook.operators.cleaning import CLEAN_FATES, NO_DATE, TIMED
 from tillbook.operators.columns import with_customer_label, with_first_name, with_price_band
-from tillbook.operators.filters import drop_incomplete, exclude_value
+from tillbook.operators.filters import drop_incomplete, exclude_value, keep_values
 from tillbook.reports.bills import keep_segmented
 from tillbook.schema import CUSTOMER, PRODUCT
 from tillbook.settings import Settings
 from tillbook.workspace import stage
 
 _GRAINS = {
-    "products": (*PRODUCT, "price_step", "day_night"),
+    "products": (*PRODUCT, "price_step", "day_night", "fate"),
     "customers": ("category", CUSTOMER),
     "bills": ("number",),
 }
@@ -33,15 +34,17 @@ class Summaries:
         products: Stand-ins for the clean lines: one row per product, price band and daypart.
         customers: Spend and units of each known customer in each focus category.
         bills: The bills that began by day or by night.
+        fates: Counts of ``lines`` by their ``fate``, several rows for each.
     """
 
     products: DataFrame
     customers: DataFrame
     bills: DataFrame
+    fates: DataFrame
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Summaries:
-        """Apply one step to all three."""
-        return Summaries(step(self.products), step(self.customers), step(self.bills))
+        """Apply one step to all three grains."""
+        return replace(self, **{name: step(getattr(self, name)) for name in _GRAINS})
 
 
 def summarize(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> Summaries:
@@ -49,7 +52,10 @@ def summarize(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> S
 
     The lines are read and cleaned once and are never cached or shuffled themselves. All reports
     then stand on the same rows, even if the sheet changes or executors are lost while they run.
+    ``lines`` are clean lines, or come from ``lines_with_fate`` so that dropped rows are counted too.
     """
+    if "fate" not in lines.columns:
+        lines = lines.withColumn("fate", F.when(F.isnull("date"), NO_DATE).otherwise(TIMED))
     grouping_sets = [[*by, *keys] for keys in _GRAINS.values()]
     all_keys = dict.fromkeys(key for keys in grouping_sets for key in keys)
     grain = (
@@ -64,6 +70,7 @@ def summarize(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> S
         F.min("saleUnitPrice").alias("saleUnitPrice"),
         F.max("saleUnitPrice").alias("highest_price"),
         F.min("date").alias("date"),
+        F.count("*").alias("lines"),
         grain.alias("grain"),
     )
     stored = stage(sums, partition_by=["grain"])
@@ -72,12 +79,14 @@ def summarize(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> S
         return stored.where(F.col("grain") == name).selectExpr(*by, *_GRAINS[name], *measures)
 
     products = read("products", "totalAmount", "quantity", "saleUnitPrice", "highest_price")
+    products = keep_values(products, "fate", CLEAN_FATES).drop("fate")
     customers = read("customers", "totalAmount AS total_value", "quantity AS total_units")
     bills = read("bills", "date", "totalAmount")
     return Summaries(
         products=with_price_band(products, "saleUnitPrice", settings.band_width),
         customers=exclude_value(customers, CUSTOMER, UNKNOWN_CUSTOMER),
         bills=keep_segmented(drop_incomplete(bills, ["number"]), settings),
+        fates=read("products", "lines").select(*by, "fate", "lines"),
     )
 
 

@@ -12,7 +12,9 @@ from pyspark.sql.types import DecimalType, FractionalType, StructField, StructTy
 from tillbook.functions.numbers import plain_decimal
 from tillbook.functions.text import column_named, strip
 from tillbook.functions.times import second_text
+from tillbook.sources.files import list_paths
 from tillbook.sources.raw import CSV_DIALECT
+from tillbook.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +36,14 @@ def write_report(
 ) -> int:
     """Create the table ``root/name``, or replace it whole, and return its number of rows.
 
-    A sorted report keeps its order: its files, taken by name, hold the rows in sequence.
+    A sorted report keeps its order: its files, taken by name, hold the rows in sequence. An earlier
+    table is not touched until all new rows are safe in the shared folder. So it survives a report
+    whose tasks fail, and the new rows may be derived from it.
     """
     if file_format == "csv":
         report = render_text(report)
+    if list_paths(report.sparkSession, report_path(root, name)):
+        report = checkpoint(report)
     written = Observation()
     writer = report.observe(written, F.count("*").alias("rows")).write.format(file_format)
     if file_format == "csv":

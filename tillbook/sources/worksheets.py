@@ -20,7 +20,7 @@ class Worksheets:
     Both tables list the sale columns that a sheet's header lacks as ``absent``.
 
     Attributes:
-        headers: One row per ``sheet_id``, which says whether it ``has_rows`` below the header.
+        headers: One row per ``sheet_id``, with its header's ``names`` and whether it ``has_rows``.
         rows: One row per ``sheet_id`` and ``row_no`` below the header, with the sale columns.
     """
 
@@ -54,7 +54,7 @@ def load_worksheets(grid: DataFrame) -> Worksheets:
         "absent": F.array_except(F.lit(list(TEXT_COLUMNS)), "names"),
         "has_rows": F.col("grid_rows") > 1,
     }
-    headers = checkpoint(sheets.withColumns(layout).drop("names"))
+    headers = checkpoint(sheets.withColumns(layout))
     placed = join_per_key(grid, headers, ["sheet_id"], weight="grid_rows", spread_by=["row_no"])
     body = placed.where(F.col("row_no") > F.col("header_row"))
     rows = body.select("sheet_id", "row_no", *sale_cells("cells", "positions"), "absent")
