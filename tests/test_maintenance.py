@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
-from tests.support import SETTINGS, assert_same_rows, at, edit, edits, lines, rows, sheet
+import pyarrow.parquet as pq
+import pytest
+
+from tests.support import SETTINGS, assert_same_rows, at, edit, edits, lines, metered, rows, sheet
 from tillbook.plans.corrections import StoredBrandReport, StoredSheet
 from tillbook.plans.daily_facts import DailyFacts
+from tillbook.plans.erasure import RetainedSales
+from tillbook.plans.mart import BrokenReferenceError, SalesMart
 
 
 def test_edits_may_come_in_any_order_and_more_than_once(spark, tmp_path):
@@ -98,3 +104,56 @@ def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
         ]
     assert sorted(quiet_day.iterdir()) == files
     assert rows(facts.undated.read(), "row_id") == [(3,)]
+
+
+def test_a_load_is_read_once_and_may_hold_a_placeholder_date(spark, tmp_path):
+    never = {"date": "9999-12-31T23:59:59Z"}
+    facts = DailyFacts(spark, str(tmp_path))
+    facts.merge(lines(spark, [{}, never]), load=1)
+    arrivals, reads = metered(lines(spark, [{"row_id": 8}, {"row_id": 9, **never}]))
+    facts.merge(arrivals, load=2)
+
+    days = facts.daily_sales().selectExpr("string(sale_date)", "lines")
+    assert (sorted(rows(days)), reads.value) == ([("+10000-01-01", 2), ("2024-03-01", 2)], 2)
+
+
+def test_members_of_the_mart_keep_their_keys_however_often_a_load_is_repeated(spark, tmp_path):
+    walk_in = {"customerName": None, "customerMobile": None}
+    second = lines(spark, [{"row_id": 8, "name": "Balm", **walk_in}, {"row_id": 9, "date": None}])
+    mart = SalesMart(spark, str(tmp_path))
+    mart.load(lines(spark, [{}]), 1)
+    for _ in range(2):
+        mart.load(second, 2)
+        stored = rows(mart.read(), "row_id", "product_key", "product_load", "customer_display")
+        assert sorted(stored) == [
+            (1, 1, 1, "asha - 5550001"),
+            (8, 2, 2, "unknown"),
+            (9, 1, 1, "asha - 5550001"),
+        ]
+
+    with pytest.raises(ValueError, match="older"):
+        mart.load(second, 1)
+    products = mart.dimensions["product"]
+    products.replace(products.read().where("name = 'Balm'"), 3)
+    with pytest.raises(BrokenReferenceError, match="product"):
+        mart.check()
+
+
+@pytest.mark.usefixtures("many_partitions", "hot_keys")
+def test_an_erased_customer_is_in_no_file_of_the_folder(spark, tmp_path):
+    def phones():
+        tables = [pq.read_table(file).to_pydict() for file in tmp_path.rglob("*.parquet")]
+        return set(re.findall(r"555000\d", str(tables)))
+
+    dev = {"customerName": "Dev", "customerMobile": "5550002"}
+    raw = sheet(spark, [{"date": "2024-08-01"}, *[{}] * 4, dev, {**dev, "customerName": ""}])
+    changes = [edit(1, 1, 9), *[edit(2, 9, 9, "insert", date=at("2024-07-01 00:00"), **dev)] * 2]
+    sales = RetainedSales(spark, str(tmp_path), SETTINGS)
+    sales.store(raw, edits(spark, changes))
+    assert phones() == {"5550001", "5550002"}
+
+    for _ in range(2):
+        sales.erase_lapsed(date(2024, 7, 1))
+        assert phones() == {"5550002"}
+        assert rows(sales.read("pos_lines").where("NOT erased"), "row_id") == [(6,)]
+        assert (sales.read("pos_lines").count(), sales.read("line_edits").count()) == (7, 3)

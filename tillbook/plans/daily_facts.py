@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.aggregates import sales_measures
-from tillbook.operators.columns import evaluate_once
-from tillbook.operators.filters import dated
 from tillbook.schema import NUMBER
 from tillbook.session import with_defaults
 from tillbook.sources.files import list_paths
 from tillbook.sources.keyed_table import KeyedTable
+from tillbook.workspace import stage
 
 _LINE_TYPES = {
     "row_id": "long",
@@ -51,12 +50,15 @@ class DailyFacts:
         return lines if paths else lines.limit(0)
 
     def merge(self, lines: DataFrame, load: int) -> None:
-        """Merge clean lines into their days by ``row_id``. Repeating a load changes nothing."""
-        stamped = lines.withColumn("load", F.lit(load).cast("long")).select(*_LINE_TYPES)
-        undated = evaluate_once(stamped, "date").where(F.isnull("date"))
-        self.undated.merge(undated, self.undated.next_version())
+        """Merge clean lines into their days, reading them once. Repeating a load changes nothing.
 
-        days = dated(stamped).withColumn("sale_date", F.to_date("date"))
+        A line replaces the one with its ``row_id`` on its own day only, as no other day is read.
+        So this does not move a line whose date was corrected; such edits go to ``StoredSheet``.
+        """
+        arrived = stage(lines.withColumn("load", F.lit(load).cast("long")).select(*_LINE_TYPES))
+        self.undated.merge(arrived.where(F.isnull("date")), self.undated.next_version())
+
+        days = arrived.where(F.isnotnull("date")).withColumn("sale_date", F.to_date("date"))
         if list_paths(self._spark, self.path):
             days = days.unionByName(self._rest_of_days(days))
         # Rebalancing gives a quiet day one file and splits a busy day between tasks.
@@ -76,5 +78,7 @@ class DailyFacts:
     def _rest_of_days(self, arrived: DataFrame) -> DataFrame:
         """The stored lines that share a day with the arrivals and are not replaced by one."""
         # The calendar bounds this list, and as literals the days prune the scan.
-        days = [row.sale_date for row in arrived.select("sale_date").distinct().collect()]
-        return self.read().where(F.col("sale_date").isin(days)).join(arrived, "row_id", "left_anti")
+        # They stay numbers, because a local day can lie beyond Python's last year.
+        day = F.unix_date("sale_date")
+        days = [number for (number,) in arrived.select(day).distinct().collect()]
+        return self.read().where(day.isin(days)).join(arrived, "row_id", "left_anti")

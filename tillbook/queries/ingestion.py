@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_lines
-from tillbook.plans import ingest
+from tillbook.plans import consolidation, ingest
 from tillbook.plans import worksheets as worksheet_jobs
 from tillbook.plans.validation import check_inputs
-from tillbook.queries.common import MAIN_STORE, query
+from tillbook.queries.common import MAIN_STORE, YEAR_END_RUN, query
 from tillbook.sources import worksheets
 from tillbook.sources.tables import read_table
 from tillbook.workspace import new_folder
@@ -49,5 +49,15 @@ def publish_worksheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return worksheet_jobs.publish_worksheets(_sheets(spark, data_dir), root, MAIN_STORE)
 
 
+@query
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on the edited sheet, the worksheets and the exports together, and reconcile totals."""
+    root = new_folder(spark, "consolidated")
+    names = ("pos_lines", "line_edits", "worksheet_rows", "csv_exports")
+    tables = [read_table(spark, data_dir, name) for name in names]
+    consolidation.consolidate_sources(*tables, root, MAIN_STORE, YEAR_END_RUN)
+    return consolidation.consolidated_totals(spark, root, MAIN_STORE)
+
+
 def _sheets(spark: SparkSession, data_dir: str) -> worksheets.Worksheets:
     return worksheets.load_worksheets(read_table(spark, data_dir, "worksheet_rows"))

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.corrections import StoredBrandReport, StoredSheet
 from tillbook.plans.daily_facts import DailyFacts
+from tillbook.plans.erasure import EDIT_LOG, PERSONAL_COLUMNS, SHEET, RetainedSales
+from tillbook.plans.mart import SalesMart
 from tillbook.queries.common import MAIN_STORE, main_store_lines, query, sales_sheet
+from tillbook.schema import CUSTOMER, PRODUCT
 from tillbook.sources.tables import read_table
 from tillbook.workspace import new_folder
 
 # Lines that reached the sheet from this run on make up the second load of the fact table.
 SECOND_LOAD_FROM = datetime(2024, 12, 1, 0, 30, tzinfo=timezone.utc)
 
+# Customers without a sale from this local day on have lapsed.
+RETENTION_CUT_OFF = date(2024, 7, 1)
+
 
 @query
 def apply_line_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +44,37 @@ def refresh_brand_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def backfill_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by day in two loads, the second with late lines, and sum each stored day."""
-    lines = main_store_lines(spark, data_dir)
-    later = (F.col("loaded_at") >= SECOND_LOAD_FROM).eqNullSafe(True)
     facts = DailyFacts(spark, new_folder(spark, "daily-facts"))
-    facts.merge(lines.where(~later), load=1)
-    facts.merge(lines.where(later), load=2)
+    for load, lines in _loads(spark, data_dir).items():
+        facts.merge(lines, load)
     return facts.daily_sales()
+
+
+@query
+def load_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema in two loads, and return each line with what its keys lead to."""
+    mart = SalesMart(spark, new_folder(spark, "mart"))
+    for load, lines in _loads(spark, data_dir).items():
+        mart.load(lines, load)
+    members = ["product_key", "customer_key", *PRODUCT, CUSTOMER, "product_load", "customer_load"]
+    return mart.read().select("row_id", "sale_date", *members, "quantity", "totalAmount")
+
+
+@query
+def erase_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase lapsed customers from the stored sheet, edit log and top lists, and show what stays."""
+    sales = RetainedSales(spark, new_folder(spark, "retention"), MAIN_STORE)
+    sales.store(sales_sheet(spark, data_dir), read_table(spark, data_dir, "line_edits"))
+    sales.erase_lapsed(RETENTION_CUT_OFF)
+
+    def cells(name: str, key: str) -> DataFrame:
+        record = [F.lit(name).alias("source"), F.col(key).alias("record_id")]
+        return sales.read(name).select(*record, *PERSONAL_COLUMNS, "erased")
+
+    return cells(SHEET, "row_id").union(cells(EDIT_LOG, "edit_id").distinct())
+
+
+def _loads(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
+    lines = main_store_lines(spark, data_dir)
+    later = (F.col("loaded_at") >= SECOND_LOAD_FROM).eqNullSafe(True)
+    return {1: lines.where(~later), 2: lines.where(later)}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import baskets, category_rules, prices, quality
 from tillbook.plans.ingest import quarantine_rejects
+from tillbook.plans.recovery import recover_lines
 from tillbook.queries.common import MAIN_STORE, main_store_lines, query, sales_sheet
 from tillbook.sources.tables import read_table
 from tillbook.workspace import new_folder
@@ -19,6 +20,12 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("row_id", "reason", "amount")
 
 
+@query
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a missing brand, name, category or price from the nearest sale of the same code."""
+    return recover_lines(sales_sheet(spark, data_dir), new_folder(spark, "recovery"), MAIN_STORE)
+
+
 @query
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each raw column are missing, padded, different or unreadable."""

@@ -14,6 +14,10 @@ from importlib.resources.abc import Traversable
 # Jobs are named for what they do, and statements for what they compute.
 _RESULT_OF_JOB = {
     "publish_reports": "run_manifest",
+    "publish_run_log": "sheet_logs",
+    "recover_rejected_lines": "recovered_lines",
+    "load_sales_mart": "sales_mart",
+    "erase_lapsed_customers": "retained_customer_cells",
     "publish_chain": "chain_report_totals",
     "export_report_text": "product_report_text",
     "write_report": "brand_price_range",
