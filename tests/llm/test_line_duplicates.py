@@ -40,7 +40,8 @@ def test_texts_equal_brute_force_and_no_python_runs(spark, large_corpus, native_
         *(reworded(footer, n, 1 + n % 6) for n in range(60)),
         *(prose(n, 1 + n % 50) for n in range(100, 200)),
         *["", " ", "ok", " ok\r", "OK", "漢字かな🙂" * 3, "漢字かな🙂" * 9, "漢字かな🙁" * 3],
-        *["abcdefghijklmnopq", "abcdefghijklmno", prose(2, 20_000), reworded(prose(2, 20_000), 0, 9)],
+        *["abcdefghijklmnopq", "abcdefghijklmno"],
+        *[prose(2, 20_000), reworded(prose(2, 20_000), 0, 9)],
     ]
     random.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at::30]) for at in range(30)), *ODD_TEXTS]

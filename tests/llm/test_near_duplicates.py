@@ -57,7 +57,8 @@ def test_union_find_labels_chains_and_hubs_with_their_smallest_id(spark):
     chain = Random(0).sample(range(100, 160), 60)
     links = [*pairwise(chain), *((999, spoke) for spoke in range(-5, 50)), (7, 999), (500, 500)]
     expected = dict.fromkeys(chain, 100) | dict.fromkeys([*range(-5, 50), 999], -5)
-    assert sorted(rows(union_find(table(spark, "a long, b long", links)))) == sorted(expected.items())
+    components = union_find(table(spark, "a long, b long", links))
+    assert sorted(rows(components)) == sorted(expected.items())
 
 
 def test_groups_equal_brute_force(spark, large_corpus):
@@ -73,11 +74,13 @@ def test_groups_equal_brute_force(spark, large_corpus):
         *(f"{passage} {prose(100 + n, 3 + n % 25)}" for n in range(80)),
         *drifting,
         *(" ".join(edge[:count]) for count in (24, 19)),
-        *["Two Words", "two\twords", "É", "é", prose(5, 30_000), reworded(prose(5, 30_000), 0, 300)],
+        *["Two Words", "two\twords", "É", "é"],
+        *[prose(5, 30_000), reworded(prose(5, 30_000), 0, 300)],
     ]
     Random(0).shuffle(texts)
     sets = {doc_id: shingles(text) for doc_id, text in enumerate(texts)}
-    expected = [(n, len(sets[n]), first, n == first) for n, first in components_of(sets, 75).items()]
+    firsts = components_of(sets, 75)
+    expected = [(n, len(sets[n]), first, n == first) for n, first in firsts.items()]
     assert sorted(rows(near_duplicate_groups(documents(spark, texts)))) == expected
 
 

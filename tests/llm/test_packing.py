@@ -70,7 +70,8 @@ def test_a_document_is_split_only_if_that_saves_more_than_the_penalty(spark, pen
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
     tokenizer_file = tokenizer_path(queries.PACKING_TOKENIZER)
     docs = document_rows(spark, [(1, "a"), (1, "b c"), (1, "b c"), (None, "d"), (2, None)])
-    assert sorted(rows(pack_documents(docs, tokenizer_file), "doc_id", "length")) == [(1, 3), (2, 1)]
+    pieces = pack_documents(docs, tokenizer_file)
+    assert sorted(rows(pieces, "doc_id", "length")) == [(1, 3), (2, 1)]
     assert rows(pack_documents(documents(spark, [None]), tokenizer_file), "length") == [(1,)]
     assert pack_documents(documents(spark, []), tokenizer_file).count() == 0
 

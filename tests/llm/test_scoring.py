@@ -17,7 +17,7 @@ from tillbook.llm.scoring import score_documents
 @pytest.mark.parametrize("common_tokens", [1 << 21, 50])
 def test_unigram_scores_equal_brute_force(spark, monkeypatch, common_tokens):
     monkeypatch.setattr("tillbook.llm.scoring.MAX_COMMON_TOKENS", common_tokens)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(n, 5 * n).title() for n in range(40)), prose(0, 50_000)]
+    texts = [*ODD_TEXTS * 2, *(prose(n, 5 * n).title() for n in range(40)), prose(0, 50_000)]
     tokens = [[*words_of(text, lower=True), None] for text in texts]
     counts = Counter(token for n, own in enumerate(tokens) if n % 3 for token in own)
     total = counts.total()

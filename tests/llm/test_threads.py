@@ -11,11 +11,12 @@ MESSAGES = "message_id long, sent_at long, role string, text string, list string
 
 def test_nested_rewrapped_and_interleaved_quotes(spark, native_only):
     question = "Why is the till slow? It worked on Monday."
+    interleaved = "> Why is the till slow?\nMine too.\n> It worked on Monday.\nNot mine, 1 > 0."
     messages = [
         (50, 1, "user", question),
         (40, 2, "assistant", "Bo wrote:\r\n\r\n> WHY is the\r\n> till slow?\r\nThe disk is full."),
         (30, 3, "user", f"Thanks!\n\nAl wrote:\n> The disk is full.\n> Bo wrote:\n> > {question}"),
-        (20, 4, "user", "> Why is the till slow?\nMine too.\n> It worked on Monday.\nNot mine, 1 > 0."),
+        (20, 4, "user", interleaved),
         (10, 5, "user", f"> A message that was lost.\n>> {question}\nStill open?"),
         (60, 6, "user", "> Nobody here said this long thing. Thanks!\nShe wrote:"),
     ]
@@ -34,7 +35,7 @@ def test_nested_rewrapped_and_interleaved_quotes(spark, native_only):
 def test_long_chains_popular_messages_and_common_openings(spark, large_corpus):
     chain = [(n, n, "user", f"> Step {n - 1}.\nStep {n}.") for n in range(20)]
     fans = [(100 + n, 100, "user", f"> Step 0.\nFan {n}.") for n in range(50)]
-    greetings = [(200 + n, 200 + n, "user", "> Hello.\nHi." if n % 2 else "Hello.") for n in range(60)]
+    greetings = [(n, n, "user", "> Hello.\nHi." if n % 2 else "Hello.") for n in range(200, 260)]
     threads = thread_messages(table(spark, MESSAGES, [*chain, *fans, *greetings]))
     assert sorted(rows(threads, "message_id", "conversation_id", "depth", "position")) == [
         *((n, 0, n, n + 1) for n in range(20)),
@@ -56,7 +57,8 @@ def test_odd_rows_scopes_and_an_empty_table(spark):
         (None, 2, None, "> One."),
     ]
     threads = thread_messages(table(spark, MESSAGES, messages), scope="list")
-    assert sorted(rows(threads.dropna(subset="parent_id"), "message_id", "parent_id", "formatted")) == [
+    replies = threads.dropna(subset="parent_id")
+    assert sorted(rows(replies, "message_id", "parent_id", "formatted")) == [
         (21, 20, "<|unknown|>\nTwo.<|end|>\n"),
         (25, 24, "<|unknown|>\n<|end|>\n"),
     ]

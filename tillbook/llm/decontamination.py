@@ -122,7 +122,7 @@ def drop_contaminated(
 
 
 def common_subsequence(wanted: Sequence[int], text: Sequence[int], stretch: int) -> int:
-    """The length of the longest common subsequence of ``wanted`` and ``stretch`` words of a text."""
+    """The most words that ``wanted`` shares, in order, with any ``stretch`` words of a text."""
     places = defaultdict(int)
     for place, word in enumerate(wanted):
         places[word] |= 1 << place

@@ -38,7 +38,7 @@ _TEMPLATES = {
         "W[at]W.T",
     ),
     "ip": ("B.B.B.B", "B.B.B.B", "B[.]B[.]B[.]B", "X:X:X:X:X:X:X:X"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
+    "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
     "phone": (
         "+# (###) ###-####",
         "+## ## #### ####",
@@ -48,7 +48,16 @@ _TEMPLATES = {
         "###.###.####",
         "0### ### ####",
     ),
-    None: ("20##-##-##", "#.#.##", "##:##:##", "#,###.##", 'W = "XXXXXXXX"', "W #.#.", "####", "at W"),
+    None: (
+        "20##-##-##",
+        "#.#.##",
+        "##:##:##",
+        "#,###.##",
+        'W = "XXXXXXXX"',
+        "W #.#.",
+        "####",
+        "at W",
+    ),
 }
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io")
 
@@ -62,7 +71,7 @@ class Span(NamedTuple):
 
 
 def pattern_spans(text: bytes) -> Iterator[Span]:
-    """The leftmost matches of each kind, in a text of one byte per character, that pass its check."""
+    """Each kind's leftmost matches that pass its check. The text has one byte per character."""
     has_digits = bool(text.translate(None, _NOT_DIGITS))
     for number, kind in enumerate(KINDS):
         if b"@" in text if kind == "email" else has_digits:

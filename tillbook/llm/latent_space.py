@@ -32,7 +32,7 @@ _OVERSAMPLING = 8
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``weights`` and ``axes`` have a row per term, then one for other words and one for padding."""
+    """``weights`` and ``axes`` have a row per term, one for other words and one for padding."""
 
     terms: np.ndarray
     weights: np.ndarray

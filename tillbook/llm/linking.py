@@ -58,7 +58,7 @@ def similar_components(
 
 
 def with_component(copies: DataFrame, components: DataFrame) -> DataFrame:
-    """Give every row the ``component`` of the ``first`` of its ``size`` exact copies, or that id."""
+    """Give each row the ``component`` of the ``first`` of its ``size`` copies, or else that id."""
     groups = copies.where("id = first AND size > 1").select("id", "size")
     groups = groups.join(components, "id", "full").withColumnRenamed("id", "first")
     joined = join_per_key(
@@ -118,7 +118,8 @@ def _prefix_pairs(
     # Of two similar sets, the smaller has enough left to match another set of its own size.
     smaller = contested.where(_enough(F.col("rest"), F.col("n"), F.col("n"), percent))
     smaller = smaller.withColumn("room", in_largest.cast("int"))
-    larger = contested.withColumn("room", F.explode(F.sequence(F.lit(0), (~in_largest).cast("int"))))
+    rooms = F.sequence(F.lit(0), (~in_largest).cast("int"))
+    larger = contested.withColumn("room", F.explode(rooms))
     pairs = smaller.alias("a").join(larger.alias("b"), ["shingle", "room"])
     return pairs.where(
         F.expr("a.component <> b.component AND (a.n, a.id) < (b.n, b.id)")

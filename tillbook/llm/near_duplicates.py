@@ -76,7 +76,8 @@ def near_duplicate_groups(
     sketched = settle(map_slices(texts, lambda batch: _sketch(batch, similarity), schema))
 
     worded = sketched.where("n_shingles > 0")
-    equal_sets = join_repeats(worded, ["set_high", "set_low"], F.min("id").alias("first"), how="left")
+    first = F.min("id").alias("first")
+    equal_sets = join_repeats(worded, ["set_high", "set_low"], first, how="left")
     equal_sets = equal_sets.withColumn("first", F.coalesce("first", "id"))
     buckets = equal_sets.where("id = first").select("id", F.explode("buckets").alias("bucket"))
     components = similar_components(texts, buckets, similarity.shingles, similarity.percent)
@@ -147,7 +148,8 @@ def _shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     starts, ends = ranges(offsets[:-1], counts), np.repeat(offsets[1:], counts)
     shingles = np.zeros(len(starts), np.uint64)
     for shift in range(width):
-        shingles = mix(shingles + hashes.take(starts + shift, mode="clip") * (starts + shift < ends))
+        places = starts + shift
+        shingles = mix(shingles + hashes.take(places, mode="clip") * (places < ends))
 
     sets = (np.sort(shingles[start:end]) for start, end in pairwise(offsets_of(counts)))
     return [np.concatenate([s[:1], s[1:][s[1:] != s[:-1]]]) for s in sets]

@@ -180,4 +180,5 @@ def _repeated_words(words: list[bytes]) -> int:
 
 def _domain(origin: Column) -> Column:
     origin = F.lower(F.trim(origin.cast("string")))
-    return F.coalesce(F.nullif(F.regexp_extract(origin, _URL_HOST, 1), F.lit("")), origin, F.lit(""))
+    domain = F.nullif(F.regexp_extract(origin, _URL_HOST, 1), F.lit(""))
+    return F.coalesce(domain, origin, F.lit(""))

@@ -102,7 +102,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those the patterns find."""
+    """Each document's spans of personal data, with counts and a digest of the patterns' own."""
     docs = read_corpus_table(spark, data_dir)
     standard = F.filter("spans", lambda span: span["by_pattern"])
 

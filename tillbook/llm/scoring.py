@@ -112,7 +112,8 @@ def _tally(
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in slices(batches, "text"):
-            parts.append(pa.table(units(batch["text"])[0].value_counts().flatten(), [name, "count"]))
+            found, _ = units(batch["text"])
+            parts.append(pa.table(found.value_counts().flatten(), [name, "count"]))
             if sum(part.nbytes for part in parts) > _TALLY_BYTES:
                 yield from merged(parts)
                 parts = []
@@ -133,7 +134,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _grams(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All grams, and the offsets of each text's among them. Line feeds open and end a text."""
     opening = b"\n" * CONTEXT_BYTES
-    plain = [b" ".join(text.lower().split()) + b"\n" for text in texts.cast(pa.binary()).to_pylist()]
+    raw = texts.cast(pa.binary()).to_pylist()
+    plain = [b" ".join(text.lower().split()) + b"\n" for text in raw]
     lengths = np.array([len(text) for text in plain])
     stream = opening + opening.join(plain) + bytes(8 + CONTEXT_BYTES)
 

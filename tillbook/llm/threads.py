@@ -35,7 +35,7 @@ def thread_messages(messages: DataFrame, scope: str | None = None) -> DataFrame:
     of rows that share an id the greatest text counts. A null role is formatted as ``unknown``.
 
     Args:
-        messages: An integer ``message_id``, a ``sent_at`` of any ordered type, ``role`` and ``text``.
+        messages: An integer ``message_id``, an orderable ``sent_at``, a ``role`` and a ``text``.
         scope: A column, such as the mailing list, that replies never cross. Null is one value.
 
     Returns:
@@ -78,13 +78,15 @@ def thread_messages(messages: DataFrame, scope: str | None = None) -> DataFrame:
 def _blocks(messages: DataFrame) -> DataFrame:
     """Each message's runs of lines at one quote ``level``, numbered from 0 as ``block``."""
     message = ["message_id", "sent_at", "role", "scope"]
-    lines = messages.select(*message, F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "text"))
+    each_line = F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "text")
+    lines = messages.select(*message, each_line)
     level = F.regexp_count(F.regexp_extract("text", _QUOTE_MARKS, 0), F.lit(">"))
     lines = lines.withColumns({"level": level, "text": F.regexp_replace("text", _QUOTE_MARKS, "")})
 
     in_order = Window.partitionBy("message_id").orderBy("line_no")
     spaced = F.trim(F.lead("text").over(in_order)) == ""
-    coming = F.when(spaced, F.lead("level", 2).over(in_order)).otherwise(F.lead("level").over(in_order))
+    next_level, level_after = (F.lead("level", ahead).over(in_order) for ahead in (1, 2))
+    coming = F.when(spaced, level_after).otherwise(next_level)
     introduces = (coming > F.col("level")) & F.col("text").rlike(_ATTRIBUTION)
     opens = F.col("level") != F.lag("level").over(in_order)
     lines = lines.withColumns({"introduces": F.coalesce(introduces, F.lit(False)), "opens": opens})
@@ -141,7 +143,9 @@ def _roots(parents: DataFrame) -> DataFrame:
             "message_id AS ancestor", "struct(ancestor AS id, depth, done) AS above"
         )
         onward = settle(climbing.groupBy("ancestor").count().join(onward, "ancestor", "left"))
-        joined = join_per_key(climbing, onward, ["ancestor"], weight="count", spread_by=["message_id"])
+        joined = join_per_key(
+            climbing, onward, ["ancestor"], weight="count", spread_by=["message_id"]
+        )
         climbed = joined.selectExpr(
             "message_id",
             "parent_id",
