@@ -10,7 +10,8 @@ from tillbook.sources.tables import TABLE_SCHEMAS
 
 
 def test_sources_combine_into_one_bill_and_what_is_left_out_is_listed(spark, tmp_path):
-    header, line, root = list(PLAIN_LINE), [cell or "" for cell in PLAIN_LINE.values()], str(tmp_path)
+    root = str(tmp_path)
+    header, line = list(PLAIN_LINE), [cell or "" for cell in PLAIN_LINE.values()]
     export = "\n".join([",".join(header), ",".join(line), ",".join(line), "footer"])
     consolidate_sources(
         sheet(spark, [{}, {}]),
@@ -22,7 +23,8 @@ def test_sources_combine_into_one_bill_and_what_is_left_out_is_listed(spark, tmp
     )
 
     totals = {item: rest for _, item, *rest in rows(consolidated_totals(spark, root, SETTINGS))}
-    assert [totals[item] for item in ("sheet", "worksheets", "exports")] == [[2, 107], [0, 0], [2, 200]]
+    assert [totals["sheet"], totals["worksheets"]] == [[2, 107], [0, 0]]
+    assert totals["exports"] == [2, 200]
     assert totals["Time_Analysis_Bill_Level"] == totals["Product_PriceRange"] == [1, 307]
     origins = rows(read_report(spark, root, "Sales"), "source", "row_id", "file_id")
     assert set(origins) == {("sheet", 1, None), ("sheet", 2, None), ("exports", None, 4)}

@@ -94,7 +94,7 @@ def test_unusable_input_fails_before_anything_is_written(spark, tmp_path, spoil,
 
 
 def test_one_pass_over_the_sheet_also_accounts_for_its_rows(spark, tmp_path, caplog):
-    dropped = [{"billed_by": "till-2"}, {"brand": ""}, {"saleUnitPrice": "?"}, {"category": "tyres"}]
+    dropped = [{"billed_by": "x"}, {"brand": ""}, {"saleUnitPrice": "?"}, {"category": "tyres"}]
     raw, reads = metered(sheet(spark, [{}, {"date": "14/05/2024 10:00"}, {"date": ""}, *dropped]))
     publish_reports(raw, str(tmp_path), SETTINGS)
 

@@ -34,6 +34,21 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture
+def checked(spark, monkeypatch):
+    """Check the plan of all that is checkpointed or written. Returns that check, for the result."""
+
+    def check(df):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(df))
+        return df
+
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda df: checkpoint(check(df)))
+    monkeypatch.setattr(frame, "write", property(lambda df: write(check(df))))
+    return check
+
+
 def columns(result: pa.Table) -> list[tuple[str, pa.DataType]]:
     """Names and types, without the labels that each engine gives to the elements of a list."""
     return [
@@ -47,10 +62,8 @@ def arrow_rows(result: pa.Table) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])
-def test_query_agrees_with_its_statement(spark, data_dir, duck, name):
-    result = all_queries()[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    actual = result.toArrow()
+def test_query_agrees_with_its_statement(spark, data_dir, duck, checked, name):
+    actual = checked(all_queries()[name](spark, data_dir)).toArrow()
     expected = duck.sql(statement(name)).to_arrow_table()
 
     assert columns(actual) == columns(expected)

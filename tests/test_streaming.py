@@ -204,7 +204,7 @@ def test_a_replay_streams_every_row_once_in_separate_batches(spark, tmp_path, mo
     assert sum(batch["numInputRows"] for batch in batches) == len(numbers)
 
 
-def test_a_resumed_replay_keeps_its_deliveries_though_the_table_changed(spark, tmp_path, monkeypatch):
+def test_a_resumed_replay_ignores_changes_to_the_table(spark, tmp_path, monkeypatch):
     history, sales = str(tmp_path / "history"), sheet(spark, [{}] * 30)
     sales.write.parquet(history)
     job = HourlySales(spark, str(tmp_path / "job"), SETTINGS)

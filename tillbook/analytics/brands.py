@@ -83,7 +83,8 @@ def _likely_originals(weights: DataFrame) -> DataFrame:
     # Ranks and digests stand in for the texts, so a long spelling is not shuffled once per letter.
     long_enough = weights.where(F.length("spelling") >= MIN_SPELLING_LENGTH)
     ranked = checkpoint(with_position(long_enough, [F.desc("weight"), "spelling"]))
-    patterns = ranked.selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut").selectExpr(
+    cuts = ranked.selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut")
+    patterns = cuts.selectExpr(
         "position", "weight", "cut DIV 2 AS blank_at", f"unhex(md5({rest})) AS rest"
     )
     heaviest = F.min(F.struct("position", "weight")).over(Window.partitionBy("blank_at", "rest"))

@@ -59,7 +59,7 @@ def consolidate_sources(
 
 
 def consolidated_totals(spark: SparkSession, root: str, settings: Settings) -> DataFrame:
-    """The stored ``rows`` and control ``total`` of each source and each report, to reconcile them."""
+    """The stored ``rows`` and control ``total`` of each source and each report."""
     sums = read_report(spark, root, SALES).groupBy("source")
     sums = sums.agg(F.count("*").alias("rows"), total("totalAmount").alias("total"))
     sources = literal_table(spark, [{"source": source} for source in SOURCES], "source string")

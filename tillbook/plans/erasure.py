@@ -50,7 +50,8 @@ class RetainedSales:
         zone, formats = self._settings.time_zone, self._settings.date_formats
         timed = dated(localize_time(self._edited_sheet(), "date", zone, formats))
         recent = timed.where(F.to_date("date") >= cut_off)
-        active = stage(known_customers(recent).select(CUSTOMER, F.lit(True).alias("active")).distinct())
+        buyers = known_customers(recent).select(CUSTOMER).distinct()
+        active = stage(buyers.withColumn("active", F.lit(True)))
 
         had_text = F.concat_ws("", *PERSONAL_COLUMNS) != ""
         cells = {name: F.when(F.col("active"), F.col(name)) for name in PERSONAL_COLUMNS}

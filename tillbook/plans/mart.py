@@ -26,14 +26,15 @@ class BrokenReferenceError(RuntimeError):
 
 
 class SalesMart:
-    """A fact table and its dimensions. A member has a ``<name>_key`` and its first ``<name>_load``."""
+    """A fact table and its dimensions. A member has a ``<name>_key`` and a ``<name>_load``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.facts = KeyedTable(spark, f"{folder}/sales", _FACT_SCHEMA, ["row_id"])
         self.dimensions = {}
         for name, columns in DIMENSIONS.items():
             fields = [f"{name}_key long", f"{name}_load long", *(f"{c} string" for c in columns)]
-            self.dimensions[name] = KeyedTable(spark, f"{folder}/{name}s", ", ".join(fields), columns)
+            path = f"{folder}/{name}s"
+            self.dimensions[name] = KeyedTable(spark, path, ", ".join(fields), columns)
 
     def load(self, lines: DataFrame, load: int) -> None:
         """Add clean lines and their new members as load number ``load``, which must not go back.
@@ -53,9 +54,11 @@ class SalesMart:
             known = table.read(before=load)
             [last_key] = known.agg(F.max(f"{name}_key")).first()
             new = arrived.select(*table.keys).distinct().join(known, list(table.keys), "left_anti")
-            marks = {f"{name}_key": F.col("position") + (last_key or 0), f"{name}_load": F.lit(load)}
+            next_keys = F.col("position") + (last_key or 0)
+            marks = {f"{name}_key": next_keys, f"{name}_load": F.lit(load)}
             table.merge(with_position(new, table.keys).withColumns(marks), load)
-            keyed = join_counted(keyed, table.read(), table.keys, spread_by=["row_id"], counted=arrived)
+            members = table.read()
+            keyed = join_counted(keyed, members, table.keys, spread_by=["row_id"], counted=arrived)
         self.facts.merge(keyed, load)
         self.check()
 

@@ -75,7 +75,8 @@ def _donors(gapped: DataFrame, clean: DataFrame, settings: Settings) -> DataFram
         F.struct("row_id", "date", *ESSENTIAL_COLUMNS).alias("offer"),
         F.inline(F.array(*[F.struct(*choice) for choice in choices])),
     )
-    offers = join_lookup(offers, stage(wants.select(_MATCH).distinct()), _MATCH, spread_by=["offer"])
+    wanted = stage(wants.select(_MATCH).distinct())
+    offers = join_lookup(offers, wanted, _MATCH, spread_by=["offer"])
     offers = offers.groupBy(*_MATCH, "date").agg(F.min("offer").alias("offer"))
 
     events = stage(wants.unionByName(offers, allowMissingColumns=True))

@@ -18,7 +18,8 @@ links AS (
     ) AS monthly_factor
   FROM months later JOIN months earlier USING (category, brand, name)
   WHERE earlier.first_day = (
-      SELECT max(first_day) FROM months WHERE category = later.category AND first_day < later.first_day
+      SELECT max(first_day) FROM months
+      WHERE category = later.category AND first_day < later.first_day
     )
     AND later.first_day <= earlier.first_day + INTERVAL 12 MONTH
     AND greatest(later.going, earlier.going) < 5 * least(later.going, earlier.going)
@@ -34,6 +35,7 @@ based AS (
 )
 SELECT
   category, strftime(first_day, '%Y-%m') AS month, products, monthly_factor,
-  100 * product(monthly_factor) OVER (PARTITION BY category, base ORDER BY first_day) AS price_index,
+  100 * product(monthly_factor) OVER (PARTITION BY category, base ORDER BY first_day)
+    AS price_index,
   strftime(base, '%Y-%m') AS base_month
 FROM based

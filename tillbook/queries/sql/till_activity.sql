@@ -5,7 +5,7 @@ WITH days AS (
 ),
 habits AS (
   SELECT billed_by, active.day, median(coalesce(days.lines, 0))::BIGINT AS habit
-  FROM (SELECT billed_by, day, day - 7 * weeks::INT AS then_day FROM days, range(7) back (weeks)) active
+  FROM (SELECT *, day - 7 * weeks::INT AS then_day FROM days, range(7) back (weeks)) active
   LEFT JOIN (SELECT billed_by, day AS then_day, lines FROM days) days USING (billed_by, then_day)
   GROUP BY ALL
 ),

@@ -52,7 +52,7 @@ def summarize(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> S
 
     The lines are read and cleaned once and are never cached or shuffled themselves. All reports
     then stand on the same rows, even if the sheet changes or executors are lost while they run.
-    ``lines`` are clean lines, or come from ``lines_with_fate`` so that dropped rows are counted too.
+    ``lines`` are clean lines, or come from ``lines_with_fate`` so that dropped rows count too.
     """
     if "fate" not in lines.columns:
         lines = lines.withColumn("fate", F.when(F.isnull("date"), NO_DATE).otherwise(TIMED))
