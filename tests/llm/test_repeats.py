@@ -47,8 +47,9 @@ def test_maximal_repeats_equal_brute_force(seed):
                 after[data[start:end]].add(data[end:][:1] or number)
     maximal = [repeat for repeat in places if min(len(before[repeat]), len(after[repeat])) > 1]
 
-    lengths, counts, positions = maximal_repeats(texts, 3)
-    found = zip(lengths, map(sorted, np.split(positions, np.cumsum(counts))))
+    found = []
+    for lengths, counts, positions in maximal_repeats(texts, 3):
+        found += zip(lengths, map(sorted, np.split(positions, np.cumsum(counts))))
     assert sorted(found) == sorted((len(repeat), sorted(places[repeat])) for repeat in maximal)
 
 
@@ -64,7 +65,7 @@ def test_removal_equals_brute_force(spark, large_corpus, monkeypatch, width, per
         *[passage] * 20,
         *(letters[:width], f"<{letters[:width]}>", letters[1 - width :], letters[1 - width :]),
         *(f"{prose(n, 30)}{chr(65 + n) * (width - 1 + n)}{prose(9 - n, 30)}" for n in range(4)),
-        *("".join(random.choices("01", k=period)) * (300 // period + 2) for period in range(1, 130, 7)),
+        *("".join(random.choices("01", k=n)) * (300 // n + 2) for n in range(1, 130, 7)),
         "".join(random.choices("xy", k=3_000)),
         prose(7, 20_000) + prose(7, 400),
     ]
@@ -75,7 +76,7 @@ def test_removal_equals_brute_force(spark, large_corpus, monkeypatch, width, per
 
 def test_groups_list_all_occurrences_of_a_passage(spark):
     passage = "".join(Random(0).choices("abcdefgh", k=300))
-    texts = [f"1{passage}2", f"33{passage}4", f"33{passage}4", f"5{passage}6{passage}", prose(1, 99)]
+    texts = [f"1{passage}2", *[f"33{passage}4"] * 2, f"5{passage}6{passage}", prose(1, 99)]
     contents, holders, covered = defaultdict(set), defaultdict(list), set()
     for group_id, doc_id, start, length in rows(repeat_groups(documents(spark, texts))):
         contents[group_id].add(texts[doc_id][start : start + length])

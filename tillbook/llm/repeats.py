@@ -13,13 +13,16 @@ Shuffling every suffix would cost many times the corpus, so the suffix array is
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillbook.llm.batches import Texts, map_slices, mix, offsets_of, ranges
+from tillbook.llm.batches import Texts, map_slices, mix, ranges
 from tillbook.llm.corpus import (
     broadcast_if_small,
     join_groups,
@@ -30,6 +33,7 @@ from tillbook.llm.corpus import (
     texts_of,
 )
 from tillbook.llm.suffix_array import maximal_repeats
+from tillbook.operators.joins import join_counted
 
 MIN_BYTES = 100
 MAX_ANCHOR_SEGMENTS = 8192
@@ -38,10 +42,24 @@ _SEGMENTS_PER_ARRAY = 512
 _SLICE_BYTES = 1 << 16
 _SEGMENT = ["anchor", "digest"]
 _SEGMENT_SCHEMA = "anchor long, digest long, doc_id long, start long, length long, periodic boolean"
-_MEMBER_SCHEMA = (
-    "group_id long, anchor long, digest long, doc_id long, start long, offset long, length long, "
-    "earliest boolean"
-)
+_MEMBER_SCHEMA = "group_id long, anchor long, digest long, offset long, length long"
+_SPAN_SCHEMA = "doc_id long, start long, length long"
+
+
+class _Candidates(NamedTuple):
+    """What can hold a repeat. The last two cover only the first copy of each segment.
+
+    Attributes:
+        segments: All segments whose anchor occurs again.
+        copies: Those that have exact copies, with the place of the ``first``.
+        sortable: The different segments of each anchor, grouped by the suffix array they go into.
+        windows: The repeated windows of the anchors that were split.
+    """
+
+    segments: DataFrame
+    copies: DataFrame
+    sortable: GroupedData
+    windows: DataFrame
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -54,11 +72,12 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Returns:
         ``group_id``, ``doc_id``, ``start`` (in bytes, from 0) and ``length``.
     """
-    segments, copies, members = _find(texts_of(one_row_per_id(docs)), min_bytes)
-    parts = members.select("group_id", *_SEGMENT, "offset", "length")
-    inner = parts.join(segments.drop("length"), _SEGMENT)
+    found = _candidates(texts_of(one_row_per_id(docs)), min_bytes)
+    members = found.sortable.applyInArrow(lambda table: _members(table, min_bytes), _MEMBER_SCHEMA)
+    members = members.union(found.windows.select(members.columns))
+    inner = join_counted(found.segments.drop("length"), members, _SEGMENT, spread_by=["doc_id"])
     inner = inner.selectExpr("group_id", "doc_id", "start + offset AS start", "length")
-    return inner.union(copies.select("digest", "doc_id", "start", "length")).distinct()
+    return inner.union(found.copies.select("digest", "doc_id", "start", "length")).distinct()
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -73,10 +92,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         exclusive ``end``, and the ``kept`` bytes. These are binary, as a cut may split a character.
     """
     texts = texts_of(one_row_per_id(docs))
-    _, copies, members = _find(texts, min_bytes)
-    # The suffix arrays saw the first copy of each segment, and any later copy goes whole.
-    later = members.where("NOT earliest").selectExpr("doc_id", "start + offset AS start", "length")
-    later = later.union(copies.where("(doc_id, start) > first").select(*later.columns))
+    found = _candidates(texts, min_bytes)
+    later = found.sortable.applyInArrow(lambda table: _later_spans(table, min_bytes), _SPAN_SCHEMA)
+    for equals in (found.copies, found.windows):
+        later = later.union(equals.where("(doc_id, start) > first").select(later.columns))
     runs = broadcast_if_small(settle(_merge_spans(later)), 1 + 2 * F.size("removed"))
     removed = F.coalesce("removed", F.array())
 
@@ -94,32 +113,30 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     )
 
 
-def _find(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The segments of shared anchors, those that have exact copies, and the repeats inside them."""
+def _candidates(texts: DataFrame, min_bytes: int) -> _Candidates:
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    cut = map_slices(texts, lambda batch: _segments(batch, min_bytes), _SEGMENT_SCHEMA, _SLICE_BYTES)
+    cut = map_slices(texts, partial(_segments, min_bytes=min_bytes), _SEGMENT_SCHEMA, _SLICE_BYTES)
     segments = settle(_sharing_anchors(settle(cut)).drop("size"))
 
-    first = F.min(F.struct("doc_id", "start")).alias("first")
     variants = segments.groupBy(*_SEGMENT, "length", "periodic")
-    variants = settle(variants.agg(first, F.count("*").alias("size")))
+    variants = settle(variants.agg(_first_place(), F.count("*").alias("size")))
     copied = variants.where("size > 1").select(*_SEGMENT, "first", "size")
     contested = _sharing_anchors(variants.select(*_SEGMENT, "first.*", "length", "periodic"))
     contested = settle(_with_bytes(contested, texts))
 
     sortable = contested.where(F.col("size") <= MAX_ANCHOR_SEGMENTS)
     arrays = sortable.count() // _SEGMENTS_PER_ARRAY + 1
-    scanned = sortable.groupBy(F.pmod("anchor", F.lit(arrays))).applyInArrow(
-        lambda table: _scan(table, min_bytes), _MEMBER_SCHEMA
+    return _Candidates(
+        segments,
+        join_groups(segments, copied, _SEGMENT),
+        sortable.groupBy(F.pmod("anchor", F.lit(arrays))),
+        _equal_windows(contested.where(F.col("size") > MAX_ANCHOR_SEGMENTS), min_bytes),
     )
-    split = _equal_windows(contested.where(F.col("size") > MAX_ANCHOR_SEGMENTS), min_bytes)
-    members = scanned.union(split.select(*scanned.columns))
-    return segments, join_groups(segments, copied, _SEGMENT), members
 
 
 def _sharing_anchors(segments: DataFrame) -> DataFrame:
-    """The segments whose anchor occurs again, in them or in another, with that count as ``size``."""
+    """The segments whose anchor occurs again, in them or elsewhere, with its count as ``size``."""
     anchors = segments.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("size"))
     return join_groups(segments, anchors.where("size > 1"), ["anchor"])
 
@@ -144,10 +161,13 @@ def _equal_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - min_bytes))
     windows = segments.withColumn("offset", offsets).withColumn("length", F.lit(min_bytes))
     content = F.xxhash64(_bytes_at(F.col("bytes"), F.col("offset"), F.col("length")))
-    windows = windows.withColumn("group_id", content).drop("bytes", "size")
-    place = F.struct("doc_id", "start", "offset")
-    repeated = join_repeats(windows, ["anchor", "group_id"], F.min(place).alias("first"))
-    return repeated.withColumn("earliest", place == F.col("first"))
+    placed = {"group_id": content, "start": F.col("start") + F.col("offset")}
+    windows = windows.withColumns(placed).drop("bytes", "size")
+    return join_repeats(windows, ["anchor", "group_id"], _first_place())
+
+
+def _first_place() -> Column:
+    return F.min(F.struct("doc_id", "start")).alias("first")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -226,19 +246,43 @@ def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.array(digests, np.uint64).view(np.int64)
 
 
-def _scan(segments: pa.Table, min_bytes: int) -> pa.Table:
+def _members(segments: pa.Table, min_bytes: int) -> pa.Table:
     """One row for each occurrence, in these segments, of each of their maximal repeats."""
-    segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     texts = Texts.of(segments["bytes"])
-    lengths, counts, positions = maximal_repeats(texts, min_bytes)
-    earliest = np.minimum.reduceat(positions, offsets_of(counts)[:-1])
+    found = [np.empty((3, 0), np.int64)]
+    for repeats in maximal_repeats(texts, min_bytes):
+        groups = [_digests(texts.data, repeats.earliest, repeats.lengths), repeats.lengths]
+        found.append(np.vstack([np.repeat(groups, repeats.counts, axis=1), repeats.positions]))
+    group_ids, lengths, positions = np.hstack(found)
     owners = np.searchsorted(texts.offsets, positions, "right") - 1
     return pa.table(
         {
-            "group_id": np.repeat(_digests(texts.data, earliest, lengths), counts),
-            **{name: segments[name].take(owners) for name in (*_SEGMENT, "doc_id", "start")},
+            "group_id": group_ids,
+            **{name: segments[name].take(owners) for name in _SEGMENT},
             "offset": positions - texts.offsets[owners],
-            "length": np.repeat(lengths, counts),
-            "earliest": positions == np.repeat(earliest, counts),
+            "length": lengths,
+        }
+    )
+
+
+def _later_spans(segments: pa.Table, min_bytes: int) -> pa.Table:
+    """All occurrences but the earliest of each maximal repeat, less those inside another one."""
+    segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    texts = Texts.of(segments["bytes"])
+    longest = np.zeros(len(texts.data), np.int64)
+    for repeats in maximal_repeats(texts, min_bytes):
+        later = repeats.positions > np.repeat(repeats.earliest, repeats.counts)
+        lengths = np.repeat(repeats.lengths, repeats.counts)
+        np.maximum.at(longest, repeats.positions, lengths * later)
+
+    positions = np.flatnonzero(longest)
+    reach = np.maximum.accumulate(positions + longest[positions])
+    positions = positions[np.diff(reach, prepend=0) > 0]
+    owners = np.searchsorted(texts.offsets, positions, "right") - 1
+    return pa.table(
+        {
+            "doc_id": segments["doc_id"].take(owners),
+            "start": segments["start"].to_numpy()[owners] + positions - texts.offsets[owners],
+            "length": longest[positions],
         }
     )

@@ -8,18 +8,33 @@ extended to the right. It is a maximal repeat if its suffixes also follow differ
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillbook.llm.batches import Texts, ranges
+from tillbook.llm.batches import Texts, offsets_of, ranges, runs
 
 _START = -1
 _ROWS_AT_ONCE = 4096
+_OCCURRENCES_AT_ONCE = 1 << 16
 
 
-def maximal_repeats(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each repeat's length and number of occurrences, and all their positions in ``texts.data``.
+class Repeats(NamedTuple):
+    """Each repeat's length and number of occurrences, and the positions of all occurrences."""
+
+    lengths: np.ndarray
+    counts: np.ndarray
+    positions: np.ndarray
+
+    @property
+    def earliest(self) -> np.ndarray:
+        return np.minimum.reduceat(self.positions, offsets_of(self.counts)[:-1])
+
+
+def maximal_repeats(texts: Texts, min_length: int) -> Iterator[Repeats]:
+    """All maximal repeats with their positions in ``texts.data``, a bounded number at a time.
 
     No repeat runs from one string into the next. Memory grows with the length of the longest
     string times the number of suffixes, so this is for many short strings.
@@ -32,7 +47,9 @@ def maximal_repeats(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarr
     scanned = np.bincount(tree, differs)[tree] > 0
     intervals = _left_diverse(common[scanned].tolist(), np.cumsum(differs[scanned]).tolist())
     lengths, firsts, ends = np.array(list(intervals), np.int64).reshape(-1, 3).T
-    return lengths, ends - firsts, suffixes[scanned][ranges(firsts, ends - firsts)]
+    suffixes, counts = suffixes[scanned], ends - firsts
+    for some in starmap(slice, runs(np.cumsum(counts) // _OCCURRENCES_AT_ONCE)):
+        yield Repeats(lengths[some], counts[some], suffixes[ranges(firsts[some], counts[some])])
 
 
 def _left_diverse(common: list[int], changes: list[int]) -> Iterator[tuple[int, int, int]]:
