@@ -8,6 +8,8 @@ union-find. The earliest line of each component stays.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +24,15 @@ from tillbook.llm.corpus import (
     texts_of,
 )
 from tillbook.llm.linking import similar_components, with_component
-from tillbook.session import shuffle_partitions
+from tillbook.session import shuffle_partitions, with_defaults
 
 # A string is scanned from its start to find a character; fixed-width bytes are cut directly.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _BLANKS = " \t\v\f\r"
-_LINES_PER_TASK, _MAX_TASKS_PER_PARTITION = 6_000, 16
+
+# Spark aggregates fastest while all the bands of a task fit its first-level hash map.
+_LARGER_AGGREGATION_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+_TASKS_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
@@ -71,19 +76,17 @@ def line_groups(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         One row per line that is not blank: ``doc_id``, ``line_no`` (from 0), ``component_id`` and
         ``kept``, which holds for the line with the least ``doc_id`` and then ``line_no``.
     """
-    lines = _numbered_lines(texts_of(one_row_per_id(docs)))
-    digest = [F.xxhash64(F.lit(seed), "text").alias(f"digest_{seed}") for seed in (0, 1)]
-    places = settle(lines.select("id", "doc_id", "line_no", *digest))
-    # Spark aggregates fastest while the bands of a task fit its first-level hash map.
-    most_tasks = _MAX_TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    tasks = min(places.count() // _LINES_PER_TASK + 1, most_tasks)
-    places = join_repeats(places, ["digest_0", "digest_1"], F.min("id").alias("first"), how="left")
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "text") for seed in (0, 1)}
+    lines = settle(_numbered_lines(texts_of(one_row_per_id(docs))).withColumns(digest))
+    places = join_repeats(lines.drop("text"), list(digest), F.min("id").alias("first"), how="left")
     places = places.withColumn("first", F.coalesce("first", "id"))
 
     copies = broadcast_if_small(settle(places.where("id > first").select("id")))
     texts = lines.select("id", "text")
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     distinct = texts.join(copies, "id", "left_anti").repartition(tasks, "id")
-    buckets = settle(minhash_buckets(distinct, similarity))
+    with with_defaults(docs.sparkSession, _LARGER_AGGREGATION_MAP):
+        buckets = settle(minhash_buckets(distinct, similarity))
     components = similar_components(texts, buckets, similarity.shingles, similarity.percent)
     return with_component(places, components).selectExpr(
         "doc_id", "line_no", "component AS component_id", "id = component AS kept"
@@ -124,7 +127,7 @@ def drop_duplicate_lines(
 ) -> DataFrame:
     """``docs`` with shortened texts, less the documents that lost all their lines with words."""
     shortened = remove_duplicate_lines(docs, similarity)
-    alive = (F.col("n_removed") == 0) | (F.btrim("text", F.lit(_BLANKS + "\n")) != "")
+    alive = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     updated = F.col("original").withField("text", F.col("text"))
     return shortened.where(alive).select(updated.alias("row")).select("row.*")
 
@@ -150,9 +153,12 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
     """The lines that are not blank, with an ``id`` that ascends through the corpus."""
     placed = texts.join(corpus_offsets(texts), "doc_id")
     lines = placed.select("doc_id", "offset", F.posexplode(F.split("text", "\n")))
+    # Trimming walks the whole line, so it is left out where there is nothing to trim.
+    ends = [at("col", F.lit(blank)) for blank in _BLANKS for at in (F.startswith, F.endswith)]
+    trimmed = F.when(reduce(or_, ends), F.btrim("col", F.lit(_BLANKS))).otherwise(F.col("col"))
     return lines.select(
         (F.col("offset") + F.col("pos")).alias("id"),
         "doc_id",
         F.col("pos").alias("line_no"),
-        F.btrim("col", F.lit(_BLANKS)).alias("text"),
+        trimmed.alias("text"),
     ).where("text <> ''")

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import broadcast_if_small, join_groups, join_repeats, once, settle
+from tillbook.llm.corpus import broadcast_if_small, join_groups, join_repeats, settle
 from tillbook.llm.union_find import union_find
 from tillbook.operators.joins import join_per_key
 
@@ -74,12 +74,11 @@ def _verify(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int
         side = texts.selectExpr(f"id AS {end}", f"text AS text_{end}", "mates")
         pairs = join_per_key(pairs, side, [end], weight="mates", spread_by=[other]).drop("mates")
 
-    def similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets["a"], sets["b"]))
-        return _enough(common, F.size(sets["a"]), F.size(sets["b"]), percent)
-
-    both = F.struct(*(shingles(F.col(f"text_{end}")).alias(end) for end in "ab"))
-    return settle(pairs.where(once(both, similar)).select("a", "b"))
+    sets = pairs.select("a", "b", *(shingles(F.col(f"text_{e}")).alias(f"set_{e}") for e in "ab"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    similar = _enough(common, F.size("set_a"), F.size("set_b"), percent).alias("similar")
+    # Filtering before the write would have Spark build each set anew for each of its uses.
+    return settle(sets.select("a", "b", similar)).where("similar").drop("similar")
 
 
 def _enough(common: Column, one_size: Column, other_size: Column, percent: int) -> Column:
