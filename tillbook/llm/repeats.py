@@ -23,24 +23,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillbook.llm.batches import Texts, map_slices, mix, ranges
-from tillbook.llm.corpus import (
-    broadcast_if_small,
-    join_groups,
-    join_repeats,
-    once,
-    one_row_per_id,
-    settle,
-    texts_of,
-)
+from tillbook.llm.corpus import join_repeats, once, one_row_per_id, settle, texts_of
 from tillbook.llm.suffix_array import maximal_repeats
-from tillbook.operators.joins import join_counted
+from tillbook.operators.joins import join_counted, join_per_key
 
 MIN_BYTES = 100
 MAX_ANCHOR_SEGMENTS = 8192
 
 _SEGMENTS_PER_ARRAY = 512
 _SLICE_BYTES = 1 << 16
-_SEGMENT = ["anchor", "digest"]
+_SEGMENT, _PLACE = ["anchor", "digest"], ["doc_id", "start"]
 _SEGMENT_SCHEMA = "anchor long, digest long, doc_id long, start long, length long, periodic boolean"
 _MEMBER_SCHEMA = "group_id long, anchor long, digest long, offset long, length long"
 _SPAN_SCHEMA = "doc_id long, start long, length long"
@@ -75,7 +67,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     found = _candidates(texts_of(one_row_per_id(docs)), min_bytes)
     members = found.sortable.applyInArrow(lambda table: _members(table, min_bytes), _MEMBER_SCHEMA)
     members = members.union(found.windows.select(members.columns))
-    inner = join_counted(found.segments.drop("length"), members, _SEGMENT, spread_by=["doc_id"])
+    inner = join_counted(found.segments.drop("length"), members, _SEGMENT, spread_by=_PLACE)
     inner = inner.selectExpr("group_id", "doc_id", "start + offset AS start", "length")
     return inner.union(found.copies.select("digest", "doc_id", "start", "length")).distinct()
 
@@ -96,7 +88,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     later = found.sortable.applyInArrow(lambda table: _later_spans(table, min_bytes), _SPAN_SCHEMA)
     for equals in (found.copies, found.windows):
         later = later.union(equals.where("(doc_id, start) > first").select(later.columns))
-    runs = broadcast_if_small(settle(_merge_spans(later)), 1 + 2 * F.size("removed"))
+    runs = settle(_merge_spans(later))
     removed = F.coalesce("removed", F.array())
 
     def rest(data: Column) -> Column:
@@ -129,7 +121,7 @@ def _candidates(texts: DataFrame, min_bytes: int) -> _Candidates:
     arrays = sortable.count() // _SEGMENTS_PER_ARRAY + 1
     return _Candidates(
         segments,
-        join_groups(segments, copied, _SEGMENT),
+        join_per_key(segments, copied, _SEGMENT, weight="size", spread_by=_PLACE),
         sortable.groupBy(F.pmod("anchor", F.lit(arrays))),
         _equal_windows(contested.where(F.col("size") > MAX_ANCHOR_SEGMENTS), min_bytes),
     )
@@ -138,12 +130,12 @@ def _candidates(texts: DataFrame, min_bytes: int) -> _Candidates:
 def _sharing_anchors(segments: DataFrame) -> DataFrame:
     """The segments whose anchor occurs again, in them or elsewhere, with its count as ``size``."""
     anchors = segments.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("size"))
-    return join_groups(segments, anchors.where("size > 1"), ["anchor"])
+    repeated = settle(anchors.where("size > 1"))
+    return join_per_key(segments, repeated, ["anchor"], weight="size", spread_by=_PLACE)
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = settle(segments.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted")))
-    wanted = broadcast_if_small(wanted, len(segments.columns) * F.size("wanted"))
+    wanted = segments.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
 
     def read(data: Column) -> Column:
         return F.transform(
@@ -167,7 +159,7 @@ def _equal_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _first_place() -> Column:
-    return F.min(F.struct("doc_id", "start")).alias("first")
+    return F.min(F.struct(*_PLACE)).alias("first")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
