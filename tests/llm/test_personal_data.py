@@ -74,7 +74,8 @@ def test_gradient_equals_finite_differences():
 
 def test_viterbi_equals_the_best_of_all_paths():
     random = np.random.default_rng(0)
-    scores, moves, offsets = random.normal(size=(12, 3)), random.normal(size=(3, 3)), [0, 2, 8, 9, 12]
+    scores, moves = random.normal(size=(12, 3)), random.normal(size=(3, 3))
+    offsets = [0, 2, 8, 9, 12]
     expected = []
     for own in np.split(scores, offsets[1:-1]):
         paths = list(product(range(3), repeat=len(own)))
@@ -83,7 +84,9 @@ def test_viterbi_equals_the_best_of_all_paths():
     assert viterbi(scores, np.array(offsets), moves).tolist() == expected
 
 
-def test_skipping_sure_characters_does_not_change_the_path(tagger):
+@pytest.mark.parametrize("eagerness", [-3, 0, 1, 2, 3, 4, 6])
+def test_skipping_sure_characters_does_not_change_the_path(tagger, eagerness):
+    tagger = tagger._replace(bias=tagger.bias - eagerness * np.eye(5, dtype=np.float32)[0])
     text = b"mail bo.7@post.example, 10.0.3.77 or (555) 010-2345 at 12:30 dot the 4242-4242 end"
     window = np.full((1, WINDOW), PADDING, np.uint8)
     window[0, MARGIN:][: len(text)] = list(text)

@@ -14,7 +14,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Texts, map_slices, offsets_of, runs, sums_between
@@ -27,7 +27,7 @@ MAX_EXAMPLES = 8192
 EXAMPLE_CHARACTERS = 80
 TRAINING_STEPS = 500
 
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+_SPAN_FIELDS = dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), by_pattern=pa.bool_())
 _SPANS = pa.list_(pa.struct(_SPAN_FIELDS))
 _SLICE_BYTES = 400_000
 
@@ -67,7 +67,7 @@ def train_tagger(
         F.filter("spans", lambda s: (s["end"] > F.col("at")) & (s["start"] < end)).alias("spans"),
         "at",
     )
-    examples = cut.orderBy(F.xxhash64("text", "at")).take(max_examples)
+    examples = _sample(cut, F.xxhash64("text", "at"), max_examples)
     if not examples:
         raise ValueError("there is no labelled text to learn from")
 
@@ -87,16 +87,23 @@ def weak_labels(docs: DataFrame, examples: int = MAX_EXAMPLES) -> DataFrame:
     Each is an excerpt of a document chosen by hash, labelled by the patterns. Most also get a
     made-up value, so that the tagger meets the spellings that no pattern knows.
     """
-    draw = F.xxhash64("doc_id").alias("draw")
+    draw = F.xxhash64("doc_id")
     start = F.pmod(draw, F.greatest(F.length("text") - EXAMPLE_CHARACTERS, F.lit(1))) + 1
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), EXAMPLE_CHARACTERS))
-    chosen = texts_of(docs).select(draw, excerpt.alias("text")).orderBy("draw", "text")
-    excerpts = [text for _, text in chosen.take(examples)] or [""]
+    chosen = _sample(texts_of(docs).select("doc_id", excerpt.alias("text")), draw, examples)
+    excerpts = [row.text for row in chosen] or [""]
 
     random = Random(0)
     rows = [_with_made_up_value(excerpts[n % len(excerpts)], random) for n in range(examples)]
     texts, spans = zip(*rows)
-    return docs.sparkSession.createDataFrame(pa.table({"text": texts, "spans": pa.array(spans, _SPANS)}))
+    labelled = pa.table({"text": texts, "spans": pa.array(spans, _SPANS)})
+    return docs.sparkSession.createDataFrame(labelled)
+
+
+def _sample(rows: DataFrame, draw: Column, limit: int) -> list[Row]:
+    """Up to ``limit`` rows by hash. They are thinned first, or every task would send as many."""
+    likely = rows.where(F.pmod(draw, F.lit(rows.count() + 1)) < 2 * limit)
+    return likely.orderBy(draw, "text").take(limit)
 
 
 def _with_made_up_value(excerpt: str, random: Random) -> tuple[str, list[tuple]]:
@@ -135,10 +142,11 @@ def _spans(texts: Texts, tagger: Tagger) -> list[list[tuple]]:
 
 def _tagged_spans(texts: Texts, tagger: Tagger) -> Iterator[Span]:
     tags = tagger.tag(texts)
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), texts.lengths)
-    for start, end in runs(rows << 3 | tags):
-        if tags[start]:
-            yield Span(start, int(tags[start]) - 1, end)
+    tagged = np.flatnonzero(tags)
+    opens = (np.diff(tagged, prepend=-2) > 1) | (tags[tagged] != tags[tagged - 1])
+    for first, end in runs(np.cumsum(opens | np.isin(tagged, texts.offsets))):
+        start = int(tagged[first])
+        yield Span(start, int(tags[start]) - 1, start + end - first)
 
 
 def _record(span: Span, by_pattern: bool) -> tuple:

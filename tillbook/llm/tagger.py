@@ -20,6 +20,7 @@ WINDOW, MARGIN = 256, 24
 
 _EMBEDDING, _HIDDEN = 8, 12
 _WINDOWS_AT_ONCE = 512
+_BLOCK = 8
 _BATCH = 48
 _LEARNING_RATE = 0.03
 
@@ -59,26 +60,21 @@ class Tagger(NamedTuple):
         windows = sliding_window_view(stream, WINDOW)[::core].copy()
         windows[first_windows[1:] - 1, -MARGIN:] = PADDING
 
-        # Where tag 0 leads by more than two transitions can make up, the best path takes it.
-        moves = self.transitions
-        lead = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        open_places, open_scores = [], []
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = windows[first : first + _WINDOWS_AT_ONCE]
-            scores = self._scores(self._steps(some), some.shape)[MARGIN:-MARGIN]
-            rivals = [scores[:, tag] + lead[tag] >= scores[:, 0] for tag in range(1, len(lead))]
-            window, place = np.nonzero(np.logical_or.reduce(rivals).T)
-            open_places.append((first + window) * core + place)
-            open_scores.append(scores[place, :, window])
-
-        real = np.zeros(len(stream), bool)
-        real[places] = True
-        open_places, open_scores = np.concatenate(open_places), np.concatenate(open_scores)
-        open_places, open_scores = open_places[real[open_places]], open_scores[real[open_places]]
-        starts = np.flatnonzero(np.diff(open_places, prepend=-2) > 1)
-        tags = np.zeros(len(stream), np.uint8)
-        tags[open_places] = viterbi(open_scores, np.append(starts, len(open_places)), moves)
-        return tags[places]
+        parts = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
+        scores = [self._scores(self._steps(part), part.shape)[MARGIN:-MARGIN] for part in parts]
+        contested = np.flatnonzero(_may_be_in_span(scores, self.transitions)[places // _BLOCK])
+
+        window, place = np.divmod(places[contested], core)
+        bounds = offsets_of([len(part) for part in parts])
+        picked = []
+        for first, end, own in zip(bounds, bounds[1:], scores):
+            inside = (first <= window) & (window < end)
+            picked.append(own[place[inside], :, window[inside] - first])
+        starts = np.flatnonzero(np.diff(places[contested], prepend=-2) > 1)
+        offsets = np.append(starts, len(contested))
+        tags = np.zeros(len(places), np.uint8)
+        tags[contested] = viterbi(np.concatenate(picked), offsets, self.transitions)
+        return tags
 
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
         """The negative log likelihood of rows of tagged symbols, and its gradient."""
@@ -190,6 +186,29 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) ->
     return tags
 
 
+def _may_be_in_span(scores: list[np.ndarray], transitions: np.ndarray) -> np.ndarray:
+    """For each block of characters, False if the best path surely gives all of them tag 0.
+
+    A span on that path gains at least what entering and leaving it cost. So it can only reach into
+    a block that lies in some stretch whose greatest possible gains add up to as much.
+    """
+    staying = transitions[1:, 1:].max(axis=0)
+    toll = transitions[0, 0] - (transitions[0, 1:] - staying).max() - transitions[1:, 0].max()
+    wholes, bests = [], []
+    for own in scores:
+        gains = (own[:, 1:] + staying[:, None]).max(axis=1) - own[:, 0] - transitions[0, 0]
+        gains = gains.reshape(-1, _BLOCK, own.shape[2])
+        wholes.append(gains.sum(axis=1).T.ravel())
+        bests.append(gains.clip(0).sum(axis=1).T.ravel())
+
+    whole, best = np.concatenate(wholes), np.concatenate(bests)
+    reach = best.astype(np.float64)
+    for way in (slice(None), slice(None, None, -1)):
+        gained = np.cumsum(whole[way], dtype=np.float64)
+        reach[way][1:] += (gained - np.minimum.accumulate(gained - best[way]))[:-1]
+    return reach >= toll
+
+
 def _both_ways(symbols: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.stack([symbols.T, symbols.T[::-1]], axis=1))
 
