@@ -8,11 +8,14 @@ costs at most one part-filled sequence per shard.
 
 from __future__ import annotations
 
+import struct
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -175,12 +178,25 @@ def _encoder(definition: str) -> ChunkMemo[bytes]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def encode_joined(chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+        encoding = tokenizer.encode("".join(chunks), add_special_tokens=False)
+        packed = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        starts = [start for start, _ in encoding.offsets]
+        joints = accumulate(map(len, chunks[:-1]))
+        ends = [_ID.itemsize * bisect_left(starts, joint) for joint in joints]
+        return zip(chunks, (packed[start:end] for start, end in pairwise([0, *ends, None])))
+
     def encode(chunks: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, _ID).tobytes()
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * _ID.itemsize
-            yield from [packed[start:end] for start, end in pairwise(offsets.tolist())]
+        words, ids = list(filter(_may_follow_anything, chunks)), {}
+        for first in range(0, len(words), _CHUNKS_PER_CALL):
+            ids.update(encode_joined(words[first : first + _CHUNKS_PER_CALL]))
+        for chunk in set(chunks).difference(ids):
+            ids.update(encode_joined([chunk]))
+        return map(ids.get, chunks)
 
     return ChunkMemo(encode)
+
+
+def _may_follow_anything(chunk: str) -> bool:
+    """Whether a chunk can share a call of the tokenizer with others, which halves its cost."""
+    return chunk[0] == " " and bool(chunk[1:2].strip()) and is_normalized("NFKC", chunk)
