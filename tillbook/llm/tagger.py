@@ -77,9 +77,16 @@ class Tagger(NamedTuple):
         return tags
 
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
-        """The negative log likelihood of rows of tagged symbols, and its gradient."""
+        """The loss on rows of tagged symbols, and its gradient.
+
+        The loss is the negative log likelihood with the transitions plus that without. The second
+        makes the scores decisive on their own, so that plain text needs no decoding.
+        """
         steps = list(self._steps(symbols))
-        loss, d_scores, d_moves = _crf(self._scores(steps, symbols.shape), tags.T, self.transitions)
+        scores = self._scores(steps, symbols.shape)
+        loss, d_scores, d_moves = _crf(scores, tags.T, self.transitions)
+        local_loss, d_local, _ = _crf(scores, tags.T, np.zeros_like(self.transitions))
+        loss, d_scores = loss + local_loss, d_scores + d_local
         d_both = np.stack([d_scores, d_scores[::-1]], axis=1)
         from_scores = self.output.mT @ d_both
 
