@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillbook.operators.running import with_position
-from tillbook.workspace import checkpoint, shared_folder, stage
+from tillbook.sources.files import list_paths
+from tillbook.workspace import checkpoint, scratch, shared_folder, stage
 
 
 def lose_executor_storage(spark):
@@ -41,3 +42,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint(spark.range(1))
+
+
+def test_a_block_removes_its_own_tables_and_no_others(spark):
+    before = stage(spark.range(1))
+    with scratch(spark):
+        inside = stage(before)
+    tables = (before, inside, stage(before))
+    assert [bool(list_paths(spark, df.inputFiles()[0])) for df in tables] == [True, False, True]

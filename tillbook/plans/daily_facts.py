@@ -10,7 +10,7 @@ from tillbook.schema import NUMBER
 from tillbook.session import with_defaults
 from tillbook.sources.files import list_paths
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.workspace import stage
+from tillbook.workspace import scratch, stage
 
 _LINE_TYPES = {
     "row_id": "long",
@@ -55,15 +55,11 @@ class DailyFacts:
         A line replaces the one with its ``row_id`` on its own day only, as no other day is read.
         So this does not move a line whose date was corrected; such edits go to ``StoredSheet``.
         """
-        arrived = stage(lines.withColumn("load", F.lit(load).cast("long")).select(*_LINE_TYPES))
-        self.undated.merge(arrived.where(F.isnull("date")), self.undated.next_version())
-
-        days = arrived.where(F.isnotnull("date")).withColumn("sale_date", F.to_date("date"))
-        if list_paths(self._spark, self.path):
-            days = days.unionByName(self._rest_of_days(days))
-        # Rebalancing gives a quiet day one file and splits a busy day between tasks.
-        writer = days.hint("rebalance", "sale_date").write.partitionBy("sale_date")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        stamped = lines.withColumn("load", F.lit(load).cast("long")).select(*_LINE_TYPES)
+        with scratch(self._spark):
+            arrived = stage(stamped)
+            self.undated.merge(arrived.where(F.isnull("date")), self.undated.next_version())
+            self._replace_days(arrived.where(F.isnotnull("date")))
 
     def daily_sales(self) -> DataFrame:
         """Lines, sales and units per day and category, with the last load that touched the day."""
@@ -75,6 +71,14 @@ class DailyFacts:
         whole_day = Window.partitionBy("sale_date")
         return days.withColumn("last_load", F.max("last_load").over(whole_day))
 
+    def _replace_days(self, arrived: DataFrame) -> None:
+        days = arrived.withColumn("sale_date", F.to_date("date"))
+        if list_paths(self._spark, self.path):
+            days = days.unionByName(self._rest_of_days(days))
+        # Rebalancing gives a quiet day one file and splits a busy day between tasks.
+        writer = days.hint("rebalance", "sale_date").write.partitionBy("sale_date")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
     def _rest_of_days(self, arrived: DataFrame) -> DataFrame:
         """The stored lines that share a day with the arrivals and are not replaced by one."""
         # The calendar bounds this list, and as literals the days prune the scan.

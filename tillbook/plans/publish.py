@@ -24,7 +24,7 @@ from tillbook.sources.files import list_paths
 from tillbook.sources.raw import InputError
 from tillbook.sources.sinks import report_path, store, write_report
 from tillbook.sources.tables import literal_table
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, scratch
 
 log = logging.getLogger(__name__)
 
@@ -88,10 +88,11 @@ def publish_reports(
     counts = None
     try:
         absent = check_sheet(raw)
-        sums = summarize(lines_with_fate(with_all_columns(raw), settings), settings)
-        counts = report_losses(sums.fates)
-        logs = {SHEET_LOG: one_sheet_log(raw, sheet_name, counts)}
-        return publish_summaries(sums, root, settings, run_at, write, absent, logs)
+        with scratch(raw.sparkSession):
+            sums = summarize(lines_with_fate(with_all_columns(raw), settings), settings)
+            counts = report_losses(sums.fates)
+            logs = {SHEET_LOG: one_sheet_log(raw, sheet_name, counts)}
+            return publish_summaries(sums, root, settings, run_at, write, absent, logs)
     except InputError as error:
         if log_refusal:
             log.warning("Refused %s: %s", sheet_name, error)

@@ -1,7 +1,8 @@
 """Intermediate results that outlive the executors that computed them.
 
-Everything goes under the shared folder named by ``spark.checkpoint.dir``. Results are read from
-there lazily, so the library leaves expiry to that folder's retention policy.
+Everything goes under the shared folder named by ``spark.checkpoint.dir``. Jobs that store their
+results clear up after themselves. A returned DataFrame reads its tables lazily, so those are left
+to the folder's retention policy.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -45,10 +49,24 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Spark to plan joins by. That suits wide results, and loops, where size estimates compound.
     """
     path = new_folder(df.sparkSession, "stage")
+    _scratch_tables.get([]).append(path)
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stage`` makes within a block, once the block is left."""
+    token = _scratch_tables.set([])
+    try:
+        yield
+    finally:
+        made = _scratch_tables.get()
+        _scratch_tables.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a block. Lost blocks are recomputed from lineage."""
