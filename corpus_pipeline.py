@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import settle
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.line_duplicates import drop_duplicate_lines
 from tillbook.llm.near_duplicates import drop_near_duplicates
@@ -19,6 +18,7 @@ from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality import drop_low_quality
 from tillbook.llm.queries import PACKING_TOKENIZER, read_corpus_table
 from tillbook.llm.vocabulary import tokenizer_path
+from tillbook.workspace import new_folder, scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +64,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        path = new_folder(spark, name)
+        with scratch(spark):
+            apply(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
