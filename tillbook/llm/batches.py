@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import shuffle_partitions
+
 SLICE_BYTES = 1 << 20
 
-_BLOCK_NUMBERS = 1 << 12
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -62,27 +63,27 @@ def sum_over_tasks(
     Executors add them block by block, so only the total reaches the caller.
     """
     ship_package(df.sparkSession)
-    schema = "start long, values binary"
+    schema, blocks = "block int, values binary", shuffle_partitions(df.sparkSession)
 
-    def block(start: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "values": [values.astype(np.float64).tobytes()]})
+    def row(block: int, values: np.ndarray) -> pa.RecordBatch:
+        packed = values.astype(np.float64).tobytes()
+        return pa.record_batch({"block": pa.array([block], pa.int32()), "values": [packed]})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = partial(batches).reshape(-1)
-        for start in range(0, len(values), _BLOCK_NUMBERS):
-            yield block(start, values[start : start + _BLOCK_NUMBERS])
+        return starmap(row, enumerate(np.array_split(partial(batches).reshape(-1), blocks)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            for start, values in zip(batch["start"].to_pylist(), batch["values"]):
-                sums[start] += np.frombuffer(values.as_buffer())
-        return starmap(block, sums.items())
+            for block, values in zip(batch["block"].to_pylist(), batch["values"]):
+                sums[block] += np.frombuffer(values.as_py())
+        return starmap(row, sums.items())
 
     total = np.zeros(shape)
-    blocks = df.mapInArrow(deal, schema).repartition("start").mapInArrow(add, schema)
-    for start, values in blocks.collect():
-        total.reshape(-1)[start : start + _BLOCK_NUMBERS] = np.frombuffer(values)
+    parts = np.array_split(total.reshape(-1), blocks)
+    dealt = df.mapInArrow(deal, schema).repartitionById(blocks, "block")
+    for block, values in dealt.mapInArrow(add, schema).collect():
+        parts[block][:] = np.frombuffer(values)
     return total
 
 

@@ -27,6 +27,7 @@ from tillbook.llm.batches import (
 )
 from tillbook.llm.context_mixing import CONTEXT_BYTES, ContextMixer, train_context_mixer
 from tillbook.llm.corpus import one_row_per_id, settle, texts_of
+from tillbook.operators.joins import join_counted
 
 SMOOTHING = 0.1
 MAX_SLOTS = 1 << 22
@@ -34,7 +35,7 @@ MAX_COMMON_TOKENS = 1 << 21
 
 _MAX_COMMON_BYTES = 32
 _TALLY_BYTES = 32 << 20
-_SCORED_SLICE_BYTES = 3 << 20
+_SCORED_SLICE_BYTES = 2 << 20
 _SCORED_SCHEMA = (
     "doc_id long, held_out boolean, n_bytes long, bits double, n_tokens long, n_common long, "
     "common_gain double, rare array<binary>"
@@ -75,9 +76,9 @@ def score_documents(docs: DataFrame, held_out: Column, max_slots: int = MAX_SLOT
         return _score(batch, model, common.value)
 
     scored = settle(map_slices(texts, score, _SCORED_SCHEMA, _SCORED_SLICE_BYTES))
+    others = scored.select("doc_id", F.explode("rare").alias("token"))
     rare = (
-        scored.select("doc_id", F.explode("rare").alias("token"))
-        .join(gains.where(~is_common), "token")
+        join_counted(others, gains.where(~is_common), ["token"], spread_by=["doc_id"])
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_rare"), F.sum("gain").alias("rare_gain"))
     )
