@@ -12,8 +12,9 @@ from tillbook.workspace import checkpoint, stage
 
 @pytest.fixture
 def large_corpus(monkeypatch: pytest.MonkeyPatch, many_partitions: None, hot_keys: None) -> None:
-    """Send small inputs down the paths of large ones: no broadcasts, and salted hot keys."""
+    """Send small inputs down the paths of large ones: no broadcasts, hot keys, crowded buckets."""
     monkeypatch.setattr("tillbook.llm.corpus.MAX_BROADCAST_NUMBERS", -1)
+    monkeypatch.setattr("tillbook.llm.linking.SMALL_BUCKET", 16)
     monkeypatch.setattr("tillbook.operators.joins.MAX_BROADCAST_BYTES", -1)
 
 

@@ -9,6 +9,7 @@ from tests.support import rows, table
 from tillbook.llm.line_duplicates import (
     LineSimilarity,
     drop_duplicate_lines,
+    line_groups,
     minhash_buckets,
     remove_duplicate_lines,
 )
@@ -40,7 +41,7 @@ def test_texts_equal_brute_force_and_no_python_runs(spark, large_corpus, native_
         *(reworded(footer, n, 1 + n % 6) for n in range(60)),
         *(prose(n, 1 + n % 50) for n in range(100, 200)),
         *["", " ", "ok", " ok\r", "OK", "漢字かな🙂" * 3, "漢字かな🙂" * 9, "漢字かな🙁" * 3],
-        *["abcdefghijklmnopq", "abcdefghijklmno"],
+        *["abcdefghijklmnopq", "abcdefghijklmno", prose(3, 20), prose(3, 20) + "🙂"],
         *[prose(2, 20_000), reworded(prose(2, 20_000), 0, 9)],
     ]
     random.shuffle(lines)
@@ -60,6 +61,16 @@ def test_banding_finds_nearly_all_pairs_on_the_threshold(spark):
     assert shared.select("pair").distinct().count() >= 0.99 * 3_000
 
 
+def test_copies_of_a_similar_line_join_the_group_of_its_original(spark):
+    line = prose(1, 40)
+    groups = line_groups(documents(spark, [f"{line}\nother", f"\n{line}🙂\n{line}🙂"]))
+    members = groups.groupBy("component_id").agg(F.collect_list(F.struct("doc_id", "kept")))
+    assert sorted(sorted(group) for _, group in rows(members)) == [
+        [(0, True)],
+        [(0, True), (1, False), (1, False)],
+    ]
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark):
     records = [(1, "a\nb"), (1, "a\nb"), (None, "c"), (2, "b\n\na"), (3, "c\na\nc"), (4, None)]
     docs = document_rows(spark, records)

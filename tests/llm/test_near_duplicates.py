@@ -84,7 +84,9 @@ def test_groups_equal_brute_force(spark, large_corpus):
     assert sorted(rows(near_duplicate_groups(documents(spark, texts)))) == expected
 
 
-def test_a_crowded_bucket_loses_no_link(spark):
+@pytest.mark.parametrize("small_bucket", [16, 256])
+def test_a_bucket_of_any_size_loses_no_link(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(linking, "SMALL_BUCKET", small_bucket)
     random = Random(0)
     sets = {n: set(random.sample("abcdefghijklmnopq", random.randint(2, 11))) for n in range(200)}
     found = dict(rows(one_bucket(spark, [" ".join(words) for words in sets.values()])))

@@ -17,7 +17,11 @@ MAX_BROADCAST_NUMBERS = 2_000_000
 
 # What a row costs besides its text, so that a shard of empty documents is bounded too.
 _ROW_BYTES = 64
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # HotSpot only interprets a longer method, so Spark had better not fuse operators into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
@@ -52,7 +56,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, and let Spark free the shuffle files that led to it."""
-    with with_defaults(df.sparkSession, _FREE_SHUFFLES):
+    with with_defaults(df.sparkSession, _STEP_DEFAULTS):
         return stage(df)
 
 

@@ -30,8 +30,11 @@ from tillbook.session import shuffle_partitions, with_defaults
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _BLANKS = " \t\v\f\r"
 
-# Spark aggregates fastest while all the bands of a task fit its first-level hash map.
-_LARGER_AGGREGATION_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+# Spark aggregates fastest while all the bands of a task fit its first-level hash map, by column.
+_FAST_AGGREGATION = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 _TASKS_PER_PARTITION = 2
 
 
@@ -49,12 +52,12 @@ class LineSimilarity:
     band_rows: int = 4
 
     def shingles(self, line: Column) -> Column:
-        """The 64-bit hashes of the distinct shingles of a line."""
+        """The 64-bit hashes of the shingles of a line."""
 
         def hashes(wide: Column) -> Column:
             return F.transform(self.starts(wide), lambda start: self.shingle_at(wide, start))
 
-        return F.array_distinct(once(F.encode(line, _ENCODING), hashes))
+        return once(F.encode(line, _ENCODING), hashes)
 
     def starts(self, wide: Column) -> Column:
         last = F.length(wide) - _CHARACTER_BYTES * self.shingle_characters + 1
@@ -76,18 +79,7 @@ def line_groups(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         One row per line that is not blank: ``doc_id``, ``line_no`` (from 0), ``component_id`` and
         ``kept``, which holds for the line with the least ``doc_id`` and then ``line_no``.
     """
-    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "text") for seed in (0, 1)}
-    lines = settle(_numbered_lines(texts_of(one_row_per_id(docs))).withColumns(digest))
-    places = join_repeats(lines.drop("text"), list(digest), F.min("id").alias("first"), how="left")
-    places = places.withColumn("first", F.coalesce("first", "id"))
-
-    copies = broadcast_if_small(settle(places.where("id > first").select("id")))
-    texts = lines.select("id", "text")
-    tasks = _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    distinct = texts.join(copies, "id", "left_anti").repartition(tasks, "id")
-    with with_defaults(docs.sparkSession, _LARGER_AGGREGATION_MAP):
-        buckets = settle(minhash_buckets(distinct, similarity))
-    components = similar_components(texts, buckets, similarity.shingles, similarity.percent)
+    places, _, components = _link_lines(docs, similarity)
     return with_component(places, components).selectExpr(
         "doc_id", "line_no", "component AS component_id", "id = component AS kept"
     )
@@ -104,7 +96,9 @@ def remove_duplicate_lines(
         One row per document: ``doc_id``, the new ``text``, ``n_removed`` lines, and the whole input
         row as the struct ``original``.
     """
-    dropped = line_groups(docs, similarity).where("NOT kept")
+    places, copies, components = _link_lines(docs, similarity)
+    similar = broadcast_if_small(components.where("id > component").select("id"))
+    dropped = copies.union(places.select(copies.columns).join(similar, "id", "left_semi"))
     cuts = settle(dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("cut")))
     originals = one_row_per_id(docs).select("doc_id", "text", F.struct("*").alias("original"))
     joined = originals.join(broadcast_if_small(cuts, F.size("cut") + 1), "doc_id", "left")
@@ -144,11 +138,29 @@ def minhash_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     starts = wide.withColumn("start", F.explode(similarity.starts(F.col("wide"))))
     hashed = starts.select("id", similarity.shingle_at(F.col("wide"), F.col("start")).alias("hash"))
 
-    minima = [F.min(F.xxhash64(F.lit(row), "hash")) for row in range(similarity.band_rows)]
-    bands = hashed.groupBy("id", F.pmod("hash", F.lit(similarity.bands)))
+    # Each turn of the hash leads with other bits, and so orders the shingles anew.
+    turns = [64 // similarity.band_rows * row for row in range(similarity.band_rows)]
+    minima = [F.expr(f"min(hash << {turn} | hash >>> {64 - turn})") for turn in turns]
+    bands = hashed.groupBy("id", F.shiftrightunsigned("hash", 1) % similarity.bands)
     return bands.agg(F.xxhash64(*minima).alias("bucket")).select("id", "bucket")
 
 
+def _link_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, ...]:
+    """All lines with their ``first`` exact copy, the later copies, and the firsts' components."""
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "text") for seed in (0, 1)}
+    lines = settle(_numbered_lines(texts_of(one_row_per_id(docs))).withColumns(digest))
+    places = join_repeats(lines.drop("text"), list(digest), F.min("id").alias("first"), how="left")
+    copies = settle(places.where("id > first").select("id", "doc_id", "line_no"))
+
+    texts = lines.select("id", "text")
+    distinct = texts.join(broadcast_if_small(copies.select("id")), "id", "left_anti")
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    with with_defaults(docs.sparkSession, _FAST_AGGREGATION):
+        buckets = settle(minhash_buckets(distinct.repartition(tasks, "id"), similarity))
+    components = similar_components(texts, buckets, similarity.shingles, similarity.percent)
+    return places.withColumn("first", F.coalesce("first", "id")), copies, components
+
+
 def _numbered_lines(texts: DataFrame) -> DataFrame:
     """The lines that are not blank, with an ``id`` that ascends through the corpus."""
     placed = texts.join(corpus_offsets(texts), "doc_id")

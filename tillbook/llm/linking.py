@@ -6,9 +6,12 @@ large bucket are never listed:
 1. Each member is verified against its bucket's pivot, the member with the most bucket mates over
    all bands. That is the original of a group of edited copies, so this joins most of the group.
 2. Only buckets that still hold several components are looked at again. In a small one, members of
-   different components are verified directly.
+   different components meet directly.
 3. Crowded ones, such as the texts around a common passage, are split by the prefix and position
-   filters of Xiao, Wang, Lin and Yu (2008), which rule out only pairs that cannot be similar.
+   filters of Xiao, Wang, Lin and Yu (2008).
+4. Two that meet are verified unless their bitmaps tell them apart (Sandes, Teodoro and Melo, 2020).
+
+None of these filters rules out a pair that is similar.
 """
 
 from __future__ import annotations
@@ -20,9 +23,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import broadcast_if_small, join_groups, join_repeats, settle
 from tillbook.llm.union_find import union_find
-from tillbook.operators.joins import join_per_key
+from tillbook.operators.joins import join_counted, join_per_key
+
+SMALL_BUCKET = 256
 
-SMALL_BUCKET = 16
+# A bitmap is spread over columns, which a join reads far faster than the elements of an array.
+_BITMAP = [f"word_{place}" for place in range(32)]
 
 Shingler = Callable[[Column], Column]
 
@@ -36,24 +42,25 @@ def similar_components(
         texts: ``id`` and ``text``.
         buckets: ``id`` and ``bucket``, for one text of each group of exact copies. It is read
             twice, so it should be stored.
-        shingles: Makes the array of a text's distinct shingles.
+        shingles: Makes the array of a text's shingles, which may repeat.
         percent: The least Jaccard similarity of two linked sets of shingles.
     """
     mates = F.sum("size").over(Window.partitionBy("id"))
     members = settle(join_repeats(buckets, ["bucket"]).withColumn("mates", mates))
-    candidates = settle(members.select("id", "mates").distinct())
-    candidates = settle(texts.join(broadcast_if_small(candidates), "id"))
+    candidates = _texts_of(members, texts)
 
     pivot = F.min_by("id", F.struct(-F.col("mates"), "id")).alias("pivot")
     members = join_repeats(members.drop("size"), ["bucket"], pivot).where("id <> pivot")
     components = union_find(_verify(members.select("id", "pivot"), candidates, shingles, percent))
 
     divided = _divided_buckets(members.where("size > 2").select("id", "bucket"), components)
-    pairs = _pairs_across_components(divided.where(F.col("size") <= SMALL_BUCKET))
+    doubtful = _texts_of(divided, candidates)
+    divided = settle(divided.join(_bitmaps(doubtful, shingles), "id"))
+    pairs = _pairs_across_components(divided.where(F.col("size") <= SMALL_BUCKET), percent)
     crowded = divided.where(F.col("size") > SMALL_BUCKET)
     if not crowded.isEmpty():
-        pairs = pairs.union(_prefix_pairs(crowded, candidates, shingles, percent))
-    links = _verify(pairs, candidates, shingles, percent)
+        pairs = pairs.union(_prefix_pairs(crowded, doubtful, shingles, percent))
+    links = _verify(pairs, doubtful, shingles, percent)
     return components if links.isEmpty() else union_find(components.union(links))
 
 
@@ -67,18 +74,30 @@ def with_component(copies: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "first"))
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return settle(texts.join(broadcast_if_small(settle(members.select("id").distinct())), "id"))
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ordered = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    pairs = ids = settle(ordered.distinct())
     for end, other in ("ab", "ba"):
-        side = texts.selectExpr(f"id AS {end}", f"text AS text_{end}", "mates")
-        pairs = join_per_key(pairs, side, [end], weight="mates", spread_by=[other]).drop("mates")
+        side = texts.selectExpr(f"id AS {end}", f"text AS text_{end}")
+        pairs = join_counted(pairs, side, [end], spread_by=[other], counted=ids)
 
-    sets = pairs.select("a", "b", *(shingles(F.col(f"text_{e}")).alias(f"set_{e}") for e in "ab"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    similar = _enough(common, F.size("set_a"), F.size("set_b"), percent).alias("similar")
-    # Filtering before the write would have Spark build each set anew for each of its uses.
-    return settle(sets.select("a", "b", similar)).where("similar").drop("similar")
+    sides = ("of_a", "of_b")
+    both = pairs.select("a", "b", *(shingles(F.col(f"text_{end}")) for end in "ab"))
+    union = F.size(F.array_union(*sides))
+
+    def similar(one_size: Column, other_size: Column) -> Column:
+        return _enough(one_size + other_size - union, one_size, other_size, percent)
+
+    # Counting repeated shingles flatters a pair, yet most fail even so.
+    verdict = similar(*map(F.size, sides)) & similar(*map(F.size, map(F.array_distinct, sides)))
+    # Filtering before the write would have Spark make the shingles anew for each of their uses.
+    judged = settle(both.toDF("a", "b", *sides).select("a", "b", verdict.alias("similar")))
+    return judged.where("similar").drop("similar")
 
 
 def _enough(common: Column, one_size: Column, other_size: Column, percent: int) -> Column:
@@ -95,9 +114,32 @@ def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     return join_groups(labelled, sizes.dropna(), ["bucket"])
 
 
-def _pairs_across_components(members: DataFrame) -> DataFrame:
-    pairs = members.alias("a").join(members.alias("b"), "bucket")
-    return pairs.where("a.component < b.component").select("a.id", "b.id")
+def _held_shingles(texts: DataFrame, shingles: Shingler) -> DataFrame:
+    sets = texts.select("id", F.array_distinct(shingles(F.col("text"))).alias("set"))
+    # No set is empty, and a plain explode would make each of them twice to find that out.
+    return sets.select("id", F.explode_outer("set").alias("shingle"))
+
+
+def _bitmaps(texts: DataFrame, shingles: Shingler) -> DataFrame:
+    """The size ``n`` of each set, and a bitmap in which each of its shingles flips one bit."""
+    held = _held_shingles(texts.repartition("id"), shingles)
+    bits = held.select("id", F.pmod(F.hash("shingle"), F.lit(64 * len(_BITMAP))).alias("bit"))
+    words = bits.groupBy("id", F.expr("bit >> 6").alias("place")).agg(
+        F.count("*").alias("n"), F.expr("bit_xor(1L << bit % 64)").alias("word")
+    )
+    bitmap = [F.expr(f"bit_or(IF(place = {n}, word, 0)) {name}") for n, name in enumerate(_BITMAP)]
+    return words.groupBy("id").agg(F.sum("n").alias("n"), *bitmap)
+
+
+def _bitmaps_agree(percent: int) -> Column:
+    """Sets ``a`` and ``b`` differ in at least as many shingles as their bitmaps do in bits."""
+    unlike = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP))
+    return (100 + percent) * unlike <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+
+
+def _pairs_across_components(members: DataFrame, percent: int) -> DataFrame:
+    pairs = members.alias("a").join(members.alias("b"), "bucket").where("a.component < b.component")
+    return pairs.where(_bitmaps_agree(percent)).select("a.id", "b.id")
 
 
 def _prefix_pairs(
@@ -125,24 +167,23 @@ def _prefix_pairs(
         & F.expr("coalesce(a.rarer <> b.rarer, true)")
         & _enough(F.least("a.rest", "b.rest"), F.col("a.n"), F.col("b.n"), percent)
         & F.arrays_overlap("a.buckets", "b.buckets")
+        & _bitmaps_agree(percent)
     ).select("a.id", "b.id")
 
 
 def _prefixes(members: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """For each member, the shingles that can be the rarest one it shares with a similar text.
 
-    ``n`` is the size of its set, ``rest`` the number of its shingles that are no rarer than this
-    one, and ``rarer`` the shared shingle that comes just before.
+    ``rest`` is the number of its shingles that are no rarer than this one, and ``rarer`` is the
+    shared shingle that comes just before.
     """
-    members = members.groupBy("id", "component").agg(F.collect_list("bucket").alias("buckets"))
-    members = settle(members)
-    sets = texts.join(members, "id", "left_semi")
-    sets = sets.select("id", F.explode(F.array(shingles(F.col("text")))).alias("set"))
-    held = settle(sets.select("id", F.size("set").alias("n"), F.explode("set").alias("shingle")))
+    members = members.groupBy("id", "component", "n", *_BITMAP)
+    members = settle(members.agg(F.collect_list("bucket").alias("buckets")))
+    held = settle(_held_shingles(texts.join(members, "id", "left_semi"), shingles))
 
     common_first = Window.partitionBy("id").orderBy(F.desc("size"), "shingle")
     ranked = join_repeats(held, ["shingle"]).withColumns(
         {"rest": F.row_number().over(common_first), "rarer": F.lead("shingle").over(common_first)}
     )
-    early = ranked.where(_enough(F.col("rest"), F.col("n"), F.col("rest"), percent))
-    return settle(early.drop("size").join(members, "id"))
+    early = _enough(F.col("rest"), F.col("n"), F.col("rest"), percent)
+    return settle(ranked.drop("size").join(members, "id").where(early))

@@ -45,7 +45,7 @@ class DocumentSimilarity:
     band_rows: int = 4
 
     def shingles(self, text: Column) -> Column:
-        """The 64-bit hashes of the distinct shingles of a text that has words."""
+        """The 64-bit hashes of the shingles of a text that has words."""
 
         def runs(words: Column) -> Column:
             last = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
@@ -54,7 +54,7 @@ class DocumentSimilarity:
                 lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(self.shingle_words))),
             )
 
-        return F.array_distinct(once(words_of(text), runs))
+        return once(words_of(text), runs)
 
 
 def near_duplicate_groups(
