@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -59,8 +60,9 @@ def test_empty_table_and_unfit_tokenizer(spark, tokenizer_file):
 
 def test_memo_computes_new_chunks_only_until_it_is_full(monkeypatch):
     computed = []
-    memo = ChunkMemo(lambda chunks: computed.extend(chunks) or map(len, chunks))
-    assert (memo([b"a", b"bb"]), memo([b"bb", b""])) == ([1, 2], [2, 0])
+    memo = ChunkMemo(lambda chunks: computed.extend(chunks) or map(len, chunks), pa.int32())
+    assert memo(pa.array([b"a", b"bb"])).to_pylist() == [1, 2]
+    assert memo(pa.array([b"", b"bb"])).to_pylist() == [0, 2]
     monkeypatch.setattr("tillbook.llm.vocabulary.MEMO_BYTES", 0)
-    assert memo([b"a"]) == [1]
+    assert memo(pa.array([b"a"])).to_pylist() == [1]
     assert computed == ["a", "bb", "", "a"]

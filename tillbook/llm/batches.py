@@ -94,6 +94,8 @@ def slices(
     for batch in batches:
         for start, end in runs(Texts.of(batch[column]).offsets[:-1] // slice_bytes):
             yield batch.slice(start, end - start)
+    # The worker outlives its task, and would hold on to the memory while other jobs need it.
+    pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -166,10 +168,10 @@ class Texts:
         words = Texts(data[inside[:-1]], offsets_of(ends - starts))
         return words, np.searchsorted(starts, self.offsets)
 
-    def distinct(self) -> tuple[list[bytes], np.ndarray]:
+    def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different strings, and for each string its index among them."""
         encoded = self.to_arrow().dictionary_encode()
-        return encoded.dictionary.to_numpy(False).tolist(), encoded.indices.to_numpy()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each string, taken eight bytes at a time."""

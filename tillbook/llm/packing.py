@@ -110,7 +110,7 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], length: in
     return [positions[cut] for cut in reversed(chosen)]
 
 
-def _pack_shard(shard: pa.Table, encode: ChunkMemo[bytes], packing: Packing) -> pa.Table:
+def _pack_shard(shard: pa.Table, encode: ChunkMemo, packing: Packing) -> pa.Table:
     ids, documents, sentences = _token_stream(Texts.of(shard["text"]), encode, packing.end_id)
     positions, penalties = _possible_cuts(documents, sentences, packing)
     cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), packing.sequence_length))
@@ -133,13 +133,12 @@ def _pack_shard(shard: pa.Table, encode: ChunkMemo[bytes], packing: Packing) ->
 
 
 def _token_stream(
-    texts: Texts, encode: ChunkMemo[bytes], end_id: int
+    texts: Texts, encode: ChunkMemo, end_id: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All token ids, the offsets of the documents in them, and where sentences end."""
     chunks, first_chunks = chunks_of(texts)
     distinct, index = chunks.distinct()
-    known = pa.array(encode(distinct), pa.binary())
-    encoded = Texts.of(known.take(index))
+    encoded = Texts.of(encode(distinct).take(index))
     tokens_before = encoded.offsets // _ID.itemsize
     ids = np.insert(encoded.data.view(_ID), tokens_before[first_chunks[1:]], end_id)
     documents = offsets_of(np.diff(tokens_before[first_chunks]) + 1)
@@ -172,7 +171,7 @@ def _possible_cuts(
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkMemo[bytes]:
+def _encoder(definition: str) -> ChunkMemo:
     """A function from chunks to their packed ids."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -194,7 +193,7 @@ def _encoder(definition: str) -> ChunkMemo[bytes]:
             ids.update(encode_joined([chunk]))
         return map(ids.get, chunks)
 
-    return ChunkMemo(encode)
+    return ChunkMemo(encode, pa.binary())
 
 
 def _may_follow_anything(chunk: str) -> bool:

@@ -14,7 +14,6 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
@@ -41,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         texts = Texts.of(batch["text"])
         chunks, offsets = chunks_of(texts)
         distinct, index = chunks.distinct()
-        counts = np.array(_counter(definition.value)(distinct), np.int64)
+        counts = _counter(definition.value)(distinct).to_numpy()
         n_tokens = sums_between(counts[index], offsets)
         return pa.record_batch(
             {"doc_id": batch["doc_id"], "n_bytes": texts.lengths, "n_tokens": n_tokens}
@@ -79,7 +78,7 @@ def count_merges(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
 
 
 @lru_cache(maxsize=1)
-def _counter(definition: str) -> ChunkMemo[int]:
+def _counter(definition: str) -> ChunkMemo:
     spec = json.loads(definition)
     pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
     ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
@@ -95,7 +94,7 @@ def _counter(definition: str) -> ChunkMemo[int]:
                 tokens += len(piece) - count_merges(piece, ranks)
         return tokens
 
-    return ChunkMemo(lambda chunks: map(count, chunks))
+    return ChunkMemo(lambda chunks: map(count, chunks), pa.int32())
 
 
 def _require_byte_level(spec: dict) -> None:

@@ -23,13 +23,13 @@ def union_find(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a <> b")
     pointers = ends.selectExpr("greatest(a, b) AS id", "least(a, b) AS parent")
     while True:
-        nodes, flat = _survey(pointers)
+        nodes, flat = _roots(pointers)
         if flat:
             return nodes.selectExpr("id", "root AS component")
         pointers = settle(_compress(_union(pointers, nodes), nodes))
 
 
-def _survey(pointers: DataFrame) -> tuple[DataFrame, bool]:
+def _roots(pointers: DataFrame) -> tuple[DataFrame, bool]:
     """Each node's smallest parent, or itself, as ``root``; and whether all trees are flat."""
     ends = pointers.selectExpr("explode(array(id, parent)) AS id", "parent")
     nodes = ends.groupBy("id").agg(

@@ -8,20 +8,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 from pathlib import Path
-from typing import Generic, TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from tillbook.llm.batches import Texts
 
-MEMO_BYTES = 128 << 20
-
-# What Python needs for a dictionary entry and its two objects, besides their content.
-_ENTRY_BYTES = 120
-
-Result = TypeVar("Result")
+MEMO_BYTES = 32 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -52,21 +48,24 @@ def chunks_of(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(data, offsets), np.searchsorted(offsets, texts.offsets)
 
 
-class ChunkMemo(Generic[Result]):
-    """Applies ``compute`` to the chunks not seen before. It starts afresh beyond ``MEMO_BYTES``."""
+class ChunkMemo:
+    """Applies ``compute`` to the chunks not seen before. It starts afresh beyond ``MEMO_BYTES``.
+
+    Chunks and results are kept as Arrow columns, in a fifth of the memory of a dictionary.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Result]]) -> None:
+    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType) -> None:
         self._compute = compute
-        self._known: dict[bytes, Result] = {}
-        self._bytes = 0
-
-    def __call__(self, chunks: list[bytes]) -> list[Result]:
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        results = list(map(self._known.get, chunks))
-        places = [place for place, result in enumerate(results) if result is None]
-        new = [chunks[place].decode(errors="replace") for place in places]
-        for place, result in zip(places, self._compute(new), strict=True):
-            results[place] = self._known[chunks[place]] = result
-        self._bytes += _ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
-        return results
+        self._schema = pa.schema({"chunk": pa.binary(), "result": result_type})
+        self._known = self._schema.empty_table()
+
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        if self._known.nbytes > MEMO_BYTES:
+            self._known = self._schema.empty_table()
+        seen = self._known.filter(pc.is_in(self._known["chunk"], chunks))
+        new = chunks.filter(pc.invert(pc.is_in(chunks, seen["chunk"])))
+        results = self._compute([chunk.decode(errors="replace") for chunk in new.to_numpy(False)])
+        computed = pa.table([new, list(results)], schema=self._schema)
+        self._known = pa.concat_tables([self._known, computed])
+        both = pa.concat_tables([seen, computed])
+        return both["result"].take(pc.index_in(chunks, both["chunk"])).combine_chunks()
