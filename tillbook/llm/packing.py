@@ -8,13 +8,11 @@ costs at most one part-filled sequence per shard.
 
 from __future__ import annotations
 
-import struct
-from bisect import bisect_left
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from operator import itemgetter
 from unicodedata import is_normalized
 
 import numpy as np
@@ -65,7 +63,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
     Args:
         docs: The documents.
-        tokenizer_file: A JSON tokenizer none of whose tokens spans two words.
+        tokenizer_file: A JSON tokenizer that splits words from each other and from punctuation.
         packing: The sequence length and the penalties.
 
     Returns:
@@ -177,25 +175,35 @@ def _encoder(definition: str) -> ChunkMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_joined(chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+    def encode_joined(chunks: list[str]) -> pa.Array:
         encoding = tokenizer.encode("".join(chunks), add_special_tokens=False)
-        packed = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-        starts = [start for start, _ in encoding.offsets]
-        joints = accumulate(map(len, chunks[:-1]))
-        ends = [_ID.itemsize * bisect_left(starts, joint) for joint in joints]
-        return zip(chunks, (packed[start:end] for start, end in pairwise([0, *ends, None])))
-
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        words, ids = list(filter(_may_follow_anything, chunks)), {}
-        for first in range(0, len(words), _CHUNKS_PER_CALL):
-            ids.update(encode_joined(words[first : first + _CHUNKS_PER_CALL]))
-        for chunk in set(chunks).difference(ids):
-            ids.update(encode_joined([chunk]))
-        return map(ids.get, chunks)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        joints = offsets_of(list(map(len, chunks)))[:-1]
+        return _packed(encoding.ids, np.searchsorted(starts, joints))
+
+    def encode_apart(chunks: list[str]) -> pa.Array:
+        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        return _packed(encoding.ids, np.searchsorted(encoding.word_ids, range(len(chunks))))
+
+    def encode(chunks: list[str]) -> pa.Array:
+        joinable = np.fromiter(map(_may_follow_anything, chunks), bool)
+        chunks, places, ids = np.array(chunks, object), [], []
+        for chosen, encode_part in ((joinable, encode_joined), (~joinable, encode_apart)):
+            numbers = np.flatnonzero(chosen)
+            for first in range(0, len(numbers), _CHUNKS_PER_CALL):
+                places.append(numbers[first : first + _CHUNKS_PER_CALL])
+                ids.append(encode_part(chunks[places[-1]].tolist()))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places), kind="stable"))
 
     return ChunkMemo(encode, pa.binary())
 
 
+def _packed(ids: list[int], firsts: np.ndarray) -> pa.Array:
+    """The ids of each chunk as bytes, given the place of each chunk's first id."""
+    offsets = np.append(firsts, len(ids)) * _ID.itemsize
+    return Texts(np.array(ids, _ID).view(np.uint8), offsets).to_arrow()
+
+
 def _may_follow_anything(chunk: str) -> bool:
-    """Whether a chunk can share a call of the tokenizer with others, which halves its cost."""
+    """Whether a chunk can be tokenized in one text with others, which saves a third of its cost."""
     return chunk[0] == " " and bool(chunk[1:2].strip()) and is_normalized("NFKC", chunk)

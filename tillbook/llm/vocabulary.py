@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from tillbook.llm.batches import Texts
 
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 24 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,9 +33,9 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 def chunks_of(texts: Texts) -> tuple[Texts, np.ndarray]:
     """All chunks, and the offsets of each text's chunks among them.
 
-    A cut falls before white space that follows a visible ASCII character, and before a space that
-    precedes one. No token spans such a cut, whether the tokenizer drops white space or attaches a
-    space to the next word.
+    A cut falls before white space that follows a visible ASCII character, before a space that
+    precedes one, and between an ASCII letter and a comma or full stop. No token spans such a cut,
+    whether the tokenizer drops white space or attaches a space to the next word.
     """
     data = texts.data
     visible = (data > 0x20) & (data < 0x7F)
@@ -43,29 +43,38 @@ def chunks_of(texts: Texts) -> tuple[Texts, np.ndarray]:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (space | (data == ord("\n")))[1:] & visible[:-1]
     cut[:-2] |= space[:-1] & visible[1:]
+    lowered = data | 0x20
+    letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    cut[1:-1] |= ((data == ord(",")) | (data == ord(".")))[1:] & letter[:-1]
     cut[texts.offsets] = True
     offsets = np.flatnonzero(cut)
     return Texts(data, offsets), np.searchsorted(offsets, texts.offsets)
 
 
 class ChunkMemo:
-    """Applies ``compute`` to the chunks not seen before. It starts afresh beyond ``MEMO_BYTES``.
+    """Applies ``compute`` to those of some distinct chunks that were not seen before.
 
-    Chunks and results are kept as Arrow columns, in a fifth of the memory of a dictionary.
+    Chunks and results are kept as Arrow columns, in a fifth of the memory of a dictionary. Beyond
+    ``MEMO_BYTES`` the later half is forgotten, since the frequent words are among the first seen.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType) -> None:
-        self._compute = compute
-        self._schema = pa.schema({"chunk": pa.binary(), "result": result_type})
-        self._known = self._schema.empty_table()
+        self._compute, self._result_type = compute, result_type
+        self._known = pa.schema({"chunk": pa.binary(), "result": result_type}).empty_table()
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
-        if self._known.nbytes > MEMO_BYTES:
-            self._known = self._schema.empty_table()
-        seen = self._known.filter(pc.is_in(self._known["chunk"], chunks))
-        new = chunks.filter(pc.invert(pc.is_in(chunks, seen["chunk"])))
-        results = self._compute([chunk.decode(errors="replace") for chunk in new.to_numpy(False)])
-        computed = pa.table([new, list(results)], schema=self._schema)
-        self._known = pa.concat_tables([self._known, computed])
-        both = pa.concat_tables([seen, computed])
-        return both["result"].take(pc.index_in(chunks, both["chunk"])).combine_chunks()
+        if (size := self._known.nbytes) > MEMO_BYTES:
+            self._known = self._known.slice(0, len(self._known) * MEMO_BYTES // (2 * size))
+        places = pc.index_in(self._known["chunk"], chunks).fill_null(-1).to_numpy()
+        seen = np.flatnonzero(places >= 0)
+        rows = np.full(len(chunks), -1)
+        rows[places[seen]] = seen
+
+        unseen = np.flatnonzero(rows < 0)
+        if len(unseen):
+            rows[unseen] = len(self._known) + np.arange(len(unseen))
+            new = chunks.take(unseen)
+            results = self._compute([c.decode(errors="replace") for c in new.to_numpy(False)])
+            computed = pa.table({"chunk": new, "result": pa.array(results, self._result_type)})
+            self._known = pa.concat_tables([self._known, computed])
+        return self._known["result"].take(rows).combine_chunks()
