@@ -88,10 +88,11 @@ def _verify(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int
 
     sides = ("of_a", "of_b")
     both = pairs.select("a", "b", *(shingles(F.col(f"text_{end}")) for end in "ab"))
-    union = F.size(F.array_union(*sides))
+    union = F.size(F.array_union(*sides)).cast("long")
 
     def similar(one_size: Column, other_size: Column) -> Column:
-        return _enough(one_size + other_size - union, one_size, other_size, percent)
+        # Each size is named once, or Spark would make its set once for each mention.
+        return 100 * (one_size.cast("long") + other_size) >= (100 + percent) * union
 
     # Counting repeated shingles flatters a pair, yet most fail even so.
     verdict = similar(*map(F.size, sides)) & similar(*map(F.size, map(F.array_distinct, sides)))
@@ -131,6 +132,13 @@ def _bitmaps(texts: DataFrame, shingles: Shingler) -> DataFrame:
     return words.groupBy("id").agg(F.sum("n").alias("n"), *bitmap)
 
 
+def _meet(some: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """Join two tables with bitmaps as ``a`` and ``b``."""
+    # No word is null. Telling Spark so makes the join's code short enough to be compiled well.
+    a, b = (side.fillna(0, _BITMAP) for side in (some, others))
+    return a.alias("a").join(b.alias("b"), list(keys))
+
+
 def _bitmaps_agree(percent: int) -> Column:
     """Sets ``a`` and ``b`` differ in at least as many shingles as their bitmaps do in bits."""
     unlike = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP))
@@ -138,7 +146,7 @@ def _bitmaps_agree(percent: int) -> Column:
 
 
 def _pairs_across_components(members: DataFrame, percent: int) -> DataFrame:
-    pairs = members.alias("a").join(members.alias("b"), "bucket").where("a.component < b.component")
+    pairs = _meet(members, members, "bucket").where("a.component < b.component")
     return pairs.where(_bitmaps_agree(percent)).select("a.id", "b.id")
 
 
@@ -161,10 +169,10 @@ def _prefix_pairs(
     smaller = smaller.withColumn("room", in_largest.cast("int"))
     rooms = F.sequence(F.lit(0), (~in_largest).cast("int"))
     larger = contested.withColumn("room", F.explode(rooms))
-    pairs = smaller.alias("a").join(larger.alias("b"), ["shingle", "room"])
+    pairs = _meet(smaller, larger, "shingle", "room")
     return pairs.where(
-        F.expr("a.component <> b.component AND (a.n, a.id) < (b.n, b.id)")
-        & F.expr("coalesce(a.rarer <> b.rarer, true)")
+        F.expr("coalesce(a.rarer <> b.rarer, true) AND a.component <> b.component")
+        & F.expr("a.n < b.n OR (a.n = b.n AND a.id < b.id)")
         & _enough(F.least("a.rest", "b.rest"), F.col("a.n"), F.col("b.n"), percent)
         & F.arrays_overlap("a.buckets", "b.buckets")
         & _bitmaps_agree(percent)
