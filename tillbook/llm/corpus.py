@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_per_key
@@ -22,6 +23,11 @@ _STEP_DEFAULTS = {
     # HotSpot only interprets a longer method, so Spark had better not fuse operators into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+_NARROW_AGGREGATION = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
+}
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
@@ -60,6 +66,11 @@ def settle(df: DataFrame) -> DataFrame:
         return stage(df)
 
 
+def narrow_aggregation(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, give Spark a first-level hash map that suits many groups of a few numbers."""
+    return with_defaults(spark, _NARROW_AGGREGATION)
+
+
 def broadcast_if_small(table: DataFrame, numbers_per_row: Column | None = None) -> DataFrame:
     """Mark a stored table of numbers for broadcast if it has at most ``MAX_BROADCAST_NUMBERS``.
 

@@ -18,24 +18,23 @@ from tillbook.llm.corpus import (
     broadcast_if_small,
     corpus_offsets,
     join_repeats,
+    narrow_aggregation,
     once,
     one_row_per_id,
     settle,
     texts_of,
 )
 from tillbook.llm.linking import similar_components, with_component
-from tillbook.session import shuffle_partitions, with_defaults
+from tillbook.session import shuffle_partitions
 
 # A string is scanned from its start to find a character; fixed-width bytes are cut directly.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _BLANKS = " \t\v\f\r"
 
-# Spark aggregates fastest while all the bands of a task fit its first-level hash map, by column.
-_FAST_AGGREGATION = {
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
-    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
-}
+# Tasks are kept small, so that all their bands fit Spark's first-level hash map.
 _TASKS_PER_PARTITION = 2
+# Consecutive band numbers would take neighbouring slots of that map, and crowd each other out.
+_BAND_SPACING = 104_729
 
 
 @dataclass(frozen=True)
@@ -141,7 +140,8 @@ def minhash_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Each turn of the hash leads with other bits, and so orders the shingles anew.
     turns = [64 // similarity.band_rows * row for row in range(similarity.band_rows)]
     minima = [F.expr(f"min(hash << {turn} | hash >>> {64 - turn})") for turn in turns]
-    bands = hashed.groupBy("id", F.shiftrightunsigned("hash", 1) % similarity.bands)
+    band = F.shiftrightunsigned("hash", 1) % similarity.bands
+    bands = hashed.groupBy("id", band * _BAND_SPACING)
     return bands.agg(F.xxhash64(*minima).alias("bucket")).select("id", "bucket")
 
 
@@ -155,7 +155,7 @@ def _link_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame,
     texts = lines.select("id", "text")
     distinct = texts.join(broadcast_if_small(copies.select("id")), "id", "left_anti")
     tasks = _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    with with_defaults(docs.sparkSession, _FAST_AGGREGATION):
+    with narrow_aggregation(docs.sparkSession):
         buckets = settle(minhash_buckets(distinct.repartition(tasks, "id"), similarity))
     components = similar_components(texts, buckets, similarity.shingles, similarity.percent)
     return places.withColumn("first", F.coalesce("first", "id")), copies, components

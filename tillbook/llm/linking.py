@@ -21,7 +21,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import broadcast_if_small, join_groups, join_repeats, settle
+from tillbook.llm.corpus import (
+    broadcast_if_small,
+    join_groups,
+    join_repeats,
+    narrow_aggregation,
+    settle,
+)
 from tillbook.llm.union_find import union_find
 from tillbook.operators.joins import join_counted, join_per_key
 
@@ -45,8 +51,9 @@ def similar_components(
         shingles: Makes the array of a text's shingles, which may repeat.
         percent: The least Jaccard similarity of two linked sets of shingles.
     """
-    mates = F.sum("size").over(Window.partitionBy("id"))
-    members = settle(join_repeats(buckets, ["bucket"]).withColumn("mates", mates))
+    with narrow_aggregation(buckets.sparkSession):
+        shared = join_repeats(buckets, ["bucket"])
+    members = settle(shared.withColumn("mates", F.sum("size").over(Window.partitionBy("id"))))
     candidates = _texts_of(members, texts)
 
     pivot = F.min_by("id", F.struct(-F.col("mates"), "id")).alias("pivot")
