@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -66,6 +67,41 @@ def test_mixer_is_a_distribution_and_trusts_the_context_that_predicts(spark):
     assert model.bits(np.array(list(grams))).mean() < 1
 
 
+def test_scores_do_not_depend_on_how_many_grams_a_worker_holds(spark, large_corpus):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(n % 20, 200) for n in range(30))])
+    roomy, tight = (
+        rows(score_documents(docs, F.col("doc_id") % 3 == 0, held).orderBy("doc_id"), "score")
+        for held in (1 << 22, 256)
+    )
+    assert tight == roomy
+
+
+def test_seen_and_unseen_contexts_cost_what_their_own_counts_say(spark):
+    random = Random(0)
+    grams = Counter(bytes(random.choices(b"\x00ab\x80\xff", k=5)) for _ in range(2_000))
+    wanted = [*list(grams)[:50], *(random.randbytes(n % 6) + b"ababa"[n % 6 :] for n in range(50))]
+
+    def path(gram: bytes) -> list[tuple]:
+        bits = f"{gram[4]:08b}"
+        return [([(gram[n:4], bits[:at]) for n in range(5)], int(bits[at])) for at in range(8)]
+
+    seen = Counter(
+        (context, bit) for gram in grams.elements() for own, bit in path(gram) for context in own
+    )
+
+    def cost(contexts: list[tuple], bit: int) -> float:
+        against = math.prod((seen[c, 1 - bit] + 0.25) / (seen[c, bit] + 0.25) for c in contexts)
+        return math.log2(1 + against)
+
+    counted = [(int.from_bytes(gram, "little"), count) for gram, count in grams.items()]
+    model = train_context_mixer(table(spark, "gram long, count long", counted), 64)
+    weights = np.ones_like(model.weights) * [1, 1, 1, 1, 1, 0]
+    plain = replace(model, weights=weights, corrections=0 * model.corrections)
+    costs = plain.bits(np.array([int.from_bytes(gram, "little") for gram in wanted]))
+    expected = [sum(cost(*step) for step in path(gram)) for gram in wanted]
+    assert costs == pytest.approx(expected, abs=1e-4)
+
+
 def test_odd_rows_nothing_to_learn_from_and_an_empty_table(spark):
     docs = document_rows(spark, [(1, "a b"), (1, "a b"), (None, "c"), (2, None)])
     scored = score_documents(docs, F.lit(True)).withColumn("bits", F.round("bits_per_byte", 4))

@@ -1,12 +1,13 @@
-"""A byte-level language model that mixes hashed-context bit predictors in the logistic domain.
+"""A byte-level language model that mixes context bit predictors in the logistic domain.
 
-A byte is predicted bit by bit. Each of five predictors looks up, under a hash of its context (the
-last 0 to 4 bytes and the bits so far), how often a 0 and a 1 came next. A mixer adds their log odds
+A byte is predicted bit by bit. Each of five predictors knows, for its context (the last 0 to 4
+bytes and the bits so far), how often a 0 and a 1 came next. A mixer adds their log odds
 with weights that a gate picks by the bit's place and by how well the longest contexts are known.
 An adaptive probability map then corrects what the mixer tends to get wrong.
 
 A prediction depends only on a gram: a byte and the four before it. So the corpus is reduced to its
-distinct grams, and each is learnt from once, with its count as its weight.
+distinct grams, and each is learnt from once, with its count as its weight. The predictors' counts
+are a table that grows with the grams and is joined to them, so no two contexts share a count.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import mix, sum_over_tasks
+from tillbook.llm.batches import Texts, offsets_of, runs, ship_package, sum_over_tasks
+from tillbook.llm.corpus import settle
 
 CONTEXT_BYTES = 4
 
@@ -33,88 +35,150 @@ _PSEUDO_COUNT = np.float32(0.25)
 _START_WEIGHTS = np.array([*[1 / (CONTEXT_BYTES + 1)] * (CONTEXT_BYTES + 1), 0])
 _START_CURVATURE = 8.0
 _MAX_STEP = 0.2
-_SLOTS_PER_GRAM = 16
 _GRAMS_PER_LEARNER = 500_000
 _FIRST_STEP_GRAMS, _GRAMS_PER_STEP = 64, 2048
 _BIT_PLACES = np.arange(8)
+_EVIDENCE = [f"order_{order}" for order in range(CONTEXT_BYTES + 1)]
+# An order below this has at most 65,536 endings, whatever the corpus.
+_BROADCAST_ORDERS = 2
+# Costs are multiples of this many bits, so that their sum does not depend on the order of adding.
+_COST_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model: the predictors' ``counts`` by slot and bit, and what combines them."""
+    """A trained model: the counted ``grams``, and what combines their predictions.
 
-    counts: Broadcast[np.ndarray]
+    ``common`` holds the frequent grams in ascending order, and their costs.
+    """
+
+    grams: DataFrame
     weights: np.ndarray
     corrections: np.ndarray
+    common: Broadcast[tuple[np.ndarray, np.ndarray]]
+
+    def costs(self, wanted: DataFrame) -> DataFrame:
+        """The ``bits`` that the last byte costs, for a stored table of distinct ``gram`` values."""
+        wanted = wanted.select("gram")
+        counted = self.grams.unionByName(wanted.withColumn("count", F.lit(0)))
+        return _costs(_with_evidence(wanted, counted), self.weights, self.corrections)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
-        """What the last byte of each gram costs. A gram holds its bytes from low to high."""
-        costs = np.empty(len(grams))
-        for first in range(0, len(grams), _GRAMS_PER_STEP):
-            some = slice(first, first + _GRAMS_PER_STEP)
-            nodes, bits = _bit_path(grams[some])
-            inputs, gates = _predictions(self.counts.value, grams[some], nodes)
-            odds = np.einsum("in,ni->n", inputs, self.weights.take(gates, axis=0))
-            odds += self.corrections.take(_map_cells(nodes, odds))
-            against = odds * (1 - 2 * bits).astype(np.float32)
-            losses = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            costs[some] = losses.reshape(-1, 8).sum(axis=1, dtype=np.float64)
-        return costs / np.log(2)
+        """``costs`` for an array of grams. A gram holds its bytes from low to high."""
+        wanted = self.grams.sparkSession.createDataFrame(pa.table({"gram": np.unique(grams)}))
+        known, costs = _collected(self.costs(wanted))
+        return costs[np.searchsorted(known, grams)]
 
 
-def train_context_mixer(grams: DataFrame, max_slots: int) -> ContextMixer:
+def train_context_mixer(grams: DataFrame, max_common: int) -> ContextMixer:
     """Learn from a stored table of every distinct ``gram`` of the training text and its ``count``.
 
-    The predictors are counted first, in a table that grows with the grams up to ``max_slots``; no
-    gram is dropped, but contexts share slots. Then the grams are dealt to learners in a fixed
-    random order. Each learner works online: it predicts a batch, then corrects its weights and its
-    map. Their weights are merged in proportion to the evidence that each has seen.
+    The predictors are counted first. Then the grams are dealt to learners in a fixed random order.
+    Each learner works online: it predicts a batch, then corrects its weights and its map. Their
+    weights are merged in proportion to the evidence that each has seen. Last, the costs of at most
+    ``max_common`` frequent grams are broadcast; no cost depends on that number.
     """
-    context = grams.sparkSession.sparkContext
-    distinct = grams.count()
+    distinct, total = grams.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     learners = distinct // _GRAMS_PER_LEARNER + 1
-    slots = 1 << min(_SLOTS_PER_GRAM * (distinct + 256), max_slots).bit_length() - 1
-    tables = grams.coalesce(learners)
-    totals = sum_over_tasks(tables, lambda batches: _count(batches, slots), (slots, 2))
-    counts = context.broadcast(totals.astype(np.float32))
+    informed = settle(_with_evidence(grams, grams))
 
     # All that follows a context is learnt at once, or one frequent gram would pass for a certainty.
     before = F.col("gram").bitwiseAND((1 << 8 * CONTEXT_BYTES) - 1)
-    dealt = grams.repartition(learners, before).sortWithinPartitions(F.xxhash64(before), "gram")
+    dealt = informed.repartition(learners, before).sortWithinPartitions(F.xxhash64(before), "gram")
     sizes = np.cumsum([_GATES * _INPUTS**2, _GATES * _INPUTS, _MAP_CELLS, _MAP_CELLS])
-    learnt = sum_over_tasks(dealt, lambda batches: _learn(batches, counts.value), (sizes[-1],))
+    learnt = sum_over_tasks(dealt, _learn, (sizes[-1],))
     curvature, pull, errors, spreads = np.split(learnt, sizes[:-1])
     weights = _START_WEIGHTS + _solve(curvature.reshape(_GATES, _INPUTS, _INPUTS), pull)
     corrections = errors / (spreads + _START_CURVATURE)
-    return ContextMixer(counts, weights.astype(np.float32), corrections.astype(np.float32))
+    mixer = weights.astype(np.float32), corrections.astype(np.float32)
+
+    common = _collected(_costs(informed.where(F.col("count") > total / max_common), *mixer))
+    return ContextMixer(grams, *mixer, grams.sparkSession.sparkContext.broadcast(common))
+
+
+def _ending(order: int) -> Column:
+    """A gram's last bytes as one number: a leading 1, a context of ``order``, and the last byte."""
+    context = F.shiftright("gram", 8 * (CONTEXT_BYTES - order)).bitwiseAND((1 << 8 * order) - 1)
+    return (context + (1 << 8 * order)) * 256 + F.shiftright("gram", 8 * CONTEXT_BYTES)
+
+
+def _with_evidence(grams: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add the columns of ``_EVIDENCE`` from ``counted``, which must list all of ``grams``."""
+    ship_package(grams.sparkSession)
+    endings = [_ending(order) for order in range(CONTEXT_BYTES + 1)]
+    contexts = (
+        counted.select(F.explode(F.array(*endings)).alias("ending"), "count")
+        .groupBy("ending")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(F.shiftright("ending", 8))
+        .agg(F.collect_list(F.struct("ending", "count")).alias("followers"))
+    )
+    evidence = settle(contexts.select("followers").mapInArrow(_count, "ending long, seen binary"))
+
+    # The longest contexts come first, while the rows to shuffle are narrow. No key of a shuffled
+    # join is hot: at most 65,536 grams end in the same three bytes.
+    for order in reversed(range(CONTEXT_BYTES + 1)):
+        own = evidence.where(F.shiftright("ending", 8 * (order + 1)) == 1)
+        own = own.toDF("ending", _EVIDENCE[order])
+        own = own.hint("broadcast" if order < _BROADCAST_ORDERS else "merge")
+        grams = grams.withColumn("ending", endings[order]).join(own, "ending").drop("ending")
+    return grams
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bit of each ending's last byte, how often its context went on with a 0 and a 1."""
+    half = 128 >> _BIT_PLACES
+    for batch in batches:
+        followers = batch["followers"]
+        for start, end in runs(followers.offsets.to_numpy()[:-1] // _GRAMS_PER_STEP):
+            some = followers[start:end].flatten().sort(by="ending")
+            endings, counts = (column.to_numpy() for column in some.flatten())
+            # The bytes that start with the same bits are a range, whose lower half goes on with 0.
+            edges = (endings[:, None] & -2 * half)[..., None] + half[:, None] * np.arange(3)
+            seen = np.diff(offsets_of(counts)[np.searchsorted(endings, edges)]).astype(np.float32)
+            cells = Texts(seen.view(np.uint8).ravel(), np.arange(len(seen) + 1) * seen[0].nbytes)
+            yield pa.record_batch({"ending": endings, "seen": cells.to_arrow()})
+
+
+def _costs(informed: DataFrame, weights: np.ndarray, corrections: np.ndarray) -> DataFrame:
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _steps(batches):
+            nodes, bits = _bit_path(some["gram"].to_numpy())
+            inputs, gates = _predictions(some)
+            odds = np.einsum("in,ni->n", inputs, weights.take(gates, axis=0))
+            odds += corrections.take(_map_cells(nodes, odds))
+            against = odds * (1 - 2 * bits).astype(np.float32)
+            losses = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            costs = losses.reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)
+            costs = np.round(costs / _COST_UNIT) * _COST_UNIT
+            yield pa.record_batch({"gram": some["gram"], "bits": costs})
 
+    return informed.mapInArrow(cost, "gram long, bits double")
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grams and the weight of each of their bits. Steps start small, while most is to be learnt."""
+
+def _collected(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    ordered = costs.toArrow().sort_by("gram")
+    return ordered["gram"].to_numpy(), ordered["bits"].to_numpy()
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few grams at a time. Steps start small, while most is to be learnt."""
     seen = 0
     for batch in batches:
         while len(batch):
             size = min(_FIRST_STEP_GRAMS + seen // 8, _GRAMS_PER_STEP)
             some, batch, seen = batch[:size], batch[size:], seen + size
-            yield some["gram"].to_numpy(), np.repeat(some["count"].to_numpy(), 8).astype(np.float64)
-
+            yield some
 
-def _count(batches: Iterator[pa.RecordBatch], slots: int) -> np.ndarray:
-    counts = np.zeros(2 * slots)
-    for grams, times in _steps(batches):
-        nodes, bits = _bit_path(grams)
-        for chosen in _slots(grams, nodes, slots):
-            np.add.at(counts, 2 * chosen + bits, times)
-    return counts
 
-
-def _learn(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> np.ndarray:
+def _learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """Online Newton steps for each gate's weights, and running errors for each cell of the map."""
     moved, curvature = np.zeros((_GATES, _INPUTS)), np.zeros((_GATES, _INPUTS, _INPUTS))
     errors, spreads = np.zeros(_MAP_CELLS), np.zeros(_MAP_CELLS)
-    for grams, times in _steps(batches):
-        nodes, bits = _bit_path(grams)
-        inputs, gates = _predictions(counts, grams, nodes, left_out=bits)
+    for some in _steps(batches):
+        times = np.repeat(some["count"].to_numpy(), 8).astype(np.float64)
+        nodes, bits = _bit_path(some["gram"].to_numpy())
+        inputs, gates = _predictions(some, left_out=bits)
         odds = np.einsum("in,ni->n", inputs, (_START_WEIGHTS + moved)[gates])
         chance = 0.5 + 0.5 * np.tanh(odds / 2)
         error = times * (bits - chance)
@@ -147,23 +211,16 @@ def _bit_path(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (marked >> 1).reshape(-1), (marked & 1).reshape(-1)
 
 
-def _slots(grams: np.ndarray, nodes: np.ndarray, slots: int) -> Iterator[np.ndarray]:
-    """Each predictor's slots, shortest context first. The slots of a byte lie close together."""
-    for order in range(CONTEXT_BYTES + 1):
-        context = grams >> 8 * (CONTEXT_BYTES - order) & (1 << 8 * order) - 1 | 1 << 8 * order
-        yield np.repeat(mix(context.view(np.uint64)).view(np.int64), 8) + nodes & slots - 1
-
-
 def _predictions(
-    counts: np.ndarray, grams: np.ndarray, nodes: np.ndarray, left_out: np.ndarray | None = None
+    grams: pa.RecordBatch, left_out: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The predictors' log odds of a 1, followed by a bias, and the gate, for each bit.
 
     In training the bit itself is ``left_out`` of the counts, so that it looks like unseen text.
     """
-    inputs, evidence = np.ones((_INPUTS, len(nodes)), np.float32), []
-    for order, chosen in enumerate(_slots(grams, nodes, len(counts))):
-        zeros, ones = counts.take(chosen, axis=0).T
+    inputs, evidence = np.ones((_INPUTS, 8 * len(grams)), np.float32), []
+    for order, name in enumerate(_EVIDENCE):
+        zeros, ones = Texts.of(grams[name]).data.view(np.float32).reshape(-1, 2).T
         if left_out is not None:
             zeros, ones = zeros - (1 - left_out), ones - left_out
         inputs[order] = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))

@@ -27,10 +27,10 @@ from tillbook.llm.batches import (
 )
 from tillbook.llm.context_mixing import CONTEXT_BYTES, ContextMixer, train_context_mixer
 from tillbook.llm.corpus import one_row_per_id, settle, texts_of
-from tillbook.operators.joins import join_counted
+from tillbook.operators.joins import join_counted, join_per_key
 
 SMOOTHING = 0.1
-MAX_SLOTS = 1 << 22
+MAX_COMMON_GRAMS = 1 << 22
 MAX_COMMON_TOKENS = 1 << 21
 
 _MAX_COMMON_BYTES = 32
@@ -38,11 +38,13 @@ _TALLY_BYTES = 32 << 20
 _SCORED_SLICE_BYTES = 2 << 20
 _SCORED_SCHEMA = (
     "doc_id long, held_out boolean, n_bytes long, bits double, n_tokens long, n_common long, "
-    "common_gain double, rare array<binary>"
+    "common_gain double, rare array<binary>, rare_grams array<long>"
 )
 
 
-def score_documents(docs: DataFrame, held_out: Column, max_slots: int = MAX_SLOTS) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, max_common_grams: int = MAX_COMMON_GRAMS
+) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score them all.
 
     A null, empty or blank text is the end alone. A null ``held_out`` is false. With nothing to
@@ -52,7 +54,8 @@ def score_documents(docs: DataFrame, held_out: Column, max_slots: int = MAX_SLOT
     Args:
         docs: The documents.
         held_out: Which of them the models must not learn from.
-        max_slots: The most that the hashed counts may grow to, at eight bytes a slot in a worker.
+        max_common_grams: The most grams whose costs a worker holds, at 16 bytes each. All others
+            are joined, so the scores do not depend on it.
 
     Returns:
         ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
@@ -61,7 +64,7 @@ def score_documents(docs: DataFrame, held_out: Column, max_slots: int = MAX_SLOT
     """
     texts = texts_of(one_row_per_id(docs), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where("NOT held_out").select("text")
-    model = train_context_mixer(_tally(training, _grams, "gram", "long"), max_slots)
+    model = train_context_mixer(_tally(training, _grams, "gram", "long"), max_common_grams)
     vocabulary = _tally(training, _tokens, "token", "binary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -71,9 +74,10 @@ def score_documents(docs: DataFrame, held_out: Column, max_slots: int = MAX_SLOT
     gains = vocabulary.withColumn("gain", F.log10(1 + F.col("count") / SMOOTHING))
     common = gains.where(is_common).select("token", "gain").toArrow().combine_chunks()
     common = docs.sparkSession.sparkContext.broadcast(common)
+    common_grams = model.common
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return _score(batch, model, common.value)
+        return _score(batch, *common_grams.value, common.value)
 
     scored = settle(map_slices(texts, score, _SCORED_SCHEMA, _SCORED_SLICE_BYTES))
     others = scored.select("doc_id", F.explode("rare").alias("token"))
@@ -86,7 +90,9 @@ def score_documents(docs: DataFrame, held_out: Column, max_slots: int = MAX_SLOT
     base_score = F.col("n_tokens") * unknown + F.col("common_gain") + F.col("rare_gain")
     return (
         scored.join(rare, "doc_id", "left")
-        .fillna(0, ["n_rare", "rare_gain"])
+        .join(_rare_bits(scored, model), "doc_id", "left")
+        .fillna(0, ["n_rare", "rare_gain", "rare_bits"])
+        .withColumn("bits", F.col("bits") + F.col("rare_bits"))
         .select(
             "doc_id",
             "held_out",
@@ -100,6 +106,15 @@ def score_documents(docs: DataFrame, held_out: Column, max_slots: int = MAX_SLOT
     )
 
 
+def _rare_bits(scored: DataFrame, model: ContextMixer) -> DataFrame:
+    """What each document's ``rare_grams`` cost, whether or not they were seen in training."""
+    grams = scored.select("doc_id", F.explode("rare_grams").alias("gram"))
+    wanted = settle(grams.groupBy("gram").count())
+    costs = settle(model.costs(wanted).join(wanted, "gram"))
+    priced = join_per_key(grams, costs, ["gram"], weight="count", spread_by=["doc_id"])
+    return priced.groupBy("doc_id").agg(F.sum("bits").alias("rare_bits"))
+
+
 def _tally(
     texts: DataFrame, units: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], name: str, kind: str
 ) -> DataFrame:
@@ -148,10 +163,19 @@ def _grams(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.array(grams), offsets_of(lengths)
 
 
-def _score(batch: pa.RecordBatch, model: ContextMixer, common: pa.Table) -> pa.RecordBatch:
+def _score(
+    batch: pa.RecordBatch, common_grams: np.ndarray, common_costs: np.ndarray, common: pa.Table
+) -> pa.RecordBatch:
     grams, gram_offsets = _grams(batch["text"])
-    grams = grams.dictionary_encode()
-    costs = model.bits(grams.dictionary.to_numpy()).take(grams.indices.to_numpy())
+    encoded = grams.dictionary_encode()
+    distinct, indices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    places = np.searchsorted(common_grams, distinct)
+    found = places < len(common_grams)
+    found[found] = common_grams[places[found]] == distinct[found]
+    costs = np.zeros(len(distinct))
+    costs[found] = common_costs[places[found]]
+    missed = np.flatnonzero((~found).take(indices))
+    missed_offsets = np.searchsorted(missed, gram_offsets)
 
     tokens, offsets = _tokens(batch["text"])
     gains = common["gain"].take(pc.index_in(tokens, common["token"]))
@@ -162,10 +186,11 @@ def _score(batch: pa.RecordBatch, model: ContextMixer, common: pa.Table) -> pa.R
             "doc_id": batch["doc_id"],
             "held_out": batch["held_out"],
             "n_bytes": np.diff(gram_offsets),
-            "bits": sums_between(costs, gram_offsets),
+            "bits": sums_between(costs.take(indices), gram_offsets),
             "n_tokens": np.diff(offsets),
             "n_common": np.diff(offsets) - n_rare,
             "common_gain": sums_between(gains.fill_null(0.0).to_numpy(), offsets),
             "rare": pa.ListArray.from_arrays(offsets_of(n_rare), tokens.filter(rare)),
+            "rare_grams": pa.ListArray.from_arrays(missed_offsets, grams.take(missed)),
         }
     )
