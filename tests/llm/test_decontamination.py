@@ -71,6 +71,20 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark):
     assert len(leaks & paraphrases) >= 0.98 * len(paraphrases)
 
 
+def test_long_excerpts_leak_wherever_they_lie_in_an_item(spark):
+    items = [prose(100 + n, length).split() for n, length in enumerate([59, 128, 96, 300])]
+    long = [(0, 0, 38), (1, 23, 82)]
+    long += [(n, at, 32) for n, item in enumerate(items) for at in range(0, len(item) - 31, 3)]
+    short = [(n, 10, 12) for n in range(len(items))]
+    texts = [
+        " ".join([prose(1_000 + n, n % 70), *items[item][at : at + length], prose(2_000 + n, 60)])
+        for n, (item, at, length) in enumerate([*long, *short])
+    ]
+    docs = documents(spark, [*texts, *(prose(3_000 + n, 300) for n in range(100))])
+    leaks = find_leaks(docs, table(spark, BENCHMARK, enumerate(map(" ".join, items))))
+    assert sorted(rows(leaks, "doc_id", "item_id")) == [(n, part[0]) for n, part in enumerate(long)]
+
+
 def test_the_answer_tips_a_loose_paraphrase(spark):
     question = " ".join(f"word{n}" for n in range(20))
     benchmark = table(spark, BENCHMARK, [(1, question, "Forty two")])

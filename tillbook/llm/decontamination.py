@@ -2,8 +2,9 @@
 
 Every passage of every document is compared with the items by cosine in a latent semantic space. A
 close passage is only a candidate: the document must also hold most of the item's words in order,
-or half of them along with the item's answer. Items are searched in blocks, each in a space of its
-own, so neither memory nor recall depends on the size of the benchmark. No text is shuffled.
+half of them along with the item's answer, or a long excerpt. Items are searched in blocks, each in
+a space of its own, so neither memory nor recall depends on the size of the benchmark. No text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,7 @@ class Retrieval:
     Attributes:
         passage_words: The length of a document's passages, which overlap by half.
         section_words: A longer item is cut into equal sections, each of which can leak alone.
+            A further section lies across each cut, so that they overlap by half.
         min_item_words: A shorter item cannot be told from a chance phrase, and matches nothing.
         block_sections: How many sections are searched for at once.
         rank: The dimensions of the latent space.
@@ -57,6 +59,8 @@ class Retrieval:
             of ``max_stretch`` times its length.
         min_overlap_with_answer: The same share where the item's answer stands nearby.
         closing_words: An item without an answer is taken as a prompt to complete with these.
+        excerpt_words: So many of an item's words in order, within ``max_stretch`` times as many,
+            are a leak whatever share of a section they make up.
     """
 
     passage_words: int = 32
@@ -70,12 +74,14 @@ class Retrieval:
     min_overlap_with_answer: float = 0.5
     max_stretch: float = 1.5
     closing_words: int = 4
+    excerpt_words: int = 32
 
 
 class _Section(NamedTuple):
     item_id: int | None
     words: bytes
     answer: bytes
+    with_margins: bytes
 
 
 def find_leaks(
@@ -157,8 +163,17 @@ def _sections(benchmark: DataFrame, answer: str | None, retrieval: Retrieval) ->
         words = np.frombuffer(words, WORD_HASH)
         if len(words) >= retrieval.min_item_words:
             solution = solution or words[-retrieval.closing_words :].tobytes()
-            for section in np.array_split(words, -(-len(words) // retrieval.section_words)):
-                yield _Section(item_id, section.tobytes(), solution)
+            margin = retrieval.excerpt_words
+            for start, end in _section_bounds(len(words), retrieval.section_words):
+                wider = words[max(start - margin, 0) : end + margin]
+                yield _Section(item_id, words[start:end].tobytes(), solution, wider.tobytes())
+
+
+def _section_bounds(length: int, most: int) -> list[tuple[int, int]]:
+    """Equal parts of at ``most`` so many words, and the stretches between their middles."""
+    parts = np.array_split(np.arange(length), -(-length // most))
+    equal = [(int(part[0]), int(part[-1]) + 1) for part in parts]
+    return sorted([*equal, *pairwise((start + end) // 2 for start, end in equal)])
 
 
 def _search(corpus: DataFrame, sections: list[_Section], retrieval: Retrieval) -> DataFrame:
@@ -213,8 +228,20 @@ def _confirm(
     around = words[max(start - reach, 0) : start + retrieval.passage_words + reach]
     answered = section.answer in around.tobytes()
     needed = retrieval.min_overlap_with_answer if answered else retrieval.min_overlap
-    nearby = set(around.tolist())
-    if sum(map(nearby.__contains__, wanted)) / len(wanted) < needed:
+    text = around.tolist()
+    nearby = set(text)
+    wider = np.frombuffer(section.with_margins, WORD_HASH).tolist()
+    excerpted = _holds_excerpt(list(filter(nearby.__contains__, wider)), text, retrieval)
+    if not excerpted and sum(map(nearby.__contains__, wanted)) / len(wanted) < needed:
         return None
-    overlap = common_subsequence(wanted, around.tolist(), stretch) / len(wanted)
-    return (overlap, answered) if overlap >= needed else None
+    overlap = common_subsequence(wanted, text, stretch) / len(wanted)
+    return (overlap, answered) if excerpted or overlap >= needed else None
+
+
+def _holds_excerpt(wanted: Sequence[int], text: Sequence[int], retrieval: Retrieval) -> bool:
+    least = retrieval.excerpt_words
+    # The whole text is a single stretch, and rules out most candidates at little cost.
+    stretches = len(text), int(retrieval.max_stretch * least)
+    return len(wanted) >= least and all(
+        common_subsequence(wanted, text, stretch) >= least for stretch in stretches
+    )
