@@ -44,6 +44,24 @@ def test_long_chains_popular_messages_and_common_openings(spark, large_corpus):
     ]
 
 
+def test_the_parent_holds_most_of_a_quote_though_others_repeat_its_parts(spark, native_only):
+    signature = "Kind regards from the help desk of the main store."
+    messages = [
+        (1, None, "user", f"Restart it. {signature}"),
+        (2, 2, "user", f"We close early. {signature}"),
+        (3, 3, "user", f"> Restart it. {signature}\nThat helped."),
+        (4, 4, "user", "Red tea. Old jam. New oil."),
+        (5, 5, "user", "Red tea."),
+        (6, 6, "user", "Old jam."),
+        (7, 7, "user", "New oil."),
+        (8, 8, "user", "> Red tea. Old jam. New oil.\nOrdered."),
+        (9, 9, "user", "Red tea. Old jam. New oil."),
+        (10, 10, "user", f"> {signature}\nLikewise."),
+    ]
+    replies = native_only(thread_messages(table(spark, MESSAGES, messages))).dropna()
+    assert sorted(rows(replies, "message_id", "parent_id")) == [(3, 1), (8, 4), (10, 2)]
+
+
 def test_odd_rows_scopes_and_an_empty_table(spark):
     long = prose(1, 50_000)
     messages = [

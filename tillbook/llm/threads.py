@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import one_row_per_id, settle
-from tillbook.operators.joins import join_per_key
+from tillbook.operators.joins import join_counted, join_per_key
 from tillbook.operators.running import with_position, with_previous
 
 MIN_MATCHED_SHARE = 0.5
@@ -19,16 +19,17 @@ TURN_FORMAT = "<|%s|>\n%s<|end|>\n"
 _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 _ATTRIBUTION = r"(?iu)\b(wrote|writes|said|schrieb|a écrit|escribió)\s?:\s*$"
 _PASSAGE_END = r"(?<=[.!?])\s|[。！？]|\n[ \t]*\n"
+_QUOTE = ["message_id", "level"]
 
 
 def thread_messages(messages: DataFrame, scope: str | None = None) -> DataFrame:
     """Link each message to the one that it replies to, and put conversations in reply order.
 
     A passage is a sentence or paragraph, compared by its letters and digits in lower case, so a
-    quote may be wrapped anew or trimmed to some sentences. It is credited to the latest earlier
-    message that has it outside quotes. The parent is the message credited with at least
-    ``MIN_MATCHED_SHARE`` of a quote level: the shallowest level that has one, and at a tie the
-    later message. So a reply whose parent is lost is linked to its grandparent.
+    quote may be wrapped anew or trimmed to some sentences. The parent is the earlier message that
+    has most of a quote level outside its own quotes, and at least ``MIN_MATCHED_SHARE`` of it: the
+    shallowest level that has one, and at a tie the later message. So a reply whose parent is lost
+    is linked to its grandparent.
 
     A null text is empty, and a message without a traceable quote opens a conversation. A null
     ``sent_at`` is earliest, and equal ones are ordered by id. Rows without an id are left out, and
@@ -116,22 +117,67 @@ def _parents(blocks: DataFrame) -> DataFrame:
     )
     passages = settle(passages.distinct()).where("letters > 0")
 
-    # An as-of join gives a quote one source, however many messages have said the same.
-    said_by = F.when(F.col("level") == 0, F.struct("sent_at", "message_id"))
+    # An as-of join gives a passage its latest source, however many messages have said the same.
+    message = F.struct("sent_at", "message_id")
+    said_by = F.when(F.col("level") == 0, message)
     order = ["sent_at", "message_id", F.desc("level")]
     quotes = with_previous(passages, order, said_by, "source", ["passage"]).where("level > 0")
 
-    votes = quotes.groupBy("message_id", "level", "source").agg(F.sum("letters").alias("letters"))
-    quoted = F.sum("letters").over(Window.partitionBy("message_id", "level"))
-    votes = votes.withColumn("share", F.col("letters") / quoted)
+    whole = Window.partitionBy(*_QUOTE)
+    disputed = F.min("source.message_id").over(whole) < F.max("source.message_id").over(whole)
+    quotes = quotes.withColumns({"quoted": F.sum("letters").over(whole), "disputed": disputed})
+    quotes = settle(quotes.where(F.isnotnull("source")))
+
+    # Nothing beats a message that is the latest source of every traceable passage of a quote.
+    votes = _votes(quotes.where("NOT disputed"))
+    if not (split := quotes.where("disputed")).isEmpty():
+        said = passages.where("level = 0").select("passage", message.alias("source"))
+        votes = votes.unionByName(_contest(split, said))
     strength = F.struct(-F.col("level"), "letters", "source")
     return (
-        votes.where(F.isnotnull("source") & (F.col("share") >= MIN_MATCHED_SHARE))
+        votes.where(F.col("letters") / F.col("quoted") >= MIN_MATCHED_SHARE)
         .groupBy("message_id")
         .agg(F.max(strength)["source"]["message_id"].alias("parent_id"))
     )
 
 
+def _votes(held: DataFrame) -> DataFrame:
+    return held.groupBy(*_QUOTE, "quoted", "source").agg(F.sum("letters").alias("letters"))
+
+
+def _contest(quotes: DataFrame, said: DataFrame) -> DataFrame:
+    """Votes that include the best source of each quote, if it has one with a large enough share.
+
+    A message holds at most the ``rest`` of a quote from the rarest passage that it has said. The
+    latest sources are scored first. A passage's earlier ones are only listed if its rest could beat
+    those, so a signature brings in no crowd once a message holds the words around it too.
+    """
+    sayers = said.groupBy("passage").agg(F.count("*").alias("sayers"))
+    common_first = Window.partitionBy(*_QUOTE).orderBy(F.desc("sayers"), "passage")
+    ranked = join_counted(quotes, sayers, ["passage"], spread_by=_QUOTE).withColumns(
+        {"rest": F.sum("letters").over(common_first), "latest": F.min("source").over(common_first)}
+    )
+    rarest = settle(ranked.where(F.col("rest") / F.col("quoted") >= MIN_MATCHED_SHARE))
+    votes = settle(_votes_for(rarest, quotes, said))
+
+    best = votes.groupBy(*_QUOTE).agg(F.max(F.struct("letters", "source")).alias("best"))
+    at_most = F.struct(F.col("rest").alias("letters"), F.col("latest").alias("source"))
+    doubtful = rarest.join(best, _QUOTE).where(at_most > F.col("best"))
+    doubtful = settle(doubtful.select(*_QUOTE, "passage", F.col("source").alias("scored")))
+    if doubtful.isEmpty():
+        return votes
+    rivals = join_counted(doubtful, said, ["passage"], spread_by=_QUOTE).where("source < scored")
+    return votes.unionByName(_votes_for(rivals, quotes, said))
+
+
+def _votes_for(candidates: DataFrame, quotes: DataFrame, said: DataFrame) -> DataFrame:
+    """Credit each candidate ``source`` with all the passages of the quote that it has said."""
+    pairs = candidates.select(*_QUOTE, "source").distinct()
+    asked = settle(pairs.join(quotes.select(*_QUOTE, "quoted", "passage", "letters"), _QUOTE))
+    keys = ["passage", "source"]
+    return _votes(join_counted(asked, said, keys, spread_by=_QUOTE, how="left_semi"))
+
+
 def _roots(parents: DataFrame) -> DataFrame:
     """Add each reply's first ``ancestor`` and its ``depth``, doubling the distance every round.
 
