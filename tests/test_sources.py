@@ -6,13 +6,14 @@ import csv
 import io
 import json
 import random
+from dataclasses import replace
 from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PLAIN_LINE, SETTINGS, assert_same_rows, metered, rows, table
+from tests.support import PLAIN_LINE, SETTINGS, assert_same_rows, metered, plan_of, rows, table
 from tillbook.plans.ingest import ingest_exports
 from tillbook.plans.worksheets import sheet_skus
 from tillbook.queries.ingestion import read_csv_exports
@@ -253,6 +254,13 @@ class TestKeyedTable:
         assert len(files - compacted) == len(compacted - files) == 1
         assert dict(rows(keyed.read())) == dict.fromkeys(range(200), 0) | {7: 3}
 
+    def test_inserts_are_read_once_and_unshuffled_across_a_compaction(self, keyed):
+        keyed = replace(keyed, insert_only=True)
+        for version in (0, 1, 2, 2, 3, 4):
+            self.merge(keyed, version, {version: 1})
+        assert sorted(rows(keyed.read())) == [(key, 1) for key in range(5)]
+        assert "Exchange" not in plan_of(keyed.read())
+
     def test_a_repeated_version_replaces_its_first_attempt(self, keyed):
         for version in range(3):
             self.merge(keyed, version, {version: 1})

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import SETTINGS, at, edit, edits, rows, sheet
+from tests.support import SETTINGS, at, edit, edits, plan_of, rows, sheet
 from tillbook.streaming.edited_products import EditedProductTotals
 from tillbook.streaming.landing import CleanSales, DistinctLines
 from tillbook.streaming.live_table import read_arrivals
@@ -54,6 +54,26 @@ def test_repeats_are_recognised_after_a_restart(feed):
     ]
 
 
+@pytest.mark.parametrize("limit, compared", [(2, [2, 3]), (1, [2, 23])])
+def test_only_lines_that_may_repeat_are_shuffled(spark, feed, monkeypatch, limit, compared):
+    frame = type(spark.range(0))
+    counts, drop_duplicates = [], frame.dropDuplicates
+
+    def counting(lines, keys):
+        counts.append(lines.count())
+        return drop_duplicates(lines, keys)
+
+    monkeypatch.setattr(frame, "dropDuplicates", counting)
+    monkeypatch.setattr("tillbook.streaming.landing.MAX_BROADCAST_HASHES", limit)
+    landing = feed(DistinctLines)
+    for numbers in ([*range(20), 0], [*range(20, 41), 1, 40]):
+        landed = landing.deliver(*[{"row_id": 1, "number": str(n)} for n in numbers])
+
+    assert sorted(int(number) for (number,) in rows(landed, "number")) == list(range(41))
+    assert counts == compared
+    assert "Exchange" not in plan_of(landed)
+
+
 def test_a_late_line_moves_a_bill_out_of_the_table_and_back_in(feed):
     bills = feed(BillLevel)
     assert rows(bills.deliver({"date": at("2024-03-01 09:00")}, {"date": None})) == [

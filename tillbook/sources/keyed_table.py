@@ -33,6 +33,8 @@ class KeyedTable:
         bucket_by: The keys that choose a row's bucket; all of them by default.
         buckets: The number of buckets. Size it for the data; it must never change for a table.
         compact_after: How many merges are folded into new copies of the buckets they touched.
+        insert_only: The writer's promise to merge only new keys. No row then has versions to choose
+            from, so the table is read without a shuffle.
     """
 
     spark: SparkSession
@@ -42,6 +44,7 @@ class KeyedTable:
     bucket_by: Sequence[str] = ()
     buckets: int = BUCKETS
     compact_after: int = 16
+    insert_only: bool = False
 
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a table that was never written."""
@@ -107,6 +110,8 @@ class KeyedTable:
         if not merges:
             return settled
         changes = self._scan(merges, f"{self.schema}, _version long, _deleted boolean")
+        if self.insert_only:
+            return changes.drop("_version").unionByName(settled)
         latest = changes
         if len(merges) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.text import fingerprint
@@ -15,7 +17,9 @@ from tillbook.sources.files import list_paths
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.tables import TABLE_SCHEMAS, literal_table
 from tillbook.streaming.live_table import LiveTable
-from tillbook.workspace import cached
+from tillbook.workspace import cached, scratch, stage
+
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 class CleanSales(LiveTable):
@@ -43,14 +47,16 @@ class CleanSales(LiveTable):
 class DistinctLines(LiveTable):
     """Raw lines, each stored once however often and however much later it is sent again.
 
-    The stored table is the only record of what has been seen. Copies within a batch are thinned
-    out before they are shuffled, so a flood of one line does no harm.
+    The stored table is the only record of what has been seen. A line whose short hash occurs just
+    once is new, and is stored without being shuffled. The others are compared by their fingerprint,
+    as is the whole batch if they are too many to broadcast. Copies within a batch are thinned out
+    before they are shuffled, so a flood of one line does no harm.
     """
 
     @cached_property
     def table(self) -> KeyedTable:
         schema = f"content binary, row_id long, {TEXT_SCHEMA}"
-        return self.keyed_table("distinct_lines", schema, ["content"])
+        return replace(self.keyed_table("distinct_lines", schema, ["content"]), insert_only=True)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         lines = blank_to_null(arrivals.select("row_id", *TEXT_COLUMNS))
@@ -58,9 +64,27 @@ class DistinctLines(LiveTable):
         return {"distinct_lines": marked.writeStream.foreachBatch(self.merge_batch)}
 
     def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(lines.dropDuplicates(["content"])) as distinct:
-            seen = self.table.read(before=batch_id, near=distinct)
-            self.table.merge(distinct.join(seen, "content", "left_anti"), batch_id)
+        with cached(lines), scratch(lines.sparkSession):
+            seen = self.table.read(before=batch_id, near=lines).select("content")
+            self.table.merge(_new_lines(lines, seen), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("content")
+
+
+def _new_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """One of ``lines`` for each ``content`` that is not in ``seen``."""
+
+    def compare(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        return arrived.dropDuplicates(["content"]).join(stored, "content", "left_anti")
+
+    lines, seen = (rows.withColumn("hash", F.xxhash64("content")) for rows in (lines, seen))
+    hashes = lines.selectExpr("hash", "true AS arrived").union(seen.selectExpr("hash", "false"))
+    counted = hashes.groupBy("hash").agg(F.expr("count(*) > 1 AND bool_or(arrived) AS repeats"))
+    repeated = stage(counted.where("repeats").select("hash"))
+    if repeated.count() > MAX_BROADCAST_HASHES:
+        return compare(lines, seen).drop("hash")
+
+    repeated = F.broadcast(repeated)
+    compared = compare(*(rows.join(repeated, "hash", "left_semi") for rows in (lines, seen)))
+    return lines.join(repeated, "hash", "left_anti").unionByName(compared).drop("hash")

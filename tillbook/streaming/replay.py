@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import with_defaults
 from tillbook.sources.files import MARK_SUCCESS, list_paths, move
 from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.streaming.live_table import LiveTable, read_arrivals
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def replay(path: str, job: LiveTable, deliveries: int = 3) -> DataFrame:
     """Stream the whole Parquet table at ``path`` to the job in parts, and return the job's table.
@@ -21,7 +24,9 @@ def replay(path: str, job: LiveTable, deliveries: int = 3) -> DataFrame:
     if not list_paths(spark, f"{dealt}/_SUCCESS"):
         rows = spark.read.schema(TABLE_SCHEMAS[job.source]).parquet(path, recursiveFileLookup=True)
         rows = rows.withColumn("waiting", F.pmod(F.xxhash64(job.id_column), F.lit(deliveries)))
-        rows.write.options(**MARK_SUCCESS).parquet(dealt, "overwrite", partitionBy="waiting")
+        # Unless it has a writer to spare, a task sorts all its rows by delivery, and spills them.
+        with with_defaults(spark, {_OPEN_WRITERS: str(deliveries + 1)}):
+            rows.write.options(**MARK_SUCCESS).parquet(dealt, "overwrite", partitionBy="waiting")
 
     def catch_up() -> None:
         job.catch_up(read_arrivals(spark, f"{dealt}/arrived-*", job.source))
