@@ -9,11 +9,24 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SETTINGS, assert_same_rows, at, edit, edits, lines, metered, rows, sheet
+from tests.support import (
+    SETTINGS,
+    assert_same_rows,
+    at,
+    edit,
+    edits,
+    lines,
+    metered,
+    plan_of,
+    rows,
+    sheet,
+)
 from tillbook.plans.corrections import StoredBrandReport, StoredSheet
 from tillbook.plans.daily_facts import DailyFacts
 from tillbook.plans.erasure import RetainedSales
 from tillbook.plans.mart import BrokenReferenceError, SalesMart
+from tillbook.reports.catalog import top_list_name
+from tillbook.workspace import stage
 
 
 def test_edits_may_come_in_any_order_and_more_than_once(spark, tmp_path):
@@ -157,3 +170,23 @@ def test_an_erased_customer_is_in_no_file_of_the_folder(spark, tmp_path):
         assert phones() == {"5550002"}
         assert rows(sales.read("pos_lines").where("NOT erased"), "row_id") == [(6,)]
         assert (sales.read("pos_lines").count(), sales.read("line_edits").count()) == (7, 3)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_all_top_lists_share_one_narrow_shuffle_of_the_sheet(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return stage(df)
+
+    monkeypatch.setattr("tillbook.plans.erasure.stage", recording)
+    raw = sheet(spark, [{}, {}, {}, {"category": "Bags"}])
+    changes = [edit(1, 2, 9, "delete"), edit(2, 3, 9, category="Bags"), edit(3, 4, 9, quantity="5")]
+    sales = RetainedSales(spark, str(tmp_path), SETTINGS)
+    sales.store(raw, edits(spark, changes))
+
+    assert rows(sales.read(top_list_name("Skincare", "volume", SETTINGS)), "total_units") == [(6,)]
+    [plan] = plans
+    of_the_sheet = re.search(r"\) Exchange\nInput.*", plan)[0]
+    assert "customerName#" in of_the_sheet and "brand#" not in of_the_sheet

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,11 +42,19 @@ def newer_edits(winners: DataFrame, applied: DataFrame) -> DataFrame:
     return compared.where(F.isnull("_applied") | (version > F.col("_applied"))).drop("_applied")
 
 
-def overlay_edits(sheet: DataFrame, winners: DataFrame) -> DataFrame:
-    """The sheet as the winning edits leave it. ``edit_id`` is null on untouched rows."""
+def overlay_edits(
+    sheet: DataFrame,
+    winners: DataFrame,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The sheet as the winning edits leave it. ``edit_id`` is null on untouched rows.
+
+    ``narrow`` picks or derives what the caller needs before the sheet is shuffled. It must treat
+    each row on its own and keep ``row_id``.
+    """
     cells = [name for name in TEXT_COLUMNS if name in sheet.columns]
-    untouched = sheet.select("row_id", *cells).join(winners, "row_id", "left_anti")
-    rewritten = winners.where(~is_delete()).select("row_id", *cells, "edit_id")
+    untouched = narrow(sheet.select("row_id", *cells)).join(winners, "row_id", "left_anti")
+    rewritten = narrow(winners.where(~is_delete()).select("row_id", *cells, "edit_id"))
     return untouched.unionByName(rewritten, allowMissingColumns=True)
 
 

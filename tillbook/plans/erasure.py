@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import localize_time, with_customer_label, with_first_name
 from tillbook.operators.edits import overlay_edits, winning_edits
-from tillbook.operators.filters import dated, known_customers
+from tillbook.operators.filters import dated, keep_values, known_customers
 from tillbook.operators.joins import join_counted
 from tillbook.plans.publish import publish_top_lists
 from tillbook.reports.consumers import RANKINGS
 from tillbook.schema import CUSTOMER
 from tillbook.settings import Settings
 from tillbook.sources.sinks import read_report, write_report
-from tillbook.workspace import stage
+from tillbook.workspace import scratch, stage
 
 SHEET, EDIT_LOG = "pos_lines", "line_edits"
 PERSONAL_COLUMNS = ("customerName", "customerMobile")
@@ -47,15 +48,12 @@ class RetainedSales:
         Any row of the edited sheet counts as a sale, clean or not. Cells that identify nobody are
         blanked too. No row is lost, and erasing again changes nothing.
         """
-        zone, formats = self._settings.time_zone, self._settings.date_formats
-        timed = dated(localize_time(self._edited_sheet(), "date", zone, formats))
-        recent = timed.where(F.to_date("date") >= cut_off)
-        buyers = known_customers(recent).select(CUSTOMER).distinct()
-        active = stage(buyers.withColumn("active", F.lit(True)))
-
         had_text = F.concat_ws("", *PERSONAL_COLUMNS) != ""
         cells = {name: F.when(F.col("active"), F.col(name)) for name in PERSONAL_COLUMNS}
         cells["erased"] = F.col("erased") | (F.isnull("active") & had_text)
+
+        # A task looks its rows up among its share of the customers, so no whole rows are sorted.
+        active = stage(self._active_customers(cut_off)).hint("shuffle_hash")
         for name in (SHEET, EDIT_LOG):
             rows = self.read(name)
             labelled = with_customer_label(with_first_name(rows))
@@ -67,10 +65,27 @@ class RetainedSales:
         """One of the folder's tables."""
         return read_report(self._spark, self._root, name)
 
-    def _edited_sheet(self) -> DataFrame:
-        return overlay_edits(self.read(SHEET), winning_edits(self.read(EDIT_LOG)))
+    def _edited_sheet(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        winners = winning_edits(self.read(EDIT_LOG))
+        return overlay_edits(self.read(SHEET), winners, narrow).drop("row_id")
+
+    def _active_customers(self, cut_off: date) -> DataFrame:
+        zone, formats = self._settings.time_zone, self._settings.date_formats
+
+        def recent_buyers(rows: DataFrame) -> DataFrame:
+            timed = dated(localize_time(rows, "date", zone, formats))
+            recent = timed.where(F.to_date("date") >= cut_off)
+            return known_customers(recent).select("row_id", CUSTOMER)
+
+        return self._edited_sheet(recent_buyers).distinct().withColumn("active", F.lit(True))
 
     def _publish_lists(self) -> None:
-        lines = clean_lines(self._edited_sheet(), self._settings)
-        for ranking in RANKINGS:
-            publish_top_lists(lines, self._root, ranking, self._settings)
+        def focus_sales(rows: DataFrame) -> DataFrame:
+            lines = clean_lines(rows, self._settings)
+            focus = keep_values(lines, "category", self._settings.focus_categories)
+            return focus.select("row_id", "category", *PERSONAL_COLUMNS, "totalAmount", "quantity")
+
+        with scratch(self._spark):
+            sales = stage(self._edited_sheet(focus_sales))
+            for ranking in RANKINGS:
+                publish_top_lists(sales, self._root, ranking, self._settings)
