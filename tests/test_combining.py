@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from tests.support import PLAIN_LINE, SETTINGS, edit, edits, rows, sheet, table
+from datetime import datetime, timedelta
+
+import pytest
+
+from tests.support import PLAIN_LINE, SETTINGS, at, edit, edits, rows, sheet, table
+from tillbook.operators.running import with_previous
 from tillbook.plans.consolidation import consolidate_sources, consolidated_totals
 from tillbook.plans.recovery import recover_lines
 from tillbook.sources.sinks import read_report
@@ -59,3 +64,31 @@ def test_gaps_are_filled_from_the_nearest_fitting_line(spark, tmp_path):
     assert read_report(spark, str(tmp_path), "SalesWithRecovered").count() == 6
     unrecovered = read_report(spark, str(tmp_path), "UnrecoveredLines")
     assert sorted(rows(unrecovered, "row_id", "brand")) == [(7, ""), (8, None), (9, None)]
+
+
+@pytest.mark.usefixtures("many_partitions", "hot_keys")
+def test_only_lines_that_can_be_nearest_are_sorted_by_time(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counting(events, *args, **kwargs):
+        sizes.append(events.count())
+        return with_previous(events, *args, **kwargs)
+
+    def line(hour, **cells):
+        return {"date": at(str(datetime(2024, 1, 1) + timedelta(hours=hour))), **cells}
+
+    monkeypatch.setattr("tillbook.plans.recovery.with_previous", counting)
+    monkeypatch.setattr("tillbook.operators.joins.MAX_BROADCAST_BYTES", -1)
+    sold = [(hour, "Serum") for hour in range(0, 4_000, 8)]
+    sold = [*sold, *[(hour, "Mask") for hour in range(2, 4_000, 200)]] * 2
+    wanted = [(-99, "Serum"), (1_004, "Serum"), (1_102, "Mask"), (2_003, None), (9_000, "Mask")]
+    donors = [line(hour, name=name) for hour, name in sold]
+    gapped = [line(hour, name=name, brand=None) for hour, name in wanted]
+
+    def nearest(hour, name):
+        fitting = [n for n, (_, other) in enumerate(sold) if name in (other, None)]
+        return (1 + min(fitting, key=lambda n: abs(sold[n][0] - hour)),)
+
+    result = recover_lines(sheet(spark, donors + gapped), str(tmp_path), SETTINGS)
+    assert rows(result.orderBy("row_id"), "donor_row_id") == [nearest(*want) for want in wanted]
+    assert max(sizes) < 50

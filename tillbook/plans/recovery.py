@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +66,7 @@ def _donors(gapped: DataFrame, clean: DataFrame, settings: Settings) -> DataFram
     timed = columns.localize_time(gapped, "date", settings.time_zone, settings.date_formats)
     wants = _coded(timed).select("row_id", "date", *_MATCH).fillna("", list(ARTICLE))
 
-    choices = product(*[(F.col(name), F.lit("").alias(name)) for name in ARTICLE])
-    offers = _coded(clean).select(
-        "date",
-        "code",
-        F.struct("row_id", "date", *ESSENTIAL_COLUMNS).alias("offer"),
-        F.inline(F.array(*[F.struct(*choice) for choice in choices])),
-    )
-    wanted = stage(wants.select(_MATCH).distinct())
-    offers = join_lookup(offers, wanted, _MATCH, spread_by=["offer"])
-    offers = offers.groupBy(*_MATCH, "date").agg(F.min("offer").alias("offer"))
-
-    events = stage(wants.unionByName(offers, allowMissingColumns=True))
+    events = stage(wants.unionByName(_offers(clean, wants), allowMissingColumns=True))
     for side, time in (("before", F.asc("date")), ("after", F.desc("date"))):
         events = with_previous(events, [time, "row_id"], F.col("offer"), side, by=_MATCH)
     nearer = F.expr(
@@ -89,5 +76,30 @@ def _donors(gapped: DataFrame, clean: DataFrame, settings: Settings) -> DataFram
     return events.where(F.isnull("offer")).select("row_id", nearer.alias("donor"))
 
 
+def _offers(clean: DataFrame, wants: DataFrame) -> DataFrame:
+    """The clean lines that can be nearest to one of ``wants``, each as ``offer`` under its match.
+
+    On a day when a code is wanted, every moment makes an offer. Of a stretch between such days only
+    the first and the last moment can be nearest, however often the code was sold in between.
+    """
+    day = F.unix_date(F.col("date").cast("date"))
+    gaps = [(F.col(name) == "").alias(f"any_{name}") for name in ARTICLE]
+    wanted = stage(wants.groupBy("code", *gaps).agg(F.collect_set(day).alias("days")))
+    lines = _coded(clean).select("code", "row_id", "date", *ESSENTIAL_COLUMNS)
+    matched = join_lookup(lines, wanted, ["code"], spread_by=lines.columns).withColumn("day", day)
+    placed = matched.select(
+        "code",
+        *[F.when(F.col(f"any_{name}"), "").otherwise(F.col(name)).alias(name) for name in ARTICLE],
+        F.size(F.filter("days", lambda other: other < F.col("day"))).alias("stretch"),
+        F.when(F.array_contains("days", F.col("day")), F.col("date")).alias("moment"),
+        F.struct("row_id", "date", *ESSENTIAL_COLUMNS).alias("offer"),
+    )
+    time = F.expr("offer.date - TIMESTAMP_NTZ '1970-01-01'")
+    ends = [F.min(F.struct(order.alias("order"), "offer"))["offer"] for order in (time, -time)]
+    spans = placed.groupBy(*_MATCH, "stretch", "moment").agg(F.array(*ends).alias("ends"))
+    offers = spans.select(*_MATCH, F.explode(F.array_distinct("ends")).alias("offer"))
+    return offers.withColumn("date", F.col("offer.date"))
+
+
 def _coded(lines: DataFrame) -> DataFrame:
     return lines.withColumn("code", stock_code("code")).where("code <> '' AND date IS NOT NULL")
