@@ -82,6 +82,38 @@ class TestReadRaw:
         assert_same_rows([row[:2] for row in loaded], plain + broken)
         assert len({task for brand, _, task in loaded if brand != "c"}) > 4
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_a_large_file_with_line_breaks_in_cells_is_shared_out(
+        self, spark, tmp_path, monkeypatch, many_partitions, line_end
+    ):
+        monkeypatch.setattr("tillbook.sources.raw.WHOLE_FILE_BYTES", 10_000)
+        rng, header = random.Random(5), ["id", " brand ", f"two{line_end}lines"]
+        records = [[str(number), *awkward_cells(rng, 2)] for number in range(3_000)]
+        records[700][1], records[900][2] = "no quote,\n\n" * 3_000, '"\n",\r\n' * 3_000
+        # Made-up damage: a stray quote, a blank line, a short row, a long one and an open cell.
+        damaged = ['a,5" nail,"x\ny"', "", "b", 'c,"",d,e', 'f,"open\ncell']
+        read_as = [("a", '5" nail', "x\ny"), ("b", None, None), ("c", None, "d")]
+        read_as += [("f", "open\ncell", None), ("g", "small\nfile", "h")]
+        large = "\ufeff" + csv_text([header, *records], lineterminator=line_end)
+        small = csv_text([header, read_as[-1]], lineterminator=line_end)
+        for name, text in (("a.csv", small), ("b [1].csv", large + line_end.join(damaged))):
+            (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+
+        with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+            loaded = rows(read_raw(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+
+        expected = [tuple(cell or None for cell in row) for row in records] + read_as
+        assert_same_rows([row[:3] for row in loaded], expected)
+        assert len({row[3] for row in loaded}) > 4
+
+    def test_large_files_with_different_headers_are_refused(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("tillbook.sources.raw.WHOLE_FILE_BYTES", 10_000)
+        for header in ("brand,name", "name,brand"):
+            (tmp_path / f"{header[0]}.csv").write_text(f"{header}\n" + 'a,"b\nc"\n' * 2_000)
+        with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+            with pytest.raises(InputError, match="header"):
+                read_raw(spark, str(tmp_path))
+
     @pytest.mark.parametrize("content", [None, "", "date,brand\n"])
     def test_a_folder_without_data_rows_is_refused(self, spark, tmp_path, content):
         if content is not None:

@@ -18,6 +18,7 @@ from tillbook.functions.times import wall_time
 from tillbook.operators.columns import trim_headers
 from tillbook.operators.filters import has_rows
 from tillbook.schema import TEXT_COLUMNS
+from tillbook.sources.large_csv import read_csv_records
 
 # RFC 4180: a header, doubled quotes, and white space that belongs to the cell.
 CSV_DIALECT = {
@@ -29,6 +30,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Up to this size a file with line breaks in its cells is left to one task, which saves a shuffle.
+WHOLE_FILE_BYTES = 128 << 20
+
 # A line that is a whole record: every quote that opens a cell is closed, and no cell holds a CR.
 _CELL = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
 _WHOLE_RECORD = rf"\A\uFEFF?+{_CELL}(?:,{_CELL})*+\r?\z"
@@ -55,13 +59,14 @@ def read_raw(
         spark: The session.
         path: A file or a folder of files.
         file_format: A Spark data source name.
-        multiline: Whether CSV cells hold line breaks, which keeps a file from being split between
-            tasks. By default a parallel pass finds that out for each file. False saves the pass.
+        multiline: Whether CSV cells hold line breaks. By default a parallel pass finds that out for
+            each file. False saves the pass. Files with such cells are split between tasks if they
+            exceed ``WHOLE_FILE_BYTES``, by way of a table in the shared folder.
         line_end: What ends a CSV record; by default what ends each file's header.
         types: Types for columns beyond the sale columns, such as ``{"row_id": "long"}``.
 
     Raises:
-        InputError: There are no data rows.
+        InputError: There are no data rows, or a large file has another header.
     """
     try:
         if file_format == "csv":
@@ -83,7 +88,7 @@ def _read_csv(
 ) -> DataFrame:
     layouts = _csv_layouts(spark, path) if multiline is not False else {}
     schema, parts = None, []
-    for found_end, files in (layouts or {None: [path]}).items():
+    for (found_end, large), files in (layouts or {(None, False): [path]}).items():
         whole_files = bool(multiline or found_end)
         reader = spark.read.options(**CSV_DIALECT, multiLine=whole_files, enforceSchema=False)
         # Left to detect the line end itself, Spark would also rewrite it inside cells.
@@ -92,26 +97,45 @@ def _read_csv(
         if schema is None:
             names = reader.csv(files[0]).columns
             schema = StructType([StructField(name, StringType()) for name in names])
-        parts.append(reader.schema(schema).csv(files if len(layouts) > 1 else path))
+        if large and line_end in (None, found_end):
+            parts.append(_under_header(read_csv_records(spark, files, found_end), names))
+        else:
+            parts.append(reader.schema(schema).csv(files if len(layouts) > 1 else path))
     return reduce(DataFrame.union, parts)
 
 
-def _csv_layouts(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
-    """The files with line breaks in cells by their line end, and all other files under None."""
+def _under_header(records: DataFrame, names: list[str]) -> DataFrame:
+    """The data rows with one column per name. As in Spark's reader, headers may differ in case."""
+    for [header] in records.where("header").select("cells").distinct().collect():
+        if [(cell or "").lower() for cell in header] != [name.lower() for name in names]:
+            raise InputError(f"the files' headers differ: {names} and {header}")
+    cells = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
+    return records.where("NOT header").select(cells)
+
+
+def _csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str | None, bool], list[str]]:
+    """The files with line breaks in cells by their line end and whether they are to be split.
+
+    All other files are under ``(None, False)``.
+    """
     lines = spark.read.text(path, lineSep="\n").select(
         "value",
         "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
         F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
     )
     header_cr = F.min_by(F.instr("value", "\r"), "place")
     header_length = F.min_by(F.length("value"), "place")
     line_end = F.when(header_cr == 0, "\n").when(header_cr == header_length, "\r\n").otherwise("\r")
     has_breaks = F.bool_or(~F.col("value").rlike(_WHOLE_RECORD))
+    large = F.bool_or((F.col("file_size") > WHOLE_FILE_BYTES) & (F.col("file_block_start") > 0))
+    files = lines.groupBy("file_path").agg(F.when(has_breaks, line_end), has_breaks & large)
 
     # Spark holds the list of the files anyway, to plan the scan.
     layouts = defaultdict(list)
-    for uri, end in sorted(lines.groupBy("file_path").agg(F.when(has_breaks, line_end)).collect()):
-        layouts[end].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
+    for uri, end, split in sorted(files.collect()):
+        layouts[end, split].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
     return layouts
 
 
