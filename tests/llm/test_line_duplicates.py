@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from random import Random
 
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tillbook.llm.line_duplicates import (
     minhash_buckets,
     remove_duplicate_lines,
 )
+from tillbook.llm.linking import similar_components
+from tillbook.workspace import stage
 
 
 def brute_force(texts: list[str | None]) -> list[tuple]:
@@ -61,6 +64,29 @@ def test_banding_finds_nearly_all_pairs_on_the_threshold(spark):
     assert shared.select("pair").distinct().count() >= 0.99 * 3_000
 
 
+def test_couples_need_no_pivot_and_bitmaps_are_compared_unfused(spark, monkeypatch):
+    pivoted, bitmap_joins = [], []
+
+    def watched(df):
+        found = df.collect()
+        pivoted.extend(row.bucket for row in found if "pivot" in df.columns)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        bitmap_joins.extend(re.findall(r"(\*\(\d+\) )?\w+Join .*bit_count", plan))
+        return stage(df)
+
+    monkeypatch.setattr("tillbook.llm.corpus.stage", watched)
+    # Lines 3 and 4 hold 10 and 8 shingles: right on the threshold, and unlike their pivot.
+    lines = [prose(1, 40), prose(1, 40) + "!", "other", "abcdefghijklmnopq", "abcdefghijklmno"]
+    texts = table(spark, "id long, text string", list(enumerate(lines)))
+    buckets = table(spark, "id long, bucket long", list(enumerate([7, 7, 8, 8, 8])))
+
+    components = similar_components(texts, buckets, LineSimilarity().shingles, 80)
+
+    assert sorted(rows(components)) == [(0, 0), (1, 0), (3, 3), (4, 3)]
+    assert pivoted == [8]
+    assert bitmap_joins and not any(bitmap_joins)
+
+
 def test_copies_of_a_similar_line_join_the_group_of_its_original(spark):
     line = prose(1, 40)
     groups = line_groups(documents(spark, [f"{line}\nother", f"\n{line}🙂\n{line}🙂"]))

@@ -78,7 +78,7 @@ def line_groups(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         One row per line that is not blank: ``doc_id``, ``line_no`` (from 0), ``component_id`` and
         ``kept``, which holds for the line with the least ``doc_id`` and then ``line_no``.
     """
-    places, _, components = _link_lines(docs, similarity)
+    _, places, _, components = _link_lines(one_row_per_id(docs), similarity)
     return with_component(places, components).selectExpr(
         "doc_id", "line_no", "component AS component_id", "id = component AS kept"
     )
@@ -95,11 +95,12 @@ def remove_duplicate_lines(
         One row per document: ``doc_id``, the new ``text``, ``n_removed`` lines, and the whole input
         row as the struct ``original``.
     """
-    places, copies, components = _link_lines(docs, similarity)
+    docs = one_row_per_id(docs)
+    numbered, _, copies, components = _link_lines(docs, similarity)
     similar = broadcast_if_small(components.where("id > component").select("id"))
-    dropped = copies.union(places.select(copies.columns).join(similar, "id", "left_semi"))
+    dropped = copies.union(numbered.select(copies.columns).join(similar, "id", "left_semi"))
     cuts = settle(dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("cut")))
-    originals = one_row_per_id(docs).select("doc_id", "text", F.struct("*").alias("original"))
+    originals = docs.select("doc_id", "text", F.struct("*").alias("original"))
     joined = originals.join(broadcast_if_small(cuts, F.size("cut") + 1), "doc_id", "left")
 
     def rest(lines: Column) -> Column:
@@ -146,9 +147,9 @@ def minhash_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _link_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, ...]:
-    """All lines with their ``first`` exact copy, the later copies, and the firsts' components."""
+    """All lines, their ``first`` exact copies, the later copies, and the firsts' components."""
     digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "text") for seed in (0, 1)}
-    lines = settle(_numbered_lines(texts_of(one_row_per_id(docs))).withColumns(digest))
+    lines = settle(_numbered_lines(texts_of(docs)).withColumns(digest))
     places = join_repeats(lines.drop("text"), list(digest), F.min("id").alias("first"), how="left")
     copies = settle(places.where("id > first").select("id", "doc_id", "line_no"))
 
@@ -158,7 +159,7 @@ def _link_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame,
     with narrow_aggregation(docs.sparkSession):
         buckets = settle(minhash_buckets(distinct.repartition(tasks, "id"), similarity))
     components = similar_components(texts, buckets, similarity.shingles, similarity.percent)
-    return places.withColumn("first", F.coalesce("first", "id")), copies, components
+    return lines, places.withColumn("first", F.coalesce("first", "id")), copies, components
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:

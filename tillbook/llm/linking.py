@@ -3,8 +3,9 @@
 Any two texts that share a bucket and are similar enough end in one component, yet the pairs of a
 large bucket are never listed:
 
-1. Each member is verified against its bucket's pivot, the member with the most bucket mates over
-   all bands. That is the original of a group of edited copies, so this joins most of the group.
+1. A bucket of two is verified as it is. In the others, each member is verified against the pivot,
+   the member with the most mates over all of them. That is the original of a group of edited
+   copies, so this joins most of the group.
 2. Only buckets that still hold several components are looked at again. In a small one, members of
    different components meet directly.
 3. Crowded ones, such as the texts around a common passage, are split by the prefix and position
@@ -30,11 +31,14 @@ from tillbook.llm.corpus import (
 )
 from tillbook.llm.union_find import union_find
 from tillbook.operators.joins import join_counted, join_per_key
+from tillbook.session import with_defaults
 
 SMALL_BUCKET = 256
 
 # A bitmap is spread over columns, which a join reads far faster than the elements of an array.
 _BITMAP = [f"word_{place}" for place in range(32)]
+# Operators that carry a bitmap stay apart. Fused, they make a loop that HotSpot is slow to compile.
+_UNFUSED_BITMAPS = {"spark.sql.codegen.maxFields": str(len(_BITMAP))}
 
 Shingler = Callable[[Column], Column]
 
@@ -53,21 +57,24 @@ def similar_components(
     """
     with narrow_aggregation(buckets.sparkSession):
         shared = join_repeats(buckets, ["bucket"])
-    members = settle(shared.withColumn("mates", F.sum("size").over(Window.partitionBy("id"))))
+    members = settle(shared)
     candidates = _texts_of(members, texts)
 
-    pivot = F.min_by("id", F.struct(-F.col("mates"), "id")).alias("pivot")
-    members = join_repeats(members.drop("size"), ["bucket"], pivot).where("id <> pivot")
-    components = union_find(_verify(members.select("id", "pivot"), candidates, shingles, percent))
+    # Most buckets are a single pair, which needs no pivot.
+    couples = members.where("size = 2").groupBy("bucket").agg(F.min("id"), F.max("id"))
+    members = _with_pivots(members.where("size > 2"))
+    pairs = members.select("id", "pivot").union(couples.drop("bucket"))
+    components = union_find(_verify(pairs, candidates, shingles, percent))
 
-    divided = _divided_buckets(members.where("size > 2").select("id", "bucket"), components)
+    divided = _divided_buckets(members.select("id", "bucket"), components)
     doubtful = _texts_of(divided, candidates)
-    divided = settle(divided.join(_bitmaps(doubtful, shingles), "id"))
-    pairs = _pairs_across_components(divided.where(F.col("size") <= SMALL_BUCKET), percent)
-    crowded = divided.where(F.col("size") > SMALL_BUCKET)
-    if not crowded.isEmpty():
-        pairs = pairs.union(_prefix_pairs(crowded, doubtful, shingles, percent))
-    links = _verify(pairs, doubtful, shingles, percent)
+    with with_defaults(buckets.sparkSession, _UNFUSED_BITMAPS):
+        divided = settle(divided.join(_bitmaps(doubtful, shingles), "id"))
+        pairs = _pairs_across_components(divided.where(F.col("size") <= SMALL_BUCKET), percent)
+        crowded = divided.where(F.col("size") > SMALL_BUCKET)
+        if not crowded.isEmpty():
+            pairs = pairs.union(_prefix_pairs(crowded, doubtful, shingles, percent))
+        links = _verify(pairs, doubtful, shingles, percent)
     return components if links.isEmpty() else union_find(components.union(links))
 
 
@@ -85,6 +92,14 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return settle(texts.join(broadcast_if_small(settle(members.select("id").distinct())), "id"))
 
 
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """The members other than their bucket's ``pivot``, with that pivot."""
+    mates = F.sum("size").over(Window.partitionBy("id")).alias("mates")
+    ranked = settle(members.select("id", "bucket", mates))
+    pivot = F.min_by("id", F.struct(-F.col("mates"), "id")).alias("pivot")
+    return join_repeats(ranked, ["bucket"], pivot).where("id <> pivot")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     ordered = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -125,18 +140,18 @@ def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 def _held_shingles(texts: DataFrame, shingles: Shingler) -> DataFrame:
     sets = texts.select("id", F.array_distinct(shingles(F.col("text"))).alias("set"))
     # No set is empty, and a plain explode would make each of them twice to find that out.
-    return sets.select("id", F.explode_outer("set").alias("shingle"))
+    return sets.withColumn("n", F.size("set")).select(
+        "id", "n", F.explode_outer("set").alias("shingle")
+    )
 
 
 def _bitmaps(texts: DataFrame, shingles: Shingler) -> DataFrame:
     """The size ``n`` of each set, and a bitmap in which each of its shingles flips one bit."""
     held = _held_shingles(texts.repartition("id"), shingles)
-    bits = held.select("id", F.pmod(F.hash("shingle"), F.lit(64 * len(_BITMAP))).alias("bit"))
-    words = bits.groupBy("id", F.expr("bit >> 6").alias("place")).agg(
-        F.count("*").alias("n"), F.expr("bit_xor(1L << bit % 64)").alias("word")
-    )
-    bitmap = [F.expr(f"bit_or(IF(place = {n}, word, 0)) {name}") for n, name in enumerate(_BITMAP)]
-    return words.groupBy("id").agg(F.sum("n").alias("n"), *bitmap)
+    bits = held.withColumn("bit", F.pmod(F.hash("shingle"), F.lit(64 * len(_BITMAP))))
+    placed = bits.withColumn("place", F.expr("bit >> 6"))
+    words = placed.groupBy("id", "n").pivot("place", list(range(len(_BITMAP))))
+    return words.agg(F.expr("bit_xor(1L << bit % 64)")).toDF("id", "n", *_BITMAP).fillna(0, _BITMAP)
 
 
 def _meet(some: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -148,8 +163,12 @@ def _meet(some: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 def _bitmaps_agree(percent: int) -> Column:
     """Sets ``a`` and ``b`` differ in at least as many shingles as their bitmaps do in bits."""
-    unlike = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP))
-    return (100 + percent) * unlike <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+    # Doubles add such small numbers exactly, and without a check for overflow at every step.
+    unlike = [f"double(bit_count(a.{word} ^ b.{word}))" for word in _BITMAP]
+    allowed = (100 - percent) * (F.col("a.n").cast("double") + F.col("b.n"))
+    # The sizes are a bound too, and often spare a look at the bitmaps.
+    by_size, by_bits = F.abs(F.col("a.n").cast("double") - F.col("b.n")), F.expr(" + ".join(unlike))
+    return ((100 + percent) * by_size <= allowed) & ((100 + percent) * by_bits <= allowed)
 
 
 def _pairs_across_components(members: DataFrame, percent: int) -> DataFrame:
@@ -194,7 +213,7 @@ def _prefixes(members: DataFrame, texts: DataFrame, shingles: Shingler, percent:
     """
     members = members.groupBy("id", "component", "n", *_BITMAP)
     members = settle(members.agg(F.collect_list("bucket").alias("buckets")))
-    held = settle(_held_shingles(texts.join(members, "id", "left_semi"), shingles))
+    held = settle(_held_shingles(texts.join(members, "id", "left_semi"), shingles).drop("n"))
 
     common_first = Window.partitionBy("id").orderBy(F.desc("size"), "shingle")
     ranked = join_repeats(held, ["shingle"]).withColumns(
