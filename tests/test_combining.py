@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import PLAIN_LINE, SETTINGS, at, edit, edits, rows, sheet, table
+from tests.support import PLAIN_LINE, SETTINGS, at, edit, edits, plan_of, rows, sheet, table
 from tillbook.operators.running import with_previous
 from tillbook.plans.consolidation import consolidate_sources, consolidated_totals
 from tillbook.plans.recovery import recover_lines
@@ -92,3 +94,43 @@ def test_only_lines_that_can_be_nearest_are_sorted_by_time(spark, tmp_path, monk
     result = recover_lines(sheet(spark, donors + gapped), str(tmp_path), SETTINGS)
     assert rows(result.orderBy("row_id"), "donor_row_id") == [nearest(*want) for want in wanted]
     assert max(sizes) < 50
+
+
+def test_the_search_for_donors_neither_sorts_the_scan_nor_carries_cells(
+    spark, tmp_path, monkeypatch
+):
+    plans = []
+
+    def recording(events, *args, **kwargs):
+        plans.append(plan_of(events))
+        return with_previous(events, *args, **kwargs)
+
+    monkeypatch.setattr("tillbook.plans.recovery.with_previous", recording)
+    result = recover_lines(sheet(spark, [{}, {"brand": None}]), str(tmp_path), SETTINGS)
+
+    assert rows(result, "donor_row_id", "brand") == [(1, "Aura")]
+    assert "HashAggregate" in plans[0] and not re.search(r"\) Sort|saleUnitPrice", plans[0])
+
+
+@pytest.mark.usefixtures("many_partitions", "hot_keys")
+def test_donors_among_repeated_and_missing_ids(spark, tmp_path):
+    def line(row_id, day, price, **cells):
+        return {"row_id": row_id, "date": f"2024-03-{day:02d}", "saleUnitPrice": price, **cells}
+
+    donors = [line(1, 1, "20"), line(1, 1, "10"), line(1, 5, "5"), line(None, 20, "30")]
+    donors += [line(0, 1, "99", name="Mask"), line(2, 1, "99", code=None)]
+    gapped = [line(7, 3, ""), line(8, 5, ""), line(8, 5, ""), line(None, 1, "")]
+    gapped += [line(9, 19, ""), line(9, 19, "", code="2"), line(10, 1, "", code=None)]
+    result = recover_lines(sheet(spark, donors + gapped), str(tmp_path), SETTINGS)
+    assert Counter(rows(result, "row_id", "donor_row_id", "saleUnitPrice")) == {
+        (7, 1, 10): 1,
+        (8, 1, 5): 4,
+        (None, None, None): 1,
+        (9, None, 30): 2,
+        (9, None, None): 2,
+        (10, None, None): 1,
+    }
+
+
+def test_an_empty_sheet_has_nothing_to_recover(spark, tmp_path):
+    assert rows(recover_lines(sheet(spark, []), str(tmp_path), SETTINGS)) == []

recover_rejected_lines: search for donors by time alone

Symptom: Tasks that scan the clean lines hold many times what they read, so larger splits spill.
Evidence: Picking whole lines with min(struct) forced a sort of every line, once per kind of gap: 185 MB in one task on 2.4 million lines, against at most 55 MB in any other stage.
Fix: Thin out and match sale times only, in a hash aggregate, and look up the donor's cells afterwards for the nearest moments. Donors and ties are unchanged.
Effect: at 1 GB of input CPU 2292 -> 1500 s, shuffle 4.73 -> 3.27 GB, spill 0.85 -> 0.00 GB, read 4.04 -> 3.48 GB, longest task 59 -> 27 s, peak JVM execution memory of a task 944 -> 470 MB; at 6 GB of input CPU 10289 -> 8170 s, shuffle 37.68 -> 29.26 GB, spill 7.12 -> 0.13 GB, read 27.43 -> 22.23 GB, longest task 87 -> 37 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 1824 -> 1551 s, shuffle 4.72 -> 3.27 GB, spill 0.85 -> 0.00 GB, read 4.03 -> 3.47 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 944 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import stock_code
@@ -10,7 +10,7 @@ from tillbook.functions.numbers import parse_number
 from tillbook.operators import columns
 from tillbook.operators.cleaning import clean_lines, read_details, with_rejection
 from tillbook.operators.filters import filter_cashier, keep_values
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import join_counted, join_lookup
 from tillbook.operators.running import with_previous
 from tillbook.schema import ARTICLE, ESSENTIAL_COLUMNS, PRODUCT
 from tillbook.settings import Settings
@@ -62,43 +62,79 @@ def recover_lines(raw: DataFrame, root: str, settings: Settings) -> DataFrame:
 
 
 def _donors(gapped: DataFrame, clean: DataFrame, settings: Settings) -> DataFrame:
-    """The ``donor`` of each ``row_id``, by an as-of join in both directions of time."""
+    """The ``donor`` of each ``row_id``.
+
+    The search carries only times, since Spark would sort all of a task's lines to pick whole ones.
+    Cells are looked up afterwards, for the moments that turn out to be nearest.
+    """
     timed = columns.localize_time(gapped, "date", settings.time_zone, settings.date_formats)
     wants = _coded(timed).select("row_id", "date", *_MATCH).fillna("", list(ARTICLE))
+    lines = _coded(clean).select("code", "row_id", "date", *ESSENTIAL_COLUMNS)
 
-    events = stage(wants.unionByName(_offers(clean, wants), allowMissingColumns=True))
-    for side, time in (("before", F.asc("date")), ("after", F.desc("date"))):
-        events = with_previous(events, [time, "row_id"], F.col("offer"), side, by=_MATCH)
-    nearer = F.expr(
-        "IF(before IS NULL OR after IS NOT NULL AND (after.date - date, after.row_id) "
-        "< (date - before.date, before.row_id), after, before)"
-    )
-    return events.where(F.isnull("offer")).select("row_id", nearer.alias("donor"))
+    nearest = stage(_nearest_times(wants, _offers(lines, wants)))
+    sold = _sold_at(lines, nearest)
+    found = join_counted(nearest, sold, [*_MATCH, "date"], spread_by=["want"], how="left")
+    return found.groupBy("row_id", "want").agg(F.min("line").alias("donor")).drop("want")
 
 
-def _offers(clean: DataFrame, wants: DataFrame) -> DataFrame:
-    """The clean lines that can be nearest to one of ``wants``, each as ``offer`` under its match.
+def _offers(lines: DataFrame, wants: DataFrame) -> DataFrame:
+    """The times of the ``lines`` that can be nearest to one of ``wants``, each under its match.
 
     On a day when a code is wanted, every moment makes an offer. Of a stretch between such days only
     the first and the last moment can be nearest, however often the code was sold in between.
     """
+    matched = _with_days(lines, wants, *_gaps())
+    wanted = F.array_contains("days", F.col("day"))
+    stretch = F.when(~wanted, F.size(F.filter("days", lambda other: other < F.col("day"))))
+    moment = F.when(wanted, F.col("date"))
+    placed = matched.select(*_match(), "date", stretch.alias("stretch"), moment.alias("moment"))
+    ends = F.array_distinct(F.array(F.min("date"), F.max("date")))
+    spans = placed.groupBy(*_MATCH, "stretch", "moment").agg(ends.alias("ends"))
+    return spans.select(*_MATCH, F.explode("ends").alias("date"))
+
+
+def _nearest_times(wants: DataFrame, offers: DataFrame) -> DataFrame:
+    """Give ``wants`` the nearest ``date`` on offer, by an as-of join in both directions of time.
+
+    A row midway between two offers gets both. ``want`` tells apart rows that share a ``row_id``.
+    """
+    events = wants.unionByName(offers.withColumn("offer", F.lit(True)), allowMissingColumns=True)
+    offered = F.when(F.col("offer"), F.col("date"))
+    for side, time in (("before", F.asc("date")), ("after", F.desc("date"))):
+        events = with_previous(events, [time, "row_id"], offered, side, by=_MATCH)
+    away = {"before": F.expr("date - before"), "after": F.expr("after - date")}
+    nearer = [F.when(away[side] == F.least(*away.values()), F.col(side)) for side in away]
+    times = F.explode_outer(F.array_distinct(F.array_compact(F.array(*nearer))))
+    placed = events.where(F.isnull("offer")).withColumn("want", F.monotonically_increasing_id())
+    return placed.select("row_id", "want", *_MATCH, times.alias("date"))
+
+
+def _sold_at(lines: DataFrame, times: DataFrame) -> DataFrame:
+    """The ``line`` with the lowest ``row_id`` for the match and ``date`` of each of ``times``."""
+    moments = times.select("code", "date", *_gaps()).distinct()
+    that_day = _with_days(lines, times).where(F.array_contains("days", F.col("day")))
+    # Stored before it is grouped, so that Spark may split a crowded moment between tasks.
+    sold = stage(that_day.select(lines.columns).join(moments, ["code", "date"]))
+    line = F.min(F.struct("row_id", "date", *ESSENTIAL_COLUMNS))
+    return sold.groupBy(*_match(), "date").agg(line.alias("line"))
+
+
+def _with_days(lines: DataFrame, rows: DataFrame, *by: Column) -> DataFrame:
+    """The ``lines`` whose code is in ``rows``, with their ``day`` and its ``days`` there."""
     day = F.unix_date(F.col("date").cast("date"))
-    gaps = [(F.col(name) == "").alias(f"any_{name}") for name in ARTICLE]
-    wanted = stage(wants.groupBy("code", *gaps).agg(F.collect_set(day).alias("days")))
-    lines = _coded(clean).select("code", "row_id", "date", *ESSENTIAL_COLUMNS)
-    matched = join_lookup(lines, wanted, ["code"], spread_by=lines.columns).withColumn("day", day)
-    placed = matched.select(
-        "code",
-        *[F.when(F.col(f"any_{name}"), "").otherwise(F.col(name)).alias(name) for name in ARTICLE],
-        F.size(F.filter("days", lambda other: other < F.col("day"))).alias("stretch"),
-        F.when(F.array_contains("days", F.col("day")), F.col("date")).alias("moment"),
-        F.struct("row_id", "date", *ESSENTIAL_COLUMNS).alias("offer"),
-    )
-    time = F.expr("offer.date - TIMESTAMP_NTZ '1970-01-01'")
-    ends = [F.min(F.struct(order.alias("order"), "offer"))["offer"] for order in (time, -time)]
-    spans = placed.groupBy(*_MATCH, "stretch", "moment").agg(F.array(*ends).alias("ends"))
-    offers = spans.select(*_MATCH, F.explode(F.array_distinct("ends")).alias("offer"))
-    return offers.withColumn("date", F.col("offer.date"))
+    days = stage(rows.groupBy("code", *by).agg(F.collect_set(day).alias("days")))
+    return join_lookup(lines, days, ["code"], spread_by=["row_id", "date"]).withColumn("day", day)
+
+
+def _gaps() -> list[Column]:
+    """Whether a wanting row takes ``any_brand`` and ``any_name``."""
+    return [(F.col(name) == "").alias(f"any_{name}") for name in ARTICLE]
+
+
+def _match() -> list[Column]:
+    """The match under which a line serves the rows with the given ``_gaps``."""
+    cells = [F.when(F.col(f"any_{name}"), "").otherwise(F.col(name)) for name in ARTICLE]
+    return [F.col("code"), *[cell.alias(name) for cell, name in zip(cells, ARTICLE)]]
 
 
 def _coded(lines: DataFrame) -> DataFrame:
