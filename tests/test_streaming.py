@@ -8,8 +8,11 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import SETTINGS, at, edit, edits, plan_of, rows, sheet
+from tests.support import SETTINGS, at, edit, edits, metered, plan_of, rows, sheet
+from tillbook.schema import TEXT_COLUMNS
+from tillbook.sources.keyed_table import KeyedTable
 from tillbook.streaming.edited_products import EditedProductTotals
 from tillbook.streaming.landing import CleanSales, DistinctLines
 from tillbook.streaming.live_table import read_arrivals
@@ -74,6 +77,40 @@ def test_only_lines_that_may_repeat_are_shuffled(spark, feed, monkeypatch, limit
     assert "Exchange" not in plan_of(landed)
 
 
+@pytest.mark.parametrize("limit", [0, 10])
+def test_a_batch_reads_the_stored_lines_once(feed, monkeypatch, limit):
+    meters, read = [], KeyedTable.read
+
+    def metering(table, **selection):
+        stored, reads = metered(read(table, **selection))
+        meters.append(reads)
+        return stored
+
+    landing = feed(DistinctLines)
+    landing.deliver(*[{"number": str(n)} for n in range(5)])
+    monkeypatch.setattr(KeyedTable, "read", metering)
+    monkeypatch.setattr("tillbook.streaming.landing.MAX_BROADCAST_HASHES", limit)
+    landed = landing.deliver({"number": "4"}, {"number": "5"}, {"number": "5"})
+
+    assert sum(reads.value for reads in meters) == 5
+    assert sorted(rows(landed, "number")) == [(str(n),) for n in range(6)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("colliding", [False, True])
+def test_only_the_cells_make_a_repeat_whatever_the_ids_and_hashes(feed, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(F, "xxhash64", lambda content: F.length(content).cast("long"))
+    nulls, blanks = dict.fromkeys(["row_id", *TEXT_COLUMNS]), dict.fromkeys(TEXT_COLUMNS, "")
+    first, second = ({"row_id": 1, "number": number} for number in "AB")
+    landing = feed(DistinctLines)
+    assert rows(landing.deliver()) == []
+    landing.deliver(nulls, first)
+    landing.deliver()
+    landed = landing.deliver(blanks, first, second, second)
+    assert rows(landed.orderBy("number"), "row_id", "number") == [(None, None), (1, "A"), (1, "B")]
+
+
 def test_a_late_line_moves_a_bill_out_of_the_table_and_back_in(feed):
     bills = feed(BillLevel)
     assert rows(bills.deliver({"date": at("2024-03-01 09:00")}, {"date": None})) == [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,10 +47,10 @@ class CleanSales(LiveTable):
 class DistinctLines(LiveTable):
     """Raw lines, each stored once however often and however much later it is sent again.
 
-    The stored table is the only record of what has been seen. A line whose short hash occurs just
-    once is new, and is stored without being shuffled. The others are compared by their fingerprint,
-    as is the whole batch if they are too many to broadcast. Copies within a batch are thinned out
-    before they are shuffled, so a flood of one line does no harm.
+    The stored table is the only record of what has been seen, and a batch reads it once. A line
+    whose short hash occurs just once is new, and is stored without being shuffled. The others are
+    compared by their fingerprint, as is the whole batch if they are too many to broadcast. Copies
+    within a batch are thinned out before they are shuffled, so a flood of one line does no harm.
     """
 
     @cached_property
@@ -74,17 +74,20 @@ class DistinctLines(LiveTable):
 
 def _new_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
     """One of ``lines`` for each ``content`` that is not in ``seen``."""
-
-    def compare(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        return arrived.dropDuplicates(["content"]).join(stored, "content", "left_anti")
-
-    lines, seen = (rows.withColumn("hash", F.xxhash64("content")) for rows in (lines, seen))
-    hashes = lines.selectExpr("hash", "true AS arrived").union(seen.selectExpr("hash", "false"))
-    counted = hashes.groupBy("hash").agg(F.expr("count(*) > 1 AND bool_or(arrived) AS repeats"))
-    repeated = stage(counted.where("repeats").select("hash"))
-    if repeated.count() > MAX_BROADCAST_HASHES:
-        return compare(lines, seen).drop("hash")
-
-    repeated = F.broadcast(repeated)
-    compared = compare(*(rows.join(repeated, "hash", "left_semi") for rows in (lines, seen)))
-    return lines.join(repeated, "hash", "left_anti").unionByName(compared).drop("hash")
+    short_hash, found = F.xxhash64("content"), Observation()
+    lines = lines.withColumn("hash", short_hash)
+    # A task holds its share of the batch's hashes, and the ever longer history streams past them.
+    arrived = lines.groupBy("hash").count().hint("shuffle_hash")
+    matched = arrived.join(seen, F.col("hash") == short_hash, "left")
+    repeated = matched.where("count > 1 OR content IS NOT NULL").select("hash", "content")
+    repeated = stage(repeated.observe(found, F.count("*").alias("rows")))
+
+    def compare(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["content"]).join(repeated, "content", "left_anti")
+
+    if found.get["rows"] > MAX_BROADCAST_HASHES:
+        return compare(lines).drop("hash")
+
+    hashes = F.broadcast(repeated.select("hash"))
+    compared = compare(lines.join(hashes, "hash", "left_semi"))
+    return lines.join(hashes, "hash", "left_anti").unionByName(compared).drop("hash")
