@@ -26,7 +26,7 @@ from tillbook.plans.daily_facts import DailyFacts
 from tillbook.plans.erasure import RetainedSales
 from tillbook.plans.mart import BrokenReferenceError, SalesMart
 from tillbook.reports.catalog import top_list_name
-from tillbook.workspace import stage
+from tillbook.workspace import shared_folder, stage
 
 
 def test_edits_may_come_in_any_order_and_more_than_once(spark, tmp_path):
@@ -190,3 +190,67 @@ def test_all_top_lists_share_one_narrow_shuffle_of_the_sheet(spark, tmp_path, mo
     [plan] = plans
     of_the_sheet = re.search(r"\) Exchange\nInput.*", plan)[0]
     assert "customerName#" in of_the_sheet and "brand#" not in of_the_sheet
+
+
+def test_erasing_reads_the_sheet_once_to_judge_and_once_to_rewrite(spark, tmp_path, monkeypatch):
+    sales = RetainedSales(spark, str(tmp_path), SETTINGS)
+    sales.store(sheet(spark, [{"date": "2024-08-01"}] * 10), edits(spark, [edit(1, 1, 9)]))
+    meters, read = [], sales.read
+
+    def metering(name):
+        stored, reads = metered(read(name))
+        meters.append((name, reads))
+        return stored
+
+    monkeypatch.setattr(sales, "read", metering)
+    staged = set(Path(shared_folder(spark)).glob("tillbook/stage-*"))
+    sales.erase_lapsed(date(2024, 7, 1))
+
+    assert sum(reads.value for name, reads in meters if name == "pos_lines") == 20
+    assert set(Path(shared_folder(spark)).glob("tillbook/stage-*")) == staged
+
+
+@pytest.mark.usefixtures("many_partitions", "hot_keys")
+def test_the_new_top_lists_are_those_of_the_erased_sheet(spark, tmp_path):
+    # The names are made up for the test.
+    def bought(name, **cells):
+        return {"customerName": name, "customerMobile": None, **cells}
+
+    recent = {"date": at("2024-07-01 00:00")}
+    raw = [
+        bought("Asha", totalAmount="7", quantity=None),
+        bought("Asha", billed_by=None, **recent),
+        bought("Dev", totalAmount="900", date=at("2024-06-30 23:59")),
+        bought("Dev", **recent),
+        *[bought("Ira", row_id=5, date=None, totalAmount="1")] * 2,
+        bought("Ira", row_id=None, category="Cosmetics", **recent),
+        bought("Om", brand="", **recent),
+        *[bought(name, **recent) for name in ("Unknown", " ", "", None)],
+    ]
+    changes = [edit(1, 4, 9, "delete"), edit(2, 3, 9, None, **bought("Dev", **recent))]
+    sales, fresh = (RetainedSales(spark, str(tmp_path / name), SETTINGS) for name in "ab")
+    sales.store(sheet(spark, raw).drop("sku"), edits(spark, changes))
+    sales.erase_lapsed(date(2024, 7, 1))
+    fresh.store(sales.read("pos_lines"), sales.read("line_edits"))
+
+    erased = sales.read("pos_lines").where("erased").orderBy("row_id")
+    assert rows(erased, "row_id") == [(3,), (4,), (9,), (10,)]
+    assert rows(sales.read("line_edits").where("erased"), "edit_id") == [(2,)]
+    for category, ranking, best in [
+        ("Skincare", "value", [("asha", 7), ("ira", 2)]),
+        ("Skincare", "volume", [("ira", 2), ("asha", 0)]),
+        ("Cosmetics", "value", [("ira", 100)]),
+        ("Cosmetics", "volume", [("ira", 1)]),
+    ]:
+        name = top_list_name(category, ranking, SETTINGS)
+        kept, redrawn = sales.read(name), fresh.read(name)
+        assert rows(kept) == rows(redrawn) == [(category, *entry) for entry in best]
+        assert kept.schema == redrawn.schema
+
+
+def test_an_empty_sheet_has_nobody_to_erase(spark, tmp_path):
+    sales = RetainedSales(spark, str(tmp_path), SETTINGS)
+    sales.store(sheet(spark, []), edits(spark, []))
+    sales.erase_lapsed(date(2024, 7, 1))
+    for name in ("pos_lines", "line_edits", top_list_name("Skincare", "value", SETTINGS)):
+        assert rows(sales.read(name)) == []

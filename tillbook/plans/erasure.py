@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import clean_lines
+from tillbook.functions.identifiers import UNKNOWN_CUSTOMER
+from tillbook.functions.numbers import total
+from tillbook.operators import joins
+from tillbook.operators.cleaning import clean_lines, lines_with_fate
 from tillbook.operators.columns import localize_time, with_customer_label, with_first_name
 from tillbook.operators.edits import overlay_edits, winning_edits
-from tillbook.operators.filters import dated, keep_values, known_customers
-from tillbook.operators.joins import join_counted
-from tillbook.plans.publish import publish_top_lists
+from tillbook.operators.filters import dated, exclude_value, keep_values
+from tillbook.plans.publish import publish_leaders, publish_top_lists
+from tillbook.plans.validation import with_all_columns
 from tillbook.reports.consumers import RANKINGS
 from tillbook.schema import CUSTOMER
 from tillbook.settings import Settings
@@ -23,6 +26,8 @@ from tillbook.workspace import scratch, stage
 SHEET, EDIT_LOG = "pos_lines", "line_edits"
 PERSONAL_COLUMNS = ("customerName", "customerMobile")
 
+_SALE = ("category", "totalAmount", "quantity")
+
 
 class RetainedSales:
     """A folder with the sheet, its edit log and the top-customer lists: all that names customers.
@@ -52,40 +57,75 @@ class RetainedSales:
         cells = {name: F.when(F.col("active"), F.col(name)) for name in PERSONAL_COLUMNS}
         cells["erased"] = F.col("erased") | (F.isnull("active") & had_text)
 
-        # A task looks its rows up among its share of the customers, so no whole rows are sorted.
-        active = stage(self._active_customers(cut_off)).hint("shuffle_hash")
-        for name in (SHEET, EDIT_LOG):
-            rows = self.read(name)
-            labelled = with_customer_label(with_first_name(rows))
-            judged = join_counted(labelled, active, [CUSTOMER], spread_by=rows.columns, how="left")
-            write_report(judged.withColumns(cells).select(rows.columns), self._root, name)
-        self._publish_lists()
+        # The sheet's rows are counted along with its sums. Only the log's have yet to be.
+        lookups = {SHEET: partial(joins.join_per_key, weight="_rows"), EDIT_LOG: joins.join_counted}
+
+        # The sums name lapsed customers too, so they must not outlast the erasure.
+        with scratch(self._spark):
+            sums = stage(self._customer_sums())
+            # A task looks its rows up among its share of the customers, so none are sorted.
+            customers = stage(_active_or_frequent(sums, cut_off)).hint("shuffle_hash")
+            for name, join in lookups.items():
+                rows = self.read(name)
+                labelled = with_customer_label(with_first_name(rows))
+                judged = join(labelled, customers, [CUSTOMER], spread_by=rows.columns, how="left")
+                write_report(judged.withColumns(cells).select(rows.columns), self._root, name)
+
+            # Active customers keep all their rows and the others none, so the sums still hold.
+            focus = keep_values(sums, "category", self._settings.focus_categories)
+            totals = focus.join(customers.where("active"), CUSTOMER, "left_semi")
+            publish_leaders(totals, self._root, list(RANKINGS), self._settings)
 
     def read(self, name: str) -> DataFrame:
         """One of the folder's tables."""
         return read_report(self._spark, self._root, name)
 
-    def _edited_sheet(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        winners = winning_edits(self.read(EDIT_LOG))
-        return overlay_edits(self.read(SHEET), winners, narrow).drop("row_id")
-
-    def _active_customers(self, cut_off: date) -> DataFrame:
-        zone, formats = self._settings.time_zone, self._settings.date_formats
-
-        def recent_buyers(rows: DataFrame) -> DataFrame:
-            timed = dated(localize_time(rows, "date", zone, formats))
-            recent = timed.where(F.to_date("date") >= cut_off)
-            return known_customers(recent).select("row_id", CUSTOMER)
+    def _customer_sums(self) -> DataFrame:
+        """Rows, last local ``date`` and totals of the edited sheet, by label and focus category.
 
-        return self._edited_sheet(recent_buyers).distinct().withColumn("active", F.lit(True))
+        A row that is no clean line of a focus category counts under a null category.
+        """
+        settings = self._settings
+        in_focus = F.col("category").isin(*settings.focus_categories)
+        sale = [F.when(in_focus, F.col(name)).alias(name) for name in _SALE]
+
+        def purchases(rows: DataFrame) -> DataFrame:
+            timed = rows.withColumn("time", F.col("date"))
+            timed = localize_time(timed, "time", settings.time_zone, settings.date_formats)
+            labelled = with_customer_label(with_first_name(timed))
+            lines = lines_with_fate(with_all_columns(labelled), settings)
+            return lines.select("row_id", CUSTOMER, F.to_date("time").alias("date"), *sale)
+
+        winners = stage(winning_edits(self.read(EDIT_LOG))).hint("shuffle_hash")
+        edited = overlay_edits(self.read(SHEET), winners, purchases)
+        return edited.groupBy(CUSTOMER, "category").agg(
+            F.count("*").alias("_rows"),
+            F.max("date").alias("date"),
+            total("totalAmount").alias("total_value"),
+            total("quantity").alias("total_units"),
+        )
 
     def _publish_lists(self) -> None:
         def focus_sales(rows: DataFrame) -> DataFrame:
             lines = clean_lines(rows, self._settings)
             focus = keep_values(lines, "category", self._settings.focus_categories)
-            return focus.select("row_id", "category", *PERSONAL_COLUMNS, "totalAmount", "quantity")
+            return focus.select("row_id", *PERSONAL_COLUMNS, *_SALE)
 
+        edited = overlay_edits(self.read(SHEET), winning_edits(self.read(EDIT_LOG)), focus_sales)
         with scratch(self._spark):
-            sales = stage(self._edited_sheet(focus_sales))
-            for ranking in RANKINGS:
-                publish_top_lists(sales, self._root, ranking, self._settings)
+            sales = stage(edited.drop("row_id"))
+            publish_top_lists(sales, self._root, list(RANKINGS), self._settings)
+
+
+def _active_or_frequent(sums: DataFrame, cut_off: date) -> DataFrame:
+    """The labels that are ``active``, and those with so many ``_rows`` that a join must salt them.
+
+    ``active`` is true or null.
+    """
+    known = exclude_value(sums, CUSTOMER, UNKNOWN_CUSTOMER)
+    recent = dated(known).where(F.col("date") >= cut_off).selectExpr(CUSTOMER, "true AS active")
+    marks = sums.select(CUSTOMER, "_rows").unionByName(recent, allowMissingColumns=True)
+    labels = marks.groupBy(CUSTOMER).agg(
+        F.bool_or("active").alias("active"), F.sum("_rows").alias("_rows")
+    )
+    return labels.where(F.col("active") | (F.col("_rows") > joins.HOT_KEY_ROWS))

@@ -7,10 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import lines_with_fate
+from tillbook.operators.filters import keep_values
 from tillbook.operators.ranking import top_k
 from tillbook.parallel import run_each
 from tillbook.plans.sheet_log import SHEET_LOG, one_sheet_log, report_losses
@@ -142,18 +145,33 @@ def run_manifest(spark: SparkSession, outcomes: list[Outcome], run_at: str) -> D
     return literal_table(spark, entries, MANIFEST_SCHEMA)
 
 
-def publish_top_lists(lines: DataFrame, root: str, ranking: str, settings: Settings) -> DataFrame:
-    """Publish only the top-customer lists of one ranking, and return them together as stored."""
-    totals = focus_customers(lines, settings)
-    leaders = checkpoint(
-        top_k(totals, ["category"], RANKINGS[ranking], settings.top_customers, [CUSTOMER])
-    )
+def publish_top_lists(
+    lines: DataFrame, root: str, ranking: str | Sequence[str], settings: Settings
+) -> DataFrame:
+    """Publish only the top-customer lists of one ranking or several, and return them as stored."""
+    rankings = [ranking] if isinstance(ranking, str) else ranking
+    return publish_leaders(focus_customers(lines, settings), root, rankings, settings)
 
-    def deliver(category: str) -> DataFrame:
-        best = top_consumers(leaders, category, ranking, settings)
+
+def publish_leaders(
+    totals: DataFrame, root: str, rankings: Sequence[str], settings: Settings
+) -> DataFrame:
+    """The part of ``publish_top_lists`` after summing. All rankings share the ``totals``."""
+
+    def ranked(ranking: str) -> DataFrame:
+        best = top_k(totals, ["category"], RANKINGS[ranking], settings.top_customers, [CUSTOMER])
+        return best.withColumn("ranked_by", F.lit(ranking))
+
+    leaders = checkpoint(reduce(DataFrame.union, map(ranked, rankings)))
+
+    def deliver(top_list: tuple[str, str]) -> DataFrame:
+        category, ranking = top_list
+        entries = keep_values(leaders, "ranked_by", [ranking])
+        best = top_consumers(entries, category, ranking, settings)
         return store(best, root, top_list_name(category, ranking, settings))
 
-    return reduce(DataFrame.union, run_each(lines.sparkSession, deliver, settings.focus_categories))
+    top_lists = product(settings.focus_categories, rankings)
+    return reduce(DataFrame.union, run_each(totals.sparkSession, deliver, top_lists))
 
 
 def _publish_one(
